@@ -1,0 +1,134 @@
+"""Other ways from ratings to lists: neighbours' votes, similar items, a random walk and a popularity fallback."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunekin.functions.measures import COSINE, DOT_PRODUCT, SET_COSINE, Measure
+from tunekin.functions.numbers import rounded
+from tunekin.operators.candidates import LIST_LENGTH
+from tunekin.operators.neighbours import TARGET
+from tunekin.operators.pairing import Pairing
+from tunekin.operators.profiles import last_ratings, rated_pairs, target_rows
+from tunekin.operators.search import best_matches, other_than, outside
+from tunekin.operators.skew import join_in_slices, leading_rows, top_k, with_group_totals
+from tunekin.sources.checkpoints import checkpoint, save
+
+SIMILAR_ITEMS = 20
+# One listener in common is too easily chance.
+MIN_COMMON_USERS = 2
+
+
+def weighted_votes(ratings: DataFrame, item: str, neighbours: DataFrame, known: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Each target's `n` best values of the column `item`, outside their `known` ones, with `score` and `voters`.
+
+    Every neighbour of positive similarity votes with that similarity times their own last rating.
+    """
+    voters = checkpoint(neighbours.where("similarity > 0").selectExpr("target_id", "neighbour_id AS feature", "similarity AS weight"))
+    ballots = ratings.join(voters.selectExpr("feature AS user_id").distinct(), "user_id", "left_semi")
+    ballots = checkpoint(last_ratings(ballots, item).selectExpr(f"{item} AS item_id", "user_id AS feature", "rating AS value"))
+    allowed = outside(known.selectExpr("target_id", f"{item} AS item_id"))
+    best = best_matches(Pairing(voters, ballots, TARGET), DOT_PRODUCT, n, allowed)
+    return best.selectExpr("target_id", "rank AS rec_rank", f"item_id AS {item}", "score", "shared AS voters")
+
+
+def similar_tracks(ratings: DataFrame, k: int = SIMILAR_ITEMS, only: DataFrame | None = None) -> DataFrame:
+    """For every track, or `only` those given, the `k` tracks whose audience is most like its own."""
+    entries = with_group_totals(checkpoint(rated_pairs(ratings)), ["track_id"], norm=F.count("*").cast("double"))
+    entries = entries.where(F.col("norm") >= MIN_COMMON_USERS).withColumn("rating", F.lit(1.0))
+    wanted = entries if only is None else entries.join(only.select("track_id").distinct(), "track_id", "left_semi")
+    return _similar_items(wanted, entries, "track_id", SET_COSINE, k)
+
+
+def similar_artists(artist_ratings: DataFrame, k: int = SIMILAR_ITEMS) -> DataFrame:
+    """For every artist, the `k` artists whose last ratings have the highest cosine with its own."""
+    last = checkpoint(last_ratings(artist_ratings, "artist_id").drop("seq"))
+    entries = with_group_totals(last, ["artist_id"], norm=F.sqrt(F.sum(F.col("rating") * F.col("rating"))))
+    entries = entries.where("norm > 0")
+    return _similar_items(entries, entries, "artist_id", COSINE, k)
+
+
+def _similar_items(wanted: DataFrame, entries: DataFrame, item: str, measure: Measure, k: int) -> DataFrame:
+    queries = wanted.selectExpr(item, "user_id AS feature", "rating AS weight", "norm AS query_norm")
+    items = entries.selectExpr(f"{item} AS item_id", "user_id AS feature", "rating AS value", "norm AS item_norm")
+    best = best_matches(Pairing(queries, items, [item]), replace(measure, min_shared=MIN_COMMON_USERS), k, other_than(item))
+    return best.selectExpr(
+        item, "rank AS similar_rank", f"item_id AS similar_{item}", "shared AS common_users", "score AS similarity"
+    )
+
+
+def lists_from_similar_tracks(profile: DataFrame, similar: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Unrated tracks by the sum of their similarity to each profile track times the target's rating of that."""
+    votes = profile.join(similar, "track_id").groupBy("target_id", F.col("similar_track_id").alias("track_id"))
+    scores = votes.agg(F.sum(F.col("similarity") * F.col("target_rating")).alias("score"), F.count("*").alias("sources"))
+    unrated = scores.join(profile, ["target_id", "track_id"], "left_anti")
+    best = top_k(unrated, TARGET, [rounded(F.col("score"), 6).desc(), "track_id"], n, "rec_rank")
+    return best.select("target_id", "rec_rank", "track_id", "score", "sources")
+
+
+def random_walk_lists(ratings: DataFrame, targets: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Unrated tracks by the exact `probability` that a walk of target, track, user, track ends on them.
+
+    That probability is a dot product over the *waypoints* in the middle of the walk. A waypoint is normally the
+    user reached in two steps. A crowded first track would lead to too many users, so it is a waypoint itself, and
+    the two steps that follow it are worked out once for all targets.
+    """
+    links = checkpoint(rated_pairs(ratings))
+    starts = with_group_totals(checkpoint(target_rows(links, targets)), TARGET, weight=1 / F.count("*"))
+    to_users = with_group_totals(links, ["track_id"], value=1 / F.count("*"))
+    to_tracks = with_group_totals(links, ["user_id"], value=1 / F.count("*"))
+    first_steps = Pairing(
+        starts.withColumnRenamed("track_id", "feature"),
+        to_users.withColumnsRenamed({"track_id": "feature", "user_id": "item_id"}),
+        TARGET,
+    )
+
+    def waypoint(is_track: bool, node: str) -> Column:
+        return F.struct(F.lit(is_track).alias("is_track"), F.col(node).alias("id")).alias("feature")
+
+    def users_reached(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("target_id", "item_id").agg(F.sum(F.col("weight") * F.col("value")).alias("weight"))
+
+    arrivals = first_steps.over_quiet_entries(users_reached).select("target_id", waypoint(False, "item_id"), "weight")
+    departures = to_tracks.select(F.col("track_id").alias("item_id"), waypoint(False, "user_id"), "value")
+    if first_steps.has_crowds:
+        raters = save(first_steps.crowded_items.frame.selectExpr("feature AS hit", "item_id AS user_id", "value AS chance"))
+        onward = join_in_slices(raters, to_tracks, ["user_id"], first_steps.crowd).groupBy("hit", "track_id")
+        onward = checkpoint(onward.agg(F.sum(F.col("chance") * F.col("value")).alias("value")))
+        arrivals = arrivals.union(first_steps.crowded_queries.frame.select("target_id", waypoint(True, "feature"), "weight"))
+        departures = departures.union(onward.select("track_id", waypoint(True, "hit"), "value"))
+
+    unrated = outside(starts.selectExpr("target_id", "track_id AS item_id"))
+    best = best_matches(Pairing(arrivals, departures, TARGET), replace(DOT_PRODUCT, decimals=12), n, unrated)
+    return best.selectExpr("target_id", "rank AS rec_rank", "item_id AS track_id", "score AS probability")
+
+
+def fill_lists(
+    lists: DataFrame, ratings: DataFrame, artist_profile: DataFrame, targets: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Fill every target's list to `n` with unlisted tracks, by liking for the artist and then by popularity.
+
+    Only an artist's `n` most popular tracks can ever be needed. Of those, the ones that score 0 come from the top
+    of one shared ranking: `n` of them, and `n` more for each disliked artist who may stand in between.
+    """
+    lengths = targets.join(lists.groupBy("target_id").agg(F.count("*").alias("listed")), "target_id", "left").fillna(0)
+    dislikes = artist_profile.where("affinity < 0").groupBy("target_id").agg(F.count("*").alias("dislikes"))
+    short = checkpoint(lengths.where(F.col("listed") < n).join(dislikes, "target_id", "left").fillna(0))
+
+    tracks = last_ratings(ratings).groupBy("track_id")
+    catalogue = tracks.agg(F.max_by("artist_id", "seq").alias("artist_id"), F.count("*").alias("raters"))
+    popularity = [F.desc("raters"), "track_id"]
+    charted = checkpoint(top_k(catalogue, ["artist_id"], popularity, n, "place").drop("place"))
+
+    opinions = artist_profile.where("affinity != 0")
+    rated = short.join(opinions, "target_id").join(charted, "artist_id")
+    popular = leading_rows(short, n * (F.col("dislikes") + 1), charted, popularity, page_rows=n)
+    neutral = popular.join(opinions, ["target_id", "artist_id"], "left_anti").withColumn("affinity", F.lit(0.0))
+    unlisted = rated.unionByName(neutral).join(lists, ["target_id", "track_id"], "left_anti")
+    fillers = top_k(unlisted, TARGET, [F.desc("affinity"), *popularity], n, "place")
+    fillers = fillers.selectExpr("target_id", "listed + place AS rec_rank", "track_id", "'fallback' AS source")
+    own = lists.selectExpr("target_id", "rec_rank", "track_id", "'neighbours' AS source")
+    return own.unionByName(fillers.where(F.col("rec_rank") <= n))
