@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunekin.operators.profiles import rated_pairs
 from tunekin.operators.skew import lookup_join, top_k, with_group_totals
-from tunekin.sources.checkpoints import Saved, broadcast_if_small, checkpoint, save
+from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
 
 MIN_GAIN = 0.002
 
@@ -47,8 +47,8 @@ def _best_communities(links: Saved, others: Saved, settled: str, moving: str) ->
     """Put each `moving` node where its links exceed by most what the community's size alone would attract."""
     reached = lookup_join(links.frame, others, [settled], "links").groupBy(moving, "community_id")
     options = reached.agg(F.max(f"{moving}_links").alias("links"), F.count("*").alias("links_inside"))
-    shares = others.frame.groupBy("community_id").agg((F.sum("links") / links.rows).alias("share"))
-    options = options.join(broadcast_if_small(shares, others.rows), "community_id")
-    options = options.withColumn("surplus", F.expr("links_inside - links * share"))
-    best = top_k(options, [moving], [F.desc("surplus"), "community_id"], 1, "place").drop("place", "share")
+    sizes = sized(others.frame.groupBy("community_id").agg(F.sum("links").alias("size")), others.rows)
+    options = lookup_join(options, sizes, ["community_id"], "size")
+    options = options.withColumn("surplus", F.expr(f"links_inside - links * (size / {links.rows})"))
+    best = top_k(options, [moving], [F.desc("surplus"), "community_id"], 1, "place").drop("place", "size")
     return save(best, modularity=F.try_divide(F.sum("surplus"), F.lit(links.rows)))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tunekin.operators.skew import lookup_join, with_group_totals
 from tunekin.sources.checkpoints import Saved, checkpoint, save
 
+# While the hash stays the same, a large cluster keeps its low value and so swallows all its neighbours at once.
+_PASSES_PER_HASH = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for all ends of the undirected edges `node` - `other`. A component is one of its nodes.
@@ -19,26 +22,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = save(edges.select("node", "other"))
     while remaining.rows or not merges:
         both_ways = remaining.frame.union(remaining.frame.select("other", "node"))
-        own, theirs = (F.xxhash64(F.lit(len(merges)), end) for end in ("node", "other"))
+        own, theirs = (F.xxhash64(F.lit(len(merges) // _PASSES_PER_HASH), end) for end in ("node", "other"))
         lower = F.when(own < theirs, F.col("node")).otherwise(F.col("other"))
         choice = F.min_by(lower, F.least(own, theirs)).alias("component")
         merge = save(both_ways.groupBy("node").agg(choice, F.count("*").alias("degree")))
         merges.append(merge)
 
-        contracted = remaining.frame
-        for _ in ("node", "other"):
-            contracted = lookup_join(contracted, merge, ["node"], "degree").selectExpr("other AS node", "component AS other")
-        ordered = contracted.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        remaining = save(ordered.distinct())
+        edges = _merge_and_swap_ends(_merge_and_swap_ends(remaining.frame, merge), merge).where("node != other")
+        remaining = save(edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
 
     components = merges.pop()
     for merge in reversed(merges):
-        later = components.lookup.selectExpr("node AS component", "component AS final")
-        resolved = merge.frame.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
-        components = Saved(resolved, merge.rows)
+        later = Saved(components.frame.selectExpr("node AS component", "component AS final"), components.rows)
+        resolved = lookup_join(merge.frame, later, ["component"], how="left")
+        components = Saved(resolved.selectExpr("node", "coalesce(final, component) AS component"), merge.rows)
     return components.frame.select("node", "component")
 
 
+def _merge_and_swap_ends(edges: DataFrame, merge: Saved) -> DataFrame:
+    return lookup_join(edges, merge, ["node"], "degree").selectExpr("other AS node", "component AS other")
+
+
 def rating_islands(ratings: DataFrame) -> DataFrame:
     """Each user's component of the user-track graph, named by its smallest user, with its users and tracks counted.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunekin.graph.components import connected_components
 from tunekin.operators.pairing import CROWD
 from tunekin.operators.profiles import rated_pairs
-from tunekin.operators.skew import join_in_slices, lookup_join, numbered, spread, with_group_totals
+from tunekin.operators.skew import join_in_blocks, lookup_join, numbered, spread, with_group_totals
 from tunekin.sources.checkpoints import checkpoint, save
 
 MIN_TRACKS = 10
@@ -57,7 +57,7 @@ def _similar_sets(entries: DataFrame, threshold: Fraction) -> DataFrame:
     as_smaller = placed.where(f"left * {top + bottom} >= 2 * size * {top}").select("track_id", "node", "size", "left")
     as_larger = placed.where(f"left * {bottom} >= size * {top}")
     as_larger = as_larger.selectExpr("track_id", "node AS other", "size AS other_size", "left AS other_left")
-    met = join_in_slices(save(as_smaller), as_larger, ["track_id"], CROWD)
+    met = join_in_blocks(save(as_smaller), as_larger, ["track_id"], CROWD)
     met = met.where("size < other_size OR (size = other_size AND node < other)").where(is_enough("least(left, other_left)"))
     candidates = save(met.select("node", "other", "other_size").distinct(), work=F.sum("other_size"))
 

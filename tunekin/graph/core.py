@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tunekin.graph.components import connected_components
 from tunekin.operators.profiles import last_ratings
-from tunekin.sources.checkpoints import broadcast_if_small, checkpoint, save
+from tunekin.operators.skew import lookup_join, only_keys
+from tunekin.sources.checkpoints import Saved, checkpoint, save
 
 MIN_LINKS = 5
 # A cascade that is still running after this many passes is probably travelling along a chain.
@@ -32,14 +33,14 @@ def dense_core(ratings: DataFrame, min_links: int = MIN_LINKS) -> DataFrame:
         nodes = save(degrees, weak=F.count_if(is_weak))
         if not nodes.metrics["weak"]:
             break
-        cut = links.join(broadcast_if_small(nodes.frame.where(is_weak), nodes.metrics["weak"]), _NODE, "left_semi")
+        cut = lookup_join(links, Saved(nodes.frame.where(is_weak), nodes.metrics["weak"]), _NODE, how="left_semi")
         losses = cut.selectExpr("NOT is_track AS is_track", "other_id AS id").groupBy(*_NODE).count()
         survivors = nodes.frame.where(~is_weak).join(losses, _NODE, "left")
         degrees = survivors.selectExpr(*_NODE, "degree - coalesce(count, 0) AS degree")
 
-    users = nodes.lookup.where("NOT is_track").selectExpr("id AS user_id")
-    tracks = nodes.lookup.where("is_track").selectExpr("id AS track_id")
-    return pairs.join(tracks, "track_id", "left_semi").join(users, "user_id", "left_semi")
+    users = nodes.frame.where("NOT is_track").selectExpr("id AS user_id")
+    tracks = nodes.frame.where("is_track").selectExpr("id AS track_id")
+    return only_keys(only_keys(pairs, tracks, nodes.rows), users, nodes.rows)
 
 
 def _weaken_chains(degrees: DataFrame, links: DataFrame, min_links: int) -> DataFrame:
@@ -49,6 +50,6 @@ def _weaken_chains(degrees: DataFrame, links: DataFrame, min_links: int) -> Data
     edges = links.where("is_track").select(node, F.expr("struct(false AS is_track, other_id AS id) AS other"))
     edges = edges.join(fragile, "node", "left_semi").join(fragile.selectExpr("node AS other"), "other", "left_semi")
     chains = connected_components(edges)
-    broken = chains.join(fragile.where(F.col("degree") < min_links), "node", "left_semi").select("component").distinct()
-    falling = chains.join(broken, "component", "left_semi").selectExpr("node.*", "0 AS fallen")
+    broken = chains.join(fragile.where(F.col("degree") < min_links), "node", "left_semi").select("component")
+    falling = only_keys(chains, broken).selectExpr("node.*", "0 AS fallen")
     return degrees.join(falling, _NODE, "left").selectExpr(*_NODE, "coalesce(fallen, degree) AS degree")

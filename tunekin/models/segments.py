@@ -32,50 +32,75 @@ class Segments(NamedTuple):
 def fit_segments(artist_ratings: DataFrame, k: int = SEGMENTS, settled_share: float = SETTLED_SHARE) -> Segments:
     """Cluster the users' last artist ratings, scaled to length 1. Users whose ratings are all 0 have no direction."""
     last = checkpoint(last_ratings(artist_ratings, "artist_id").drop("seq"))
-    sizes = {f"size_{segment}": F.count_if(F.col("segment") == segment) for segment in range(k)}
-    # Users who share artists often share the one with the lowest hash, which makes a good first guess.
-    first_guess = F.pmod(F.min(F.xxhash64("artist_id")), F.lit(k)).cast("int").alias("segment")
-    length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
-    users = save(last.groupBy("user_id").agg(F.count("*").alias("artists"), length, first_guess).where("length > 0"), **sizes)
-    entries = lookup_join(last, users, ["user_id"], "artists").selectExpr("user_id", "artist_id", "rating / length AS value")
-    entries = checkpoint(entries)
-
+    users = _first_guess(last, k)
+    entries = lookup_join(last, users, ["user_id"], "artists")
+    entries = checkpoint(entries.selectExpr("user_id", "artist_id", "rating / length AS value"))
     while True:
-        members = lookup_join(entries, Saved(users.frame.select("user_id", "artists", "segment"), users.rows), ["user_id"], "artists")
-        used = {segment: users.metrics[f"size_{segment}"] for segment in range(k) if users.metrics[f"size_{segment}"]}
-        centres = _centres(members, used or {0: 1})
-        users = save(_reassigned(members, centres), moved=F.count_if(F.col("segment") != F.col("former")), **sizes)
+        members = lookup_join(entries, users, ["user_id"], "artists")
+        centres = _centres(members, users.metrics["sizes"])
+        reassigned = _reassigned(members, centres, users.metrics["sizes"])
+        users = save(reassigned, moved=F.expr("count_if(segment != former)"), sizes=F.expr(_sizes(k)))
         if users.metrics["moved"] <= settled_share * users.rows:
             break
 
     # The centres are the means of the former segments, so those are the result.
-    weights = ", ".join(f"{name.removeprefix('centre_')}, {name}" for name in centres.metrics)
+    weights = f"posexplode({_per_segment('centre_{segment}', k)}) AS (segment, weight)"
     return Segments(
         users.frame.selectExpr("user_id", "artists", "former AS segment", "distance"),
-        centres.frame.selectExpr(f"stack({len(centres.metrics)}, {weights}) AS (segment, weight)", "artist_id").where("weight != 0"),
+        centres.frame.selectExpr("artist_id", weights).where("weight != 0").select("segment", "artist_id", "weight"),
     )
 
 
-def _centres(members: DataFrame, sizes: dict[int, int]) -> Saved:
-    """One row per artist with a column `centre_N` per segment. The metric of that name is its squared length."""
-    means = [F.expr(f"sum(IF(segment = {segment}, value, 0)) / {size} AS centre_{segment}") for segment, size in sizes.items()]
-    lengths = {f"centre_{segment}": F.expr(f"sum(centre_{segment} * centre_{segment})") for segment in sizes}
-    return save(members.groupBy("artist_id").agg(F.count("*").alias("fans"), *means), **lengths)
-
-
-def _reassigned(members: DataFrame, centres: Saved) -> DataFrame:
+def _first_guess(last: DataFrame, k: int) -> Saved:
+    """Users who share artists often share the one with the lowest hash, so that hash picks their segment."""
+    users = last.groupBy("user_id").agg(
+        F.count("*").alias("artists"),
+        F.expr("sqrt(sum(rating * rating)) AS length"),
+        F.expr(f"int(pmod(min(xxhash64(artist_id)), {k})) AS segment"),
+    )
+    users = save(users.where("length > 0"), sizes=F.expr(_sizes(k)))
+    sizes = users.metrics["sizes"]
+    if all(sizes):
+        return users
+    # With few artists some segments stay empty. Each takes a share of whichever segment is then the fullest.
+    heirs = [[segment] for segment in range(k)]
+    for empty in (segment for segment in range(k) if not sizes[segment]):
+        heirs[max(range(k), key=lambda segment: sizes[segment] / len(heirs[segment]))].append(empty)
+    choices = F.lit(heirs)[F.col("segment")]
+    shared_out = users.frame.withColumn("segment", choices[F.pmod(F.hash("user_id"), F.size(choices))])
+    return save(shared_out, sizes=F.expr(_sizes(k)))
+
+
+def _centres(members: DataFrame, sizes: list[int]) -> Saved:
+    """One row per artist with a column `centre_N` per segment. The metric `lengths` has their squared lengths."""
+    means = [
+        F.expr(f"sum(IF(segment = {segment}, value, 0)) / {size or 1} AS centre_{segment}")
+        for segment, size in enumerate(sizes)
+    ]
+    lengths = F.expr(_per_segment("sum(centre_{segment} * centre_{segment})", len(sizes)))
+    return save(members.groupBy("artist_id").agg(F.count("*").alias("fans"), *means), lengths=lengths)
+
+
+def _reassigned(members: DataFrame, centres: Saved, sizes: list[int]) -> DataFrame:
     """Each user's `former` segment with the `distance` to its centre, and the nearest `segment`."""
-    numbers = F.lit([int(name.removeprefix("centre_")) for name in centres.metrics])
-    distances = F.array(*[1 + (length or 0.0) - 2 * F.expr(f"sum(value * {name})") for name, length in centres.metrics.items()])
-    users = lookup_join(members, centres, ["artist_id"], "fans").groupBy("user_id", "artists", F.col("segment").alias("former"))
-    users = users.agg(distances.alias("distances"))
-    own = F.element_at("distances", F.array_position(numbers, F.col("former")).cast("int"))
-    least = F.array_min("distances")
-    nearest = F.element_at(numbers, F.array_position("distances", least).cast("int"))
-    return users.select(
+    distances = ", ".join(
+        f"{1 + length!r}D - 2 * sum(value * centre_{segment})" if sizes[segment] else "double(NULL)"
+        for segment, length in enumerate(centres.metrics["lengths"])
+    )
+    placed = lookup_join(members, centres, ["artist_id"], "fans").groupBy("user_id", "artists", "segment")
+    return placed.agg(F.expr(f"array({distances}) AS distances")).selectExpr(
         "user_id",
         "artists",
-        "former",
-        F.greatest(own, F.lit(0.0)).alias("distance"),
-        F.when(least < own - _NOISE, nearest).otherwise(F.col("former")).alias("segment"),
+        "segment AS former",
+        "greatest(distances[segment], 0) AS distance",
+        f"""IF(array_min(distances) < distances[segment] - {_NOISE},
+               int(array_position(distances, array_min(distances))) - 1, segment) AS segment""",
     )
+
+
+def _sizes(k: int) -> str:
+    return _per_segment("count_if(segment = {segment})", k)
+
+
+def _per_segment(template: str, k: int) -> str:
+    return f"array({', '.join(template.format(segment=segment) for segment in range(k))})"

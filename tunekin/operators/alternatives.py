@@ -14,7 +14,7 @@ from tunekin.operators.neighbours import TARGET
 from tunekin.operators.pairing import Pairing
 from tunekin.operators.profiles import last_ratings, rated_pairs, target_rows
 from tunekin.operators.search import best_matches, other_than, outside
-from tunekin.operators.skew import join_in_slices, leading_rows, top_k, with_group_totals
+from tunekin.operators.skew import join_in_blocks, leading_rows, only_keys, top_k, with_group_totals
 from tunekin.sources.checkpoints import checkpoint, save
 
 SIMILAR_ITEMS = 20
@@ -27,11 +27,12 @@ def weighted_votes(ratings: DataFrame, item: str, neighbours: DataFrame, known:
 
     Every neighbour of positive similarity votes with that similarity times their own last rating.
     """
-    voters = checkpoint(neighbours.where("similarity > 0").selectExpr("target_id", "neighbour_id AS feature", "similarity AS weight"))
-    ballots = ratings.join(voters.selectExpr("feature AS user_id").distinct(), "user_id", "left_semi")
-    ballots = checkpoint(last_ratings(ballots, item).selectExpr(f"{item} AS item_id", "user_id AS feature", "rating AS value"))
+    voters = save(neighbours.where("similarity > 0").selectExpr("target_id", "neighbour_id AS user_id", "similarity"))
+    last = last_ratings(only_keys(ratings, voters.frame.select("user_id"), voters.rows), item)
+    ballots = checkpoint(last.selectExpr(f"{item} AS item_id", "user_id AS feature", "rating AS value"))
+    weights = voters.frame.withColumnsRenamed({"user_id": "feature", "similarity": "weight"})
     allowed = outside(known.selectExpr("target_id", f"{item} AS item_id"))
-    best = best_matches(Pairing(voters, ballots, TARGET), DOT_PRODUCT, n, allowed)
+    best = best_matches(Pairing(weights, ballots, TARGET), DOT_PRODUCT, n, allowed)
     return best.selectExpr("target_id", "rank AS rec_rank", f"item_id AS {item}", "score", "shared AS voters")
 
 
@@ -39,7 +40,7 @@ def similar_tracks(ratings: DataFrame, k: int = SIMILAR_ITEMS, only: DataFrame |
     """For every track, or `only` those given, the `k` tracks whose audience is most like its own."""
     entries = with_group_totals(checkpoint(rated_pairs(ratings)), ["track_id"], norm=F.count("*").cast("double"))
     entries = entries.where(F.col("norm") >= MIN_COMMON_USERS).withColumn("rating", F.lit(1.0))
-    wanted = entries if only is None else entries.join(only.select("track_id").distinct(), "track_id", "left_semi")
+    wanted = entries if only is None else only_keys(entries, only.select("track_id"))
     return _similar_items(wanted, entries, "track_id", SET_COSINE, k)
 
 
@@ -96,7 +97,7 @@ def random_walk_lists(ratings: DataFrame, targets: DataFrame, n: int = LIST_LENG
     departures = to_tracks.select(F.col("track_id").alias("item_id"), waypoint(False, "user_id"), "value")
     if first_steps.has_crowds:
         raters = save(first_steps.crowded_items.frame.selectExpr("feature AS hit", "item_id AS user_id", "value AS chance"))
-        onward = join_in_slices(raters, to_tracks, ["user_id"], first_steps.crowd).groupBy("hit", "track_id")
+        onward = join_in_blocks(raters, to_tracks, ["user_id"], first_steps.crowd).groupBy("hit", "track_id")
         onward = checkpoint(onward.agg(F.sum(F.col("chance") * F.col("value")).alias("value")))
         arrivals = arrivals.union(first_steps.crowded_queries.frame.select("target_id", waypoint(True, "feature"), "weight"))
         departures = departures.union(onward.select("track_id", waypoint(True, "hit"), "value"))

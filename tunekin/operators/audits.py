@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunekin.operators.holdout import flag_members
 from tunekin.operators.neighbours import neighbour_ratings
 from tunekin.operators.profiles import track_audiences
-from tunekin.operators.skew import with_total_before
+from tunekin.operators.skew import lookup_join, only_keys, with_total_before
 from tunekin.sources.checkpoints import save
 
 _LISTED = ["target_id", "track_id"]
@@ -49,8 +49,8 @@ def catalogue_coverage(lists: DataFrame, ratings: DataFrame) -> DataFrame:
 def list_diversity(lists: DataFrame, ratings: DataFrame, profile: DataFrame) -> DataFrame:
     """Per list: its artists, its rated tracks, and its `novelty`, the mean surprise in bits of meeting its tracks."""
     users = ratings.select("user_id").distinct().count()
-    listed_ratings = ratings.join(lists.select("track_id").distinct(), "track_id", "left_semi")
-    entries = flag_members(lists, profile, _LISTED, "rated").join(save(track_audiences(listed_ratings)).lookup, "track_id")
+    audiences = save(track_audiences(only_keys(ratings, lists.select("track_id"))))
+    entries = lookup_join(flag_members(lists, profile, _LISTED, "rated"), audiences, ["track_id"])
     per_artist = entries.groupBy("target_id", "artist_id").agg(
         F.count("*").alias("tracks"),
         F.count_if("rated").alias("rated"),

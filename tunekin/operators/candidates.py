@@ -7,19 +7,18 @@ on, for as many diagonals as the target has neighbours. `by` names the columns t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.neighbours import TARGET
-from tunekin.operators.skew import spread, top_k
-from tunekin.sources.checkpoints import Saved, broadcast_if_small, checkpoint, save
+from tunekin.operators.skew import lookup_join, only_keys, spread, top_k
+from tunekin.sources.checkpoints import Saved, save
 
 LIST_LENGTH = 50
-_REACH_GROWTH = 6
 _CELL_COLUMNS = ("visit", "neighbour_id", "neighbour_rank", "track_rank", "track_id", "artist_id", "affinity", "score")
 
 
@@ -63,11 +62,6 @@ def distinct_top_n(cells: DataFrame, n: int = LIST_LENGTH, by: Sequence[str] = T
     return top_k(first_appearances(cells, by), by, ["visit"], n, "rec_rank")
 
 
-def likely_reach(n: int) -> int:
-    """Diagonals that nearly always yield `n` distinct tracks: they hold about six cells per track."""
-    return math.ceil(math.sqrt(12 * n))
-
-
 def read_grid(
     ratings: DataFrame,
     neighbours: Saved,
@@ -88,52 +82,47 @@ def read_grid(
     """
     by = list(by)
     final = []
-    while True:
-        cells = _cells(ratings, neighbours, artist_profile, reach, by, skipped)
-        picked = save(pick(cells), stops=F.count_if(F.col("track_id").isNull()))
+    for growth in count(3, step=3):
+        scored = _rows_in_reach(ratings, neighbours, artist_profile, reach, by)
+        if skipped is not None:
+            scored = scored.join(skipped, ["target_id", "track_id"], "left_anti")
+        picked = save(pick(_cells(scored, neighbours.frame, reach, by)), stops=F.expr("count_if(track_id IS NULL)"))
         if not picked.metrics["stops"]:
             return reduce(DataFrame.unionByName, final, picked.frame)
         unfinished = picked.frame.where(F.col("track_id").isNull()).select(*by)
         final.append(picked.frame.join(unfinished, by, "left_anti"))
         neighbours = save(neighbours.frame.join(unfinished, by, "left_semi"))
-        reach *= _REACH_GROWTH
+        reach *= growth
 
 
-def _cells(
-    ratings: DataFrame, neighbours: Saved, artist_profile: DataFrame, reach: int, by: list[str], skipped: DataFrame | None
-) -> DataFrame:
-    """The cells on the first `reach` diagonals, with stops for all that lies beyond."""
-    scored = _leading_rows(ratings, neighbours, artist_profile, reach, by)
-    if skipped is not None:
-        scored = scored.join(skipped, ["target_id", "track_id"], "left_anti")
+def _cells(scored: DataFrame, neighbours: DataFrame, reach: int, by: list[str]) -> DataFrame:
+    """The cells on the first `reach` diagonals, and a stop for the diagonals beyond."""
     last_visit = cells_within(F.least("n_neighbours", F.lit(reach)))
     cells = diagonal_interleave(rank_neighbour_tracks(scored, reach, by)).where(F.col("visit") <= last_visit)
-    longer = neighbours.frame.where((F.col("neighbour_rank") == 1) & (F.col("n_neighbours") > reach))
-    stops = longer.select(*by, (last_visit + 1).alias("visit"))
+    stops = neighbours.where(f"neighbour_rank = {reach + 1}").select(*by, (last_visit + 1).alias("visit"))
     return cells.select(*by, *_CELL_COLUMNS).unionByName(stops, allowMissingColumns=True)
 
 
-def _leading_rows(ratings: DataFrame, neighbours: Saved, artist_profile: DataFrame, reach: int, by: list[str]) -> DataFrame:
+def _rows_in_reach(
+    ratings: DataFrame, neighbours: Saved, artist_profile: DataFrame, reach: int, by: list[str]
+) -> DataFrame:
     """The scored rows that can lie within `reach` diagonals.
 
     Rows of equal score rank by `seq`. So it is enough to read a neighbour's earliest rows for each artist that
     the target has rated, and their earliest rows overall for those that score 0. The row after each such run
     becomes its stop.
     """
-    is_near = F.col("neighbour_rank") <= reach
-    near_ids = neighbours.frame.where(is_near).select(F.col("neighbour_id").alias("user_id")).distinct()
-    history = ratings.select("user_id", "artist_id", "track_id", "seq")
-    history = history.join(broadcast_if_small(near_ids, neighbours.rows), "user_id", "left_semi")
-    per_artist = checkpoint(top_k(history, ["user_id", "artist_id"], ["seq"], reach + 1, "place"))
-    overall = top_k(per_artist.drop("place"), ["user_id"], ["seq"], reach + 1, "place")
-
-    near = neighbours.frame.where(is_near).select(*by, "neighbour_id", "neighbour_rank", "n_neighbours")
+    near = neighbours.frame.where(f"neighbour_rank <= {reach}").drop("similarity")
+    history = ratings.selectExpr("user_id AS neighbour_id", "artist_id", "track_id", "seq")
+    history = only_keys(history, near.select("neighbour_id"), neighbours.rows)
+    per_artist = save(top_k(history, ["neighbour_id", "artist_id"], ["seq"], reach + 1, "place"))
+    overall = Saved(top_k(per_artist.frame, ["neighbour_id"], ["seq"], reach + 1, "place"), per_artist.rows)
+
     near = spread(near, [*by, "neighbour_id"], neighbours.rows * min(reach, LIST_LENGTH))
-    stop_place = reach - F.col("neighbour_rank") + 2
-    is_stop = F.col("place") == stop_place
-
-    opinions = near.join(artist_profile.where(F.col("affinity") != 0), "target_id")
-    rated = opinions.join(per_artist.withColumnRenamed("user_id", "neighbour_id"), ["neighbour_id", "artist_id"])
-    neutral = score_by_artist(neighbour_tracks(overall, near), artist_profile).where((F.col("score") == 0) | is_stop)
-    rows = rated.withColumn("score", F.col("affinity")).unionByName(neutral.withColumn("score", F.lit(0.0)))
-    return rows.where(F.col("place") <= stop_place).withColumn("track_id", F.when(~is_stop, F.col("track_id")))
+    opinions = near.join(artist_profile.where("affinity != 0"), "target_id")
+    rated = opinions.join(per_artist.lookup, ["neighbour_id", "artist_id"]).withColumn("score", F.col("affinity"))
+    earliest = score_by_artist(lookup_join(near, overall, ["neighbour_id"]), artist_profile)
+    stop_place = f"{reach} - neighbour_rank + 2"
+    neutral = earliest.where(f"score = 0 OR place = {stop_place}").withColumn("score", F.lit(0.0))
+    rows = rated.unionByName(neutral).where(f"place <= {stop_place}")
+    return rows.withColumn("track_id", F.expr(f"IF(place = {stop_place}, NULL, track_id)"))

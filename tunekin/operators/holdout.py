@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.profiles import target_rows
-from tunekin.sources.checkpoints import checkpoint
+from tunekin.operators.skew import lookup_join
+from tunekin.sources.checkpoints import checkpoint, save
 
 
 def holdout_tracks(ratings: DataFrame, targets: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def holdout_tracks(ratings: DataFrame, targets: DataFrame) -> DataFrame:
 
 def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     """`ratings` without any of a target's rows for their held-out tracks."""
-    hidden = holdout.select(F.col("target_id").alias("user_id"), "track_id")
-    return ratings.join(hidden, ["user_id", "track_id"], "left_anti").select(*ratings.columns)
+    hidden = save(holdout.select(F.col("target_id").alias("user_id"), "track_id"))
+    return lookup_join(ratings, hidden, ["user_id", "track_id"], how="left_anti").select(*ratings.columns)
 
 
 def split_profile(ratings: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,8 +16,8 @@ from tunekin.functions.numbers import rounded
 from tunekin.operators.pairing import Pairing, partner_counts, shared_entries
 from tunekin.operators.profiles import last_ratings
 from tunekin.operators.search import best_matches, other_than
-from tunekin.operators.skew import top_k, with_group_totals
-from tunekin.sources.checkpoints import checkpoint
+from tunekin.operators.skew import only_keys, spread, top_k, with_group_totals
+from tunekin.sources.checkpoints import checkpoint, save
 
 NEIGHBOURS = 100
 TARGET = ("target_id",)
@@ -104,11 +104,12 @@ def neighbour_ratings(ratings: DataFrame, neighbours: DataFrame, tracks: DataFra
 
     The pairs are looked up one by one, so the cost does not depend on how long the neighbours' histories are.
     """
-    key = ["neighbour_id", "track_id"]
-    wanted = tracks.select("target_id", "track_id").join(neighbours.select("target_id", "neighbour_id", "similarity"), "target_id")
-    rows = ratings.select("user_id", "track_id", "seq", "rating")
-    rows = rows.join(neighbours.select(F.col("neighbour_id").alias("user_id")).distinct(), "user_id", "left_semi")
-    return wanted.join(last_ratings(rows).withColumnRenamed("user_id", "neighbour_id"), key)
+    asked = save(tracks.select("target_id", "track_id"))
+    wanted = spread(asked.frame, asked.frame.columns, asked.rows * NEIGHBOURS)
+    wanted = wanted.join(neighbours.select("target_id", "neighbour_id", "similarity"), "target_id")
+    rows = only_keys(ratings.select("user_id", "track_id", "seq", "rating"), asked.frame.select("track_id"), asked.rows)
+    last = save(last_ratings(rows).selectExpr("user_id AS neighbour_id", "track_id", "rating"))
+    return wanted.join(last.lookup, ["neighbour_id", "track_id"])
 
 
 def user_similarity(co_rated: DataFrame) -> DataFrame:

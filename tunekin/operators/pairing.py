@@ -18,7 +18,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunekin.operators.skew import join_in_slices, lookup_join, spread
+from tunekin.operators import skew
+from tunekin.operators.skew import join_in_blocks, lookup_join, salted_join, spread
 from tunekin.sources.checkpoints import Saved, save
 
 CROWD = 2000
@@ -43,6 +44,7 @@ class Pairing:
         self.pair_columns = [*self.query_columns, *self.item_columns]
 
         self._is_crowded = F.col("audience") > self.crowd
+        self._pairs = F.expr(f"askers * least(audience, {self.crowd})")
         self._queries = save(queries.select(*self.query_columns, "feature", "weight"))
         mentions = items.select("feature", "item_id").union(self.queries.select("feature", F.lit(None)))
         loads = mentions.groupBy("feature").agg(
@@ -53,7 +55,8 @@ class Pairing:
         self._features = save(
             loads.where("askers > 0 AND audience > 0"),
             crowded=F.count_if(self._is_crowded),
-            quiet_pairs=F.sum(F.when(~self._is_crowded, F.col("askers") * F.col("audience"))),
+            pairs=F.sum(self._pairs),
+            most_pairs=F.max(self._pairs),
         )
         self._items = lookup_join(items, self._features, ["feature"], "audience")
 
@@ -96,11 +99,11 @@ class Pairing:
         items = self.quiet_items
         if guests is not None:
             items = items.union(guests.select(*self.item_columns, "feature", F.lit(None)))
-        audiences = items.groupBy("feature").agg(F.collect_list(F.struct(*self.item_columns, "value")).alias("members"))
-        pairs = self._features.metrics["quiet_pairs"] or 0
+        members = F.collect_list(F.struct(*self.item_columns, "value")).alias("members")
+        audiences = items.groupBy("feature").agg(members)
 
         def summary(queries: DataFrame, placed_by: Sequence[str]) -> DataFrame:
-            placed = spread(queries.join(audiences, "feature"), placed_by, pairs)
+            placed = spread(self._join_features(queries, audiences), placed_by, self._features.metrics["pairs"] or 0)
             return summarise(placed.select(*self.query_columns, "weight", F.inline("members")))
 
         wide = self._wide_queries
@@ -115,6 +118,12 @@ class Pairing:
         entries = self.crowded_items.lookup.select("item_id", "feature", "value", "copies")
         return asked.join(entries, ["item_id", "feature"])
 
+    def _join_features(self, queries: DataFrame, audiences: DataFrame) -> DataFrame:
+        # The pairs are still packed in arrays here, and a task can pass on about ten times as many as it can sum up.
+        if (self._features.metrics["most_pairs"] or 0) / 10 <= skew.TASK_ROWS:
+            return queries.join(audiences, "feature")
+        return salted_join(queries, audiences, self._features.frame.select("feature", (self._pairs / 10).alias("load")))
+
     @cached_property
     def _wide_queries(self) -> DataFrame | None:
         if self._queries.rows <= WIDE_QUERY:
@@ -141,7 +150,7 @@ def shared_entries(pairing: Pairing, min_shared: int) -> DataFrame:
 
     queries = joinable(pairing.crowded_queries, pairing.query_columns)
     items = joinable(pairing.crowded_items, pairing.item_columns)
-    crowd_pairs = join_in_slices(save(queries), items, ["feature"], pairing.crowd).drop("feature")
+    crowd_pairs = join_in_blocks(save(queries), items, ["feature"], pairing.crowd).drop("feature")
     # A pair needs a lookup only if both of its sides have a crowded entry.
     quiet_pairs = quiet.select(*pairing.pair_columns).join(pairing.crowded_queries.lookup, pairing.by, "left_semi")
     quiet_pairs = quiet_pairs.join(pairing.crowded_items.lookup, "item_id", "left_semi")
@@ -168,9 +177,9 @@ def partner_counts(pairing: Pairing) -> DataFrame:
     items = grouped(pairing.crowded_items, ["item_id"], "item_group")
     item_groups = items.groupBy("item_group", "feature").agg(F.count("*").alias("partners"))
     query_groups = save(queries.select("query_group", "feature").distinct())
-    meetings = join_in_slices(query_groups, item_groups, ["feature"], pairing.crowd).drop("feature").distinct()
-    reach = meetings.groupBy("query_group").agg(F.sum("partners").alias("partners"))
-    through_crowds = queries.select(*by, "query_group").distinct().join(reach, "query_group").drop("query_group")
+    meetings = join_in_blocks(query_groups, item_groups, ["feature"], pairing.crowd).drop("feature").distinct()
+    reach = save(meetings.groupBy("query_group").agg(F.sum("partners").alias("partners")))
+    through_crowds = lookup_join(queries.select(*by, "query_group").distinct(), reach, ["query_group"])
     only_quiet = quiet.join(pairing.crowded_entries(quiet), [*by, "item_id"], "left_anti")
-    counts = through_crowds.unionByName(only_quiet.select(*by, F.lit(1).alias("partners")))
+    counts = through_crowds.drop("query_group").unionByName(only_quiet.select(*by, F.lit(1).alias("partners")))
     return counts.groupBy(*by).agg(F.sum("partners").alias("partners"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunekin.operators.skew import lookup_join
+from tunekin.sources.checkpoints import Saved
+
 
 def last_ratings(ratings: DataFrame, item: str = "track_id") -> DataFrame:
     """Each user's last row per `item`, with all its columns."""
@@ -24,7 +27,8 @@ def track_audiences(ratings: DataFrame) -> DataFrame:
 
 def target_rows(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     """The targets' own rows, with `user_id` renamed to `target_id`."""
-    return ratings.withColumnRenamed("user_id", "target_id").join(targets, "target_id", "left_semi")
+    rows = ratings.withColumnRenamed("user_id", "target_id")
+    return lookup_join(rows, Saved(targets, targets.count()), ["target_id"], how="left_semi")
 
 
 def track_profile(train: DataFrame, targets: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def completed_artist_profiles(ratings: DataFrame, artist_ratings: DataFrame) ->
     by_track = last_ratings(ratings).select("user_id", "artist_id", "rating")
     stated = last_ratings(artist_ratings, "artist_id").select("user_id", "artist_id", F.col("rating").alias("stated"))
     both = by_track.unionByName(stated, allowMissingColumns=True).groupBy("user_id", "artist_id")
-    profiles = both.agg(F.max("stated").alias("stated"), F.count("rating").alias("tracks"), F.avg("rating").alias("implied"))
+    profiles = both.agg(
+        F.max("stated").alias("stated"), F.count("rating").alias("tracks"), F.avg("rating").alias("implied")
+    )
     return profiles.withColumn("affinity", F.coalesce("stated", "implied"))
 
 

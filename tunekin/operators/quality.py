@@ -14,7 +14,7 @@ from tunekin.operators.feed import given_ratings
 from tunekin.operators.holdout import flag_members
 from tunekin.operators.neighbours import neighbour_ratings
 from tunekin.operators.profiles import rated_pairs, target_rows, track_audiences
-from tunekin.operators.skew import numbered, with_group_totals
+from tunekin.operators.skew import numbered
 
 CUTOFFS = (5, 10, 20, 50)
 PROFILE_SIZE_BOUNDS = (0, 1, 5, 20)
@@ -116,9 +116,8 @@ def stratified_targets(ratings: DataFrame, one_in: int = 20, seed: int = 0) -> D
     users = rated_pairs(ratings).groupBy(F.col("user_id").alias("target_id")).agg(F.count("*").alias("tracks"))
     users = users.withColumn("stratum", F.length(F.bin("tracks")) - 1)
     shuffled = numbered(users, ["stratum"], [F.xxhash64(F.lit(seed), "target_id"), "target_id"], "place")
-    sized = with_group_totals(shuffled, ["stratum"], stratum_users=F.count("*"))
-    drawn = sized.where(F.col("place") * one_in < F.col("stratum_users"))
-    return drawn.select("target_id", "tracks", "stratum", "stratum_users")
+    drawn = shuffled.where(F.col("place") * one_in < F.col("group_total"))
+    return drawn.selectExpr("target_id", "tracks", "stratum", "group_total AS stratum_users")
 
 
 def _settings(spark: SparkSession, **choices: Sequence[int]) -> DataFrame:

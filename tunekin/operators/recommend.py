@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tunekin.operators.candidates import LIST_LENGTH, distinct_top_n, first_appearances, likely_reach, read_grid
+from tunekin.operators.candidates import LIST_LENGTH, distinct_top_n, first_appearances, read_grid
 from tunekin.operators.holdout import training_ratings
 from tunekin.operators.neighbours import NEIGHBOURS, TARGET, nearest_neighbours
 from tunekin.operators.profiles import artist_profile, track_profile
 from tunekin.operators.skew import top_k
-from tunekin.sources.checkpoints import Saved, broadcast_if_small, save
+from tunekin.sources.checkpoints import Saved, save
 
 LIST_COLUMNS = ("target_id", "rec_rank", "track_id")
 
@@ -57,26 +59,35 @@ class Recommender:
 
     def lists(self, n: int = LIST_LENGTH) -> DataFrame:
         """The first `n` distinct tracks of each grid."""
-        return self._read(lambda cells: distinct_top_n(cells, n, self.by), likely_reach(n))
+        return self._read(lambda cells: distinct_top_n(cells, n, self.by), self._reach(n))
 
     def lists_without(self, skipped: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """Lists made as if the neighbours had never rated the target's `skipped` tracks."""
-        return self._read(lambda cells: distinct_top_n(cells, n, self.by), 2 * likely_reach(n), skipped)
+        return self._read(lambda cells: distinct_top_n(cells, n, self.by), 2 * self._reach(n), skipped)
 
     def varied_lists(self, per_artist: int, n: int = LIST_LENGTH) -> DataFrame:
         """Lists that pass over an artist's further tracks once the artist has `per_artist` places."""
 
         def pick(cells: DataFrame) -> DataFrame:
-            tracks = top_k(first_appearances(cells, self.by), [*self.by, "artist_id"], ["visit"], per_artist, "place")
-            return top_k(tracks.drop("place"), self.by, ["visit"], n, "rec_rank")
+            # A stop stands for tracks of any artist, so no artist's limit may pass over it.
+            tracks = first_appearances(cells, self.by).withColumn("is_stop", F.col("track_id").isNull())
+            tracks = top_k(tracks, [*self.by, "artist_id", "is_stop"], ["visit"], per_artist, "place")
+            return top_k(tracks.drop("is_stop", "place"), self.by, ["visit"], n, "rec_rank")
 
-        return self._read(pick, 2 * likely_reach(n))
+        return self._read(pick, 2 * self._reach(n))
 
     def candidates(self, k: int = NEIGHBOURS) -> DataFrame:
         """Every cell of grids made from up to `k` neighbours, repeated tracks included."""
         return self._read(lambda cells: cells, k + k // 4)
 
+    def _reach(self, n: int) -> int:
+        """Diagonals to try first. With few lists it pays to overshoot, and with many to go back for some."""
+        if n < 1:
+            raise ValueError(f"The list length must be at least 1, not {n}")
+        cells_per_track = 6 if self.neighbours.is_small else 3
+        return math.isqrt(2 * cells_per_track * n)
+
     def _read(self, pick: Callable[[DataFrame], DataFrame], reach: int, skipped: DataFrame | None = None) -> DataFrame:
         targets = self.neighbours.frame.where("neighbour_rank = 1").select("target_id")
-        affinities = save(artist_profile(self.artist_ratings, broadcast_if_small(targets, self.neighbours.rows))).lookup
+        affinities = save(artist_profile(self.artist_ratings, targets)).lookup
         return read_grid(self.ratings, self.neighbours, affinities, pick, reach, self.by, skipped)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tunekin.functions.measures import Measure
 from tunekin.functions.numbers import rounded
 from tunekin.operators.pairing import Pairing, more_crowded_entries
-from tunekin.operators.skew import join_in_slices, spread, top_k
-from tunekin.sources.checkpoints import broadcast_if_small, checkpoint, save
+from tunekin.operators.skew import join_in_blocks, only_keys, spread, top_k
+from tunekin.sources.checkpoints import checkpoint, save, sized
 
 # Members of a band differ by less than these factors in each figure that enters the bound.
 _BAND_WIDTHS = {"copies": 1.3, "peak": 1.2, "other_rows": 2.0, "other_copies": 2.0, "other_peak": 4.0, "item_norm": 1.3}
@@ -85,21 +85,25 @@ class _Search:
         promise = F.try_divide("mass", "item_norm") if self.measure.normalise else F.col("mass")
         # Twice k leaves room for the leaders that a query is not allowed to match.
         leaders = top_k(self._item_bounds, ["feature"], [promise.desc(), "item_id"], 2 * self.k, "place")
-        return self.best_of(self.pairing.over_quiet_entries(lambda rows: self._add_crowded(self.totals(rows)), leaders))
+        pairs = self.pairing.over_quiet_entries(lambda entries: self._add_crowded(self.totals(entries)), leaders)
+        return self.best_of(pairs)
 
     def with_challengers(self, best: DataFrame) -> DataFrame:
         opened = save(self._opened_bands(best))
         if not opened.rows:
             return best
-        members = join_in_slices(opened, self._item_bounds, ["feature", "band"], self.pairing.crowd)
+        members = join_in_blocks(opened, self._item_bounds, ["feature", "band"], self.pairing.crowd)
         pairs = self.allowed(members.where(self._could_enter())).select(*self.pairing.pair_columns, "bar", "bar_id")
         scored = self._add_crowded(pairs.distinct().withColumns({"total": F.lit(0.0), "shared": F.lit(0)}))
-        entering = save(scored.where(self._reaches_bar(F.col("total"), F.col("shared"))).drop("bar", "bar_id"))
+        entering = scored.where(self._reaches_bar(F.col("total"), F.col("shared"))).drop("bar", "bar_id")
+        new = save(entering.join(best, [*self.by, "item_id"], "left_anti"))
+        if not new.rows:
+            return best
         # Some of these pairs share quiet features as well, and those terms may even be negative.
-        queries = self.pairing.queries.join(entering.lookup, self.by, "left_semi")
-        items = self.pairing.quiet_items.join(entering.lookup, "item_id", "left_semi").withColumn("copies", F.lit(1))
-        newcomers = entering.frame.join(best, [*self.by, "item_id"], "left_anti")
-        completed = self._add_terms(spread(newcomers, newcomers.columns, entering.rows * self.k), queries, items)
+        queries = only_keys(self.pairing.queries, new.frame.select(*self.by), new.rows)
+        items = only_keys(self.pairing.quiet_items, new.frame.select("item_id"), new.rows)
+        pairs = spread(new.frame, new.frame.columns, new.rows * self.k)
+        completed = self._add_terms(pairs, queries, items.withColumn("copies", F.lit(1)))
         return self.best_of(completed.unionByName(best.select(*completed.columns)))
 
     def _opened_bands(self, best: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ class _Search:
         entries = self.pairing.crowded_queries
         last = best.where(F.col("rank") == self.k).join(entries.lookup, self.by, "left_semi")
         bars = last.select(*self.by, F.col("level").alias("bar"), F.col("item_id").alias("bar_id"))
-        asking = self._query_bounds.join(broadcast_if_small(bars, entries.rows), self.by, "left")
+        asking = self._query_bounds.join(sized(bars, entries.rows).lookup, self.by, "left")
         # A band is described as one item that outdoes all its members.
         figures = [(F.min if name == "item_norm" else F.max)(name).alias(name) for name in self._band_figures]
         bands = self._item_bounds.groupBy("feature", "band").agg(F.min("item_id").alias("item_id"), *figures)

@@ -1,20 +1,20 @@
-"""Ranks, lookups and running totals that hold up when one key owns a large share of the rows."""
+"""Ranks, joins and running totals that hold up when one key owns a large share of the rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunekin.sources.checkpoints import Saved, checkpoint, save
+from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
 
 # Rows that one task should produce or receive.
 TASK_ROWS = 2_000_000
 MAX_PARTITIONS = 200_000
-# No key outside the busiest thousand can hold more than a thousandth of the rows.
-SALTED_KEYS = 1000
+# No key outside the busiest ten thousand can hold more than a ten-thousandth of the rows.
+SALTED_KEYS = 10_000
 _TOP_K_SALTS = 256
 
 Order = Sequence[Column | str]
@@ -38,40 +38,65 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str) -
     """
 
     def cut(frame: DataFrame, *group: Column | str) -> DataFrame:
-        numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        return numbered.where(F.col(rank) <= k)
+        ranked = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return ranked.where(f"{rank} <= {k}")
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, *by, F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_K_SALTS)))
+        rows = cut(rows, *by, _salt(rows, F.lit(_TOP_K_SALTS)))
     return cut(rows, *by).withColumn(rank, F.col(rank).cast("long"))
 
 
-def lookup_join(rows: DataFrame, per_key: Saved, on: Sequence[str], load: str) -> DataFrame:
-    """Inner join with a table of one row per key, whose column `load` says how many of `rows` have that key.
+def lookup_join(
+    rows: DataFrame, table: Saved, on: Sequence[str], load: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join with a table that has few rows per key: by broadcast if it is small, else with the busiest keys salted.
 
-    A small table is broadcast. Otherwise the busiest keys are salted over as many tasks as their rows fill.
+    `load` may name a column that says how many of `rows` have the key, if the table has each key once.
+    Without it they are counted.
     """
-    on = list(on)
-    if per_key.is_small:
-        return rows.join(per_key.lookup, on)
-    busiest = per_key.frame.where(F.col(load) > TASK_ROWS).orderBy(F.desc(load), *on).limit(SALTED_KEYS)
-    salts = F.broadcast(busiest.select(*on, F.ceil(F.col(load) / TASK_ROWS).alias("_salts")))
+    if table.is_small:
+        return rows.join(table.lookup, list(on), how)
+    loads = table.frame.select(*on, load) if load else rows.groupBy(*on).count()
+    return salted_join(rows, table.frame, loads.toDF(*on, "load"), how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, loads: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the key of `loads`, dealing the `rows` of each busy key over as many tasks as its `load` fills."""
+    on = loads.drop("load").columns
+    busiest = loads.where(F.col("load") > TASK_ROWS).orderBy(F.desc("load")).limit(SALTED_KEYS)
+    salts = save(busiest.select(*on, F.ceil(F.col("load") / TASK_ROWS).alias("_salts")))
+    if not salts.rows:
+        return rows.join(table, on, how)
     count = F.coalesce("_salts", F.lit(1))
-    left = rows.join(salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
-    right = per_key.frame.join(salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return left.drop("_salts").join(right.drop("_salts"), [*on, "_salt"]).drop("_salt")
+    left = rows.join(salts.lookup, on, "left").withColumn("_salt", _salt(rows, count))
+    right = table.join(salts.lookup, on, "left").withColumn("_salt", _every_salt(count))
+    return left.drop("_salts").join(right.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def join_in_slices(left: Saved, right: DataFrame, on: Sequence[str], slice_rows: int) -> DataFrame:
-    """A many-to-many inner join in which the `right` rows of a key are shared out over many tasks."""
+def only_keys(rows: DataFrame, keys: DataFrame, max_keys: int | None = None) -> DataFrame:
+    """The `rows` whose key occurs in `keys`, which has just the key's columns. A known `max_keys` saves counting."""
+    wanted = save(keys.distinct()) if max_keys is None else sized(keys.distinct(), max_keys)
+    return lookup_join(rows, wanted, keys.columns, how="left_semi")
+
+
+def join_in_blocks(left: Saved, right: DataFrame, on: Sequence[str], block_rows: int) -> DataFrame:
+    """A many-to-many inner join in which no task gets more than about `block_rows` of each side of one key."""
+    expected_rows = left.rows * block_rows
     if left.is_small:
-        return spread(right, right.columns, left.rows * slice_rows).join(left.lookup, list(on))
-    sizes = save(right.groupBy(*on).agg(F.count("*").alias("_size")))
-    slices = F.ceil(F.col("_size") / slice_rows)
-    sliced = lookup_join(right, sizes, on, "_size").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
-    repeated = left.frame.join(sizes.lookup, list(on)).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    key = [*on, "_slice"]
-    return spread(repeated.drop("_size"), key, left.rows * slice_rows).join(sliced.drop("_size"), key).drop("_slice")
+        return spread(right, right.columns, expected_rows).join(left.lookup, list(on))
+    sides = left.frame.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
+    sizes = save(sizes.where("_left > 0 AND _right > 0"))
+    key = [*on, "_left_block", "_right_block"]
+
+    def blocked(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = lookup_join(rows, sizes, on, own)
+        dealt = counted.withColumn(f"{own}_block", _salt(rows, F.ceil(F.col(own) / block_rows)))
+        repeated = dealt.withColumn(f"{other}_block", _every_salt(F.ceil(F.col(other) / block_rows)))
+        return spread(repeated.drop(own, other), key, expected_rows)
+
+    joined = blocked(left.frame, "_left", "_right").join(blocked(right, "_right", "_left"), key)
+    return joined.drop("_left_block", "_right_block")
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
@@ -82,7 +107,7 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
 
 
 def with_total_before(rows: DataFrame, by: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of `value` over the group's earlier rows, 0 for its first.
+    """Add the sum of `value` over the group's earlier rows, 0 for its first, and over all its rows as `group_total`.
 
     The rows are cut into ranges that are summed separately; only one subtotal per range is shared.
     """
@@ -90,28 +115,31 @@ def with_total_before(rows: DataFrame, by: Sequence[str], order: Order, value: C
     ranged = checkpoint(ranged)
     group = [*by, "_all"]
 
-    def sum_before(addend: Column, window: Window) -> Column:
+    def sum_before(addend: Column, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(addend).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    subtotals = ranged.groupBy(*group, "_range").agg(F.sum(value).alias("_subtotal"))
-    earlier_ranges = sum_before(F.col("_subtotal"), Window.partitionBy(*group).orderBy("_range"))
-    offsets = subtotals.select(*group, "_range", earlier_ranges.alias("_offset"))
+    offsets = ranged.groupBy(*group, "_range").agg(F.sum(value).alias("_subtotal")).select(
+        *group,
+        "_range",
+        sum_before(F.col("_subtotal"), Window.partitionBy(*group).orderBy("_range")).alias("_offset"),
+        F.sum("_subtotal").over(Window.partitionBy(*group)).alias("group_total"),
+    )
     within = ranged.withColumn(name, sum_before(value, Window.partitionBy(*group, "_range").orderBy(*order)))
     joined = within.join(offsets, [*group, "_range"])
-    return joined.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+    return joined.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name), "group_total")
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add each row's position in its group, from 0."""
+    """Add each row's position in its group, from 0, and the group's number of rows as `group_total`."""
     return with_total_before(rows, by, order, F.lit(1), name)
 
 
 def leading_rows(askers: DataFrame, wanted: Column, ranking: DataFrame, order: Order, page_rows: int) -> DataFrame:
     """Give each of `askers` the first `wanted` rows of one shared `ranking`, rounded up to whole pages."""
-    asked = askers.withColumn("_page", F.explode(F.sequence(F.lit(0), F.ceil(wanted / page_rows) - 1)))
-    pages = numbered(ranking, [], order, "_page").withColumn("_page", F.floor(F.col("_page") / page_rows))
+    asked = askers.withColumn("_page", _every_salt(F.ceil(wanted / page_rows)))
+    pages = numbered(ranking, [], order, "_place").selectExpr(*ranking.columns, f"_place div {page_rows} AS _page")
     pages = save(pages.join(asked.select("_page").distinct(), "_page", "left_semi"))
-    return asked.join(pages.lookup, "_page").drop("_page")
+    return lookup_join(asked, pages, ["_page"]).drop("_page")
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Column, piece: Column, value: str, name: str) -> DataFrame:
@@ -121,18 +149,26 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Column, piece: Colu
     compared across the whole group.
     """
     within = Window.partitionBy(*by, piece).orderBy(order)
-    across = Window.partitionBy(*by).orderBy(order)
     is_first = F.row_number().over(within) == 1
     is_last = F.lead(F.lit(False), 1, True).over(within)
     marked = rows.withColumns({name: F.lag(value).over(within), "_first": is_first, "_end": is_first | is_last})
-    ends = marked.where("_end").withColumn(name, F.when(F.col("_first"), F.lag(value).over(across)).otherwise(F.col(name)))
+    from_earlier_piece = F.lag(value).over(Window.partitionBy(*by).orderBy(order))
+    ends = marked.where("_end").withColumn(name, F.when(F.col("_first"), from_earlier_piece).otherwise(F.col(name)))
     return marked.where("NOT _end").unionByName(ends).drop("_first", "_end")
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's `median`: its middle value, or the mean of the middle two. Equal values are counted first."""
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("_count"))
-    placed = with_total_before(counts, by, [value], F.col("_count"), "_before").withColumn("_all", F.lit(0))
-    placed = with_group_totals(placed, [*by, "_all"], _total=F.sum("_count"))
-    middle = placed.where("2 * _before <= _total AND 2 * (_before + _count) >= _total")
+    placed = with_total_before(counts, by, [value], F.col("_count"), "_before")
+    middle = placed.where("2 * _before <= group_total AND 2 * (_before + _count) >= group_total")
     return middle.groupBy(*by).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+
+
+def _salt(rows: DataFrame, count: Column) -> Column:
+    """A hash of the row, and so the same when a task is run again."""
+    return F.pmod(F.xxhash64(*rows.columns), count)
+
+
+def _every_salt(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tunekin.operators.feed import PAIR, is_usable, standing_events
 from tunekin.operators.profiles import last_ratings, target_rows
-from tunekin.sources.checkpoints import save
+from tunekin.operators.skew import only_keys
+from tunekin.sources.checkpoints import save, temporary_checkpoints
 from tunekin.sources.stored import StoredTable
 
 USERS_PER_BATCH = 5_000_000
@@ -57,9 +58,9 @@ class CurrentRatings:
 def affected_targets(ratings: DataFrame, feed: DataFrame, targets: DataFrame) -> DataFrame:
     """The targets whose lists the feed can change: its own users, and all who share a track with one of them."""
     events = feed.where(is_usable()).select(*PAIR)
-    touched = ratings.select(*PAIR).join(events.select("user_id").distinct(), "user_id", "left_semi").unionByName(events)
-    rows = target_rows(ratings.select(*PAIR).unionByName(events), targets)
-    return rows.join(touched.select("track_id").distinct(), "track_id", "left_semi").select("target_id").distinct()
+    touched = only_keys(ratings, events.select("user_id")).select("track_id").union(events.select("track_id"))
+    rows = target_rows(ratings.unionByName(events, allowMissingColumns=True), targets)
+    return only_keys(rows, touched).select("target_id").distinct()
 
 
 def replace_changed(table: StoredTable, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
@@ -89,6 +90,7 @@ def lists_in_batches(
     batches = math.ceil(pending.rows / users_per_batch)
     for number in range(batches):
         batch = pending.frame.where(F.pmod(F.xxhash64("target_id"), F.lit(batches)) == number)
-        lists.add(make_lists(batch.where("listed IS NULL").select("target_id")))
+        with temporary_checkpoints(spark):
+            lists.add(make_lists(batch.where("listed IS NULL").select("target_id")))
         finished.add(batch.select("target_id"))
     return lists.read()

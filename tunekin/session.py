@@ -11,8 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Long runs and streams would otherwise keep every checkpoint until they end.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches repeat more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Streams accept events however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

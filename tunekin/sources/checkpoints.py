@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -15,6 +18,8 @@ BROADCAST_BYTES = 16 << 20
 # Allowance for the long values that lookup tables hold: file paths, factor vectors and small sketches.
 _LONG_VALUE_BYTES = 1024
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -33,9 +38,31 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute `frame` once and cut its lineage, by writing it as Parquet.
+
+    `DataFrame.checkpoint` would carry over the plan's estimated size, which every join multiplies: in a loop the
+    estimate soon has millions of digits. A written table gives the optimiser its real size, and prunes columns.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    # Without dictionaries the files are quicker to write, and their size says more about their size in memory.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints made inside the block when it ends, so that a long run does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @dataclass(frozen=True)
@@ -48,25 +75,12 @@ class Saved:
 
     @property
     def is_small(self) -> bool:
-        return _fits_broadcast(self.frame, self.rows)
+        return self.rows * _width(self.frame.schema) <= BROADCAST_BYTES
 
     @property
     def lookup(self) -> DataFrame:
-        return broadcast_if_small(self.frame, self.rows)
-
-
-def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
-    """The lookup side of a join, known to have at most `max_rows` rows: broadcast if that is few, else shuffled."""
-    return F.broadcast(frame) if _fits_broadcast(frame, max_rows) else frame
-
-
-def _fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
-    def width(kind: DataType) -> int:
-        if isinstance(kind, StructType):
-            return sum(width(column.dataType) for column in kind)
-        return _LONG_VALUE_BYTES if isinstance(kind, (StringType, ArrayType, BinaryType)) else 8
-
-    return max_rows * width(frame.schema) <= BROADCAST_BYTES
+        """The frame as the lookup side of a join: broadcast if its size allows, else left to be shuffled."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
 
 def save(frame: DataFrame, **metrics: Column) -> Saved:
@@ -76,3 +90,15 @@ def save(frame: DataFrame, **metrics: Column) -> Saved:
     saved = checkpoint(frame.observe(observation, F.count("*").alias("rows"), *named))
     measured = observation.get
     return Saved(saved, measured.pop("rows"), measured)
+
+
+def sized(frame: DataFrame, max_rows: int) -> Saved:
+    """`frame` as it is if `max_rows` already proves it small, and otherwise saved to learn its real size."""
+    bounded = Saved(frame, max_rows)
+    return bounded if bounded.is_small else save(frame)
+
+
+def _width(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return sum(_width(column.dataType) for column in kind)
+    return _LONG_VALUE_BYTES if isinstance(kind, (StringType, ArrayType, BinaryType)) else 8

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunekin.sources.checkpoints import checkpoint, save
 
 PIECE_LINES = 2_000_000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PIECE_PATH = r"/file_name=([^/]+)/piece=[0-9]+/[^/]+\z"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunekin.sources.checkpoints import checkpoint
+from tunekin.sources.checkpoints import checkpoint, temporary_checkpoints
 
 
 def for_each_batch(
@@ -21,8 +21,9 @@ def for_each_batch(
     spark = rows.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's session has adaptive execution off. The union brings the rows back to the job's own.
-        apply(spark.createDataFrame([], batch.schema).limit(0).union(checkpoint(batch)), batch_id)
+        with temporary_checkpoints(spark):
+            # A stateful stream's session has adaptive execution off. The union brings the rows back to the job's own.
+            apply(spark.createDataFrame([], batch.schema).limit(0).union(checkpoint(batch)), batch_id)
 
     return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/_progress").foreachBatch(handle)
 

@@ -10,6 +10,7 @@ from tunekin.functions.numbers import MINUTE_US, period_of
 from tunekin.operators.feed import PAIR, given_ratings, is_usable, standing_events
 from tunekin.operators.neighbours import NEIGHBOURS, TARGET, nearest_neighbours, top_neighbours
 from tunekin.operators.profiles import track_profile
+from tunekin.operators.skew import only_keys
 from tunekin.operators.upkeep import replace_changed
 from tunekin.sources.checkpoints import checkpoint, save
 from tunekin.sources.stored import StoredTable
@@ -53,10 +54,9 @@ def follow_neighbours(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = ratings.select(*batch.columns).unionByName(added.add(batch, batch_id=batch_id).read())
-        concerned = profile.join(batch.select("track_id").distinct(), "track_id", "left_semi")
-        concerned = save(concerned.select("target_id").distinct()).lookup
-        old = checkpoint(neighbours.read().join(concerned, "target_id", "left_semi"))
-        new = _updated_neighbours(old, rows, profile.join(concerned, "target_id", "left_semi"), batch, k)
+        concerned = save(only_keys(profile, batch.select("track_id")).select("target_id").distinct())
+        old = checkpoint(only_keys(neighbours.read(), concerned.frame, concerned.rows))
+        new = _updated_neighbours(old, rows, only_keys(profile, concerned.frame, concerned.rows), batch, k)
         replace_changed(neighbours, old, new, batch_id)
 
     return for_each_batch(arrivals, apply, folder)
@@ -68,9 +68,9 @@ def _updated_neighbours(old: DataFrame, rows: DataFrame, profile: DataFrame, bat
     A negative rating can push a neighbour below users who had missed the old cut. That shows as a last place
     worse than before, and only such targets are searched afresh.
     """
-    movers = save(batch.select("user_id").distinct()).lookup
-    moved = nearest_neighbours(checkpoint(rows.join(movers, "user_id", "left_semi")), profile, k)
-    unmoved = old.join(movers.selectExpr("user_id AS neighbour_id"), "neighbour_id", "left_anti")
+    movers = save(batch.select("user_id").distinct())
+    moved = nearest_neighbours(checkpoint(only_keys(rows, movers.frame, movers.rows)), profile, k)
+    unmoved = old.join(movers.lookup.toDF("neighbour_id"), "neighbour_id", "left_anti")
     merged = checkpoint(top_neighbours(unmoved.unionByName(moved.drop("n_neighbours")), k).select(*_NEIGHBOUR_COLUMNS))
 
     def last_place(neighbours: DataFrame, name: str) -> DataFrame:
@@ -115,7 +115,7 @@ def _spans_of_changed_sessions(batch: DataFrame, sessions: DataFrame, gap_us: in
     However busy a user is, they have at most two spans per slot, so the windows here stay small.
     """
     fresh = batch.groupBy("user_id", "slot").agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"))
-    stored = sessions.join(save(batch.select("user_id").distinct()).lookup, "user_id", "left_semi")
+    stored = only_keys(sessions, batch.select("user_id"))
     bounds = ["user_id", "started_at", "ended_at"]
     spans = fresh.select(*bounds, F.lit(True).alias("is_new")).union(stored.select(*bounds, F.lit(False)))
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunekin.operators.feed import PAIR, given_ratings, is_usable, standing_events
-from tunekin.operators.skew import top_k
-from tunekin.sources.checkpoints import save
+from tunekin.operators.skew import only_keys, top_k
 from tunekin.sources.stored import StoredTable
 from tunekin.streaming.batches import for_each_batch
 
@@ -28,7 +27,7 @@ def follow_track_scores(feed: DataFrame, folder: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         standing.add(batch.select(*PAIR, "rating"), batch_id=batch_id)
-        touched = standing.read().join(save(batch.select("track_id").distinct()).lookup, "track_id", "left_semi")
+        touched = only_keys(standing.read(), batch.select("track_id"))
         totals = touched.groupBy("track_id").agg(
             F.count("rating").alias("raters"),
             F.count_if(F.col("rating").isNull()).alias("withdrawn"),
