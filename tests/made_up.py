@@ -56,7 +56,9 @@ def awkward_tables(seed=0):
     users = [*range(1, 150), *EXTREME_IDS]
     tracks = [*range(1, 130), *EXTREME_IDS]
     track_rows = _track_rows(rng, users, tracks)
-    artist_rows = [(user, rng.randrange(14), rng.choice(RATINGS)) for user in users[5:] for _ in range(rng.randrange(8))]
+    artist_rows = [
+        (user, rng.randrange(14), rng.choice(RATINGS)) for user in users[5:] for _ in range(rng.randrange(8))
+    ]
     # User 2 dislikes every artist, and user 3 is indifferent to all.
     artist_rows += [(user, artist, rating) for user, rating in ((2, -1.0), (3, 0.0)) for artist in range(12)]
     active = [1, 2, 3, 30, 31, 200, 300, 999, *EXTREME_IDS]

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import rows_of, sql_row
 from tunekin.operators.quality import stratified_targets
-from tunekin.operators.statistics import audience_estimates, audience_summaries
+from tunekin.operators.statistics import audience_estimates, audience_summaries, co_rater_estimates
 from tunekin.plans import evaluation, similarity, statistics
 from tunekin.plans.shared_sql import LAST_RATINGS, overlaps, profiles
 from tunekin.sources.inputs import read_input
@@ -51,6 +51,12 @@ def test_co_rater_counts(spark, data_dir):
     assert sizes_match and lowest >= 0 and close >= 0.95
 
 
+def test_repeats_and_row_order_change_no_estimate(spark, sample_dir):
+    ratings = read_input(spark, sample_dir, "track_ratings")
+    repeated = ratings.union(ratings).repartition(5).sortWithinPartitions("rating")
+    assert rows_of(co_rater_estimates(repeated)) == rows_of(co_rater_estimates(ratings))
+
+
 def test_quantiles(spark, data_dir):
     def is_near(p):
         return f"list_contains(sorted[greatest(1, floor({p - 1} * n / 100))::INT:ceil({p + 1} * n / 100)::INT], p{p})"

@@ -35,7 +35,8 @@ def test_removals_cascade_along_a_chain_but_spare_a_ring(spark):
 def test_many_exact_copies_are_counted_and_near_ones_chained(spark):
     exact = [(user, track) for user in range(3000) for track in range(16)]
     # 16 of 20 is just enough, and so is 20 of 25. 15 of 20 is not.
-    near = [(user, track) for user, tracks in ((5000, range(20)), (5001, range(25)), (5002, range(5, 20))) for track in tracks]
+    others = {5000: range(20), 5001: range(25), 5002: range(5, 20)}
+    near = [(user, track) for user, tracks in others.items() for track in tracks]
     groups = copied_accounts(ratings_of(spark, exact + near))
     summary = groups.groupBy("group_id", "group_size", "matches").agg(F.count("*"), F.max("user_id"))
     assert rows_of(summary) == [(0, 3002, 1, 1, 5001), (0, 3002, 3000, 3000, 2999), (0, 3002, 3001, 1, 5000)]

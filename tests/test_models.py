@@ -58,7 +58,8 @@ def test_predictions_beat_the_mean(spark, sample_dir):
 def test_predictions_ignore_the_test_ratings_and_cover_strangers(spark, tmp_path):
     def predictions(test_rating):
         rows = [(seq, seq % 7, seq % 11, 1, float(seq % 4) if seq % 5 else test_rating) for seq in range(77)]
-        data_dir = write_tables(tmp_path / str(test_rating), {"track_ratings": [*rows, (-5, 2**40, -1, 1, test_rating)]})
+        stranger = (-5, 2**40, -1, 1, test_rating)
+        data_dir = write_tables(tmp_path / str(test_rating), {"track_ratings": [*rows, stranger]})
         found = learning.factor_rating_predictions(spark, data_dir)
         return np.array(rows_of(found, "user_id", "track_id", "predicted"), dtype=float)
 

@@ -74,6 +74,7 @@ def test_refused_files_are_reported_with_their_first_fault(spark, awkward_dir, t
 def test_every_line_is_either_quarantined_or_in_a_repaired_file(spark, awkward_dir, tmp_path):
     quarantined = quarantine_rating_lines(spark, awkward_dir, output=str(tmp_path)).where("source = 'track'")
     (repaired,) = tmp_path.glob("repaired-*/track")
-    kept = sorted(set(awkward_tables()["track_rating_lines"]) - set(rows_of(quarantined, "file_name", "line_no", "line")))
-    assert [(name, line) for name, _, line in rows_of(read_lines(spark, str(repaired)))] == [(n, l) for n, _, l in kept]
+    removed = rows_of(quarantined, "file_name", "line_no", "line")
+    kept = [(row[0], row[2]) for row in sorted(awkward_tables()["track_rating_lines"]) if row not in removed]
+    assert [(name, line) for name, _, line in rows_of(read_lines(spark, str(repaired)))] == kept
     assert read_track_ratings(spark, str(repaired)).count() == len(kept)

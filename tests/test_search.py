@@ -53,8 +53,9 @@ def jaccard(pairs, query, item):
 
 
 def pairing_of(spark, vectors, norm, crowd):
-    queries = [(owner, *entry, (norm or size)(entries)) for owner, entries in vectors.items() for entry in dict(entries).items()]
-    items = [(owner, *entry, (norm or size)(entries)) for owner, entries in vectors.items() for entry in entries]
+    norms = {owner: (norm or size)(entries) for owner, entries in vectors.items()}
+    queries = [(owner, *entry, norms[owner]) for owner, entries in vectors.items() for entry in dict(entries).items()]
+    items = [(owner, *entry, norms[owner]) for owner, entries in vectors.items() for entry in entries]
     queries = spark.createDataFrame(queries, "query_id long, feature long, weight double, query_norm double").cache()
     items = spark.createDataFrame(items, "item_id long, feature long, value double, item_norm double").cache()
     if not norm:
@@ -105,7 +106,8 @@ def test_finds_exactly_the_best(spark, case):
 def test_approximate_search_gives_full_lists_of_true_scores(spark):
     vectors = random_vectors(0, SIGNED, repeats=True)
     scores = all_scores(vectors, overlap, OVERLAP)
-    found = best_matches(pairing_of(spark, vectors, None, 12), OVERLAP, K, other_than("query_id"), exact=False).collect()
+    pairing = pairing_of(spark, vectors, None, crowd=12)
+    found = best_matches(pairing, OVERLAP, K, other_than("query_id"), exact=False).collect()
     assert len(found) == sum(min(K, len(partners)) for partners in scores.values())
     assert all(row.score == pytest.approx(scores[row.query_id][row.item_id], abs=1e-6) for row in found)
 

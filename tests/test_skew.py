@@ -46,7 +46,8 @@ def test_join_in_blocks(rows):
 def test_running_totals(rows):
     totals = skew.with_total_before(rows, ["key"], ["id"], F.col("value"), "before")
     assert rows_of(totals, "id", "before") == rows_of(rows, "id", F.sum("value").over(by_key()) - F.col("value"))
-    assert rows_of(skew.numbered(rows, [], [F.desc("id")], "place"), "id", "place") == [(i, 599 - i) for i in range(600)]
+    backwards = skew.numbered(rows, [], [F.desc("id")], "place")
+    assert rows_of(backwards, "id", "place") == [(number, 599 - number) for number in range(600)]
 
 
 def test_previous_value_across_pieces(rows):
@@ -57,7 +58,8 @@ def test_previous_value_across_pieces(rows):
 
 def test_exact_median(rows):
     groups = rows.groupBy("key").agg(F.collect_list("value")).collect()
-    assert rows_of(skew.exact_median(rows, ["key"], "value")) == sorted((key, statistics.median(v)) for key, v in groups)
+    expected = sorted((key, statistics.median(values)) for key, values in groups)
+    assert rows_of(skew.exact_median(rows, ["key"], "value")) == expected
 
 
 def test_leading_rows_come_in_whole_pages(spark, rows):

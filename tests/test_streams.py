@@ -31,7 +31,8 @@ STREAMED = ("track_rating_lines", "rating_feed", "list_requests")
 )
 def test_late_deliveries_and_a_stop_change_nothing(spark, tmp_path, stopped, job, sql, first_table):
     tables, output = awkward_tables(), str(tmp_path / "output")
-    data_dir = write_tables(tmp_path / "input", {name: rows[::2] if name in STREAMED else rows for name, rows in tables.items()})
+    first_half = {name: rows[::2] if name in STREAMED else rows for name, rows in tables.items()}
+    data_dir = write_tables(tmp_path / "input", first_half)
     job(spark, data_dir, output)
     write_tables(data_dir, {name: tables[name][1::2] for name in STREAMED})
     with stopped("after", f"{output}/{first_table}"):
@@ -42,7 +43,8 @@ def test_late_deliveries_and_a_stop_change_nothing(spark, tmp_path, stopped, job
 def test_state_is_intact_after_a_replayed_batch(spark, tmp_path, stopped):
     def deliver(*events):
         feed = [(minute, 1, 7, 1, rating, at(minute), at(999)) for minute, rating in events]
-        return streams.stream_rating_sessions(spark, write_tables(tmp_path, {"rating_feed": feed}), f"{tmp_path}/output")
+        data_dir = write_tables(tmp_path, {"rating_feed": feed})
+        return streams.stream_rating_sessions(spark, data_dir, f"{tmp_path}/output")
 
     with stopped("after", f"{tmp_path}/output/sessions"):
         deliver((0, 10.0), (60, 30.0))

@@ -7,6 +7,7 @@ from tests.made_up import awkward_tables, input_frame
 from tunekin import read_table
 from tunekin.operators.upkeep import CurrentRatings, lists_in_batches, replace_changed
 from tunekin.plans import feed_sql, lists, lists_sql
+from tunekin.plans.shared_sql import USABLE_EVENTS
 from tunekin.sources.inputs import read_input
 from tunekin.sources.stored import StoredTable
 
@@ -19,7 +20,7 @@ def test_deliveries_can_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp
         current = CurrentRatings(spark, str(tmp_path)).start_from(read_input(spark, awkward_dir, "track_ratings"))
         current.merge(input_frame(spark, "rating_feed", delivery))
     assert_matches_sql(current.read(), feed_sql.CURRENT_RATINGS, awkward_dir)
-    ignored = f"WITH {feed_sql.STANDING_EVENTS} SELECT event_id FROM rating_feed EXCEPT SELECT event_id FROM usable_events"
+    ignored = f"WITH {USABLE_EVENTS} SELECT event_id FROM rating_feed EXCEPT SELECT event_id FROM usable_events"
     assert_matches_sql(current.quarantine.read().select("event_id"), ignored, awkward_dir)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.pairing import Pairing, shared_entries
-from tunekin.operators.skew import lookup_join, with_group_totals
+from tunekin.operators.skew import lookup_join, spread, with_group_totals
 from tunekin.sources.checkpoints import checkpoint, save
 
 MIN_USERS = 10
@@ -23,38 +25,29 @@ def frequent_sets(artist_ratings: DataFrame, min_users: int = MIN_USERS) -> Data
     baskets = checkpoint(artist_ratings.select("user_id", "artist_id").distinct())
     users = baskets.select("user_id").distinct().count()
     entries = with_group_totals(baskets, ["artist_id"], fans=F.count("*")).where(F.col("fans") >= min_users)
-    pairing = Pairing(
-        entries.selectExpr("artist_id", "fans AS query_norm", "user_id AS feature", "user_id AS weight"),
-        entries.selectExpr("artist_id AS item_id", "fans AS item_norm", "user_id AS feature", "true AS value"),
-        ["artist_id"],
-    )
-    pairs = shared_entries(pairing, min_users).where("(query_norm, artist_id) < (item_norm AS query_norm, item_id AS artist_id)")
-    holders = pairs.selectExpr(
-        "weight AS user_id",
-        "array(artist_id, item_id) AS artists",
-        f"query_norm / {users} * item_norm AS expected",
-        "item_norm AS fans",
-    )
-
-    levels, steps = [], None
-    while True:
-        counts = holders.groupBy("artists", "expected").agg(F.count("*").alias("n_users"))
-        frequent = save(counts.where(F.col("n_users") >= min_users))
-        levels.append(frequent.frame)
-        # A frequent set of the next size would have one more frequent subset than these have artists.
-        if frequent.rows < len(levels) + 2:
-            break
-        holders = save(lookup_join(holders.drop("expected"), frequent, ["artists"], "n_users").drop("n_users"))
-        steps = steps or holders
-        onward = steps.lookup.selectExpr("user_id", "artists[0] AS last", "artists[1] AS next", "fans AS next_fans")
-        holders = holders.frame.withColumn("last", F.element_at("artists", -1)).join(onward, ["user_id", "last"])
-        holders = holders.selectExpr(
-            "user_id", "array_append(artists, next) AS artists", f"expected / {users} * next_fans AS expected"
-        )
-
-    return reduce(DataFrame.union, levels).selectExpr(
-        "array_join(CAST(sort_array(artists) AS array<string>), ',') AS artist_ids",
+    entries = entries.selectExpr("struct(fans, artist_id) AS artist", "user_id AS feature", "1 AS weight")
+    pairing = Pairing(entries, entries.toDF("item_id", "feature", "value"), ["artist"])
+    pairs = shared_entries(pairing, min_users).where("artist < item_id")
+    holders = pairs.selectExpr("feature AS user_id", "array(artist, item_id) AS artists")
+    return reduce(DataFrame.union, _sets_by_size(holders, min_users)).selectExpr(
+        "array_join(CAST(sort_array(artists.artist_id) AS array<string>), ',') AS artist_ids",
         "size(artists) AS set_size",
         "n_users",
-        "n_users / expected AS lift",
+        f"aggregate(artists, n_users / {users}, (lift, artist) -> lift * {users} / artist.fans) AS lift",
     )
+
+
+def _sets_by_size(holders: DataFrame, min_users: int) -> Iterator[DataFrame]:
+    """The frequent `artists` arrays of each size, starting from the rows that say which user holds which pair."""
+    for size in count(2):
+        counts = holders.groupBy("artists").agg(F.count("*").alias("n_users"))
+        frequent = save(counts.where(F.col("n_users") >= min_users))
+        yield frequent.frame
+        # A frequent set of the next size would have this many frequent subsets of this size.
+        if frequent.rows < size + 1:
+            return
+        held = save(lookup_join(holders, frequent, ["artists"], "n_users", how="left_semi"))
+        if size == 2:
+            steps = held.frame.selectExpr("user_id", "artists[0] AS last", "artists[1] AS next")
+        ends = spread(held.frame, ["user_id", "artists"], held.rows).withColumn("last", F.element_at("artists", -1))
+        holders = ends.join(steps, ["user_id", "last"]).selectExpr("user_id", "array_append(artists, next) AS artists")

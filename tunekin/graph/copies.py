@@ -32,7 +32,8 @@ def copied_accounts(ratings: DataFrame, min_tracks: int = MIN_TRACKS, threshold:
 
     near = checkpoint(_similar_sets(entries, threshold))
     exact = sets.frame.where("copies > 1").selectExpr("node", "node AS other")
-    both_ways = near.union(near.select("other", "node")).join(sets.lookup.selectExpr("node AS other", "copies"), "other")
+    copies = sets.lookup.selectExpr("node AS other", "copies")
+    both_ways = near.union(near.select("other", "node")).join(copies, "other")
     near_matches = both_ways.groupBy("node").agg(F.sum("copies").alias("near"))
     matched = save(connected_components(near.union(exact)).join(near_matches, "node", "left"))
     members = checkpoint(users.join(matched.lookup, "node"))
@@ -58,9 +59,11 @@ def _similar_sets(entries: DataFrame, threshold: Fraction) -> DataFrame:
     as_larger = placed.where(f"left * {bottom} >= size * {top}")
     as_larger = as_larger.selectExpr("track_id", "node AS other", "size AS other_size", "left AS other_left")
     met = join_in_blocks(save(as_smaller), as_larger, ["track_id"], CROWD)
-    met = met.where("size < other_size OR (size = other_size AND node < other)").where(is_enough("least(left, other_left)"))
+    met = met.where("size < other_size OR (size = other_size AND node < other)")
+    met = met.where(is_enough("least(left, other_left)"))
     candidates = save(met.select("node", "other", "other_size").distinct(), work=F.sum("other_size"))
 
     checks = spread(candidates.frame, ["node", "other"], candidates.metrics["work"] or 0).join(entries, "node")
     common = checks.join(entries.selectExpr("node AS other", "track_id"), ["other", "track_id"], "left_semi")
-    return common.groupBy("node", "other", "size", "other_size").count().where(is_enough("count")).select("node", "other")
+    counts = common.groupBy("node", "other", "size", "other_size").count()
+    return counts.where(is_enough("count")).select("node", "other")

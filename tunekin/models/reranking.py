@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -53,21 +54,23 @@ def list_features(explained: DataFrame, train: DataFrame, neighbours: DataFrame,
 def fit_hit_models(rows: DataFrame) -> DataFrame:
     """One logistic model per `fold`, as `intercept` and `weights`, learned from the other folds' targets alone."""
     # A track in the profile cannot be a hidden one, so there is nothing to learn from it.
-    open_rows = rows.where("NOT already_rated")
-    counts = {(fold, is_hit): count for fold, is_hit, count in open_rows.groupBy("fold", "is_hit").count().collect()}
-    examples = open_rows.select("fold", array_to_vector("features").alias("features"), F.col("is_hit").cast("double").alias("label"))
+    examples = rows.where("NOT already_rated")
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    models = []
+    for fold in range(FOLDS):
+        intercept, weights = _fit(examples.where(F.col("fold") != fold))
+        models.append(one_row.select(F.lit(fold), F.lit(intercept), F.lit(weights)))
+    return reduce(DataFrame.union, models).toDF("fold", "intercept", "weights")
 
-    def model(fold: int) -> DataFrame:
-        misses, hits = (sum(counts.get((other, label), 0) for other in range(FOLDS) if other != fold) for label in (False, True))
-        if hits and misses:
-            fitted = LogisticRegression(regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(examples.where(F.col("fold") != fold))
-            intercept, weights = F.lit(fitted.intercept), fitted.coefficients.toArray().tolist()
-        else:
-            intercept, weights = F.ln(F.lit((hits + 1) / (misses + 1))), [0.0] * len(FEATURES)
-        one_row = rows.sparkSession.range(1, numPartitions=1)
-        return one_row.select(F.lit(fold).alias("fold"), intercept.alias("intercept"), F.lit(weights).alias("weights"))
 
-    return reduce(DataFrame.union, map(model, range(FOLDS)))
+def _fit(examples: DataFrame) -> tuple[float, list[float]]:
+    """Intercept and weights. Without both hits and misses to tell apart, every track gets the same smoothed odds."""
+    hits, misses = examples.selectExpr("count_if(is_hit)", "count_if(NOT is_hit)").first()
+    if not (hits and misses):
+        return math.log((hits + 1) / (misses + 1)), [0.0] * len(FEATURES)
+    labelled = examples.select(array_to_vector("features"), F.col("is_hit").cast("double")).toDF("features", "label")
+    model = LogisticRegression(regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(labelled)
+    return model.intercept, model.coefficients.toArray().tolist()
 
 
 def rerank(rows: DataFrame, models: DataFrame) -> DataFrame:

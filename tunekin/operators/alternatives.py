@@ -22,7 +22,9 @@ SIMILAR_ITEMS = 20
 MIN_COMMON_USERS = 2
 
 
-def weighted_votes(ratings: DataFrame, item: str, neighbours: DataFrame, known: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def weighted_votes(
+    ratings: DataFrame, item: str, neighbours: DataFrame, known: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
     """Each target's `n` best values of the column `item`, outside their `known` ones, with `score` and `voters`.
 
     Every neighbour of positive similarity votes with that similarity times their own last rating.
@@ -55,7 +57,8 @@ def similar_artists(artist_ratings: DataFrame, k: int = SIMILAR_ITEMS) -> DataFr
 def _similar_items(wanted: DataFrame, entries: DataFrame, item: str, measure: Measure, k: int) -> DataFrame:
     queries = wanted.selectExpr(item, "user_id AS feature", "rating AS weight", "norm AS query_norm")
     items = entries.selectExpr(f"{item} AS item_id", "user_id AS feature", "rating AS value", "norm AS item_norm")
-    best = best_matches(Pairing(queries, items, [item]), replace(measure, min_shared=MIN_COMMON_USERS), k, other_than(item))
+    measure = replace(measure, min_shared=MIN_COMMON_USERS)
+    best = best_matches(Pairing(queries, items, [item]), measure, k, other_than(item))
     return best.selectExpr(
         item, "rank AS similar_rank", f"item_id AS similar_{item}", "shared AS common_users", "score AS similarity"
     )
@@ -64,7 +67,7 @@ def _similar_items(wanted: DataFrame, entries: DataFrame, item: str, measure: Me
 def lists_from_similar_tracks(profile: DataFrame, similar: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Unrated tracks by the sum of their similarity to each profile track times the target's rating of that."""
     votes = profile.join(similar, "track_id").groupBy("target_id", F.col("similar_track_id").alias("track_id"))
-    scores = votes.agg(F.sum(F.col("similarity") * F.col("target_rating")).alias("score"), F.count("*").alias("sources"))
+    scores = votes.agg(F.expr("sum(similarity * target_rating) AS score"), F.count("*").alias("sources"))
     unrated = scores.join(profile, ["target_id", "track_id"], "left_anti")
     best = top_k(unrated, TARGET, [rounded(F.col("score"), 6).desc(), "track_id"], n, "rec_rank")
     return best.select("target_id", "rec_rank", "track_id", "score", "sources")
@@ -96,10 +99,11 @@ def random_walk_lists(ratings: DataFrame, targets: DataFrame, n: int = LIST_LENG
     arrivals = first_steps.over_quiet_entries(users_reached).select("target_id", waypoint(False, "item_id"), "weight")
     departures = to_tracks.select(F.col("track_id").alias("item_id"), waypoint(False, "user_id"), "value")
     if first_steps.has_crowds:
-        raters = save(first_steps.crowded_items.frame.selectExpr("feature AS hit", "item_id AS user_id", "value AS chance"))
-        onward = join_in_blocks(raters, to_tracks, ["user_id"], first_steps.crowd).groupBy("hit", "track_id")
-        onward = checkpoint(onward.agg(F.sum(F.col("chance") * F.col("value")).alias("value")))
-        arrivals = arrivals.union(first_steps.crowded_queries.frame.select("target_id", waypoint(True, "feature"), "weight"))
+        raters = first_steps.crowded_items.frame.selectExpr("feature AS hit", "item_id AS user_id", "value AS chance")
+        onward = join_in_blocks(save(raters), to_tracks, ["user_id"], first_steps.crowd)
+        onward = checkpoint(onward.groupBy("hit", "track_id").agg(F.expr("sum(chance * value) AS value")))
+        hits = first_steps.crowded_queries.frame
+        arrivals = arrivals.union(hits.select("target_id", waypoint(True, "feature"), "weight"))
         departures = departures.union(onward.select("track_id", waypoint(True, "hit"), "value"))
 
     unrated = outside(starts.selectExpr("target_id", "track_id AS item_id"))

@@ -70,7 +70,8 @@ def artist_exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
     per_list = lists.groupBy("artist_id", "target_id").count()
     listed = per_list.groupBy("artist_id").agg(F.sum("count").alias("slots"), F.count("*").alias("targets_reached"))
     rated = ratings.groupBy("artist_id").agg(F.count("*").alias("rating_rows"))
-    artists = save(rated.join(listed, "artist_id", "left").fillna(0), slots=F.sum("slots"), ratings=F.sum("rating_rows"))
+    artists = rated.join(listed, "artist_id", "left").fillna(0)
+    artists = save(artists, slots=F.sum("slots"), ratings=F.sum("rating_rows"))
     slot_share = F.try_divide("slots", F.lit(artists.metrics["slots"] or 0))
     row_share = F.try_divide("rating_rows", F.lit(artists.metrics["ratings"] or 0))
     return artists.frame.withColumn("exposure_ratio", slot_share / row_share)

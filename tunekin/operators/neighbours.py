@@ -58,7 +58,9 @@ def normalised_neighbours(ratings: DataFrame, profile: DataFrame, k: int = NEIGH
     return {"jaccard": _neighbours(sets, JACCARD, k), "cosine": _neighbours(vectors, COSINE, k)}
 
 
-def correlated_neighbours(ratings: DataFrame, profile: DataFrame, k: int = NEIGHBOURS, min_shared: int = 3) -> DataFrame:
+def correlated_neighbours(
+    ratings: DataFrame, profile: DataFrame, k: int = NEIGHBOURS, min_shared: int = 3
+) -> DataFrame:
     """The `k` users whose last ratings have the highest positive Pearson correlation with each target's.
 
     Means are taken over the shared tracks, so a generous and a strict rater can agree perfectly. Ties go to the

@@ -88,7 +88,7 @@ class Pairing:
     def over_quiet_entries(
         self, summarise: Callable[[DataFrame], DataFrame], guests: DataFrame | None = None
     ) -> DataFrame:
-        """Apply `summarise` to the rows (pair columns, `weight`, `value`) of all matching quiet entries.
+        """Apply `summarise` to the rows (pair columns, `feature`, `weight`, `value`) of all matching quiet entries.
 
         A feature's items travel to each of its queries as one array, which is far cheaper than shuffling the
         pairs, and lets `summarise` group by pair or by query in place. Wide queries do shuffle their pairs,
@@ -104,7 +104,7 @@ class Pairing:
 
         def summary(queries: DataFrame, placed_by: Sequence[str]) -> DataFrame:
             placed = spread(self._join_features(queries, audiences), placed_by, self._features.metrics["pairs"] or 0)
-            return summarise(placed.select(*self.query_columns, "weight", F.inline("members")))
+            return summarise(placed.select(*self.query_columns, "feature", "weight", F.inline("members")))
 
         wide = self._wide_queries
         if wide is None:
@@ -133,13 +133,13 @@ class Pairing:
 
 
 def shared_entries(pairing: Pairing, min_shared: int) -> DataFrame:
-    """One row (pair columns, `weight`, `value`) per feature of every pair that shares at least `min_shared`.
+    """One row (pair columns, `feature`, `weight`, `value`) per shared feature, for pairs with `min_shared` of them.
 
     Some pairs that share fewer come along, for the caller to drop after counting. Items must not repeat a feature.
     The rarest feature of a pair cannot be among the `min_shared` - 1 most crowded ones of either side, so those
     are never joined (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
     """
-    columns = [*pairing.pair_columns, "weight", "value"]
+    columns = [*pairing.pair_columns, "feature", "weight", "value"]
     quiet = pairing.over_quiet_entries(lambda entries: entries.select(*columns))
     if not pairing.has_crowds:
         return quiet

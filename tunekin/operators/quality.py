@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunekin.operators.candidates import LIST_LENGTH, cells_within
 from tunekin.operators.feed import given_ratings
 from tunekin.operators.holdout import flag_members
-from tunekin.operators.neighbours import neighbour_ratings
+from tunekin.operators.neighbours import NEIGHBOURS, co_ratings, neighbour_ratings, top_neighbours, user_similarity
 from tunekin.operators.profiles import rated_pairs, target_rows, track_audiences
 from tunekin.operators.skew import numbered
 
@@ -62,6 +62,20 @@ def sweep_settings(marked: DataFrame, ks: Sequence[int], ns: Sequence[int]) -> D
     return _settings(marked.sparkSession, k=ks, n=ns).join(totals, ["k", "n"], "left").fillna(0)
 
 
+def hits_by_cell(marked: DataFrame) -> DataFrame:
+    """Per cell of the grid: the list entries it `supplied`, their `hits` and their `hit_rate`."""
+    cells = marked.groupBy("neighbour_rank", "track_rank")
+    counts = cells.agg(F.count("*").alias("supplied"), F.count_if("is_hit").alias("hits"))
+    return counts.withColumn("hit_rate", F.col("hits") / F.col("supplied"))
+
+
+def remeasured(ratings: DataFrame, neighbours: DataFrame, holdout: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """Add each neighbour's `holdout_similarity` and `holdout_rank`, null if they share no held-out track."""
+    again = top_neighbours(user_similarity(co_ratings(ratings, holdout, neighbours)), k)
+    again = again.withColumnsRenamed({"neighbour_rank": "holdout_rank", "similarity": "holdout_similarity"})
+    return neighbours.join(again, ["target_id", "neighbour_id"], "left").drop("n_neighbours")
+
+
 def later_hits(recs: DataFrame, profile: DataFrame, feed: DataFrame, targets: DataFrame) -> DataFrame:
     """Per target, the new tracks they went on to rate, how many of those were listed, and the first such hit."""
     later = target_rows(given_ratings(feed), targets).groupBy(*_LISTED).agg(F.min("rated_at").alias("rated_at"))

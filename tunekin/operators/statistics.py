@@ -14,9 +14,9 @@ BULK_TIMES_MEDIAN = 20
 REPEATER_ROWS = 10
 FLAT_TRACKS = 20
 
-# HyperLogLog sizes as powers of two. The standard errors are 1.2% and 3.3%.
+# HyperLogLog sizes as powers of two. The standard errors are 1.2% and 2.3%.
 _AUDIENCE_SKETCH = 13
-_CO_RATER_SKETCH = 10
+_CO_RATER_SKETCH = 11
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
@@ -26,8 +26,7 @@ def matrix_summary(ratings: DataFrame, artist_ratings: DataFrame) -> DataFrame:
     rows = ratings.selectExpr("'track' AS source", "user_id", "track_id AS item_id", "rating").union(
         artist_ratings.selectExpr("'artist'", "user_id", "artist_id", "rating")
     )
-    pairs = rows.groupBy("source", "user_id", "item_id")
-    pairs = checkpoint(pairs.agg(F.count("*").alias("rows"), F.min("rating").alias("low"), F.max("rating").alias("high")))
+    pairs = checkpoint(_pair_ranges(rows, "source", "user_id", "item_id"))
     totals = pairs.groupBy("source").agg(
         F.sum("rows").alias("rating_rows"),
         F.count("*").alias("n_pairs"),
@@ -75,9 +74,7 @@ def track_catalogue(ratings: DataFrame) -> DataFrame:
 
 def suspicious_raters(ratings: DataFrame) -> DataFrame:
     """Users who rate in bulk, repeat one track over and over, or give everything the same rating."""
-    pairs = ratings.groupBy("user_id", "track_id")
-    pairs = pairs.agg(F.count("*").alias("rows"), F.min("rating").alias("low"), F.max("rating").alias("high"))
-    users = pairs.groupBy("user_id").agg(
+    users = _pair_ranges(ratings, "user_id", "track_id").groupBy("user_id").agg(
         F.sum("rows").alias("rating_rows"),
         F.count("*").alias("tracks"),
         (F.max("rows") >= REPEATER_ROWS).alias("is_repeater"),
@@ -93,7 +90,9 @@ def rating_quantiles(ratings: DataFrame) -> DataFrame:
     """Approximate `p10`, `p50` and `p90` of the last track ratings that credit each artist."""
     quantiles = F.percentile_approx("rating", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("quantiles")
     spread = last_ratings(ratings).groupBy("artist_id").agg(F.count("*").alias("ratings"), quantiles)
-    return spread.selectExpr("artist_id", "ratings", "quantiles[0] AS p10", "quantiles[1] AS p50", "quantiles[2] AS p90")
+    return spread.selectExpr(
+        "artist_id", "ratings", "quantiles[0] AS p10", "quantiles[1] AS p50", "quantiles[2] AS p90"
+    )
 
 
 def audience_summaries(ratings: DataFrame, artist_ratings: DataFrame) -> DataFrame:
@@ -107,15 +106,11 @@ def audience_summaries(ratings: DataFrame, artist_ratings: DataFrame) -> DataFra
 
 def audience_estimates(summaries: DataFrame) -> DataFrame:
     """Each artist's estimated distinct users in either source and in both together."""
-
-    def users(sketch: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
-
     return summaries.groupBy("artist_id").agg(
         F.sum("rating_rows").alias("rating_rows"),
-        users(F.when(F.col("source") == "track", F.col("sketch"))).alias("track_raters"),
-        users(F.when(F.col("source") == "artist", F.col("sketch"))).alias("artist_raters"),
-        users(F.col("sketch")).alias("audience"),
+        _users_in(F.when(F.col("source") == "track", F.col("sketch"))).alias("track_raters"),
+        _users_in(F.when(F.col("source") == "artist", F.col("sketch"))).alias("artist_raters"),
+        _users_in(F.col("sketch")).alias("audience"),
     )
 
 
@@ -124,6 +119,19 @@ def co_rater_estimates(ratings: DataFrame) -> DataFrame:
     pairs = checkpoint(rated_pairs(ratings))
     sketch = F.hll_sketch_agg("user_id", _CO_RATER_SKETCH).alias("sketch")
     audiences = save(pairs.groupBy("track_id").agg(F.count("*").alias("raters"), sketch))
-    met = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.max("raters"))
+    met = F.greatest(_users_in(F.col("sketch")), F.max("raters"))
     users = lookup_join(pairs, audiences, ["track_id"], "raters").groupBy("user_id")
     return users.agg(F.count("*").alias("tracks"), (met - 1).alias("co_raters"))
+
+
+def _pair_ranges(ratings: DataFrame, *pair: str) -> DataFrame:
+    """Each pair's number of `rows`, and its `low` and `high` rating."""
+    ranges = [F.min("rating").alias("low"), F.max("rating").alias("high")]
+    return ratings.groupBy(*pair).agg(F.count("*").alias("rows"), *ranges)
+
+
+def _users_in(sketch: Column) -> Column:
+    """The estimate for the union of a group's sketches."""
+    union = F.hll_union_agg(sketch)
+    # Merged with itself, a sketch gives up its running estimate, which depends on the order of the rows.
+    return F.hll_sketch_estimate(F.hll_union(union, union))

@@ -78,7 +78,10 @@ def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def lists_in_batches(
-    targets: DataFrame, make_lists: Callable[[DataFrame], DataFrame], folder: str, users_per_batch: int = USERS_PER_BATCH
+    targets: DataFrame,
+    make_lists: Callable[[DataFrame], DataFrame],
+    folder: str,
+    users_per_batch: int = USERS_PER_BATCH,
 ) -> DataFrame:
     """Fill the table `lists` under `folder` batch by batch, passing over the users in its table `finished`."""
     spark = targets.sparkSession

@@ -2,23 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunekin.functions.numbers import rounded
 from tunekin.operators import holdout, quality
 from tunekin.operators.candidates import LIST_LENGTH
 from tunekin.operators.neighbours import NEIGHBOURS, nearest_neighbours, normalised_neighbours
-from tunekin.operators.profiles import track_profile
+from tunekin.operators.profiles import completed_artist_profiles, track_profile
 from tunekin.operators.recommend import LIST_COLUMNS, Recommender
+from tunekin.operators.skew import lookup_join
+from tunekin.operators.statistics import suspicious_raters
 from tunekin.sources.checkpoints import checkpoint, output_folder, save
 from tunekin.sources.inputs import read_input, read_inputs, read_ratings_and_targets
 from tunekin.sources.stored import publish
 
-SWEPT_NEIGHBOUR_COUNTS = (5, 10, 20, 50, 100, 200)
-SWEPT_LIST_LENGTHS = (10, 50, 100)
+SWEPT_NEIGHBOURS = (5, 10, 20, 50, 100, 200)
+SWEPT_LENGTHS = (10, 50, 100)
+
+
+class HoldoutRun:
+    """The recommender's inputs, with each target's tracks divided into a `profile` and `hidden` ones."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.ratings, self.artist_ratings, self.targets = read_ratings_and_targets(spark, data_dir)
+        self.profile, self.hidden = holdout.split_profile(self.ratings, self.targets)
+
+    def recommender(self, k: int = NEIGHBOURS) -> Recommender:
+        return Recommender.of(self.ratings, self.artist_ratings, self.profile, k)
+
+    def training_ratings(self) -> DataFrame:
+        return holdout.training_ratings(self.ratings, self.hidden)
+
+    def marked(self, lists: DataFrame) -> DataFrame:
+        return holdout.mark_hits(lists, self.hidden)
+
+    def hits(self, lists: DataFrame) -> DataFrame:
+        return holdout.holdout_hits(lists, self.hidden, self.targets)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,37 +59,33 @@ def recommend_with_holdout(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
     """Store the table `marked_lists`: lists made from half of each target's tracks, marking the hidden ones found."""
-    ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
-    profile, hidden = holdout.split_profile(ratings, targets)
-    lists = Recommender.of(ratings, artist_ratings, profile, k).lists(n).select(*LIST_COLUMNS)
-    return publish(holdout.mark_hits(lists, hidden), f"{output_folder(spark, output, 'holdout')}/marked_lists")
+    run = HoldoutRun(spark, data_dir)
+    marked = run.marked(run.recommender(k).lists(n).select(*LIST_COLUMNS))
+    return publish(marked, f"{output_folder(spark, output, 'holdout')}/marked_lists")
 
 
 def holdout_hits(
     spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
     """Store the table `quality`: for every target, how many hidden tracks their list recovers."""
-    ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
-    profile, hidden = holdout.split_profile(ratings, targets)
-    report = holdout.holdout_hits(Recommender.of(ratings, artist_ratings, profile, k).lists(n), hidden, targets)
-    return publish(report, f"{output_folder(spark, output, 'hits')}/quality")
+    run = HoldoutRun(spark, data_dir)
+    return publish(run.hits(run.recommender(k).lists(n)), f"{output_folder(spark, output, 'hits')}/quality")
 
 
-def ranking_metrics(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, cutoffs: Sequence[int] = quality.CUTOFFS) -> DataFrame:
+def ranking_metrics(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, cutoffs: Sequence[int] = quality.CUTOFFS
+) -> DataFrame:
     """Precision, recall, reciprocal rank and discounted gain of the holdout lists at several lengths."""
-    ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
-    profile, hidden = holdout.split_profile(ratings, targets)
-    return quality.ranking_metrics(Recommender.of(ratings, artist_ratings, profile, k).lists(max(cutoffs)), hidden, cutoffs)
+    run = HoldoutRun(spark, data_dir)
+    return quality.ranking_metrics(run.recommender(k).lists(max(cutoffs)), run.hidden, cutoffs)
 
 
 def parameter_sweep(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEPT_NEIGHBOUR_COUNTS, ns: Sequence[int] = SWEPT_LIST_LENGTHS
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEPT_NEIGHBOURS, ns: Sequence[int] = SWEPT_LENGTHS
 ) -> DataFrame:
     """Holdout hits for a grid of neighbour counts and list lengths, at the cost of a single run."""
-    ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
-    profile, hidden = holdout.split_profile(ratings, targets)
-    lists = Recommender.of(ratings, artist_ratings, profile, max(ks)).lists(max(ns))
-    return quality.sweep_settings(holdout.mark_hits(lists, hidden), ks, ns)
+    run = HoldoutRun(spark, data_dir)
+    return quality.sweep_settings(run.marked(run.recommender(max(ks)).lists(max(ns))), ks, ns)
 
 
 def cross_validate_hits(
@@ -78,7 +98,9 @@ def cross_validate_hits(
     return holdout.holdout_hits(lists, hidden, targets.withColumn("fold", F.explode(F.lit(list(range(folds))))))
 
 
-def backtest_on_later_ratings(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH) -> DataFrame:
+def backtest_on_later_ratings(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH
+) -> DataFrame:
     """Test lists made from the stored ratings against the new tracks that the targets rated in the feed."""
     ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
     profile = checkpoint(track_profile(ratings, targets))
@@ -88,26 +110,61 @@ def backtest_on_later_ratings(spark: SparkSession, data_dir: str, k: int = NEIGH
 
 def compare_with_popularity(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH) -> DataFrame:
     """Whether personal lists beat the list of most popular tracks, for light and for heavy users."""
-    ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
-    profile, hidden = holdout.split_profile(ratings, targets)
-    lists = Recommender.of(ratings, artist_ratings, profile, k).lists(n)
-    return quality.hits_against_popularity(lists, holdout.training_ratings(ratings, hidden), profile, hidden, targets, n)
+    run = HoldoutRun(spark, data_dir)
+    lists = run.recommender(k).lists(n)
+    return quality.hits_against_popularity(lists, run.training_ratings(), run.profile, run.hidden, run.targets, n)
 
 
-def compare_similarity_measures(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH) -> DataFrame:
+def compare_similarity_measures(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH
+) -> DataFrame:
     """Holdout hits under the standard "overlap" and under "jaccard" and "cosine", and the neighbours they share."""
-    ratings, artist_ratings, targets = read_ratings_and_targets(spark, data_dir)
-    profile, hidden = holdout.split_profile(ratings, targets)
-    found = {"overlap": nearest_neighbours(ratings, profile, k), **normalised_neighbours(ratings, profile, k)}
-    neighbours = save(reduce(DataFrame.union, [rows.withColumn("measure", F.lit(name)) for name, rows in found.items()]))
+    run = HoldoutRun(spark, data_dir)
+    found = normalised_neighbours(run.ratings, run.profile, k)
+    found["overlap"] = nearest_neighbours(run.ratings, run.profile, k)
+    neighbours = save(_stacked(found, "measure"))
 
     by = ["target_id", "measure"]
-    marked = holdout.mark_hits(Recommender(ratings, artist_ratings, neighbours, by).lists(n), hidden)
+    marked = run.marked(Recommender(run.ratings, run.artist_ratings, neighbours, by).lists(n))
     hits = marked.groupBy(*by).agg(F.count("*").alias("recommended"), F.count_if("is_hit").alias("hits"))
     standard = neighbours.frame.where("measure = 'overlap'").select("target_id", "neighbour_id")
-    kept = neighbours.frame.join(standard, standard.columns, "left_semi").groupBy(*by).agg(F.count("*").alias("kept_neighbours"))
-    runs = targets.withColumn("measure", F.explode(F.lit(list(found))))
-    return runs.join(hits, by, "left").join(kept, by, "left").fillna(0)
+    kept = neighbours.frame.join(standard, standard.columns, "left_semi")
+    kept = kept.groupBy(*by).agg(F.count("*").alias("kept_neighbours"))
+    every_list = run.targets.withColumn("measure", F.explode(F.lit(list(found))))
+    return every_list.join(hits, by, "left").join(kept, by, "left").fillna(0)
+
+
+def compare_artist_profiles(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH) -> DataFrame:
+    """Holdout hits with the "stated" artist ratings, and with those "completed" from the training track ratings."""
+    run = HoldoutRun(spark, data_dir)
+    filled = completed_artist_profiles(run.training_ratings(), run.artist_ratings)
+    filled = filled.select("user_id", "artist_id", rounded(F.col("affinity"), 6).alias("rating"), F.lit(0).alias("seq"))
+    stated = run.recommender(k)
+    variants = {"stated": stated, "completed": replace(stated, artist_ratings=filled)}
+    return _stacked({name: run.hits(variant.lists(n)) for name, variant in variants.items()}, "artist_profile")
+
+
+def compare_screened_neighbours(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Holdout hits when "anyone" can be a neighbour, and when suspicious raters are "screened" out."""
+    run = HoldoutRun(spark, data_dir)
+    trusted = lookup_join(run.ratings, save(suspicious_raters(run.ratings)), ["user_id"], how="left_anti")
+    variants = {"anyone": run.recommender(k), "screened": Recommender.of(trusted, run.artist_ratings, run.profile, k)}
+    return _stacked({name: run.hits(variant.lists(n)) for name, variant in variants.items()}, "neighbour_pool")
+
+
+def hits_by_grid_cell(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n: int = LIST_LENGTH) -> DataFrame:
+    """Hit rates by the neighbour rank and track rank that supplied a track, to test the grid's reading order."""
+    run = HoldoutRun(spark, data_dir)
+    return quality.hits_by_cell(run.marked(run.recommender(k).lists(n)))
+
+
+def neighbour_stability(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """Whether neighbours are more than chance: their similarity and order measured again on the hidden tracks."""
+    ratings, targets = read_inputs(spark, data_dir, "track_ratings", "target_users")
+    profile, hidden = holdout.split_profile(ratings, targets)
+    return quality.remeasured(ratings, checkpoint(nearest_neighbours(ratings, profile, k)), hidden, k)
 
 
 def predict_ratings_from_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -124,3 +181,7 @@ def sample_evaluation_users(
     drawn = checkpoint(quality.stratified_targets(read_input(spark, data_dir, "track_ratings"), one_in, seed))
     publish(drawn.select("target_id"), f"{output_folder(spark, output, 'sample')}/target_users")
     return drawn
+
+
+def _stacked(variants: Mapping[str, DataFrame], label: str) -> DataFrame:
+    return reduce(DataFrame.union, [rows.withColumn(label, F.lit(name)) for name, rows in variants.items()])

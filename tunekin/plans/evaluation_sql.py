@@ -13,6 +13,7 @@ from tunekin.plans.shared_sql import (
     overlaps,
     profiles,
 )
+from tunekin.plans.statistics_sql import SUSPICIOUS_RATERS
 
 HOLDOUT_SPLIT = f"""
 SELECT *, user_id IN (FROM target_users) AND bool_or({EVEN_SEQ}) OVER (PARTITION BY user_id, track_id) AS held_out
@@ -100,6 +101,42 @@ kept AS (
 SELECT target_id, run AS measure, recommended, hits, coalesce(kept, 0) AS kept_neighbours
 FROM hit_counts LEFT JOIN kept USING (target_id, run)"""
 
+_COMPLETED_PROFILES = """
+completed AS (
+    SELECT user_id, artist_id, (1, seq) AS seq, rating FROM artist_ratings
+    UNION ALL
+    SELECT user_id, artist_id, (0, 0), round(avg(rating), 6)
+    FROM profile JOIN last_ratings USING (track_id) WHERE user_id = target_id GROUP BY user_id, artist_id)"""
+
+HITS_BY_ARTIST_PROFILE = f"""
+SELECT *, 'stated' AS artist_profile FROM ({HOLDOUT_HITS})
+UNION ALL (
+    WITH {HOLDOUT_NEIGHBOURS}, {LAST_RATINGS}, {_COMPLETED_PROFILES},
+    {interleaved(artist_ratings="completed")}, {MARKED}
+    SELECT target_id, held_out, recommended, hits, 'completed' FROM hit_counts)"""
+
+HITS_BY_NEIGHBOUR_POOL = f"""
+SELECT *, 'anyone' AS neighbour_pool FROM ({HOLDOUT_HITS})
+UNION ALL (
+    WITH trusted AS (FROM track_ratings ANTI JOIN ({SUSPICIOUS_RATERS}) USING (user_id)),
+    {profiles(EVEN_SEQ)}, {overlaps("trusted")}, {nearest()}, {interleaved()}, {MARKED}
+    SELECT target_id, held_out, recommended, hits, 'screened' FROM hit_counts)"""
+
+HITS_BY_CELL = f"""
+WITH {HOLDOUT_LISTS}
+SELECT neighbour_rank, track_rank, count(*) AS supplied, count(*) FILTER (is_hit) AS hits, avg(is_hit::INT) AS hit_rate
+FROM marked GROUP BY ALL"""
+
+REMEASURED_NEIGHBOURS = f"""
+WITH {HOLDOUT_NEIGHBOURS},
+again AS (
+    SELECT target_id, neighbour_id, round(sum(2 * least(rating, target_rating)), 6) AS holdout_similarity,
+           row_number() OVER (PARTITION BY target_id ORDER BY holdout_similarity DESC, neighbour_id) AS holdout_rank
+    FROM neighbours JOIN track_ratings ON user_id = neighbour_id JOIN holdout USING (target_id, track_id)
+    GROUP BY target_id, neighbour_id)
+SELECT target_id, neighbour_id, neighbour_rank, similarity, holdout_rank, holdout_similarity
+FROM neighbours LEFT JOIN again USING (target_id, neighbour_id)"""
+
 PREDICTED_RATINGS = f"""
 WITH {HOLDOUT_NEIGHBOURS}, {LAST_RATINGS},
 votes AS (

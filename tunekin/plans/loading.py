@@ -67,7 +67,7 @@ def recommend_for_user(
     folder = output_folder(spark, output, "user-list")
     ratings = checkpoint(_accepted_rows(spark, track_path, "track", TRACK_FIELDS, folder))
     artist_ratings = _accepted_rows(spark, artist_path, "artist", ARTIST_FIELDS, folder)
-    target = spark.range(1, numPartitions=1).select(F.lit(user).cast("long").alias("target_id"))
+    target = spark.sql("VALUES (bigint(:user)) AS targets(target_id)", {"user": user})
     holdout = save(holdout_tracks(ratings, target)).lookup
     marked = mark_hits(recommend(ratings, artist_ratings, target, holdout, k, n), holdout)
     marked = save(marked.drop("target_id"), hits=F.count_if("is_hit"))
@@ -85,7 +85,8 @@ def recommend_from_files(
     output: str | None = None,
 ) -> DataFrame:
     """Run `recommend_for_user` on the archived rating files."""
-    return recommend_for_user(spark, _lay_out(spark, data_dir, "track"), _lay_out(spark, data_dir, "artist"), user, k, n, output)
+    track_path, artist_path = (_lay_out(spark, data_dir, source) for source in ("track", "artist"))
+    return recommend_for_user(spark, track_path, artist_path, user, k, n, output)
 
 
 def _load(spark: SparkSession, data_dir: str, source: str, fields: Sequence[str], output: str | None) -> DataFrame:

@@ -28,7 +28,9 @@ similar_tracks AS (
 EVEN_SEQ = "seq % 2 = 0"
 
 
-def profiles(hidden: str = "false", targets: str = "target_users", ratings: str = "track_ratings", runs: str = "[0]") -> str:
+def profiles(
+    hidden: str = "false", targets: str = "target_users", ratings: str = "track_ratings", runs: str = "[0]"
+) -> str:
     """`runs`, `profile` and `holdout`, where a track is held out if any of its rows is `hidden`."""
     return f"""
 runs AS (SELECT target_id, unnest({runs}) AS run FROM {targets}),
@@ -56,7 +58,9 @@ neighbours AS (
     FROM {similarities} QUALIFY neighbour_rank <= {k})"""
 
 
-def interleaved(ratings: str = "track_ratings", artist_ratings: str = "artist_ratings", keep: str = "true", n: int = 50) -> str:
+def interleaved(
+    ratings: str = "track_ratings", artist_ratings: str = "artist_ratings", keep: str = "true", n: int = 50
+) -> str:
     """`affinities`, the grid's `cells`, each track's first cell as `firsts`, and the `lists` of `n` tracks."""
     return f"""
 affinities AS (

@@ -39,7 +39,8 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_artist_audience(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each artist's distinct audience from the table `audience_summaries`, which later loads can extend."""
     summaries = statistics.audience_summaries(*read_inputs(spark, data_dir, "track_ratings", "artist_ratings"))
-    return statistics.audience_estimates(publish(summaries, f"{output_folder(spark, output, 'audience')}/audience_summaries"))
+    stored = publish(summaries, f"{output_folder(spark, output, 'audience')}/audience_summaries")
+    return statistics.audience_estimates(stored)
 
 
 def approx_co_rater_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,5 +64,6 @@ followed AS (
 SELECT request_id, user_id,
        (SELECT count(*) FROM answers WHERE request_id = r.request_id) AS served,
        (SELECT count(*) FROM followed WHERE request_id = r.request_id) AS rated,
-       (SELECT count(*) FROM answers JOIN followed USING (request_id, track_id) WHERE request_id = r.request_id) AS taken
+       (SELECT count(*) FROM answers JOIN followed USING (request_id, track_id) WHERE request_id = r.request_id)
+           AS taken
 FROM requests r"""

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 BROADCAST_BYTES = 16 << 20
 # Allowance for the long values that lookup tables hold: file paths, factor vectors and small sketches.
-_LONG_VALUE_BYTES = 1024
+_LONG_VALUE_BYTES = 2100
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 

@@ -34,7 +34,9 @@ def write_lines(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -
     ordered.drop("line_no").write.partitionBy("file_name", "piece").text(folder)
 
 
-def read_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """The lines under `path`, numbered from 1 in each file however it is split for reading.
 
     A task numbers its own rows, and only each split's line count is shuffled. `parse` may add columns, which are

@@ -19,7 +19,9 @@ from tunekin.streaming.batches import for_each_batch
 SESSION_GAP_US = 30 * MINUTE_US
 
 _NEIGHBOUR_COLUMNS = ["target_id", "neighbour_rank", "neighbour_id", "similarity"]
-_SESSION_SCHEMA = "user_id bigint, started_at timestamp, ended_at timestamp, events bigint, tracks bigint, mean_rating double"
+_SESSION_SCHEMA = (
+    "user_id bigint, started_at timestamp, ended_at timestamp, events bigint, tracks bigint, mean_rating double"
+)
 
 
 def follow_profiles(feed: DataFrame, ratings: DataFrame, targets: DataFrame, folder: str) -> DataStreamWriter:
@@ -37,7 +39,8 @@ def follow_profiles(feed: DataFrame, ratings: DataFrame, targets: DataFrame, fol
         profiles.add(decided.where("rating IS NOT NULL"), removed=decided.where("rating IS NULL"), batch_id=batch_id)
 
     events = feed.where(is_usable()).join(targets.selectExpr("target_id AS user_id"), "user_id", "left_semi")
-    return for_each_batch(standing_events(events.select(*PAIR, "rated_at", "event_id", "rating")), apply, folder, "update")
+    deciding = standing_events(events.select(*PAIR, "rated_at", "event_id", "rating"))
+    return for_each_batch(deciding, apply, folder, "update")
 
 
 def follow_neighbours(
@@ -77,7 +80,8 @@ def _updated_neighbours(old: DataFrame, rows: DataFrame, profile: DataFrame, bat
         place = F.struct((-F.col("similarity")).alias("distance"), "neighbour_id").alias(name)
         return neighbours.where(F.col("neighbour_rank") == k).select("target_id", place)
 
-    sunk = save(last_place(old, "was").join(last_place(merged, "now"), "target_id").where("now > was").select("target_id"))
+    last_places = last_place(old, "was").join(last_place(merged, "now"), "target_id")
+    sunk = save(last_places.where("now > was").select("target_id"))
     if not sunk.rows:
         return merged
     searched = nearest_neighbours(rows, profile.join(sunk.lookup, "target_id", "left_semi"), k)
@@ -114,7 +118,8 @@ def _spans_of_changed_sessions(batch: DataFrame, sessions: DataFrame, gap_us: in
 
     However busy a user is, they have at most two spans per slot, so the windows here stay small.
     """
-    fresh = batch.groupBy("user_id", "slot").agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"))
+    slots = batch.groupBy("user_id", "slot")
+    fresh = slots.agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"))
     stored = only_keys(sessions, batch.select("user_id"))
     bounds = ["user_id", "started_at", "ended_at"]
     spans = fresh.select(*bounds, F.lit(True).alias("is_new")).union(stored.select(*bounds, F.lit(False)))
@@ -125,8 +130,8 @@ def _spans_of_changed_sessions(batch: DataFrame, sessions: DataFrame, gap_us: in
     spans = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
     spans = spans.withColumn("session_start", F.max("opens_at").over(in_order))
     session = Window.partitionBy("user_id", "session_start")
-    spans = spans.withColumns({"session_end": F.max("ended_at").over(session), "changed": F.max("is_new").over(session)})
-    return spans.where("changed")
+    spans = spans.withColumn("session_end", F.max("ended_at").over(session))
+    return spans.withColumn("changed", F.max("is_new").over(session)).where("changed")
 
 
 def _session_totals(events: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def answers(requests: DataFrame, ratings: DataFrame, artist_ratings: DataFrame)
     return served.where("list_size IS NULL OR rec_rank <= list_size").select("request_id", "rec_rank", *PAIR)
 
 
-def answer_requests(requests: DataFrame, ratings: DataFrame, artist_ratings: DataFrame, folder: str) -> DataStreamWriter:
+def answer_requests(
+    requests: DataFrame, ratings: DataFrame, artist_ratings: DataFrame, folder: str
+) -> DataStreamWriter:
     """Append to the table `answers`, answering each request once however often it is delivered."""
     table = StoredTable(requests.sparkSession, f"{folder}/answers").create(_ANSWER_SCHEMA)
 
@@ -55,7 +57,8 @@ def follow_uptake(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         asked = batch.where("request_id IS NOT NULL")
-        tracks = answers(asked, ratings, artist_ratings).groupBy("request_id").agg(F.collect_list("track_id").alias("tracks"))
+        answered = answers(asked, ratings, artist_ratings)
+        tracks = answered.groupBy("request_id").agg(F.collect_list("track_id").alias("tracks"))
         served.add(asked.select(*_USER_HOUR, "request_id", "at").join(tracks, "request_id", "left"), batch_id=batch_id)
         followed = _follow_ups(batch.where("request_id IS NULL"))
         follow_ups.add(followed, batch_id=batch_id)

@@ -21,7 +21,8 @@ def follow_track_scores(feed: DataFrame, folder: str) -> DataStreamWriter:
     from a running sum would let rounding errors pile up for as long as the stream runs.
     """
     spark = feed.sparkSession
-    standing = StoredTable(spark, f"{folder}/standing_ratings", PAIR).create("user_id bigint, track_id bigint, rating double")
+    standing = StoredTable(spark, f"{folder}/standing_ratings", PAIR)
+    standing.create("user_id bigint, track_id bigint, rating double")
     scores = StoredTable(spark, f"{folder}/scores", ["track_id"])
     scores.create("track_id bigint, raters bigint, withdrawn bigint, mean_rating double")
 
