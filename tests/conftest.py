@@ -79,7 +79,6 @@ def large_data_limits(spark, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 40)
     monkeypatch.setattr(skew, "MAX_PARTITIONS", 8)
     monkeypatch.setattr(pairing, "CROWD", 15)
-    monkeypatch.setattr(pairing, "WIDE_QUERY", 20)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -18,6 +18,11 @@ from tunekin.operators.skew import join_in_blocks
 K = 3
 
 
+@pytest.fixture(autouse=True)
+def some_queries_are_wide(monkeypatch):
+    monkeypatch.setattr("tunekin.operators.pairing.MANY_CROWDED", 3)
+
+
 def random_vectors(seed, values, repeats):
     """Short vectors over features of very unequal popularity."""
     rng = random.Random(seed)

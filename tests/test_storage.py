@@ -59,7 +59,7 @@ def test_exported_lists_read_back(spark, tmp_path, format):
 
 def test_only_the_checkpoints_of_the_block_are_removed(spark):
     lasting = checkpoint(spark.range(3))
-    with temporary_checkpoints(spark):
+    with temporary_checkpoints():
         passing = Path(urlparse(checkpoint(spark.range(3)).inputFiles()[0]).path)
         assert passing.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not passing.exists()

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from tunekin.plans import audits, evaluation, feed, graphs, learning, lists, loading, similarity, statistics, streams
 from tunekin.session import build_session
-from tunekin.sources.checkpoints import temporary_checkpoints
 from tunekin.sources.stored import publish
 
 _JOB_MODULES = (loading, lists, similarity, evaluation, audits, statistics, feed, streams, graphs, learning)
@@ -45,10 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tunekin").setLevel(logging.INFO)
-    spark = build_session()
-    with temporary_checkpoints(spark):
-        result = job(spark, **arguments)
-        (publish(result, save) if save else result).show(show, truncate=80)
+    result = job(build_session(), **arguments)
+    (publish(result, save) if save else result).show(show, truncate=80)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

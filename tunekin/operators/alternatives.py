@@ -93,7 +93,7 @@ def random_walk_lists(ratings: DataFrame, targets: DataFrame, n: int = LIST_LENG
     def waypoint(is_track: bool, node: str) -> Column:
         return F.struct(F.lit(is_track).alias("is_track"), F.col(node).alias("id")).alias("feature")
 
-    def users_reached(entries: DataFrame) -> DataFrame:
+    def users_reached(entries: DataFrame, _is_wide: bool) -> DataFrame:
         return entries.groupBy("target_id", "item_id").agg(F.sum(F.col("weight") * F.col("value")).alias("weight"))
 
     arrivals = first_steps.over_quiet_entries(users_reached).select("target_id", waypoint(False, "item_id"), "weight")

@@ -67,14 +67,15 @@ def correlated_neighbours(
     pair with more `shared_tracks`, then to the lower id.
     """
     entries = other_than("target_id")(shared_entries(_pairing(checkpoint(last_ratings(ratings)), profile), min_shared))
-    # A side that gives one rating throughout has no deviation, which makes the quotient null.
     deviations = F.stddev_pop("weight") * F.stddev_pop("value")
     pairs = entries.groupBy("target_id", F.col("item_id").alias("neighbour_id")).agg(
         F.count("*").alias("shared_tracks"),
         F.try_divide(F.covar_pop("weight", "value"), deviations).alias("correlation"),
+        # Merging partial sums can leave a constant side with a tiny deviation, so its range has to tell.
+        F.expr("min(weight) < max(weight) AND min(value) < max(value) AS both_vary"),
     )
     level = rounded(F.col("correlation"), 9)
-    agreeing = pairs.where((F.col("shared_tracks") >= min_shared) & (level > 0))
+    agreeing = pairs.where(F.col("both_vary") & (F.col("shared_tracks") >= min_shared) & (level > 0))
     best = top_k(agreeing, TARGET, [level.desc(), F.desc("shared_tracks"), "neighbour_id"], k, "neighbour_rank")
     correlation = F.least("correlation", F.lit(1.0)).alias("correlation")
     return best.select("target_id", "neighbour_rank", "neighbour_id", "shared_tracks", correlation)

@@ -8,6 +8,8 @@ Listeners are vectors over tracks, tracks are vectors over listeners, and so on.
 A feature with more than `crowd` item entries is *crowded*, any other is *quiet*. Only quiet features are joined
 outright, so that a query entry yields at most `crowd` pairs. Crowded features are looked up for pairs that are
 known already, and each operator has its own exact way to the pairs that share nothing else.
+
+A query is *wide* if it yields more pairs than one task should take, or has many crowded features.
 """
 
 from __future__ import annotations
@@ -19,12 +21,15 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunekin.operators import skew
-from tunekin.operators.skew import join_in_blocks, lookup_join, salted_join, spread
-from tunekin.sources.checkpoints import Saved, save
+from tunekin.sources.checkpoints import Saved, checkpoint, save
 
 CROWD = 2000
-# A query with more entries than this is not gathered in one task.
-WIDE_QUERY = 20_000
+MANY_CROWDED = 200
+# A task can pass on about this many times more pairs, packed in arrays, than it can sum up.
+_PACKING_GAIN = 10
+
+# Takes rows of either narrow or wide queries, and is told which.
+ByWidth = Callable[[DataFrame, bool], DataFrame]
 
 
 def more_crowded_entries(owner: Sequence[str]) -> WindowSpec:
@@ -42,93 +47,107 @@ class Pairing:
         self.query_columns = [*by, *{"query_norm"}.intersection(queries.columns)]
         self.item_columns = ["item_id", *{"item_norm"}.intersection(items.columns)]
         self.pair_columns = [*self.query_columns, *self.item_columns]
+        self.queries = checkpoint(queries.select(*self.query_columns, "feature", "weight"))
 
-        self._is_crowded = F.col("audience") > self.crowd
-        self._pairs = F.expr(f"askers * least(audience, {self.crowd})")
-        self._queries = save(queries.select(*self.query_columns, "feature", "weight"))
-        mentions = items.select("feature", "item_id").union(self.queries.select("feature", F.lit(None)))
-        loads = mentions.groupBy("feature").agg(
-            F.count_if(F.col("item_id").isNull()).alias("askers"),
-            F.count("item_id").alias("audience"),
-            F.min("item_id").alias("first_id"),
+        mentions = items.select("feature", "item_id").union(self.queries.selectExpr("feature", "NULL"))
+        features = mentions.groupBy("feature").agg(
+            F.expr("count_if(item_id IS NULL) AS askers"),
+            F.expr("count(item_id) AS audience"),
+            F.expr("min(item_id) AS first_id"),
+        )
+        features = features.where("askers > 0 AND audience > 0").selectExpr(
+            "*", f"audience > {self.crowd} AS is_crowded", f"least(audience, {self.crowd}) AS fan_out"
         )
         self._features = save(
-            loads.where("askers > 0 AND audience > 0"),
-            crowded=F.count_if(self._is_crowded),
-            pairs=F.sum(self._pairs),
-            most_pairs=F.max(self._pairs),
+            features,
+            crowded=F.expr("count_if(is_crowded)"),
+            pairs=F.expr("coalesce(sum(askers * fan_out), 0)"),
+            most_pairs=F.expr("coalesce(max(askers * fan_out), 0)"),
         )
-        self._items = lookup_join(items, self._features, ["feature"], "audience")
+        self._items = skew.lookup_join(items, self._features, ["feature"], "audience")
 
     @property
     def has_crowds(self) -> bool:
-        return bool(self._features.metrics["crowded"])
-
-    @property
-    def queries(self) -> DataFrame:
-        return self._queries.frame
+        return self._features.metrics["crowded"] > 0
 
     @property
     def quiet_items(self) -> DataFrame:
-        return self._items.where(~self._is_crowded).select(*self.item_columns, "feature", "value")
+        return self._items.where("NOT is_crowded").select(*self.item_columns, "feature", "value")
 
     @cached_property
     def crowded_queries(self) -> Saved:
         """Query entries on crowded features, with the feature's `audience`."""
-        entries = lookup_join(self.queries, self._features, ["feature"], "askers")
-        return save(entries.where(self._is_crowded).drop("askers", "first_id"))
+        return save(self._described_queries.where("is_crowded").select(*self.queries.columns, "audience"))
 
     @cached_property
     def crowded_items(self) -> Saved:
         """Item entries on crowded features, counted as `copies`, with the feature's `audience` and `first_id`."""
-        crowded = self._items.where(self._is_crowded)
+        crowded = self._items.where("is_crowded")
         entries = crowded.groupBy(*self.item_columns, "feature", "audience", "first_id", "value")
         return save(entries.agg(F.count("*").alias("copies")))
 
-    def over_quiet_entries(
-        self, summarise: Callable[[DataFrame], DataFrame], guests: DataFrame | None = None
-    ) -> DataFrame:
+    def by_width(self, rows: DataFrame, apply: ByWidth) -> DataFrame:
+        """`apply` to the rows of the narrow queries and to those of the wide ones, and put the results together."""
+        wide = self._wide_queries
+        if wide is None:
+            return apply(rows, False)
+        narrow_part = apply(rows.join(wide, self.by, "left_anti"), False)
+        return narrow_part.unionByName(apply(rows.join(wide, self.by, "left_semi"), True))
+
+    def over_quiet_entries(self, summarise: ByWidth, guests: DataFrame | None = None) -> DataFrame:
         """Apply `summarise` to the rows (pair columns, `feature`, `weight`, `value`) of all matching quiet entries.
 
         A feature's items travel to each of its queries as one array, which is far cheaper than shuffling the
-        pairs, and lets `summarise` group by pair or by query in place. Wide queries do shuffle their pairs,
-        since those would swamp one task. `summarise` sees all of a query's rows in the same call.
+        pairs, and lets `summarise` group by pair or by query in place. Only wide queries shuffle their pairs.
 
         `guests` may name a bounded number of items per crowded feature. They are paired too, with a null value.
         """
         items = self.quiet_items
         if guests is not None:
-            items = items.union(guests.select(*self.item_columns, "feature", F.lit(None)))
+            items = items.union(guests.selectExpr(*self.item_columns, "feature", "NULL"))
         members = F.collect_list(F.struct(*self.item_columns, "value")).alias("members")
         audiences = items.groupBy("feature").agg(members)
 
-        def summary(queries: DataFrame, placed_by: Sequence[str]) -> DataFrame:
-            placed = spread(self._join_features(queries, audiences), placed_by, self._features.metrics["pairs"] or 0)
-            return summarise(placed.select(*self.query_columns, "feature", "weight", F.inline("members")))
+        def summary(queries: DataFrame, is_wide: bool) -> DataFrame:
+            place = [*self.by, "feature"] if is_wide else self.by
+            packed = skew.spread(self._with_audiences(queries, audiences), place, self._features.metrics["pairs"])
+            return summarise(packed.select(*self.query_columns, "feature", "weight", F.inline("members")), is_wide)
 
-        wide = self._wide_queries
-        if wide is None:
-            return summary(self.queries, self.by)
-        narrow_part = summary(self.queries.join(wide, self.by, "left_anti"), self.by)
-        return narrow_part.unionByName(summary(self.queries.join(wide, self.by, "left_semi"), [*self.by, "feature"]))
-
-    def crowded_entries(self, pairs: DataFrame) -> DataFrame:
-        """`pairs`, once for every crowded entry they share, with its `weight`, `value` and `copies`."""
-        asked = pairs.join(self.crowded_queries.lookup.select(*self.by, "feature", "weight"), self.by)
-        entries = self.crowded_items.lookup.select("item_id", "feature", "value", "copies")
-        return asked.join(entries, ["item_id", "feature"])
-
-    def _join_features(self, queries: DataFrame, audiences: DataFrame) -> DataFrame:
-        # The pairs are still packed in arrays here, and a task can pass on about ten times as many as it can sum up.
-        if (self._features.metrics["most_pairs"] or 0) / 10 <= skew.TASK_ROWS:
+        return self.by_width(self.queries, summary)
+
+    def look_up(self, pairs: DataFrame, is_wide: bool, queries: DataFrame, items: DataFrame, how: str) -> DataFrame:
+        """Join `pairs` with the given entries that they share, adding `feature`, `weight`, `value` and `copies`.
+
+        One side's entries are listed, and each is looked for on the other. The side to list is the query unless
+        it is wide, so that a giant on either side is never listed once per partner.
+        """
+        sides = [
+            (queries.select(*self.by, "feature", "weight"), self.by),
+            (items.select("item_id", "feature", "value", "copies"), ["item_id"]),
+        ]
+        (listed, listed_key), (searched, searched_key) = reversed(sides) if is_wide else sides
+        return pairs.join(listed, listed_key, how).join(searched, [*searched_key, "feature"], how)
+
+    def look_up_crowded(self, pairs: DataFrame, is_wide: bool, how: str = "inner") -> DataFrame:
+        return self.look_up(pairs, is_wide, self.crowded_queries.lookup, self.crowded_items.lookup, how)
+
+    def _with_audiences(self, queries: DataFrame, audiences: DataFrame) -> DataFrame:
+        if self._features.metrics["most_pairs"] <= _PACKING_GAIN * skew.TASK_ROWS:
             return queries.join(audiences, "feature")
-        return salted_join(queries, audiences, self._features.frame.select("feature", (self._pairs / 10).alias("load")))
+        loads = self._features.frame.selectExpr("feature", f"askers * fan_out / {_PACKING_GAIN} AS load")
+        return skew.salted_join(queries, audiences, loads)
+
+    @cached_property
+    def _described_queries(self) -> DataFrame:
+        return skew.lookup_join(self.queries, self._features, ["feature"], "askers")
 
     @cached_property
     def _wide_queries(self) -> DataFrame | None:
-        if self._queries.rows <= WIDE_QUERY:
+        totals = self._features.metrics
+        if totals["pairs"] <= skew.TASK_ROWS and totals["crowded"] <= MANY_CROWDED:
             return None
-        wide = save(self.queries.groupBy(*self.by).count().where(F.col("count") > WIDE_QUERY))
+        is_wide = F.expr(f"sum(fan_out) > {skew.TASK_ROWS} OR count_if(is_crowded) > {MANY_CROWDED} AS is_wide")
+        wide = save(self._described_queries.groupBy(*self.by).agg(is_wide).where("is_wide").drop("is_wide"))
         return wide.lookup if wide.rows else None
 
 
@@ -140,21 +159,21 @@ def shared_entries(pairing: Pairing, min_shared: int) -> DataFrame:
     are never joined (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
     """
     columns = [*pairing.pair_columns, "feature", "weight", "value"]
-    quiet = pairing.over_quiet_entries(lambda entries: entries.select(*columns))
     if not pairing.has_crowds:
-        return quiet
+        return pairing.over_quiet_entries(lambda entries, _: entries.select(*columns))
 
     def joinable(entries: Saved, owner: Sequence[str]) -> DataFrame:
         ahead = entries.frame.withColumn("ahead", F.count("*").over(more_crowded_entries(owner)))
         return ahead.where(F.col("ahead") >= min_shared - 1).select(*owner, "feature")
 
+    def crowded_entries(met: DataFrame, is_wide: bool) -> DataFrame:
+        return pairing.look_up_crowded(met.select(*pairing.pair_columns).distinct(), is_wide).select(*columns)
+
     queries = joinable(pairing.crowded_queries, pairing.query_columns)
     items = joinable(pairing.crowded_items, pairing.item_columns)
-    crowd_pairs = join_in_blocks(save(queries), items, ["feature"], pairing.crowd).drop("feature")
-    # A pair needs a lookup only if both of its sides have a crowded entry.
-    quiet_pairs = quiet.select(*pairing.pair_columns).join(pairing.crowded_queries.lookup, pairing.by, "left_semi")
-    quiet_pairs = quiet_pairs.join(pairing.crowded_items.lookup, "item_id", "left_semi")
-    return quiet.unionByName(pairing.crowded_entries(quiet_pairs.unionByName(crowd_pairs).distinct()).select(*columns))
+    met_in_crowds = skew.join_in_blocks(save(queries), items, ["feature"], pairing.crowd)
+    crowded = pairing.over_quiet_entries(crowded_entries).union(pairing.by_width(met_in_crowds, crowded_entries))
+    return pairing.over_quiet_entries(lambda entries, _: entries.select(*columns)).union(crowded.distinct())
 
 
 def partner_counts(pairing: Pairing) -> DataFrame:
@@ -164,22 +183,31 @@ def partner_counts(pairing: Pairing) -> DataFrame:
     features they have, and whole groups are counted at once.
     """
     by = pairing.by
-    quiet = pairing.over_quiet_entries(lambda entries: entries.select(*by, "item_id").distinct())
-    if not pairing.has_crowds:
-        return quiet.groupBy(*by).agg(F.count("*").alias("partners"))
 
+    def met_only_in_quiet(entries: DataFrame, is_wide: bool) -> DataFrame:
+        pairs = entries.select(*by, "item_id").distinct()
+        if pairing.has_crowds:
+            found = pairing.look_up_crowded(pairs, is_wide, "left").groupBy(*by, "item_id")
+            pairs = found.agg(F.expr("count(weight, value) AS crowded")).where("crowded = 0")
+        return pairs.groupBy(*by).agg(F.count("*").alias("partners"))
+
+    counts = pairing.over_quiet_entries(met_only_in_quiet)
+    if pairing.has_crowds:
+        counts = counts.unionByName(_met_in_crowds(pairing)).groupBy(*by).agg(F.sum("partners").alias("partners"))
+    return counts
+
+
+def _met_in_crowds(pairing: Pairing) -> DataFrame:
     def grouped(entries: Saved, owner: Sequence[str], name: str) -> DataFrame:
         features = entries.frame.select(*owner, "feature").distinct()
         halves = [F.bit_xor(F.xxhash64(F.lit(half), "feature")).over(Window.partitionBy(*owner)) for half in (0, 1)]
-        return save(features.withColumn(name, F.struct(*halves))).frame
+        return checkpoint(features.withColumn(name, F.struct(*halves)))
 
-    queries = grouped(pairing.crowded_queries, by, "query_group")
+    queries = grouped(pairing.crowded_queries, pairing.by, "query_group")
     items = grouped(pairing.crowded_items, ["item_id"], "item_group")
     item_groups = items.groupBy("item_group", "feature").agg(F.count("*").alias("partners"))
     query_groups = save(queries.select("query_group", "feature").distinct())
-    meetings = join_in_blocks(query_groups, item_groups, ["feature"], pairing.crowd).drop("feature").distinct()
+    meetings = skew.join_in_blocks(query_groups, item_groups, ["feature"], pairing.crowd).drop("feature").distinct()
     reach = save(meetings.groupBy("query_group").agg(F.sum("partners").alias("partners")))
-    through_crowds = lookup_join(queries.select(*by, "query_group").distinct(), reach, ["query_group"])
-    only_quiet = quiet.join(pairing.crowded_entries(quiet), [*by, "item_id"], "left_anti")
-    counts = through_crowds.drop("query_group").unionByName(only_quiet.select(*by, F.lit(1).alias("partners")))
-    return counts.groupBy(*by).agg(F.sum("partners").alias("partners"))
+    members = queries.select(*pairing.by, "query_group").distinct()
+    return skew.lookup_join(members, reach, ["query_group"]).drop("query_group")

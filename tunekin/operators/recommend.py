@@ -76,9 +76,11 @@ class Recommender:
 
         return self._read(pick, 2 * self._reach(n))
 
-    def candidates(self, k: int = NEIGHBOURS) -> DataFrame:
-        """Every cell of grids made from up to `k` neighbours, repeated tracks included."""
-        return self._read(lambda cells: cells, k + k // 4)
+    def candidates(self) -> DataFrame:
+        """Every cell of each grid, repeated tracks included."""
+        diagonals = self.neighbours.frame.agg(F.max("n_neighbours")).first()[0] or 1
+        # The extra reach usually covers the rows that disliked artists give way to.
+        return self._read(lambda cells: cells, diagonals + diagonals // 4)
 
     def _reach(self, n: int) -> int:
         """Diagonals to try first. With few lists it pays to overshoot, and with many to go back for some."""

@@ -24,7 +24,7 @@ from tunekin.functions.measures import Measure
 from tunekin.functions.numbers import rounded
 from tunekin.operators.pairing import Pairing, more_crowded_entries
 from tunekin.operators.skew import join_in_blocks, only_keys, spread, top_k
-from tunekin.sources.checkpoints import checkpoint, save, sized
+from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
 
 # Members of a band differ by less than these factors in each figure that enters the bound.
 _BAND_WIDTHS = {"copies": 1.3, "peak": 1.2, "other_rows": 2.0, "other_copies": 2.0, "other_peak": 4.0, "item_norm": 1.3}
@@ -71,9 +71,11 @@ class _Search:
         self.by = pairing.by
         self.term = measure.term(F.col("weight"), F.col("value"))
 
-    def totals(self, entries: DataFrame) -> DataFrame:
+    def totals(self, entries: DataFrame, is_wide: bool) -> DataFrame:
+        """The complete totals of the pairs in `entries`, which has all their quiet terms."""
         total = F.sum(F.when(F.col("value").isNull(), 0.0).otherwise(self.term))
-        return entries.groupBy(*self.pairing.pair_columns).agg(total.alias("total"), F.count("value").alias("shared"))
+        pairs = entries.groupBy(*self.pairing.pair_columns).agg(total.alias("total"), F.count("value").alias("shared"))
+        return self._add_crowded(pairs, is_wide) if self.pairing.has_crowds else pairs
 
     def best_of(self, pairs: DataFrame) -> DataFrame:
         eligible = self.allowed(pairs.where(F.col("shared") >= self.measure.min_shared))
@@ -85,8 +87,7 @@ class _Search:
         promise = F.try_divide("mass", "item_norm") if self.measure.normalise else F.col("mass")
         # Twice k leaves room for the leaders that a query is not allowed to match.
         leaders = top_k(self._item_bounds, ["feature"], [promise.desc(), "item_id"], 2 * self.k, "place")
-        pairs = self.pairing.over_quiet_entries(lambda entries: self._add_crowded(self.totals(entries)), leaders)
-        return self.best_of(pairs)
+        return self.best_of(self.pairing.over_quiet_entries(self.totals, leaders))
 
     def with_challengers(self, best: DataFrame) -> DataFrame:
         opened = save(self._opened_bands(best))
@@ -94,16 +95,14 @@ class _Search:
             return best
         members = join_in_blocks(opened, self._item_bounds, ["feature", "band"], self.pairing.crowd)
         pairs = self.allowed(members.where(self._could_enter())).select(*self.pairing.pair_columns, "bar", "bar_id")
-        scored = self._add_crowded(pairs.distinct().withColumns({"total": F.lit(0.0), "shared": F.lit(0)}))
+        pairs = pairs.distinct().withColumns({"total": F.lit(0.0), "shared": F.lit(0)})
+        scored = self.pairing.by_width(pairs, self._add_crowded)
         entering = scored.where(self._reaches_bar(F.col("total"), F.col("shared"))).drop("bar", "bar_id")
         new = save(entering.join(best, [*self.by, "item_id"], "left_anti"))
         if not new.rows:
             return best
         # Some of these pairs share quiet features as well, and those terms may even be negative.
-        queries = only_keys(self.pairing.queries, new.frame.select(*self.by), new.rows)
-        items = only_keys(self.pairing.quiet_items, new.frame.select("item_id"), new.rows)
-        pairs = spread(new.frame, new.frame.columns, new.rows * self.k)
-        completed = self._add_terms(pairs, queries, items.withColumn("copies", F.lit(1)))
+        completed = self._add_quiet(new)
         return self.best_of(completed.unionByName(best.select(*completed.columns)))
 
     def _opened_bands(self, best: DataFrame) -> DataFrame:
@@ -117,15 +116,25 @@ class _Search:
         bands = self._item_bounds.groupBy("feature", "band").agg(F.min("item_id").alias("item_id"), *figures)
         return asking.join(bands, "feature").where(self._could_enter()).select(*asking.columns, "band")
 
-    def _add_crowded(self, pairs: DataFrame) -> DataFrame:
-        return self._add_terms(pairs, self.pairing.crowded_queries.lookup, self.pairing.crowded_items.lookup)
+    def _add_crowded(self, pairs: DataFrame, is_wide: bool) -> DataFrame:
+        return self._sum_up(self.pairing.look_up_crowded(pairs, is_wide, "left"))
 
-    def _add_terms(self, pairs: DataFrame, queries: DataFrame, items: DataFrame) -> DataFrame:
-        asked = pairs.join(queries.select(*self.by, "feature", "weight"), self.by, "left")
-        found = asked.join(items.select("item_id", "feature", "value", "copies"), ["item_id", "feature"], "left")
-        return found.groupBy(*pairs.drop("total", "shared").columns).agg(
-            (F.max("total") + F.coalesce(F.sum(F.col("copies") * self.term), F.lit(0.0))).alias("total"),
-            (F.max("shared") + F.coalesce(F.sum("copies"), F.lit(0))).alias("shared"),
+    def _add_quiet(self, pairs: Saved) -> DataFrame:
+        queries = only_keys(self.pairing.queries, pairs.frame.select(*self.by), pairs.rows)
+        items = only_keys(self.pairing.quiet_items, pairs.frame.select("item_id"), pairs.rows)
+        items = items.withColumn("copies", F.lit(1))
+        return self.pairing.by_width(
+            spread(pairs.frame, pairs.frame.columns, pairs.rows * self.k),
+            lambda part, is_wide: self._sum_up(self.pairing.look_up(part, is_wide, queries, items, "left")),
+        )
+
+    def _sum_up(self, looked_up: DataFrame) -> DataFrame:
+        """Add to each pair the terms of the entries that were found on both of its sides."""
+        copies = F.when(F.col("weight").isNotNull(), F.col("copies"))
+        pair = looked_up.drop("total", "shared", "feature", "weight", "value", "copies").columns
+        return looked_up.groupBy(*pair).agg(
+            (F.max("total") + F.coalesce(F.sum(copies * self.term), F.lit(0.0))).alias("total"),
+            (F.max("shared") + F.coalesce(F.sum(copies), F.lit(0))).alias("shared"),
         )
 
     @cached_property

@@ -15,6 +15,8 @@ from tunekin.sources.checkpoints import save, temporary_checkpoints
 from tunekin.sources.stored import StoredTable
 
 USERS_PER_BATCH = 5_000_000
+# Every batch scans all the ratings, so beyond this many the batches grow instead of their number.
+MAX_BATCHES = 16
 LIST_SCHEMA = "target_id bigint, rec_rank bigint, track_id bigint"
 
 
@@ -90,10 +92,10 @@ def lists_in_batches(
     # A stop between the two commits below leaves users who have their list but are not recorded yet.
     listed = lists.read().where("rec_rank = 1").select("target_id", F.lit(True).alias("listed"))
     pending = save(targets.join(finished.read(), "target_id", "left_anti").join(listed, "target_id", "left"))
-    batches = math.ceil(pending.rows / users_per_batch)
+    batches = min(math.ceil(pending.rows / users_per_batch), MAX_BATCHES)
     for number in range(batches):
         batch = pending.frame.where(F.pmod(F.xxhash64("target_id"), F.lit(batches)) == number)
-        with temporary_checkpoints(spark):
+        with temporary_checkpoints():
             lists.add(make_lists(batch.where("listed IS NULL").select("target_id")))
         finished.add(batch.select("target_id"))
     return lists.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
@@ -18,7 +18,7 @@ BROADCAST_BYTES = 16 << 20
 # Allowance for the long values that lookup tables hold: file paths, factor vectors and small sketches.
 _LONG_VALUE_BYTES = 2100
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,31 +38,30 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage, by writing it as Parquet.
+    """Compute `frame` once and cut its lineage, by writing it to a new folder that goes when the application ends.
 
     `DataFrame.checkpoint` would carry over the plan's estimated size, which every join multiplies: in a loop the
     estimate soon has millions of digits. A written table gives the optimiser its real size, and prunes columns.
     """
     spark = frame.sparkSession
     path = output_folder(spark, None, "step")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
     # Without dictionaries the files are quicker to write, and their size says more about their size in memory.
     frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if (cleanup := _cleanup.get()) is None:
+        files.deleteOnExit(folder)
+    else:
+        cleanup.callback(files.delete, folder, True)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+def temporary_checkpoints() -> Iterator[None]:
     """Remove the checkpoints made inside the block when it ends, so that a long run does not pile them up."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @dataclass(frozen=True)

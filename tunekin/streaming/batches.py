@@ -21,7 +21,7 @@ def for_each_batch(
     spark = rows.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with temporary_checkpoints(spark):
+        with temporary_checkpoints():
             # A stateful stream's session has adaptive execution off. The union brings the rows back to the job's own.
             apply(spark.createDataFrame([], batch.schema).limit(0).union(checkpoint(batch)), batch_id)
 

@@ -1,4 +1,8 @@
-"""Answer requests for lists, and measure how often a served track is rated soon after."""
+"""Answer requests for lists, and measure how often a served track is rated soon after.
+
+A user's list is made at their first request and kept in the stream's folder, so later requests are lookups. If that
+folder is the output of a run for all users, every request is.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tunekin.functions.numbers import HOUR_US, period_of
 from tunekin.operators.feed import PAIR, given_ratings
 from tunekin.operators.recommend import recommend
+from tunekin.operators.upkeep import lists_in_batches
 from tunekin.sources.checkpoints import checkpoint, save
 from tunekin.sources.stored import StoredTable
 from tunekin.streaming.batches import for_each_batch
@@ -20,13 +25,12 @@ _UPTAKE_SCHEMA = "request_id bigint, user_id bigint, served bigint, rated bigint
 _USER_HOUR = ["user_id", "hour"]
 
 
-def answers(requests: DataFrame, ratings: DataFrame, artist_ratings: DataFrame) -> DataFrame:
+def answers(requests: DataFrame, ratings: DataFrame, artist_ratings: DataFrame, folder: str) -> DataFrame:
     """The first `list_size` tracks of the list of each request's user, or all of them if it names no size."""
     wanting = requests.where("user_id IS NOT NULL AND (list_size IS NULL OR list_size > 0)")
-    users = save(wanting.selectExpr("user_id AS target_id").distinct())
-    if not users.rows:
-        return requests.sparkSession.createDataFrame([], _ANSWER_SCHEMA).limit(0)
-    lists = recommend(ratings, artist_ratings, users.lookup).withColumnRenamed("target_id", "user_id")
+    users = wanting.selectExpr("user_id AS target_id").distinct()
+    lists = lists_in_batches(users, lambda batch: recommend(ratings, artist_ratings, batch), folder)
+    lists = lists.withColumnRenamed("target_id", "user_id")
     served = wanting.select("request_id", "user_id", "list_size").join(lists, "user_id")
     return served.where("list_size IS NULL OR rec_rank <= list_size").select("request_id", "rec_rank", *PAIR)
 
@@ -38,7 +42,7 @@ def answer_requests(
     table = StoredTable(requests.sparkSession, f"{folder}/answers").create(_ANSWER_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.add(answers(batch, ratings, artist_ratings), batch_id=batch_id)
+        table.add(answers(batch, ratings, artist_ratings, folder), batch_id=batch_id)
 
     return for_each_batch(requests.dropDuplicates(["request_id"]), apply, folder)
 
@@ -57,7 +61,7 @@ def follow_uptake(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         asked = batch.where("request_id IS NOT NULL")
-        answered = answers(asked, ratings, artist_ratings)
+        answered = answers(asked, ratings, artist_ratings, folder)
         tracks = answered.groupBy("request_id").agg(F.collect_list("track_id").alias("tracks"))
         served.add(asked.select(*_USER_HOUR, "request_id", "at").join(tracks, "request_id", "left"), batch_id=batch_id)
         followed = _follow_ups(batch.where("request_id IS NULL"))
