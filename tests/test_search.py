@@ -91,9 +91,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("case", CASES)
-@pytest.mark.side_by_side
-def test_finds_exactly_the_best(spark, case):
+def assert_finds_the_best(spark, case):
     measure, score, norm, values, repeats = CASES[case]
     vectors = random_vectors(case, values, repeats)
     pairing = pairing_of(spark, vectors, norm, crowd=12)
@@ -107,6 +105,23 @@ def test_finds_exactly_the_best(spark, case):
     assert rows_of(found, "query_id", "rank", "item_id") == sorted(expected)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("case", CASES)
+def test_finds_exactly_the_best(spark, case):
+    assert_finds_the_best(spark, case)
+
+
+class TestWithoutBroadcasts:
+    @pytest.fixture(autouse=True)
+    def nothing_is_small(self, monkeypatch):
+        monkeypatch.setattr("tunekin.sources.checkpoints.BROADCAST_BYTES", 0)
+
+    @pytest.mark.side_by_side
+    @pytest.mark.parametrize("case", CASES)
+    def test_finds_exactly_the_best(self, spark, case):
+        assert_finds_the_best(spark, case)
+
+
 @pytest.mark.side_by_side
 def test_approximate_search_gives_full_lists_of_true_scores(spark):
     vectors = random_vectors(0, SIGNED, repeats=True)

@@ -6,13 +6,14 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.made_up import input_frame
 from tunekin import read_table, write_recommendations
 from tunekin.sources import stored
 from tunekin.sources.checkpoints import checkpoint, shared_folder, temporary_checkpoints
-from tunekin.sources.inputs import InvalidInput, conform, require_complete
+from tunekin.sources.inputs import InvalidInput, read_input, require_complete
 from tunekin.sources.stored import StoredTable, publish
 
 
@@ -72,12 +73,21 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         shared_folder(cluster)
 
 
-def test_schemas_are_checked_and_widened(spark):
-    assert conform(spark.sql("SELECT 1 AS target_id, 2 AS other"), "target_users").dtypes == [("target_id", "bigint")]
-    with pytest.raises(InvalidInput, match="no column target_id"):
-        conform(spark.range(1), "target_users")
-    with pytest.raises(InvalidInput, match="is string, expected bigint"):
-        conform(spark.sql("SELECT '1' AS target_id"), "target_users")
+def test_narrower_types_are_widened(spark, tmp_path):
+    columns = "1 AS request_id, 2S AS user_id, 3Y AS list_size, TIMESTAMP_NTZ'1970-01-01 00:00:01' AS requested_at"
+    spark.sql(f"SELECT {columns}, 'ignored' AS note").write.parquet(f"{tmp_path}/list_requests.parquet")
+    requests = read_input(spark, str(tmp_path), "list_requests")
+    assert [kind for _, kind in requests.dtypes] == ["bigint", "bigint", "int", "timestamp"]
+    assert rows_of(requests.withColumn("requested_at", F.unix_seconds("requested_at"))) == [(1, 2, 3, 1)]
+
+
+@pytest.mark.parametrize(
+    ("column", "message"), [("1 AS id", "no column target_id"), ("'1' AS target_id", "is string, expected bigint")]
+)
+def test_wrong_schemas_are_rejected(spark, tmp_path, column, message):
+    spark.sql(f"SELECT {column}").write.parquet(f"{tmp_path}/target_users.parquet")
+    with pytest.raises(InvalidInput, match=message):
+        read_input(spark, str(tmp_path), "target_users")
 
 
 @pytest.mark.parametrize("row", [(2, None, 1, 1.0), (2, 1, 1, None), (2, 1, 1, float("nan")), (2, 1, 1, float("-inf"))])

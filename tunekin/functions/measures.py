@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunekin.functions.numbers import rounded
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -16,8 +18,8 @@ class Measure:
     `normalise(total, query_norm, item_norm)`, if given, turns the sum of the terms into the score. Scores are
     compared at `decimals` places, and a pair needs `min_shared` shared entries to have a score at all.
 
-    The search skips pairs by upper bounds, and so needs two properties. A term is at most the term of any two
-    larger magnitudes. A normalised score rises with the total and does not rise with a positive item norm.
+    The search skips pairs by bounds, and so needs three properties. A term is monotonic in the value. It is at most
+    the term of any two larger magnitudes. A normalised score rises with the total, and not with a positive item norm.
     """
 
     term: Callable[[Column, Column], Column]
@@ -28,6 +30,10 @@ class Measure:
     def score(self, total: Column) -> Column:
         return self.normalise(total, F.col("query_norm"), F.col("item_norm")) if self.normalise else total
 
+    def level(self, total: Column) -> Column:
+        """The score as it is compared."""
+        return rounded(self.score(total), self.decimals)
+
 
 def _twice_the_smaller(weight: Column, value: Column) -> Column:
     return 2 * F.least(weight, value)

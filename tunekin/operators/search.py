@@ -4,7 +4,7 @@ Without crowded features this is a join, a sum and a top-k. With them it takes t
 
 1. Score the pairs that meet on a quiet feature, and pair each query with the few *leaders* of its crowded
    features. The k-th best of these sets the query's *bar*.
-2. Any item not yet scored shares only crowded features with the query. Sort each such feature's items into
+2. Any item not yet considered shares only crowded features with the query. Sort each such feature's items into
    *bands* of similar strength, bound the score of a whole band from above, and open only the bands that reach
    the bar (block-max pruning: Ding and Suel, 2011).
 3. Score the members of the opened bands whose own bound reaches the bar, and merge them in.
@@ -17,13 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekin.functions.measures import Measure
-from tunekin.functions.numbers import rounded
 from tunekin.operators.pairing import Pairing, more_crowded_entries
-from tunekin.operators.skew import join_in_blocks, only_keys, spread, top_k
+from tunekin.operators.skew import join_in_blocks, lookup_join, only_keys, spread, top_k
 from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
 
 # Members of a band differ by less than these factors in each figure that enters the bound.
@@ -51,12 +50,9 @@ def best_matches(pairing: Pairing, measure: Measure, k: int, allowed: PairFilter
     but an item that shares only crowded features and leads none of them is missed.
     """
     search = _Search(pairing, measure, k, allowed)
-    if not pairing.has_crowds:
-        best = search.best_of(pairing.over_quiet_entries(search.totals))
-    elif exact:
-        best = search.with_challengers(checkpoint(search.first_guess()))
-    else:
-        best = search.first_guess()
+    best = search.first_guess()
+    if exact and pairing.has_crowds:
+        best = search.with_challengers(checkpoint(best))
     return best.select(*pairing.by, "item_id", "score", "shared", "rank")
 
 
@@ -70,51 +66,47 @@ class _Search:
         self.allowed = allowed
         self.by = pairing.by
         self.term = measure.term(F.col("weight"), F.col("value"))
-
-    def totals(self, entries: DataFrame, is_wide: bool) -> DataFrame:
-        """The complete totals of the pairs in `entries`, which has all their quiet terms."""
-        total = F.sum(F.when(F.col("value").isNull(), 0.0).otherwise(self.term))
-        pairs = entries.groupBy(*self.pairing.pair_columns).agg(total.alias("total"), F.count("value").alias("shared"))
-        return self._add_crowded(pairs, is_wide) if self.pairing.has_crowds else pairs
-
-    def best_of(self, pairs: DataFrame) -> DataFrame:
-        eligible = self.allowed(pairs.where(F.col("shared") >= self.measure.min_shared))
-        scored = eligible.withColumn("score", self.measure.score(F.col("total")))
-        scored = scored.withColumn("level", rounded(F.col("score"), self.measure.decimals))
-        return top_k(scored, self.by, [F.desc("level"), "item_id"], self.k, "rank")
+        self.bounds = _Bounds(pairing, measure, k)
 
     def first_guess(self) -> DataFrame:
-        promise = F.try_divide("mass", "item_norm") if self.measure.normalise else F.col("mass")
-        # Twice k leaves room for the leaders that a query is not allowed to match.
-        leaders = top_k(self._item_bounds, ["feature"], [promise.desc(), "item_id"], 2 * self.k, "place")
-        return self.best_of(self.pairing.over_quiet_entries(self.totals, leaders))
+        leaders = self.bounds.leaders if self.pairing.has_crowds else None
+        return self._best_of(self.pairing.over_quiet_entries(self._totals, leaders))
 
     def with_challengers(self, best: DataFrame) -> DataFrame:
-        opened = save(self._opened_bands(best))
+        opened = save(self.bounds.opened_bands(best))
         if not opened.rows:
             return best
-        members = join_in_blocks(opened, self._item_bounds, ["feature", "band"], self.pairing.crowd)
-        pairs = self.allowed(members.where(self._could_enter())).select(*self.pairing.pair_columns, "bar", "bar_id")
+        pairs = self.allowed(self.bounds.members_of(opened)).select(*self.pairing.pair_columns, "bar", "bar_id")
         pairs = pairs.distinct().withColumns({"total": F.lit(0.0), "shared": F.lit(0)})
         scored = self.pairing.by_width(pairs, self._add_crowded)
-        entering = scored.where(self._reaches_bar(F.col("total"), F.col("shared"))).drop("bar", "bar_id")
+        entering = scored.where(self.bounds.reaches_bar(F.col("total"), F.col("shared"))).drop("bar", "bar_id")
         new = save(entering.join(best, [*self.by, "item_id"], "left_anti"))
         if not new.rows:
             return best
         # Some of these pairs share quiet features as well, and those terms may even be negative.
         completed = self._add_quiet(new)
-        return self.best_of(completed.unionByName(best.select(*completed.columns)))
+        return self._best_of(completed.unionByName(best.select(*completed.columns)))
 
-    def _opened_bands(self, best: DataFrame) -> DataFrame:
-        """Crowded query entries with each `band` that could hold an item above the query's bar."""
-        entries = self.pairing.crowded_queries
-        last = best.where(F.col("rank") == self.k).join(entries.lookup, self.by, "left_semi")
-        bars = last.select(*self.by, F.col("level").alias("bar"), F.col("item_id").alias("bar_id"))
-        asking = self._query_bounds.join(sized(bars, entries.rows).lookup, self.by, "left")
-        # A band is described as one item that outdoes all its members.
-        figures = [(F.min if name == "item_norm" else F.max)(name).alias(name) for name in self._band_figures]
-        bands = self._item_bounds.groupBy("feature", "band").agg(F.min("item_id").alias("item_id"), *figures)
-        return asking.join(bands, "feature").where(self._could_enter()).select(*asking.columns, "band")
+    def _best_of(self, pairs: DataFrame) -> DataFrame:
+        eligible = pairs.where(F.col("shared") >= self.measure.min_shared)
+        total = F.col("total")
+        scored = eligible.withColumns({"score": self.measure.score(total), "level": self.measure.level(total)})
+        return top_k(scored, self.by, [F.desc("level"), "item_id"], self.k, "rank")
+
+    def _totals(self, entries: DataFrame, is_wide: bool) -> DataFrame:
+        """Complete totals for the pairs in `entries`, which holds their quiet terms and a null for each leader."""
+        is_leader = F.col("value").isNull()
+        pairs = entries.groupBy(*self.pairing.pair_columns).agg(
+            F.sum(F.when(is_leader, 0.0).otherwise(self.term)).alias("total"),
+            F.count("value").alias("shared"),
+            F.bool_or(is_leader).alias("is_leader"),
+        )
+        pairs = self.allowed(pairs)
+        if not self.pairing.has_crowds:
+            return pairs.drop("is_leader")
+        if not is_wide and not self.pairing.crowded_items.is_small:
+            pairs = self.bounds.contenders(pairs)
+        return self._add_crowded(pairs.drop("is_leader"), is_wide)
 
     def _add_crowded(self, pairs: DataFrame, is_wide: bool) -> DataFrame:
         return self._sum_up(self.pairing.look_up_crowded(pairs, is_wide, "left"))
@@ -137,30 +129,84 @@ class _Search:
             (F.max("shared") + F.coalesce(F.sum(copies), F.lit(0))).alias("shared"),
         )
 
+
+class _Bounds:
+    """What the crowded features can add to a pair's total at most, known without looking the pair up."""
+
+    def __init__(self, pairing: Pairing, measure: Measure, k: int):
+        self.pairing = pairing
+        self.measure = measure
+        self.k = k
+        self.by = pairing.by
+        self.figures = [name for name in _BAND_WIDTHS if name != "item_norm" or measure.normalise]
+
     @cached_property
-    def _query_bounds(self) -> DataFrame:
-        """Crowded query entries, with the number and the largest weight of the query's more crowded ones."""
-        others = more_crowded_entries(self.by)
-        crowded = self.pairing.crowded_queries
-        entries = spread(crowded.frame, self.by, crowded.rows * self.pairing.crowd).select(
+    def leaders(self) -> DataFrame:
+        """The strongest items of each crowded feature. Twice k leaves room for some that a query may not match."""
+        promise = F.try_divide("mass", "item_norm") if self.measure.normalise else F.col("mass")
+        return top_k(self._items, ["feature"], [promise.desc(), "item_id"], 2 * self.k, "place")
+
+    def contenders(self, pairs: DataFrame) -> DataFrame:
+        """Drop pairs that stay below k others whatever their crowded terms, so that no lookup has to shuffle them."""
+        pairs_with_leeway = pairs.join(self._leeway.hint("shuffle_hash"), self.by, "left").fillna(0, ["gain", "loss"])
+        is_sure = ~F.col("is_leader") & (F.col("shared") >= self.measure.min_shared)
+        bounded = pairs_with_leeway.withColumn("least", F.when(is_sure, self.measure.level(F.expr("total - loss"))))
+        so_far = Window.partitionBy(*self.by).orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, 0)
+        bounded = bounded.withColumn("floor", F.nth_value("least", self.k).over(so_far))
+        stays_below = self.measure.level(F.expr("total + gain")) < F.col("floor")
+        return bounded.where(F.col("is_leader") | F.col("floor").isNull() | ~stays_below).select(*pairs.columns)
+
+    def opened_bands(self, best: DataFrame) -> DataFrame:
+        """Crowded query entries with the query's `bar` and `bar_id`, once per `band` that could reach that bar."""
+        entries = self.pairing.crowded_queries
+        last = best.where(F.col("rank") == self.k).join(entries.lookup, self.by, "left_semi")
+        bars = sized(last.selectExpr(*self.by, "level AS bar", "item_id AS bar_id"), entries.rows)
+        asking = self._queries.join(bars.lookup, self.by, "left")
+        # A band is described as one item that outdoes all its members.
+        figures = [(F.min if name == "item_norm" else F.max)(name).alias(name) for name in self.figures]
+        bands = self._items.groupBy("feature", "band").agg(F.min("item_id").alias("item_id"), *figures)
+        offered = lookup_join(asking, sized(bands, self.pairing.crowded_items.rows), ["feature"])
+        return offered.where(self._could_enter()).select(*asking.columns, "band")
+
+    def members_of(self, opened: Saved) -> DataFrame:
+        """The opened bands' items whose own bound reaches the bar."""
+        return join_in_blocks(opened, self._items, ["feature", "band"], self.pairing.crowd).where(self._could_enter())
+
+    def reaches_bar(self, total: Column, shared: Column) -> Column:
+        level, bar = self.measure.level(total), F.col("bar")
+        beats = F.when(F.col("item_id") < F.col("bar_id"), level >= bar).otherwise(level > bar)
+        return (shared >= self.measure.min_shared) & (bar.isNull() | beats)
+
+    def _could_enter(self) -> Column:
+        """Whether a pair could reach the bar if this feature is the least crowded one that it shares."""
+        term = self.measure.term
+        other_rows = F.least("other_rows", F.col("others") * F.col("other_copies"))
+        here = F.col("copies") * term(F.col("size"), F.col("peak"))
+        elsewhere = other_rows * term(F.col("other_size"), F.col("other_peak"))
+        return self.reaches_bar(here + elsewhere, F.col("copies") + other_rows)
+
+    @cached_property
+    def _queries(self) -> DataFrame:
+        """Crowded query entries with their weight's `size`, and the number and largest size of more crowded ones."""
+        crowded, others = self.pairing.crowded_queries, more_crowded_entries(self.by)
+        return spread(crowded.frame, self.by, crowded.rows * self.pairing.crowd).select(
             *self.pairing.query_columns,
             "feature",
             F.abs("weight").alias("size"),
             F.count("*").over(others).alias("others"),
             F.coalesce(F.max(F.abs("weight")).over(others), F.lit(0.0)).alias("other_size"),
         )
-        return entries.where(F.col("others") + 1 >= self.measure.min_shared)
 
     @cached_property
-    def _item_bounds(self) -> DataFrame:
-        """One row per item and crowded feature: what it holds there, and on its more crowded features."""
-        crowded = self.pairing.crowded_items.frame
+    def _items(self) -> DataFrame:
+        """One row per item and crowded feature: what it holds there and on its more crowded ones, and its `band`."""
+        crowded, others = self.pairing.crowded_items.frame, more_crowded_entries(["item_id"])
         entries = crowded.groupBy(*self.pairing.item_columns, "feature", "audience", "first_id").agg(
             F.sum("copies").alias("copies"),
             F.max(F.abs("value")).alias("peak"),
+            F.min("value").alias("lowest"),
             F.sum(F.col("copies") * F.col("value")).alias("mass"),
         )
-        others = more_crowded_entries(["item_id"])
         entries = entries.withColumns(
             {
                 "other_rows": F.coalesce(F.sum("copies").over(others), F.lit(0)),
@@ -168,28 +214,21 @@ class _Search:
                 "other_peak": F.coalesce(F.max("peak").over(others), F.lit(0.0)),
             }
         )
-        entries = entries.where(F.col("other_rows") + F.col("copies") >= self.measure.min_shared)
-        return checkpoint(entries.withColumn("band", self._band()).drop("audience", "first_id"))
-
-    @property
-    def _band_figures(self) -> list[str]:
-        return [name for name in _BAND_WIDTHS if name != "item_norm" or self.measure.normalise]
-
-    def _band(self) -> Column:
-        steps = [F.floor(F.log(_BAND_WIDTHS[name], F.col(name))) for name in self._band_figures]
+        steps = [F.floor(F.log(_BAND_WIDTHS[name], F.col(name))) for name in self.figures]
         id_step = F.floor(F.log(_ID_BAND_WIDTH, F.col("item_id").cast("double") - F.col("first_id") + self.k))
         # Going through text keeps a figure of 0, whose step is null, apart from all others.
-        return F.xxhash64(F.array(*steps, id_step).cast("string"))
+        band = F.xxhash64(F.array(*steps, id_step).cast("string"))
+        return checkpoint(entries.withColumn("band", band).drop("audience", "first_id"))
 
-    def _could_enter(self) -> Column:
-        """Whether a pair could reach the bar if this feature is the least crowded one that it shares."""
-        term = self.measure.term
-        other_rows = F.least("other_rows", F.col("others") * F.col("other_copies"))
-        here = F.col("copies") * term(F.col("size"), F.col("peak"))
-        elsewhere = other_rows * term(F.col("other_size"), F.col("other_peak"))
-        return self._reaches_bar(here + elsewhere, F.col("copies") + other_rows)
-
-    def _reaches_bar(self, total: Column, shared: Column) -> Column:
-        level, bar = rounded(self.measure.score(total), self.measure.decimals), F.col("bar")
-        beats = F.when(F.col("item_id") < F.col("bar_id"), level >= bar).otherwise(level > bar)
-        return (shared >= self.measure.min_shared) & (bar.isNull() | beats)
+    @cached_property
+    def _leeway(self) -> DataFrame:
+        """Per query, the most that an item which leads none of its crowded features can `gain` or lose on them."""
+        followers = self._items.join(self.leaders, ["feature", "item_id"], "left_anti").groupBy("feature")
+        extremes = followers.agg(
+            F.max("copies").alias("copies"), F.max("peak").alias("peak"), F.min("lowest").alias("lowest")
+        )
+        entries = lookup_join(self.pairing.crowded_queries.frame, save(extremes), ["feature"])
+        most = F.col("copies") * self.measure.term(F.abs("weight"), F.col("peak"))
+        corners = [self.measure.term(F.col("weight"), F.col(value)) for value in ("lowest", "peak")]
+        least = F.col("copies") * F.least(*corners, F.lit(0.0))
+        return entries.groupBy(*self.by).agg(F.sum(most).alias("gain"), F.sum(-least).alias("loss"))

@@ -36,11 +36,12 @@ SCHEMAS = {
     "list_requests": {"request_id": "bigint", "user_id": "bigint", "list_size": "int", "requested_at": "timestamp"},
 }
 
-# Stored types that widen to a declared type without loss.
-_WIDENS_TO = {
+# Stored types that can be read as a declared type without loss. A timestamp without a zone is taken as UTC.
+_READABLE_AS = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "float"},
+    "timestamp": {"timestamp_ntz"},
 }
 
 
@@ -48,20 +49,16 @@ class InvalidInput(ValueError):
     """An input has the wrong columns, or holds a row that no job can use."""
 
 
-def conform(frame: DataFrame, name: str) -> DataFrame:
-    """`frame` with exactly the columns and types of the input called `name`."""
-    stored = dict(frame.dtypes)
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name`.parquet of `data_dir`, one file or a folder, with exactly its declared columns and types."""
+    path = f"{data_dir}/{name}.parquet"
+    stored = dict(spark.read.parquet(path).dtypes)
     for column, declared in SCHEMAS[name].items():
         if column not in stored:
             raise InvalidInput(f"{name} has no column {column}")
-        if stored[column] != declared and stored[column] not in _WIDENS_TO.get(declared, ()):
+        if stored[column] != declared and stored[column] not in _READABLE_AS.get(declared, ()):
             raise InvalidInput(f"{name}.{column} is {stored[column]}, expected {declared}")
-    return frame.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()])
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`.parquet of `data_dir`, which may be one file or a folder."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    return spark.read.schema(_declaration(name)).parquet(path)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -75,7 +72,7 @@ def read_ratings_and_targets(spark: SparkSession, data_dir: str) -> list[DataFra
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The table as a stream of the files that arrive in it, so that a backlog is worked off in bounded batches."""
-    reader = spark.readStream.schema(", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items()))
+    reader = spark.readStream.schema(_declaration(name))
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -91,3 +88,7 @@ def require_complete(**inputs: DataFrame) -> None:
     offender = reduce(DataFrame.union, offenders).toDF("name", "row").agg(F.min(F.struct("*"))).first()[0]
     if offender:
         raise InvalidInput(f"{offender.name} has a null or non-finite value in the row {offender.row}")
+
+
+def _declaration(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
