@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import awkward_tables, grouped_tables, write_tables
 from tests.stopping import Stops
 from tunekin.operators import pairing, skew
 from tunekin.session import build_session
@@ -67,6 +67,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dirs(tmp_path_factory, sample_dir):
+    return {"built": write_tables(tmp_path_factory.mktemp("grouped"), grouped_tables()), "sample": sample_dir}
+
+
 @pytest.fixture
 def stopped(monkeypatch):
     return Stops(monkeypatch)

@@ -73,6 +73,22 @@ def awkward_tables(seed=0):
     }
 
 
+def grouped_tables(seed=0):
+    """The awkward tables, plus eight groups of listeners who keep to their own tracks and agree about them."""
+    rng, tables = random.Random(seed), awkward_tables(seed)
+    for user in range(10_000, 10_480):
+        generosity = rng.uniform(-100, 100)
+        own_tracks = range(20_000 + 100 * (user % 8), 20_060 + 100 * (user % 8))
+        for track in set(rng.choices(own_tracks, range(60, 0, -1), k=25)):
+            row = (100 * user + track % 100, user, track, track // 10, generosity + 25 * (track % 7))
+            if user >= 10_440:
+                tables["rating_feed"].append((*row, at(0), at(0)))
+            else:
+                tables["track_ratings"].append((10 * row[0] + rng.randrange(10), *row[1:]))
+    tables["target_users"] += [(user,) for user in range(10_000, 10_060)]
+    return tables
+
+
 def _track_rows(rng, users, tracks):
     def row(user, track, rating=None):
         artist = track % 12 if rng.random() < 0.9 else 12

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows_of, sql_row
 from tests.made_up import write_tables
 from tunekin import read_table
-from tunekin.models import factors, vector_search
+from tunekin.models import factors, reranking, vector_search
 from tunekin.models.factors import Settings, fold_in
 from tunekin.operators.profiles import last_ratings
 from tunekin.plans import evaluation, evaluation_sql, graphs, learning, similarity, statistics
 from tunekin.plans.shared_sql import EVEN_SEQ, LAST_RATINGS, USABLE_EVENTS, profiles
 from tunekin.sources.inputs import SCHEMAS, read_input
 
+ON_LEARNABLE_TABLES = pytest.mark.parametrize("tables", ["built", "sample"])
+
 # Compares `found` with popular tracks, given the `known` and `hidden` pairs and the `training` pairs.
 AGAINST_POPULARITY = """
 popular AS (
@@ -43,14 +45,16 @@ def test_biases_are_the_least_squares_solution(spark, awkward_dir):
 
 
 @pytest.mark.side_by_side
-def test_predictions_beat_the_mean(spark, sample_dir):
+@ON_LEARNABLE_TABLES
+def test_predictions_beat_the_mean(spark, learnable_dirs, tables):
+    data_dir = learnable_dirs[tables]
     sql = f"""
     WITH {LAST_RATINGS}
     SELECT count(*), count(predicted), sqrt(avg((rating - predicted) ^ 2)),
            sqrt(avg((rating - (SELECT avg(rating) FROM last_ratings WHERE seq % 5 <> 0)) ^ 2))
     FROM (FROM last_ratings WHERE seq % 5 = 0) FULL JOIN found USING (user_id, track_id)"""
-    found = learning.factor_rating_predictions(spark, sample_dir)
-    pairs, predicted, error, error_of_mean = sql_row(sql, sample_dir, found=found)
+    found = learning.factor_rating_predictions(spark, data_dir)
+    pairs, predicted, error, error_of_mean = sql_row(sql, data_dir, found=found)
     assert predicted == pairs and error < 0.8 * error_of_mean
 
 
@@ -77,18 +81,22 @@ def test_selection_stores_the_best_settings(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.side_by_side
-def test_factor_lists_beat_popularity(spark, sample_dir):
+@ON_LEARNABLE_TABLES
+def test_factor_lists_beat_popularity(spark, learnable_dirs, tables):
+    data_dir = learnable_dirs[tables]
     sql = f"""
     WITH {profiles(EVEN_SEQ)}, known AS (SELECT target_id AS user_id, track_id FROM profile),
     hidden AS (SELECT target_id AS user_id, track_id FROM holdout),
     training AS (SELECT user_id, track_id FROM track_ratings EXCEPT FROM hidden), {AGAINST_POPULARITY}"""
-    found = learning.factor_recommendations(spark, sample_dir).withColumnRenamed("target_id", "user_id")
-    given, wanted, hits, popular_hits = sql_row(sql, sample_dir, found=found)
+    found = learning.factor_recommendations(spark, data_dir).withColumnRenamed("target_id", "user_id")
+    given, wanted, hits, popular_hits = sql_row(sql, data_dir, found=found)
     assert given == wanted and hits > popular_hits
 
 
 @pytest.mark.side_by_side
-def test_newcomers_lists_beat_popularity(spark, sample_dir):
+@ON_LEARNABLE_TABLES
+def test_newcomers_lists_beat_popularity(spark, learnable_dirs, tables):
+    data_dir = learnable_dirs[tables]
     sql = f"""
     WITH {USABLE_EVENTS}, training AS (SELECT DISTINCT user_id, track_id FROM track_ratings),
     pairs AS (
@@ -96,7 +104,7 @@ def test_newcomers_lists_beat_popularity(spark, sample_dir):
         FROM usable_events ANTI JOIN training USING (user_id) SEMI JOIN training t USING (track_id)
         WHERE rating IS NOT NULL GROUP BY ALL),
     known AS (FROM pairs WHERE NOT is_hidden), hidden AS (FROM pairs WHERE is_hidden), {AGAINST_POPULARITY}"""
-    given, wanted, hits, popular_hits = sql_row(sql, sample_dir, found=learning.fold_in_new_users(spark, sample_dir))
+    given, wanted, hits, popular_hits = sql_row(sql, data_dir, found=learning.fold_in_new_users(spark, data_dir))
     assert given == wanted and hits > popular_hits
 
 
@@ -130,7 +138,9 @@ def test_vector_search_finds_most_of_the_best_and_always_enough(spark, monkeypat
 
 
 @pytest.mark.side_by_side
-def test_learned_similar_tracks_share_raters(spark, sample_dir):
+@ON_LEARNABLE_TABLES
+def test_learned_similar_tracks_share_raters(spark, learnable_dirs, tables):
+    data_dir = learnable_dirs[tables]
     sql = f"""
     WITH {LAST_RATINGS}
     SELECT count(*), (SELECT 10 * count(*) FROM (SELECT 1 FROM last_ratings GROUP BY track_id HAVING count(*) >= 5)),
@@ -139,22 +149,43 @@ def test_learned_similar_tracks_share_raters(spark, sample_dir):
            bool_and(abs(f.similarity) <= 1 AND f.track_id <> f.similar_track_id),
            bool_and(f.similarity = back.similarity)
     FROM found f LEFT JOIN found back ON back.track_id = f.similar_track_id AND back.similar_track_id = f.track_id"""
-    found = learning.learned_similar_tracks(spark, sample_dir)
-    given, wanted, sharing, in_range, symmetric = sql_row(sql, sample_dir, found=found)
+    found = learning.learned_similar_tracks(spark, data_dir)
+    given, wanted, sharing, in_range, symmetric = sql_row(sql, data_dir, found=found)
     assert given == wanted and sharing > 0.6 and in_range and symmetric
 
 
 @pytest.mark.side_by_side
-def test_reranking_moves_hits_up(spark, sample_dir):
-    found = learning.learned_reranking(spark, sample_dir)
+@ON_LEARNABLE_TABLES
+def test_reranking_moves_hits_up(spark, learnable_dirs, tables):
+    data_dir = learnable_dirs[tables]
+    found = learning.learned_reranking(spark, data_dir)
     original = found.selectExpr("target_id", "old_rank AS rec_rank", "track_id", "is_hit")
-    assert_matches_sql(original, evaluation_sql.MARKED_LISTS, sample_dir)
+    assert_matches_sql(original, evaluation_sql.MARKED_LISTS, data_dir)
     rows = found.toPandas()
     hits = rows[rows.is_hit]
     assert (hits.new_rank <= 10).sum() > (hits.old_rank <= 10).sum()
     assert rows.hit_chance.between(0, 1).all() and rows.hit_chance.sum() == pytest.approx(len(hits), rel=0.25)
 
 
+@pytest.mark.side_by_side
+def test_a_targets_own_hits_do_not_change_their_chances(spark):
+    def chances(own_hits):
+        rows = spark.range(900).selectExpr(
+            "id div 10 AS target_id",
+            "id AS track_id",
+            "id % 10 + 1 AS rec_rank",
+            f"int(target_id % {reranking.FOLDS}) AS fold",
+            f"IF(target_id = 0, {own_hits}, id % 7 > rec_rank) AS is_hit",
+            "false AS already_rated",
+            "array(double(rec_rank)) AS features",
+        )
+        return dict(rows_of(reranking.rerank(rows, reranking.fit_hit_models(rows)), "track_id", "hit_chance"))
+
+    with_hits, without = chances("true"), chances("false")
+    assert [with_hits[track] for track in range(10)] == pytest.approx([without[track] for track in range(10)])
+    assert with_hits[19] > without[19]
+
+
 @pytest.mark.side_by_side
 def test_segments_are_settled_and_their_distances_true(spark, awkward_dir, tmp_path):
     last = last_ratings(read_input(spark, awkward_dir, "artist_ratings"), "artist_id").toPandas()

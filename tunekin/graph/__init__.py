@@ -1 +1 @@
-"""The ratings as a graph of users and tracks. These algorithms iterate, and checkpoint after every pass."""
+"""The ratings as a graph of users and tracks. The algorithms that iterate checkpoint after every pass."""

@@ -22,9 +22,10 @@ LIST_LENGTH = 50
 _CELL_COLUMNS = ("visit", "neighbour_id", "neighbour_rank", "track_rank", "track_id", "artist_id", "affinity", "score")
 
 
-def neighbour_tracks(ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """`neighbours`, once for each of the neighbour's rows in `ratings`. Their own ratings play no further part."""
-    return neighbours.join(ratings.withColumnRenamed("user_id", "neighbour_id").drop("rating"), "neighbour_id")
+def neighbour_tracks(ratings: DataFrame, neighbours: DataFrame, max_ratings: int | None = None) -> DataFrame:
+    """`neighbours`, once for each of the neighbour's rows in `ratings`. A known `max_ratings` saves counting those."""
+    history = ratings.withColumnRenamed("user_id", "neighbour_id").drop("rating")
+    return lookup_join(neighbours, Saved(history, max_ratings or ratings.count()), ["neighbour_id"])
 
 
 def score_by_artist(candidates: DataFrame, artist_profile: DataFrame) -> DataFrame:
@@ -116,12 +117,12 @@ def _rows_in_reach(
     history = ratings.selectExpr("user_id AS neighbour_id", "artist_id", "track_id", "seq")
     history = only_keys(history, near.select("neighbour_id"), neighbours.rows)
     per_artist = save(top_k(history, ["neighbour_id", "artist_id"], ["seq"], reach + 1, "place"))
-    overall = Saved(top_k(per_artist.frame, ["neighbour_id"], ["seq"], reach + 1, "place"), per_artist.rows)
+    overall = top_k(per_artist.frame, ["neighbour_id"], ["seq"], reach + 1, "place")
 
     near = spread(near, [*by, "neighbour_id"], neighbours.rows * min(reach, LIST_LENGTH))
     opinions = near.join(artist_profile.where("affinity != 0"), "target_id")
     rated = opinions.join(per_artist.lookup, ["neighbour_id", "artist_id"]).withColumn("score", F.col("affinity"))
-    earliest = score_by_artist(lookup_join(near, overall, ["neighbour_id"]), artist_profile)
+    earliest = score_by_artist(neighbour_tracks(overall, near, per_artist.rows), artist_profile)
     stop_place = f"{reach} - neighbour_rank + 2"
     neutral = earliest.where(f"score = 0 OR place = {stop_place}").withColumn("score", F.lit(0.0))
     rows = rated.unionByName(neutral).where(f"place <= {stop_place}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekin.operators.feed import PAIR, is_usable, standing_events
+from tunekin.operators.holdout import flag_members
 from tunekin.operators.profiles import last_ratings, target_rows
 from tunekin.operators.skew import only_keys
 from tunekin.sources.checkpoints import save, temporary_checkpoints
@@ -89,13 +90,15 @@ def lists_in_batches(
     spark = targets.sparkSession
     lists = StoredTable(spark, f"{folder}/lists").create(LIST_SCHEMA)
     finished = StoredTable(spark, f"{folder}/finished").create("target_id bigint")
+    wanted = save(targets)
+    done = finished.read().join(wanted.lookup, "target_id", "left_semi")
     # A stop between the two commits below leaves users who have their list but are not recorded yet.
-    listed = lists.read().where("rec_rank = 1").select("target_id", F.lit(True).alias("listed"))
-    pending = save(targets.join(finished.read(), "target_id", "left_anti").join(listed, "target_id", "left"))
+    listed = lists.read().where("rec_rank = 1").join(wanted.lookup, "target_id", "left_semi")
+    pending = save(flag_members(wanted.frame.join(done, "target_id", "left_anti"), listed, ["target_id"], "listed"))
     batches = min(math.ceil(pending.rows / users_per_batch), MAX_BATCHES)
     for number in range(batches):
         batch = pending.frame.where(F.pmod(F.xxhash64("target_id"), F.lit(batches)) == number)
         with temporary_checkpoints():
-            lists.add(make_lists(batch.where("listed IS NULL").select("target_id")))
+            lists.add(make_lists(batch.where("NOT listed").select("target_id")))
         finished.add(batch.select("target_id"))
     return lists.read()
