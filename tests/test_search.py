@@ -6,7 +6,6 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tunekin.functions.measures import COSINE, DOT_PRODUCT, JACCARD, OVERLAP
@@ -140,7 +139,12 @@ def test_partners_are_counted_exactly(spark):
     assert rows_of(partner_counts(pairing_of(spark, vectors, None, 12))) == expected
 
 
-def test_a_feature_that_everyone_has_is_not_paired_out(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "entry",
+    [("1", "pmod(xxhash64(id), 5) + 1D"), ("posexplode(array(0.1D, 60D, 0.7D, 35D))",)],
+    ids=["one feature that everyone has", "copies of one vector"],
+)
+def test_a_crowd_is_not_paired_out(spark, monkeypatch, entry):
     users, opened = 20_000, []
 
     def counting_join(*arguments):
@@ -149,7 +153,7 @@ def test_a_feature_that_everyone_has_is_not_paired_out(spark, monkeypatch):
         return joined
 
     monkeypatch.setattr(search, "join_in_blocks", counting_join)
-    entries = spark.range(users).select("id", F.lit(1).alias("feature"), F.pmod(F.xxhash64("id"), F.lit(5)) + 1.0)
+    entries = spark.range(users).selectExpr("id", *entry)
     queries, items = entries.toDF("query_id", "feature", "weight"), entries.toDF("item_id", "feature", "value")
     found = best_matches(Pairing(queries, items, ["query_id"]), OVERLAP, K, other_than("query_id"))
     assert found.count() == K * users

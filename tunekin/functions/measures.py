@@ -19,7 +19,8 @@ class Measure:
     compared at `decimals` places, and a pair needs `min_shared` shared entries to have a score at all.
 
     The search skips pairs by bounds, and so needs three properties. A term is monotonic in the value. It is at most
-    the term of any two larger magnitudes. A normalised score rises with the total, and not with a positive item norm.
+    the term of the two magnitudes, in each of which it is rising and concave. A normalised score rises with the total,
+    and not with a positive item norm.
     """
 
     term: Callable[[Column, Column], Column]

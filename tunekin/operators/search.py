@@ -26,7 +26,15 @@ from tunekin.operators.skew import join_in_blocks, lookup_join, only_keys, sprea
 from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
 
 # Members of a band differ by less than these factors in each figure that enters the bound.
-_BAND_WIDTHS = {"copies": 1.3, "peak": 1.2, "other_rows": 2.0, "other_copies": 2.0, "other_peak": 4.0, "item_norm": 1.3}
+_BAND_WIDTHS = {
+    "copies": 1.3,
+    "peak": 1.2,
+    "other_rows": 2.0,
+    "other_copies": 2.0,
+    "other_peak": 4.0,
+    "other_mean": 4.0,
+    "item_norm": 1.3,
+}
 # Ties go to the lower id, so the lowest ids of a feature get bands of their own.
 _ID_BAND_WIDTH = 8.0
 
@@ -162,32 +170,45 @@ class _Bounds:
         last = best.where(F.col("rank") == self.k).join(entries.lookup, self.by, "left_semi")
         bars = sized(last.selectExpr(*self.by, "level AS bar", "item_id AS bar_id"), entries.rows)
         asking = self._queries.join(bars.lookup, self.by, "left")
-        # A band is described as one item that outdoes all its members.
-        figures = [(F.min if name == "item_norm" else F.max)(name).alias(name) for name in self.figures]
-        bands = self._items.groupBy("feature", "band").agg(F.min("item_id").alias("item_id"), *figures)
-        offered = lookup_join(asking, sized(bands, self.pairing.crowded_items.rows), ["feature"])
-        return offered.where(self._could_enter()).select(*asking.columns, "band")
+        bands = sized(self._described("band"), self.pairing.crowded_items.rows)
+        return lookup_join(asking, bands, ["feature"]).where(self._could_enter()).select(*asking.columns, "band")
 
     def members_of(self, opened: Saved) -> DataFrame:
-        """The opened bands' items whose own bound reaches the bar."""
-        return join_in_blocks(opened, self._items, ["feature", "band"], self.pairing.crowd).where(self._could_enter())
+        """The opened bands' items whose own bound reaches the bar. Items of one `kind` are first tested together."""
+
+        def passing(entries: Saved, offered: DataFrame, *group: str) -> DataFrame:
+            return join_in_blocks(entries, offered, ["feature", *group], self.pairing.crowd).where(self._could_enter())
+
+        kinds = passing(opened, self._described("band", "kind"), "band").select(*opened.frame.columns, "kind")
+        return passing(save(kinds), self._items, "band", "kind")
 
     def reaches_bar(self, total: Column, shared: Column) -> Column:
-        level, bar = self.measure.level(total), F.col("bar")
-        beats = F.when(F.col("item_id") < F.col("bar_id"), level >= bar).otherwise(level > bar)
-        return (shared >= self.measure.min_shared) & (bar.isNull() | beats)
+        """Whether `total` could round to the bar, or above it for an item that would lose the tie."""
+        margin = F.when(F.col("item_id") < F.col("bar_id"), -0.6).otherwise(0.4) / 10**self.measure.decimals
+        is_enough = F.col("bar").isNull() | (self.measure.score(total) >= F.col("bar") + margin)
+        return (shared >= self.measure.min_shared) & is_enough
+
+    def _described(self, *group: str) -> DataFrame:
+        """Each group of a feature's items, as one item that outdoes them all."""
+        figures = [(F.min if name == "item_norm" else F.max)(name).alias(name) for name in self.figures]
+        return self._items.groupBy("feature", *group).agg(F.min("item_id").alias("item_id"), *figures)
 
     def _could_enter(self) -> Column:
         """Whether a pair could reach the bar if this feature is the least crowded one that it shares."""
         term = self.measure.term
         other_rows = F.least("other_rows", F.col("others") * F.col("other_copies"))
         here = F.col("copies") * term(F.col("size"), F.col("peak"))
-        elsewhere = other_rows * term(F.col("other_size"), F.col("other_peak"))
+        # The bounds by means are exact for copies of one account, who then tie with the bar and lose on their ids.
+        elsewhere = F.least(
+            other_rows * term(F.col("other_size"), F.col("other_peak")),
+            F.col("others") * F.col("other_copies") * term(F.col("mean_size"), F.col("other_peak")),
+            F.col("other_rows") * term(F.col("other_size"), F.col("other_mean")),
+        )
         return self.reaches_bar(here + elsewhere, F.col("copies") + other_rows)
 
     @cached_property
     def _queries(self) -> DataFrame:
-        """Crowded query entries with their weight's `size`, and the number and largest size of more crowded ones."""
+        """Crowded query entries with their weight's `size`, and the number and sizes of more crowded ones."""
         crowded, others = self.pairing.crowded_queries, more_crowded_entries(self.by)
         return spread(crowded.frame, self.by, crowded.rows * self.pairing.crowd).select(
             *self.pairing.query_columns,
@@ -195,15 +216,20 @@ class _Bounds:
             F.abs("weight").alias("size"),
             F.count("*").over(others).alias("others"),
             F.coalesce(F.max(F.abs("weight")).over(others), F.lit(0.0)).alias("other_size"),
+            F.coalesce(F.avg(F.abs("weight")).over(others), F.lit(0.0)).alias("mean_size"),
         )
 
     @cached_property
     def _items(self) -> DataFrame:
-        """One row per item and crowded feature: what it holds there and on its more crowded ones, and its `band`."""
+        """One row per item and crowded feature, with figures of what it holds there and on its more crowded ones.
+
+        Items with similar figures have the same `band`, and those with equal figures the same `kind`.
+        """
         crowded, others = self.pairing.crowded_items.frame, more_crowded_entries(["item_id"])
         entries = crowded.groupBy(*self.pairing.item_columns, "feature", "audience", "first_id").agg(
             F.sum("copies").alias("copies"),
             F.max(F.abs("value")).alias("peak"),
+            F.sum(F.col("copies") * F.abs("value")).alias("bulk"),
             F.min("value").alias("lowest"),
             F.sum(F.col("copies") * F.col("value")).alias("mass"),
         )
@@ -212,13 +238,15 @@ class _Bounds:
                 "other_rows": F.coalesce(F.sum("copies").over(others), F.lit(0)),
                 "other_copies": F.coalesce(F.max("copies").over(others), F.lit(0)),
                 "other_peak": F.coalesce(F.max("peak").over(others), F.lit(0.0)),
+                "other_mean": F.coalesce(F.sum("bulk").over(others) / F.sum("copies").over(others), F.lit(0.0)),
             }
         )
         steps = [F.floor(F.log(_BAND_WIDTHS[name], F.col(name))) for name in self.figures]
         id_step = F.floor(F.log(_ID_BAND_WIDTH, F.col("item_id").cast("double") - F.col("first_id") + self.k))
         # Going through text keeps a figure of 0, whose step is null, apart from all others.
         band = F.xxhash64(F.array(*steps, id_step).cast("string"))
-        return checkpoint(entries.withColumn("band", band).drop("audience", "first_id"))
+        entries = entries.withColumns({"band": band, "kind": F.xxhash64(*self.figures)})
+        return checkpoint(entries.drop("audience", "first_id", "bulk"))
 
     @cached_property
     def _leeway(self) -> DataFrame:
