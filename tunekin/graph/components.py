@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.skew import lookup_join, with_group_totals
-from tunekin.sources.checkpoints import Saved, checkpoint, save
+from tunekin.sources.checkpoints import Saved, checkpoint, release, save
 
 # While the hash stays the same, a large cluster keeps its low value and so swallows all its neighbours at once.
 _PASSES_PER_HASH = 6
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
 
         edges = _merge_and_swap_ends(_merge_and_swap_ends(remaining.frame, merge), merge).where("node != other")
-        remaining = save(edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        contracted = save(edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        release(remaining)
+        remaining = contracted
 
     components = merges.pop()
     for merge in reversed(merges):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ BROADCAST_BYTES = 16 << 20
 _LONG_VALUE_BYTES = 2100
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], Any]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,23 +40,43 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and cut its lineage, by writing it to a new folder that goes when the application ends.
+def scratch_folder(spark: SparkSession, name: str) -> tuple[str, Callable[[], Any]]:
+    """Make a new folder in the shared one, and return its path and a function that removes it.
 
-    `DataFrame.checkpoint` would carry over the plan's estimated size, which every join multiplies: in a loop the
-    estimate soon has millions of digits. A written table gives the optimiser its real size, and prunes columns.
+    It goes at the latest when the enclosing `temporary_checkpoints` block or the application ends.
     """
-    spark = frame.sparkSession
-    path = output_folder(spark, None, "step")
-    # Without dictionaries the files are quicker to write, and their size says more about their size in memory.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    path = output_folder(spark, None, name)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    remove = partial(files.delete, folder, True)
     if (cleanup := _cleanup.get()) is None:
         files.deleteOnExit(folder)
     else:
-        cleanup.callback(files.delete, folder, True)
-    return spark.read.schema(frame.schema).parquet(path)
+        cleanup.callback(remove)
+    return path, remove
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once and cut its lineage, by writing it to a scratch folder.
+
+    `DataFrame.checkpoint` would carry over the plan's estimated size, which every join multiplies: in a loop the
+    estimate soon has millions of digits. A written table gives the optimiser its real size, and prunes columns.
+    """
+    spark = frame.sparkSession
+    path, remove = scratch_folder(spark, "step")
+    # Without dictionaries the files are quicker to write, and their size says more about their size in memory.
+    frame.write.mode("append").option("parquet.enable.dictionary", False).parquet(path)
+    written = spark.read.schema(frame.schema).parquet(path)
+    _removers[written] = remove
+    return written
+
+
+def release(*finished: DataFrame | Saved) -> None:
+    """Remove the files of checkpoints that nothing will read again. Any other frame is left alone."""
+    for frame in finished:
+        if remove := _removers.pop(frame.frame if isinstance(frame, Saved) else frame, None):
+            remove()
 
 
 @contextmanager
