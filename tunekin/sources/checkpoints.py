@@ -79,6 +79,11 @@ def release(*finished: DataFrame | Saved) -> None:
             remove()
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Free the disk of shuffles that no plan refers to. Spark does so only when the driver collects its garbage."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
     """Remove the checkpoints made inside the block when it ends, so that a long run does not pile them up."""
