@@ -20,7 +20,7 @@ def whole_text() -> Column:
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of the document's id, written as text, leaves the remainder `fold`. A null id is in no fold."""
+    """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 

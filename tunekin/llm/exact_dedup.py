@@ -68,7 +68,8 @@ def text_identities(docs: DataFrame, block_bytes: int) -> DataFrame:
         named = _with_shared_names(steps[-1])
         finished.append(named.where("units = 1").withColumn("level", F.lit(len(finished))))
         units = _adjacent_pairs(named.where("units > 1"))
-    by_document = reduce(DataFrame.union, finished).select("*", "about.*").groupBy(*_DOCUMENT, "level", "name", "code_points", "text_sha256")
+    texts = reduce(DataFrame.union, finished).select("*", "about.*")
+    by_document = texts.groupBy(*_DOCUMENT, "level", "name", "code_points", "text_sha256")
     identities = checkpoint(by_document.agg(F.sum("repeats").alias("repeats")))
     release(*steps)
     return identities
@@ -77,8 +78,8 @@ def text_identities(docs: DataFrame, block_bytes: int) -> DataFrame:
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """The blocks of every text, at least one. The first carries what the result needs to know `about` the text."""
     stripped = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit("")), _WHITE_SPACE, whole_text())
-    texts = docs.select("doc_id", text_tag(), F.length(whole_text()).alias("code_points"), stripped.cast("binary").alias("bytes"))
-    texts = texts.withColumns(
+    code_points = F.length(whole_text()).alias("code_points")
+    texts = docs.select("doc_id", text_tag(), code_points, stripped.cast("binary").alias("bytes")).withColumns(
         {
             "units": F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1)).cast("int"),
             "about": F.struct("code_points", F.sha2("bytes", 256).alias("text_sha256")),
@@ -116,12 +117,17 @@ def _name_in_ranges(units: DataFrame) -> Saved:
     A hash leads the order only to keep the ranges' bounds short. The bounds may fall within a run of equal values, so
     a block that a third of the corpus shares is spread over a third of the ranges.
     """
-    ranged = units.withColumn("lead", F.xxhash64("value")).repartitionByRange("lead", *_DOCUMENT, "place")
+    ranged = units.withColumn("lead", _lead()).repartitionByRange("lead", *_DOCUMENT, "place")
     passed_on = ", ".join(f"{column} {kind}" for column, kind in units.drop("value").dtypes)
-    named = map_batches(ranged.sortWithinPartitions("lead", "value"), _number_runs, f"{passed_on}, name long, edge binary")
+    in_order = ranged.sortWithinPartitions("lead", "value")
+    named = map_batches(in_order, _number_runs, f"{passed_on}, name long, edge binary")
     return save(named, unfinished=F.count_if(F.col("units") > 1), edges=F.count("edge"))
 
 
+def _lead() -> Column:
+    return F.xxhash64("value")
+
+
 def _number_runs(batches: Batches) -> Batches:
     """Number the distinct values of one sorted range.
 

@@ -26,7 +26,7 @@ from tunekin.llm.tokens import tokenizer_file
 def quality_scores(
     spark: SparkSession, data_dir: str, max_labelled: int = 20_000, rounds: int = 3, threshold: float = 0.5
 ) -> DataFrame:
-    """Each document's probability of good quality, by its content, its page metadata and both, and whether it is kept."""
+    """Each document's probability of good quality, by its content, its metadata and both, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = co_train(docs, labels, CoTraining(max_labelled=max_labelled, rounds=rounds))
     return model.score(docs, threshold).select("doc_id", "score", "kept", "content_score", "metadata_score")
@@ -42,14 +42,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(
     spark: SparkSession, data_dir: str, alpha: float = 0.2, seed: int = 0, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's piece ids in a sampled segmentation, and whether they decode to the text. Vary `seed` by epoch."""
+    """Each document's piece ids in a sampled segmentation, which `seed` varies, and whether they decode to it."""
     model = PieceModel.load(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     decoded = decode_pieces(sample_pieces(docs, model, alpha, seed), model)
     return decoded.selectExpr("doc_id", "ids", "array_size(ids) AS n_pieces", "decoded <=> text AS lossless")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of `capacity` tokens, with a checksum of its ids."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
 
@@ -78,7 +80,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def near_duplicate_components(spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicate_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest document that a chain of close fingerprints reaches."""
     verdicts = near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words, max_distance)
     return verdicts.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
@@ -93,6 +97,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_ev
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log10 probability under an n-gram model and under its unigrams. A seventh are `held_out`."""
     corpus = encode_corpus(read_corpus_table(spark, data_dir, "documents"), trains=~in_fold(7, 2))
-    train_tokens = f"{corpus.vocabulary.unigrams.tokens}L AS train_tokens"
+    held_out, train_tokens = "NOT trains AS held_out", f"{corpus.vocabulary.unigrams.tokens}L AS train_tokens"
     scores = train_model(corpus, order).score(corpus)
-    return scores.selectExpr("doc_id", "NOT trains AS held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.selectExpr("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")

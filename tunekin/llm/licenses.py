@@ -1,8 +1,8 @@
 """License scans, as an exact set-similarity join between blocks of text and license templates.
 
 A block matches a template if it contains a given share of the template's distinct words. Words are ordered from rare to
-common over the whole corpus, and length, prefix and positional filters (Xiao, Wang, Lin and Yu, 2008) discard only pairs
-that cannot match. Only built-in Spark functions touch the rows.
+common over the whole corpus, and length, prefix and positional filters (Xiao, Wang, Lin and Yu, 2008) discard only
+pairs that cannot match. Only built-in Spark functions touch the rows.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def scan_licenses(
     stride = max(len(words) for _, words in worded)
     vocabulary = sorted({word for _, words in worded for word in words})
 
-    texts = docs.select("doc_id", F.array_remove(F.split(_lower_a_to_z(whole_text()), _SEPARATORS), "").alias("words"))
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    texts = docs.select("doc_id", F.array_remove(F.split(lowered, _SEPARATORS), "").alias("words"))
     scanned = checkpoint(
         texts.select(
             F.monotonically_increasing_id().alias("row"),
@@ -96,12 +97,6 @@ def _words(text: str) -> list[str]:
     return [word for word in re.split(_SEPARATORS, text.translate(_LOWER_A_TO_Z)) if word]
 
 
-def _lower_a_to_z(text: Column) -> Column:
-    """`lower` would also change letters beyond ASCII, and `translate` is several times slower than either way here."""
-    replaced = reduce(lambda so_far, big: F.replace(so_far, F.lit(big), F.lit(big.lower())), string.ascii_uppercase, text)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(replaced)
-
-
 def _word_array(words: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
@@ -115,7 +110,7 @@ def _phrase_places(phrases: Labelled) -> Column:
 
         has_words = reduce(operator.and_, (F.array_contains("words", word) for word in reversed(phrase)))
         starts = F.when(has_words, F.filter(F.sequence(F.lit(0), F.size("words") - 1), is_start)).otherwise(F.array())
-        return F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
+        return F.transform(starts, lambda word: F.struct(word.cast("long").alias("word"), F.lit(label).alias("label")))
 
     none = F.array().cast("array<struct<word: long, label: string>>")
     return F.concat(none, *(places(label, _words(text)) for label, text in phrases))
@@ -123,8 +118,11 @@ def _phrase_places(phrases: Labelled) -> Column:
 
 def _blocks(vocabulary: list[str], stride: int) -> Column:
     """The distinct words of each block that occur in some template. No other word can add to a containment."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
-    return F.transform(starts, lambda start: F.array_intersect(F.slice("words", start, 2 * stride), _word_array(vocabulary)))
+
+    def block(start: Column) -> Column:
+        return F.array_distinct(F.filter(F.slice("words", start, 2 * stride), lambda word: word.isin(vocabulary)))
+
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride)), block)
 
 
 def _rare_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
@@ -142,19 +140,21 @@ def _containment_join(
         ordered = [word for word in order if word in words]
         needed = math.ceil(Fraction(str(threshold)) * len(ordered))
         least_needed = min(least_needed, needed)
-        fields = {"template": F.lit(number), "label": F.lit(label), "needed": F.lit(needed), "wanted": _word_array(ordered)}
-        entries.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+        entries.append(F.struct(F.lit(number), F.lit(label), F.lit(needed), _word_array(ordered)))
 
     # Prefix filter: two ordered sets that share n words share one among all but the last n - 1 of each.
     index = blocks.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*entries)))
-    index = index.selectExpr("*", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, token)")
+    index = index.toDF("template", "label", "needed", "wanted")
+    index = index.selectExpr("*", "explode(slice(wanted, 1, size(wanted) - needed + 1)) AS token")
+    # Length filter: a block needs as many words as the least demanding template asks for.
     long_enough = blocks.where(F.size("tokens") >= least_needed)
     probes = long_enough.withColumn("tokens", F.array_intersect(_word_array(order), "tokens")).selectExpr(
         "*", f"posexplode(slice(tokens, 1, size(tokens) - {least_needed} + 1)) AS (token_at, token)"
     )
-    # Length and positional filters: from the shared word on, the block must have as many words left as are needed.
+    # Positional filter: from the shared word on, the block must have as many words left as this template needs.
     candidates = probes.join(F.broadcast(index), "token").where("size(tokens) - token_at >= needed")
     verified = candidates.withColumn("shared", F.array_intersect("wanted", "tokens"))
     # A pair is reported by the rarest word that it shares.
     verified = verified.where("size(shared) >= needed AND get(shared, 0) = token")
-    return verified.selectExpr("row", "doc_id", "block", "template", "label", "size(shared) / size(wanted) AS containment")
+    containment = "size(shared) / size(wanted) AS containment"
+    return verified.selectExpr("row", "doc_id", "block", "template", "label", containment)

@@ -6,6 +6,7 @@ common word weighs no more in a shuffle than one row for each chunk.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,11 +85,12 @@ def encode_corpus(docs: DataFrame, trains: Column | None = None, vocabulary: Voc
     return EncodedCorpus(chunks, vocabulary)
 
 
-def read_chunks(batches: Batches):
+def read_chunks(batches: Batches) -> Iterator[tuple[int, pa.StructArray, np.ndarray]]:
     """(chunk number, documents, tokens) for each row."""
     for batch in batches:
         for row in range(len(batch)):
-            yield batch["chunk"][row].as_py(), batch["documents"][row].values, from_varints(batch["tokens"][row : row + 1])[0]
+            tokens, _ = from_varints(batch["tokens"][row : row + 1])
+            yield batch["chunk"][row].as_py(), batch["documents"][row].values, tokens
 
 
 def _learn_vocabulary(local: DataFrame) -> Vocabulary:

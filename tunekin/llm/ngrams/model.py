@@ -57,7 +57,8 @@ class Smoothing:
         ratios = [np.where(is_end, numerators, numerators / denominators)]
         for depth, ((parents, words), count) in enumerate(zip(levels[1:], counts), start=2):
             shares = unigrams.count(words) / unigrams.tokens
-            context_by_chance, is_end, denominators = context_by_chance[parents] * shares, is_end[parents], denominators[parents]
+            context_by_chance = context_by_chance[parents] * shares
+            is_end, denominators = is_end[parents], denominators[parents]
             numerators = numerators[parents] + count / self._mass(context_by_chance)
             # The longest n-grams are nobody's context.
             if depth < len(levels):
@@ -206,7 +207,8 @@ def _build_trie(order: int, folder: str, unigrams: Unigrams, smoothing: Smoothin
 
 def _questions(order: int, shards: int, batches: Batches) -> Batches:
     for chunk, documents, tokens in read_chunks(batches):
-        columns, places = _ngrams(tokens, order), np.arange(len(documents)).repeat(documents.field("n_tokens").to_numpy())
+        places = np.arange(len(documents)).repeat(documents.field("n_tokens").to_numpy())
+        columns = _ngrams(tokens, order)
         shard = _shard_of(columns, shards)
         by_shard = np.argsort(shard, kind="stable")
         rows = _rows_by_shard(shard[by_shard], [column[by_shard] for column in columns], places[by_shard])

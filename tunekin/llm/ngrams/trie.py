@@ -1,8 +1,8 @@
 """One shard's n-grams as an Elias-Fano trie in a memory-mapped file (Pibiri and Venturini, 2017).
 
 Each level has three sequences: monotone pointers from the nodes above to their children, the children's words, and
-their quantised values. A word is stored on top of the last number of the previous node's children, which makes the whole
-level ascend. Finding a child is then a successor search relative to where its context begins.
+their quantised values. A word is stored on top of the last number of the previous node's children, which makes the
+whole level ascend. Finding a child is then a successor search relative to where its context begins.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ class Trie:
         ]
 
     def longest_matches(self, wanted: Sequence[Nodes], defaults: np.ndarray) -> np.ndarray:
-        """For each leaf of `wanted`, the value of the deepest stored node on its path, else its first word's default."""
+        """For each leaf of `wanted`, the value of the deepest stored node on its path, or its root's default."""
         stored, results = np.zeros(1, np.int64), None
         for (parents, words), (pointers, children, values) in zip(wanted, self._levels):
             results = defaults.copy() if results is None else results[parents]

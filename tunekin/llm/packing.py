@@ -88,7 +88,7 @@ def _assign(pieces: DataFrame, count: int, capacity: int) -> DataFrame:
         empty_gaps, empty_ranges = _empty_sequences(pieces.sparkSession, next_id, opened, capacity)
         next_id += opened
         state = state.where(F.col("size") >= smallest).unionByName(empty_gaps)
-        ranges = pd.concat([ranges[ranges["size"] >= smallest], empty_ranges])
+        ranges = pd.concat([ranges[ranges["size"] >= smallest], empty_ranges], ignore_index=True)
 
         outcome = checkpoint(_settle(_match(state, ranges, largest)))
         homes.append(outcome.where("home IS NOT NULL").select("id", "home"))
@@ -119,8 +119,8 @@ def _match(state: DataFrame, ranges: pd.DataFrame, largest: int) -> DataFrame:
     """
     ranges = ranges.sort_values(list(_RANGE), ascending=[False, False, True])
     change = ranges["count"] * np.where(ranges["is_gap"], np.maximum(ranges["size"] // largest, 1), -1)
-    carries = ranges[list(_RANGE)].assign(carry=change.cumsum() - change)
-    carries = Saved(state.sparkSession.createDataFrame(pa.Table.from_pandas(carries, preserve_index=False)), len(ranges))
+    carries = pa.table({name: ranges[name] for name in _RANGE} | {"carry": change.cumsum() - change})
+    carries = Saved(state.sparkSession.createDataFrame(carries), len(ranges))
 
     ranked = state.withColumn("rank", F.row_number().over(Window.partitionBy(*_RANGE).orderBy("id")))
     slotted = ranked.join(carries.lookup, list(_RANGE)).withColumn("slots", F.expr(f"greatest(size div {largest}, 1)"))

@@ -90,9 +90,9 @@ class PermutationIndex:
 def build_index(vectors: DataFrame, pivots: int = 4096, posted_pivots: int = 32) -> PermutationIndex:
     """Index every (`vec_id`, `embedding`) under its `posted_pivots` nearest pivots. Other columns are ignored.
 
-    The pivots are the directions of a sample of at most `pivots` distinct vectors, drawn by hash. A vector takes no part
-    if it or its id is null, or if it is zero or has a null or non-finite component. Short vectors count as padded with
-    zeros. Rows that repeat an id are one entry, with the vector that sorts last.
+    The pivots are the directions of a sample of at most `pivots` distinct vectors, drawn by hash. A vector takes no
+    part if it or its id is null, or if it is zero or has a null or non-finite component. Short vectors count as padded
+    with zeros. Rows that repeat an id are one entry, with the vector that sorts last.
     """
     usable = _usable(vectors)
     distinct = usable.frame.select("embedding").distinct()
@@ -107,7 +107,8 @@ def _usable(vectors: DataFrame) -> Saved:
 
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
     rows = rows.where(F.forall("embedding", is_finite) & F.exists("embedding", lambda component: component != 0))
-    return save(rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")), dimensions=F.max(F.size("embedding")))
+    entries = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return save(entries, dimensions=F.max(F.size("embedding")))
 
 
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:

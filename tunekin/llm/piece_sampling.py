@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tunekin.llm.arrays import from_binary, mix, offsets_of, run_starts, run_sums, spans, to_binary, to_lists
+from tunekin.llm.arrays import from_binary, mix, offsets_of, run_starts, spans, to_binary, to_lists
 from tunekin.llm.workers import per_batch, per_text
 
 _SPACE_MARK = "\u2581"
@@ -80,7 +80,9 @@ class PieceModel:
         )
 
 
-def sample_pieces(docs: DataFrame, model: PieceModel, alpha: float = 0.2, seed: int = 0, key: str = "doc_id") -> DataFrame:
+def sample_pieces(
+    docs: DataFrame, model: PieceModel, alpha: float = 0.2, seed: int = 0, key: str = "doc_id"
+) -> DataFrame:
     """`docs` with the `ids` of a segmentation of the whole `text`, replacing any column of that name.
 
     A segmentation is drawn in proportion to its probability to the power `alpha`: 0 is uniform, and large values
@@ -94,7 +96,8 @@ def sample_pieces(docs: DataFrame, model: PieceModel, alpha: float = 0.2, seed:
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """`rows` with the text that their `ids` spell as `decoded`, replacing any column of that name. Null gives null."""
-    return rows.withColumn("decoded", per_batch(rows.sparkSession, partial(_decode, model), "binary")("ids").cast("string"))
+    decode = per_batch(rows.sparkSession, partial(_decode, model.surfaces), "binary")
+    return rows.withColumn("decoded", decode("ids").cast("string"))
 
 
 def _sample(model: PieceModel, alpha: float, texts: pa.Array, keys: pa.Array) -> pa.ListArray:
@@ -118,11 +121,10 @@ def _sample(model: PieceModel, alpha: float, texts: pa.Array, keys: pa.Array) ->
     return to_lists(ending_here[ends], np.searchsorted(ends, offsets), texts.is_null())
 
 
-def _decode(model: PieceModel, ids: pa.ListArray) -> pa.BinaryArray:
-    data, sizes = from_binary(model.surfaces.take(ids.flatten()))
-    texts = to_binary(data, offsets_of(run_sums(sizes, pc.list_value_length(ids).fill_null(0).to_numpy())))
-    texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-    return pc.if_else(ids.is_valid(), texts, None)
+def _decode(surfaces: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+    texts = pc.binary_join(to_lists(surfaces.take(ids.flatten()), offsets, ids.is_null()), b"")
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
 class _Lattice:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 
 import numpy as np
@@ -10,12 +11,14 @@ import pyarrow.compute as pc
 
 from tunekin.llm.arrays import from_binary, mix, offsets_of, run_starts, run_sums, split_words
 
-_BYTE_CLASSES = 129
+# Each punctuation mark is a kind of its own. Small letters and all bytes beyond ASCII are kind 0.
+_KINDS = [string.ascii_uppercase, string.digits, "".join(map(chr, range(32))), " ", *string.punctuation]
+_KIND_OF_BYTE = np.array([sum(n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind) for byte in range(256)])
 _WORD_BUCKETS = 64
 _FIELD_BUCKETS = 32
-_REPETITION_MEASURES, _FORM_MEASURES = 4, 15
+_REPETITION_MEASURES, _FORM_MEASURES = 8, 15
 
-WIDTHS = (_BYTE_CLASSES + _WORD_BUCKETS + _REPETITION_MEASURES, _FORM_MEASURES + 2 * _FIELD_BUCKETS)
+WIDTHS = (len(_KINDS) + 1 + _WORD_BUCKETS + _REPETITION_MEASURES, _FORM_MEASURES + 2 * _FIELD_BUCKETS)
 
 
 def views(texts: pa.Array, sources: pa.Array, languages: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,10 +28,10 @@ def views(texts: pa.Array, sources: pa.Array, languages: pa.Array, sizes: pa.Arr
 
 
 def _content(texts: pa.Array) -> np.ndarray:
-    """Which characters and words a text uses, and how much it repeats itself. All are shares, blind to its size."""
+    """Which kinds of characters and which words a text uses, and how much it repeats itself, all as shares."""
     count = len(texts)
     data, sizes = from_binary(texts)
-    characters = _shares(np.minimum(data, _BYTE_CLASSES - 1), sizes, _BYTE_CLASSES)
+    characters = _shares(_KIND_OF_BYTE[data], sizes, len(_KINDS) + 1)
 
     words, codes, lengths = split_words(pc.ascii_lower(texts))
     vocabulary = _shares(_buckets(words, _WORD_BUCKETS)[codes], lengths, _WORD_BUCKETS)
@@ -37,8 +40,8 @@ def _content(texts: pa.Array) -> np.ndarray:
     base = len(words) + 1
     singles = owners * base + codes
     pairs = (singles[:-1] * base + codes[1:])[owners[:-1] == owners[1:]]
-    repetition = [*_repetition(singles, base, lengths), *_repetition(pairs, base * base, lengths)]
-    return np.sqrt(np.column_stack([characters, vocabulary, *repetition]))
+    repetition = np.column_stack([*_repetition(singles, base, lengths), *_repetition(pairs, base * base, lengths)])
+    return np.column_stack([np.sqrt(characters), vocabulary, repetition, np.sqrt(repetition)])
 
 
 def _metadata(texts: pa.Array, sources: pa.Array, languages: pa.Array, sizes: pa.Array) -> np.ndarray:

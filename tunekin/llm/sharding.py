@@ -38,8 +38,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column | None = None, grou
 
     Rows with equal `group` share a shard, and groups are laid out in ascending order. No contiguous partition has a
     smaller largest shard by the sum of `size`, which must be positive. By default these are `text_group` and
-    `text_size`. Slots follow the groups and then `doc_id`, nulls first; repeated rows each get a slot. Shards stay empty
-    only if there are too few groups, and no rows give no rows.
+    `text_size`. Slots follow the groups and then `doc_id`, nulls first; repeated rows each get a slot. Shards stay
+    empty only if there are too few groups, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
@@ -69,6 +69,10 @@ class _Line:
     total: int
     largest: int
 
+    def walkers(self, capacities: range, at: int) -> DataFrame:
+        numbers = self.cells.sparkSession.range(capacities.start, capacities.stop, capacities.step, numPartitions=1)
+        return numbers.selectExpr("id AS capacity", f"{at}L AS at", "CAST(array() AS array<long>) AS trail")
+
     def walk(self, walkers: DataFrame, steps: int, aim: Callable[[int], Column], stop: Column) -> DataFrame:
         """Move each of a bounded number of `walkers` from its position `at`, and append every stop to its `trail`.
 
@@ -93,10 +97,12 @@ def _first_ranks(line: DataFrame, shards: int) -> list[int]:
     if not groups.rows:
         return [0]
     width = -(-groups.metrics["total"] * _GROUPS_PER_CELL // groups.rows)
-    cells = groups.frame.selectExpr("start", "end", f"explode(sequence(start div {width}, (end - 1) div {width})) AS cell")
-    measured = _Line(cells, width, **groups.metrics)
+    cell = f"explode(sequence(start div {width}, (end - 1) div {width})) AS cell"
+    measured = _Line(groups.frame.selectExpr("start", "end", cell), width, **groups.metrics)
 
-    cuts = _even_cuts(measured, *_smallest_capacity(measured, shards))
+    # Each cut must leave a group for every shard after it.
+    latest = [group["start"] for group in groups.frame.orderBy(F.desc("start")).take(shards)][-2::-1]
+    cuts = _even_cuts(measured, *_smallest_capacity(measured, len(latest) + 1), latest)
     ranks = sorted(group["rank"] for group in groups.frame.where(F.col("start").isin(0, *cuts)).collect())
     release(groups)
     return ranks
@@ -111,8 +117,7 @@ def _smallest_capacity(line: _Line, shards: int) -> tuple[int, list[int]]:
     low, high = max(even, line.largest), even + line.largest
     while True:
         stride = -(-(high - low + 1) // CAPACITIES_AT_ONCE)
-        capacities = line.cells.sparkSession.range(high, low - 1, -stride, 1)
-        walkers = capacities.selectExpr("id AS capacity", f"{line.total}L AS at", "CAST(array() AS array<long>) AS trail")
+        walkers = line.walkers(range(high, low - 1, -stride), line.total)
         reach = F.col("at") - F.col("capacity")
         walked = line.walk(walkers, shards - 1, lambda _: reach, F.expr("IF(aim = start, start, end)"))
         best = walked.where("at <= capacity").orderBy("capacity").first()
@@ -121,14 +126,13 @@ def _smallest_capacity(line: _Line, shards: int) -> tuple[int, list[int]]:
             return high, best["trail"][::-1]
 
 
-def _even_cuts(line: _Line, capacity: int, earliest: list[int]) -> list[int]:
+def _even_cuts(line: _Line, capacity: int, earliest: list[int], latest: list[int]) -> list[int]:
     """Cuts under `capacity` that share out what is left evenly, where greedy ones would starve the last shards."""
 
     def aim(step: int) -> Column:
         even_share = F.expr(f"({line.total} - at) div {len(earliest) + 1 - step}")
-        return F.greatest(F.col("at") + even_share, F.lit(earliest[step]))
+        return F.least(F.greatest(F.col("at") + even_share, F.lit(earliest[step])), F.lit(latest[step]))
 
     nearer_boundary = F.expr("IF(end - at <= capacity AND (start = at OR end - aim < aim - start), end, start)")
-    walker = line.cells.sparkSession.range(capacity, capacity + 1, 1, 1)
-    walker = walker.selectExpr("id AS capacity", "0L AS at", "CAST(array() AS array<long>) AS trail")
+    walker = line.walkers(range(capacity, capacity + 1), 0)
     return line.walk(walker, len(earliest), aim, nearer_boundary).collect()[0]["trail"]

@@ -46,14 +46,14 @@ def near_duplicates(
 
     components = connected_components(hamming_links(distinct.select("fingerprint"), max_distance, segments, crowd))
     placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = placed.where("component IS NOT NULL OR rows > 1").withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = with_group_totals(checkpoint(grouped), ["component"], leader=F.min("own"))
+    in_company = placed.where("component IS NOT NULL OR rows > 1")
+    grouped = checkpoint(in_company.withColumn("component", F.coalesce("component", "fingerprint")))
+    leaders = with_group_totals(grouped, ["component"], leader=F.min("own"))
     leaders = save(leaders.select("fingerprint", "rows", "leader"))
 
     leader = F.coalesce("leader", precedence)
-    return lookup_join(prints, leaders, ["fingerprint"], "rows", "left").select(
-        "doc_id", "text_tag", "fingerprint", leader["doc_id"].alias("component_id"), (leader == precedence).alias("kept")
-    )
+    verdict = [leader["doc_id"].alias("component_id"), (leader == precedence).alias("kept")]
+    return lookup_join(prints, leaders, ["fingerprint"], "rows", "left").select(*prints.columns, *verdict)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -88,7 +88,8 @@ def hamming_links(prints: DataFrame, max_distance: int, segments: int = 2, crowd
     found = [quiet_probes.join(quiet_table, bucket).select("node", "other")]
     if crowded.rows:
         in_crowds = probes.join(crowded.lookup, bucket, "left_semi").repartition("node")
-        found.append(_completions(in_crowds, bits, max_distance).join(prints.toDF("other"), "other", "left_semi").select("node", "other"))
+        completed = _completions(in_crowds, bits, max_distance)
+        found.append(completed.join(prints.toDF("other"), "other", "left_semi").select("node", "other"))
     links = reduce(DataFrame.union, found).where(f"bit_count(node ^ other) BETWEEN 1 AND {max_distance}")
     return links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
 
