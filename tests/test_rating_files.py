@@ -4,12 +4,13 @@ import gzip
 
 import pytest
 
-from tests.compare import rows_of
-from tests.made_up import awkward_tables, input_frame
+from tests.compare import assert_matches_sql, rows_of
+from tests.made_up import awkward_tables, input_frame, write_tables
 from tunekin import read_artist_ratings, read_table, read_track_ratings
 from tunekin.functions.parsing import TRACK_FIELDS
-from tunekin.plans.loading import load_track_ratings, quarantine_rating_lines
-from tunekin.sources.inputs import InvalidInput
+from tunekin.plans import evaluation, lists, lists_sql
+from tunekin.plans.loading import load_artist_ratings, load_track_ratings, quarantine_rating_lines, recommend_for_user
+from tunekin.sources.inputs import InvalidInput, read_input
 from tunekin.sources.rating_files import parse_lines
 from tunekin.sources.text_files import read_lines, write_lines
 
@@ -57,6 +58,35 @@ def test_a_malformed_file_fails_when_read_on_its_own(spark, tmp_path):
         read_track_ratings(spark, str(tmp_path / "tracks.csv"))
 
 
+def test_a_lone_malformed_file_stops_the_job_but_one_in_a_folder_is_reported(spark, tmp_path):
+    (tmp_path / "tracks").mkdir()
+    (tmp_path / "tracks/good.csv").write_text("30,7,1,5\n1,7,1,5\n")
+    (tmp_path / "tracks/headed.csv").write_text("user,track,artist,rating\n30,8,1,5\n")
+    (tmp_path / "artists.csv").write_text("30,1,5\n")
+    artists, output = f"{tmp_path}/artists.csv", f"{tmp_path}/output"
+    recommend_for_user(spark, f"{tmp_path}/tracks", artists, output=output)
+    assert read_table(spark, f"{output}/refused_track_files").count() == 1
+    with pytest.raises(InvalidInput, match="headed.csv, line 1"):
+        recommend_for_user(spark, f"{tmp_path}/tracks/headed.csv", artists, output=output)
+    assert rows_of(read_table(spark, f"{output}/list"), "track_id") == [(7,)]
+
+
+def test_jobs_run_on_each_others_outputs(spark, awkward_dir, tmp_path):
+    folder = f"{tmp_path}/chained"
+    load_track_ratings(spark, awkward_dir, output=folder)
+    load_artist_ratings(spark, awkward_dir, output=folder)
+    evaluation.sample_evaluation_users(spark, folder, one_in=5, output=folder)
+    found = lists.recommend_tracks(spark, folder, output=folder)
+    names = ("track_ratings", "artist_ratings", "target_users")
+    plain = write_tables(tmp_path / "plain", {name: read_table(spark, f"{folder}/{name}").collect() for name in names})
+    assert found.count()
+    assert_matches_sql(found, lists_sql.TARGET_LISTS, plain)
+
+    training = evaluation.holdout_split(spark, folder, output=folder).where("NOT held_out").drop("held_out")
+    assert rows_of(read_input(spark, f"{folder}/train,{folder}", "track_ratings")) == rows_of(training)
+    assert read_input(spark, f"{folder}/train,{folder}", "target_users").count()
+
+
 def test_lines_survive_being_written_in_pieces(spark, tmp_path):
     texts = ["\N{BYTE ORDER MARK}marked", "", " spaced ", "\N{BYTE ORDER MARK}", "x" * 30_000, "♪ \x85", ""] * 5
     names = ["plain.csv", "007", "", ".hidden", "a/b=c %2F+é*"]

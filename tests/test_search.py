@@ -5,14 +5,17 @@ import random
 from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows_of
 from tunekin.functions.measures import COSINE, DOT_PRODUCT, JACCARD, OVERLAP
-from tunekin.operators import search
-from tunekin.operators.pairing import Pairing, partner_counts
+from tunekin.operators import search, skew
+from tunekin.operators.pairing import ItemIndex, Pairing, partner_counts
 from tunekin.operators.search import best_matches, other_than
-from tunekin.operators.skew import join_in_blocks
+from tunekin.operators.skew import join_in_blocks, lookup_join
+from tunekin.sources.checkpoints import temporary_checkpoints
 
 K = 3
 
@@ -139,6 +142,42 @@ def test_partners_are_counted_exactly(spark):
     assert rows_of(partner_counts(pairing_of(spark, vectors, None, 12))) == expected
 
 
+@pytest.mark.side_by_side
+def test_batches_of_queries_share_one_index_that_outlasts_them(spark):
+    whole = pairing_of(spark, random_vectors(2, SIGNED, repeats=True), None, crowd=12)
+    index, found, built = ItemIndex(whole.items.entries, crowd=12), [], []
+    for batch in (0, 1):
+        with temporary_checkpoints():
+            pairing = Pairing(whole.queries.where(f"pmod(query_id, 2) = {batch}"), index, ["query_id"])
+            found += rows_of(best_matches(pairing, OVERLAP, K, other_than("query_id")), "query_id", "rank", "item_id")
+        built.append(list(index._built))
+    expected = best_matches(whole, OVERLAP, K, other_than("query_id"))
+    assert sorted(found) == rows_of(expected, "query_id", "rank", "item_id")
+    assert built[0] == built[1]
+
+
+def test_partners_on_hundreds_of_crowded_features_are_counted_without_pairs(spark, monkeypatch):
+    rng, joined = np.random.default_rng(0), []
+
+    def counting_join(*arguments, **options):
+        rows = lookup_join(*arguments, **options)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(skew, "lookup_join", counting_join)
+    monkeypatch.delattr(skew, "join_in_blocks")
+    # More items than one bitmap holds, with ids that lie far apart.
+    holds = rng.random((40_000, 300)) < 0.02
+    owners, features = np.nonzero(holds)
+    items = spark.createDataFrame(pa.table({"item_id": owners << 40, "feature": features, "value": features * 0.0}))
+    queries = items.where(f"item_id < {200 << 40}").toDF("query_id", "feature", "weight")
+    found = rows_of(partner_counts(Pairing(queries, items, ["query_id"], crowd=100)))
+
+    shared = holds[:200].astype(np.float32) @ holds.T
+    assert found == [(query << 40, count) for query, count in enumerate(np.count_nonzero(shared, axis=1)) if count]
+    assert max(joined) <= len(owners) < shared.sum() / 3
+
+
 @pytest.mark.parametrize(
     "entry",
     [("1", "pmod(xxhash64(id), 5) + 1D"), ("posexplode(array(0.1D, 60D, 0.7D, 35D))",)],

@@ -1,18 +1,21 @@
 """Stored tables, checkpoints and the checks on inputs."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.made_up import input_frame
+from tests.made_up import input_frame, write_tables
 from tunekin import read_table, write_recommendations
+from tunekin.plans.lists import recommend_tracks
 from tunekin.sources import stored
-from tunekin.sources.checkpoints import checkpoint, shared_folder, temporary_checkpoints
+from tunekin.sources.checkpoints import checkpoint, passes, release, shared_folder, temporary_checkpoints
 from tunekin.sources.inputs import InvalidInput, read_input, require_complete
 from tunekin.sources.stored import StoredTable, publish
 
@@ -36,7 +39,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_keys_are_replaced_and_removed_as_a_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PARTS", 3)
+    monkeypatch.setattr(stored, "MERGED_PARTS", 2)
     table = StoredTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd')"))
     table.add(pairs(spark, "(1, 'e')"), removed=pairs(spark, "(1, ''), (2, '')"), batch_id=0)
     assert rows_of(read_table(spark, str(tmp_path))) == [(1, "e"), (3, "d")]
@@ -46,6 +49,62 @@ def test_keys_are_replaced_and_removed_as_a_whole(spark, tmp_path, monkeypatch):
     assert rows_of(table.read()) == [(1, "e"), (2, "g"), (2, "h"), (4, "f")]
 
 
+def rows_on_disk(folder):
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+def test_appends_cost_disk_and_writing_in_proportion_to_their_rows(spark, tmp_path):
+    table, written = StoredTable(spark, str(tmp_path)), {}
+    for appends in range(1, 101):
+        table.add(spark.range(100 * appends - 100, 100 * appends, numPartitions=1))
+        written |= (present := rows_on_disk(tmp_path))
+        assert sum(present.values()) <= 2 * 100 * appends
+    assert rows_of(table.read()) == [(number,) for number in range(10_000)]
+    assert sum(written.values()) < 5 * 10_000
+    assert len(list(tmp_path.glob("_versions/*.json"))) == 2
+
+
+def test_files_of_an_earlier_run_are_reported_but_never_removed(spark, tmp_path):
+    publish(pairs(spark, "(1, 'a')"), str(tmp_path))
+    earlier = set(tmp_path.rglob("*"))
+    del stored._own_files[str(tmp_path)]
+    for _ in range(3):
+        table = StoredTable(spark, str(tmp_path)).replace(pairs(spark, "(2, 'b')"))
+    assert earlier <= set(tmp_path.rglob("*")) and len(list(tmp_path.glob("part-*"))) == 3
+    assert len({Path(urlparse(path).path) for path in table.leftovers()} & earlier) == 2
+
+
+def test_a_bucketed_table_follows_a_dictionary_and_reads_only_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(stored, "MERGED_PARTS", 3)
+    rng, expected = random.Random(0), dict.fromkeys(range(300), -1)
+    table = StoredTable(spark, str(tmp_path), ["key"], bucket_by=["key"])
+    table.replace(spark.range(300).selectExpr("int(id) AS key", "-1 AS value"))
+    for change in range(7):
+        keys = rng.sample(range(40), 16)
+        table.add(*(pairs(spark, ", ".join(f"({key}, {change})" for key in some)) for some in (keys[:10], keys[10:])))
+        expected = {key: value for key, value in expected.items() if key not in keys} | dict.fromkeys(keys[:10], change)
+    assert dict(rows_of(read_table(spark, str(tmp_path)))) == expected
+
+    near = table.read_near(spark.range(3).toDF("key"))
+    assert rows_of(near.where("key < 3")) == sorted(pair for pair in expected.items() if pair[0] < 3)
+    assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in near.inputFiles()) < len(expected) / 2
+
+
+def test_a_loop_keeps_only_its_last_two_passes(spark):
+    lasting, folders = checkpoint(spark.range(3)), []
+    frame = lasting
+    for number in passes():
+        frame = checkpoint(frame.selectExpr("id + 1 AS id"))
+        folders.append(Path(urlparse(frame.inputFiles()[0]).path))
+        if number == 4:
+            break
+    assert [folder.exists() for folder in folders] == [False, False, True, True]
+    assert rows_of(frame) == [(4,), (5,), (6,)] and lasting.count() == 3
+    release(frame, spark.read.parquet(str(folders[2])))
+    assert [folder.exists() for folder in folders[2:]] == [True, False]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path))
@@ -94,3 +153,14 @@ def test_wrong_schemas_are_rejected(spark, tmp_path, column, message):
 def test_nulls_and_non_finite_ratings_are_rejected(spark, row):
     with pytest.raises(InvalidInput, match="artist_ratings has a null or non-finite value"):
         require_complete(artist_ratings=input_frame(spark, "artist_ratings", [(1, 1, 1, 1.0), row]))
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [("track_ratings", (2, 9, 7, 1, float("nan"))), ("artist_ratings", (2, None, 1, 1.0)), ("target_users", (None,))],
+)
+def test_lists_are_refused_for_a_bad_row_even_if_it_is_no_targets(spark, tmp_path, name, row):
+    tables = {"track_ratings": [(1, 1, 7, 1, 1.0)], "artist_ratings": [(1, 1, 1, 1.0)], "target_users": [(1,)]}
+    tables[name].append(row)
+    with pytest.raises(InvalidInput, match=f"{name} has a null or non-finite value"):
+        recommend_tracks(spark, write_tables(tmp_path, tables))

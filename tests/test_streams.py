@@ -1,26 +1,35 @@
 """Streams that get their input in shuffled deliveries, and are stopped midway, end with the batch result."""
 
+from collections import defaultdict
+
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import at, awkward_tables, in_order, write_tables
 from tunekin import read_table
 from tunekin.plans import streams, streams_sql
+from tunekin.sources import stored
 from tunekin.sources.inputs import read_inputs, stream_input
 from tunekin.streaming.batches import drain
-from tunekin.streaming.listeners import follow_neighbours
+from tunekin.streaming.listeners import follow_neighbours, follow_sessions
+from tunekin.streaming.tracks import follow_track_scores
 
 pytestmark = pytest.mark.side_by_side
 
 STREAMED = ("track_rating_lines", "rating_feed", "list_requests")
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_ROWS", 60)
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "first_table"),
     [
         (streams.stream_load_rating_lines, streams_sql.VALID_TRACK_LINES, "ratings"),
         (streams.stream_target_profiles, streams_sql.CURRENT_PROFILES, "profiles"),
-        (streams.stream_top_neighbours, streams_sql.CURRENT_NEIGHBOURS, "added_ratings"),
+        (streams.stream_top_neighbours, streams_sql.CURRENT_NEIGHBOURS, "ratings_by_user"),
         (streams.stream_rating_sessions, streams_sql.RATING_SESSIONS, "events"),
         (streams.stream_track_scores, streams_sql.TRACK_SCORES, "standing_ratings"),
         (streams.stream_trending_tracks, streams_sql.TRENDING_CHARTS, "charts"),
@@ -40,6 +49,39 @@ def test_late_deliveries_and_a_stop_change_nothing(spark, tmp_path, stopped, job
     assert_matches_sql(job(spark, data_dir, output), sql, data_dir)
 
 
+class TestOneEvent:
+    @pytest.fixture
+    def shares_read(self, monkeypatch):
+        """By table, the share of its files that each scan of bucketed parts has read."""
+        shares, scan = defaultdict(list), stored.StoredTable._scan
+
+        def measured_scan(table, version, parts, buckets):
+            rows = scan(table, version, parts, buckets)
+            if any(part.buckets > 2 for part in parts):
+                shares[table.path].append(len(rows.inputFiles()) / len(scan(table, version, parts, None).inputFiles()))
+            return rows
+
+        monkeypatch.setattr(stored.StoredTable, "_scan", measured_scan)
+        return shares
+
+    @pytest.mark.parametrize("table", ["standing_ratings", "events", "ratings_by_user"])
+    def test_reads_only_its_buckets(self, spark, tmp_path, shares_read, table):
+        data_dir, folder = write_tables(tmp_path, awkward_tables()), f"{tmp_path}/output"
+        feed = stream_input(spark, data_dir, "rating_feed")
+        writers = {
+            "standing_ratings": lambda: follow_track_scores(feed, folder),
+            "events": lambda: follow_sessions(feed, folder),
+            "ratings_by_user": lambda: follow_neighbours(
+                feed, *read_inputs(spark, data_dir, "track_ratings", "target_users"), folder
+            ),
+        }
+        drain(writers[table]())
+        shares_read[f"{folder}/{table}"].clear()
+        write_tables(data_dir, {"rating_feed": [(5000, 77, 1, 1, 60.0, at(9000), at(9000))]})
+        drain(writers[table]())
+        assert 0 < max(shares_read[f"{folder}/{table}"]) < 0.4
+
+
 def test_state_is_intact_after_a_replayed_batch(spark, tmp_path, stopped):
     def deliver(*events):
         feed = [(minute, 1, 7, 1, rating, at(minute), at(999)) for minute, rating in events]

@@ -3,12 +3,12 @@
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import awkward_tables, input_frame
+from tests.made_up import awkward_tables, in_order, input_frame, write_tables
 from tunekin import read_table
-from tunekin.operators.upkeep import CurrentRatings, lists_in_batches, replace_changed
-from tunekin.plans import feed_sql, lists, lists_sql
+from tunekin.operators.upkeep import CurrentRatings, replace_changed
+from tunekin.plans import feed_sql, lists, lists_sql, streams
 from tunekin.plans.shared_sql import USABLE_EVENTS
-from tunekin.sources.inputs import read_input
+from tunekin.sources.inputs import InvalidInput, read_input
 from tunekin.sources.stored import StoredTable
 
 pytestmark = pytest.mark.side_by_side
@@ -44,17 +44,28 @@ def test_lists_that_shrink_or_empty_leave_nothing_behind(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 1, 7), (3, 1, 9)]
 
 
-def test_a_resumed_run_neither_repeats_nor_loses_a_list(spark, tmp_path, stopped):
-    users, served = spark.range(30).toDF("target_id"), []
+def test_a_resumed_run_neither_repeats_nor_loses_a_list(spark, awkward_dir, tmp_path, stopped):
+    users = rows_of(read_input(spark, awkward_dir, "track_ratings").select("user_id").distinct())
+    with stopped("before", f"{tmp_path}/finished", change=2):
+        lists.recommend_all_users(spark, awkward_dir, users_per_batch=9, output=str(tmp_path))
+    assert read_table(spark, f"{tmp_path}/finished").count() == 9
+    written = set(read_table(spark, f"{tmp_path}/lists").inputFiles())
 
-    def make_lists(batch):
-        served.extend(user for (user,) in batch.collect())
-        return batch.selectExpr("target_id", "explode(array(1L, 2L)) AS rec_rank", "7L AS track_id")
+    result = lists.recommend_all_users(spark, awkward_dir, min_batches=1, output=str(tmp_path))
+    assert_matches_sql(result, lists_sql.ALL_USER_LISTS, awkward_dir)
+    assert written < set(result.inputFiles())
+    assert rows_of(read_table(spark, f"{tmp_path}/finished")) == users
 
-    with stopped("before", f"{tmp_path}/finished", change=2):
-        lists_in_batches(users, make_lists, str(tmp_path), users_per_batch=10)
-    assert 0 < len(served) < 30
-    result = lists_in_batches(users, make_lists, str(tmp_path), users_per_batch=20)
-    assert sorted(served) == list(range(30))
-    assert rows_of(result) == [(user, rank, 7) for user in range(30) for rank in (1, 2)]
-    assert rows_of(read_table(spark, f"{tmp_path}/finished")) == rows_of(users)
+
+def test_lists_of_other_settings_or_ratings_are_never_served(spark, tmp_path):
+    tables = {"track_ratings": in_order([(1, 7, 1, 5.0), (2, 7, 1, 5.0)]), "artist_ratings": [], "list_requests": []}
+    data_dir, output = write_tables(tmp_path, tables), f"{tmp_path}/output"
+    first = rows_of(lists.recommend_all_users(spark, data_dir, n=5, min_batches=1, output=output))
+    assert rows_of(lists.recommend_all_users(spark, data_dir, n=5, output=output)) == first == [(1, 1, 7), (2, 1, 7)]
+    with pytest.raises(InvalidInput, match="records other n;"):
+        lists.recommend_all_users(spark, data_dir, n=50, output=output)
+    with pytest.raises(InvalidInput, match="records other n;"):
+        streams.stream_answer_requests(spark, data_dir, output)
+    write_tables(tmp_path, {"track_ratings": [(3, 2, 8, 1, 5.0)]})
+    with pytest.raises(InvalidInput, match="records other track_ratings;"):
+        lists.recommend_all_users(spark, data_dir, n=5, output=output)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunekin.operators.profiles import rated_pairs
 from tunekin.operators.skew import lookup_join, top_k, with_group_totals
-from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
+from tunekin.sources.checkpoints import Saved, checkpoint, passes, save, sized
 
 MIN_GAIN = 0.002
 
@@ -27,7 +27,7 @@ def taste_communities(ratings: DataFrame, min_gain: float = MIN_GAIN) -> DataFra
     seed = F.min_by("track_id", F.xxhash64("track_id")).alias("community_id")
     users = save(links.frame.groupBy("user_id").agg(seed, F.count("*").alias("links")))
     modularity = -1.0
-    while True:
+    for _ in passes():
         tracks = _best_communities(links, users, settled="user_id", moving="track_id")
         users = _best_communities(links, tracks, settled="track_id", moving="user_id")
         previous, modularity = modularity, users.metrics["modularity"] or 0.0

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.graph.components import connected_components
 from tunekin.operators.profiles import last_ratings
 from tunekin.operators.skew import lookup_join, only_keys
-from tunekin.sources.checkpoints import Saved, checkpoint, save
+from tunekin.sources.checkpoints import Saved, checkpoint, passes, save
 
 MIN_LINKS = 5
 # A cascade that is still running after this many passes is probably travelling along a chain.
@@ -27,7 +25,7 @@ def dense_core(ratings: DataFrame, min_links: int = MIN_LINKS) -> DataFrame:
     links = pairs.selectExpr("stack(2, false, user_id, track_id, true, track_id, user_id) AS (is_track, id, other_id)")
     is_weak = F.col("degree") < min_links
     degrees = links.groupBy(*_NODE).agg(F.count("*").alias("degree"))
-    for number in count(1):
+    for number in passes():
         if number % _PASSES_PER_SHORTCUT == 0:
             degrees = _weaken_chains(checkpoint(degrees), links, min_links)
         nodes = save(degrees, weak=F.count_if(is_weak))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunekin.operators.profiles import last_ratings
 from tunekin.operators.skew import lookup_join
-from tunekin.sources.checkpoints import Saved, checkpoint, save
+from tunekin.sources.checkpoints import Saved, checkpoint, passes, save
 
 SEGMENTS = 20
 # The search ends once no more than this share of users would still change segment.
@@ -35,7 +35,7 @@ def fit_segments(artist_ratings: DataFrame, k: int = SEGMENTS, settled_share: fl
     users = _first_guess(last, k)
     entries = lookup_join(last, users, ["user_id"], "artists")
     entries = checkpoint(entries.selectExpr("user_id", "artist_id", "rating / length AS value"))
-    while True:
+    for _ in passes():
         members = lookup_join(entries, users, ["user_id"], "artists")
         centres = _centres(members, users.metrics["sizes"])
         reassigned = _reassigned(members, centres, users.metrics["sizes"])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.neighbours import TARGET
-from tunekin.operators.skew import lookup_join, only_keys, spread, top_k
+from tunekin.operators.skew import lookup_join, only_keys, salted_join, spread, top_k
 from tunekin.sources.checkpoints import Saved, save
 
 LIST_LENGTH = 50
@@ -66,7 +66,7 @@ def distinct_top_n(cells: DataFrame, n: int = LIST_LENGTH, by: Sequence[str] = T
 def read_grid(
     ratings: DataFrame,
     neighbours: Saved,
-    artist_profile: DataFrame,
+    artist_profile: Saved,
     pick: Callable[[DataFrame], DataFrame],
     reach: int,
     by: Sequence[str] = TARGET,
@@ -104,9 +104,7 @@ def _cells(scored: DataFrame, neighbours: DataFrame, reach: int, by: list[str])
     return cells.select(*by, *_CELL_COLUMNS).unionByName(stops, allowMissingColumns=True)
 
 
-def _rows_in_reach(
-    ratings: DataFrame, neighbours: Saved, artist_profile: DataFrame, reach: int, by: list[str]
-) -> DataFrame:
+def _rows_in_reach(ratings: DataFrame, neighbours: Saved, affinities: Saved, reach: int, by: list[str]) -> DataFrame:
     """The scored rows that can lie within `reach` diagonals.
 
     Rows of equal score rank by `seq`. So it is enough to read a neighbour's earliest rows for each artist that
@@ -120,9 +118,14 @@ def _rows_in_reach(
     overall = top_k(per_artist.frame, ["neighbour_id"], ["seq"], reach + 1, "place")
 
     near = spread(near, [*by, "neighbour_id"], neighbours.rows * min(reach, LIST_LENGTH))
-    opinions = near.join(artist_profile.where("affinity != 0"), "target_id")
-    rated = opinions.join(per_artist.lookup, ["neighbour_id", "artist_id"]).withColumn("score", F.col("affinity"))
-    earliest = score_by_artist(neighbour_tracks(overall, near, per_artist.rows), artist_profile)
+    stated = affinities.lookup.where("affinity != 0")
+    if affinities.is_small:
+        opinions = near.join(stated, "target_id")
+    else:
+        opinions = salted_join(stated, near, stated.groupBy("target_id").agg((F.count("*") * reach).alias("load")))
+    rated = lookup_join(opinions, per_artist, ["neighbour_id", "artist_id"], fan_out=reach)
+    rated = rated.withColumn("score", F.col("affinity"))
+    earliest = score_by_artist(neighbour_tracks(overall, near, per_artist.rows), affinities.lookup)
     stop_place = f"{reach} - neighbour_rank + 2"
     neutral = earliest.where(f"score = 0 OR place = {stop_place}").withColumn("score", F.lit(0.0))
     rows = rated.unionByName(neutral).where(f"place <= {stop_place}")

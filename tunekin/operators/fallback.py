@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tunekin.operators.candidates import LIST_LENGTH
 from tunekin.operators.neighbours import TARGET
 from tunekin.operators.profiles import last_ratings
-from tunekin.operators.skew import leading_rows, top_k
-from tunekin.sources.checkpoints import checkpoint
+from tunekin.operators.skew import leading_rows, lookup_join, top_k
+from tunekin.sources.checkpoints import save
 
 
 def fill_lists(
@@ -22,16 +22,16 @@ def fill_lists(
     """
     lengths = targets.join(lists.groupBy("target_id").agg(F.count("*").alias("listed")), "target_id", "left").fillna(0)
     dislikes = artist_profile.where("affinity < 0").groupBy("target_id").agg(F.count("*").alias("dislikes"))
-    short = checkpoint(lengths.where(F.col("listed") < n).join(dislikes, "target_id", "left").fillna(0))
+    short = save(lengths.where(F.col("listed") < n).join(dislikes, "target_id", "left").fillna(0))
 
     tracks = last_ratings(ratings).groupBy("track_id")
     catalogue = tracks.agg(F.max_by("artist_id", "seq").alias("artist_id"), F.count("*").alias("raters"))
     popularity = [F.desc("raters"), "track_id"]
-    charted = checkpoint(top_k(catalogue, ["artist_id"], popularity, n, "place").drop("place"))
+    charted = save(top_k(catalogue, ["artist_id"], popularity, n, "place").drop("place"))
 
     opinions = artist_profile.where("affinity != 0")
-    rated = short.join(opinions, "target_id").join(charted, "artist_id")
-    popular = leading_rows(short, n * (F.col("dislikes") + 1), charted, popularity, page_rows=n)
+    rated = lookup_join(lookup_join(opinions, short, TARGET), charted, ["artist_id"], fan_out=n)
+    popular = leading_rows(short.frame, n * (F.col("dislikes") + 1), charted.frame, popularity, page_rows=n)
     neutral = popular.join(opinions, ["target_id", "artist_id"], "left_anti").withColumn("affinity", F.lit(0.0))
     unlisted = rated.unionByName(neutral).join(lists, ["target_id", "track_id"], "left_anti")
     fillers = top_k(unlisted, TARGET, [F.desc("affinity"), *popularity], n, "place")

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekin.operators.profiles import target_rows
+from tunekin.operators.profiles import Targets, target_rows
 from tunekin.operators.skew import lookup_join
 from tunekin.sources.checkpoints import checkpoint, save
 
 
-def holdout_tracks(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+def holdout_tracks(ratings: DataFrame, targets: Targets) -> DataFrame:
     """(`target_id`, `track_id`) for the tracks that a target rated at any even `seq`: about half of them."""
     return target_rows(ratings.where(F.col("seq") % 2 == 0), targets).select("target_id", "track_id").distinct()
 

@@ -11,26 +11,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunekin.functions.correlation import correlation_of, merged_moments, moments
 from tunekin.functions.measures import COSINE, JACCARD, OVERLAP, Measure
 from tunekin.functions.numbers import rounded
-from tunekin.operators.pairing import Pairing, partner_counts, shared_entries
+from tunekin.operators.pairing import ItemIndex, Pairing, partner_counts, shared_summaries
 from tunekin.operators.profiles import last_ratings
 from tunekin.operators.search import best_matches, other_than
-from tunekin.operators.skew import only_keys, spread, top_k, with_group_totals
-from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.operators.skew import lookup_join, only_keys, spread, top_k, with_group_totals
+from tunekin.sources.checkpoints import Saved, checkpoint, save
 
 NEIGHBOURS = 100
 TARGET = ("target_id",)
 
+Raters = DataFrame | ItemIndex
+
+
+def rater_index(ratings: DataFrame) -> ItemIndex:
+    """`ratings` prepared once for any number of calls of `nearest_neighbours`."""
+    return ItemIndex(_as_items(ratings))
+
 
 def nearest_neighbours(
-    ratings: DataFrame, profile: DataFrame, k: int = NEIGHBOURS, crowd: int | None = None, exact: bool = True
+    ratings: Raters, profile: DataFrame, k: int = NEIGHBOURS, crowd: int | None = None, exact: bool = True
 ) -> DataFrame:
     """Each target's `k` most similar users: `neighbour_rank`, `neighbour_id`, `similarity` and `n_neighbours`.
 
     The rows are those that `co_ratings`, `user_similarity` and `top_neighbours` would give for all pairs of users,
     found without pairing every target of a popular track with all its raters. `crowd` and `exact` tune that search.
     """
+    if k < 1:
+        raise ValueError(f"The number of neighbours must be at least 1, not {k}")
     return _neighbours(_pairing(ratings, profile, crowd), OVERLAP, k, exact)
 
 
@@ -66,16 +76,13 @@ def correlated_neighbours(
     Means are taken over the shared tracks, so a generous and a strict rater can agree perfectly. Ties go to the
     pair with more `shared_tracks`, then to the lower id.
     """
-    entries = other_than("target_id")(shared_entries(_pairing(checkpoint(last_ratings(ratings)), profile), min_shared))
-    deviations = F.stddev_pop("weight") * F.stddev_pop("value")
-    pairs = entries.groupBy("target_id", F.col("item_id").alias("neighbour_id")).agg(
-        F.count("*").alias("shared_tracks"),
-        F.try_divide(F.covar_pop("weight", "value"), deviations).alias("correlation"),
-        # Merging partial sums can leave a constant side with a tiny deviation, so its range has to tell.
-        F.expr("min(weight) < max(weight) AND min(value) < max(value) AS both_vary"),
-    )
+    pairing = _pairing(checkpoint(last_ratings(ratings)), profile)
+    summaries = other_than("target_id")(shared_summaries(pairing, min_shared, moments("weight", "value")))
+    merged = summaries.select("target_id", "item_id", merged_moments(F.col("quiet"), F.col("crowded")).alias("moments"))
+    pairs = merged.withColumn("correlation", correlation_of(F.col("moments")))
+    pairs = pairs.selectExpr("target_id", "item_id AS neighbour_id", "moments.n AS shared_tracks", "correlation")
     level = rounded(F.col("correlation"), 9)
-    agreeing = pairs.where(F.col("both_vary") & (F.col("shared_tracks") >= min_shared) & (level > 0))
+    agreeing = pairs.where((F.col("shared_tracks") >= min_shared) & (F.col("correlation") >= 0.5e-9))
     best = top_k(agreeing, TARGET, [level.desc(), F.desc("shared_tracks"), "neighbour_id"], k, "neighbour_rank")
     correlation = F.least("correlation", F.lit(1.0)).alias("correlation")
     return best.select("target_id", "neighbour_rank", "neighbour_id", "shared_tracks", correlation)
@@ -96,8 +103,10 @@ def co_ratings(ratings: DataFrame, profile: DataFrame, pairs: DataFrame) -> Data
 
     Each comes with the `target_rating` and its `contribution` to the pair's similarity: twice the smaller rating.
     """
-    wanted = profile.join(pairs.select("target_id", "neighbour_id"), "target_id")
-    rows = wanted.join(ratings.withColumnRenamed("user_id", "neighbour_id"), ["neighbour_id", "track_id"])
+    pairs = save(pairs.select("target_id", "neighbour_id"))
+    histories = ratings.selectExpr("user_id AS neighbour_id", "track_id", "seq", "rating")
+    histories = save(only_keys(histories, pairs.frame.select("neighbour_id"), pairs.rows))
+    rows = lookup_join(_for_each_neighbour(save(profile), pairs), histories, ["neighbour_id", "track_id"])
     contribution = OVERLAP.term(F.col("target_rating"), F.col("rating")).alias("contribution")
     return rows.select("target_id", "neighbour_id", "seq", "track_id", "rating", "target_rating", contribution)
 
@@ -108,11 +117,10 @@ def neighbour_ratings(ratings: DataFrame, neighbours: DataFrame, tracks: DataFra
     The pairs are looked up one by one, so the cost does not depend on how long the neighbours' histories are.
     """
     asked = save(tracks.select("target_id", "track_id"))
-    wanted = spread(asked.frame, asked.frame.columns, asked.rows * NEIGHBOURS)
-    wanted = wanted.join(neighbours.select("target_id", "neighbour_id", "similarity"), "target_id")
+    wanted = _for_each_neighbour(asked, save(neighbours.select("target_id", "neighbour_id", "similarity")))
     rows = only_keys(ratings.select("user_id", "track_id", "seq", "rating"), asked.frame.select("track_id"), asked.rows)
     last = save(last_ratings(rows).selectExpr("user_id AS neighbour_id", "track_id", "rating"))
-    return wanted.join(last.lookup, ["neighbour_id", "track_id"])
+    return lookup_join(wanted, last, ["neighbour_id", "track_id"])
 
 
 def user_similarity(co_rated: DataFrame) -> DataFrame:
@@ -126,13 +134,23 @@ def top_neighbours(similarities: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     return _counted(top_k(similarities, TARGET, [F.desc("similarity"), "neighbour_id"], k, "neighbour_rank"), TARGET)
 
 
+def _for_each_neighbour(rows: Saved, neighbours: Saved) -> DataFrame:
+    """Each of a target's `rows` once per neighbour, with a bulk target's rows dealt over many tasks."""
+    dealt = spread(rows.frame, rows.frame.columns, rows.rows * NEIGHBOURS) if neighbours.is_small else rows.frame
+    return lookup_join(dealt, neighbours, TARGET, fan_out=NEIGHBOURS)
+
+
 def _profile_key(profile: DataFrame) -> list[str]:
     return [column for column in profile.columns if column not in ("track_id", "target_rating")]
 
 
-def _pairing(ratings: DataFrame, profile: DataFrame, crowd: int | None = None) -> Pairing:
+def _as_items(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumnsRenamed({"user_id": "item_id", "track_id": "feature", "rating": "value"})
+
+
+def _pairing(ratings: Raters, profile: DataFrame, crowd: int | None = None) -> Pairing:
     queries = profile.withColumnsRenamed({"track_id": "feature", "target_rating": "weight"})
-    items = ratings.withColumnsRenamed({"user_id": "item_id", "track_id": "feature", "rating": "value"})
+    items = ratings if isinstance(ratings, ItemIndex) else _as_items(ratings)
     return Pairing(queries, items, _profile_key(profile), crowd)
 
 

@@ -14,10 +14,12 @@ A query is *wide* if it yields more pairs than one task should take, or has many
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Hashable, Sequence
+from contextvars import copy_context
+from functools import cached_property, partial
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunekin.operators import skew
@@ -27,9 +29,12 @@ CROWD = 2000
 MANY_CROWDED = 200
 # A task can pass on about this many times more pairs, packed in arrays, than it can sum up.
 _PACKING_GAIN = 10
+# A bitmap stands for 32,768 items, and costs a task about as much as this many plain rows.
+_BITMAP_ROWS = 50
 
 # Takes rows of either narrow or wide queries, and is told which.
 ByWidth = Callable[[DataFrame, bool], DataFrame]
+Built = TypeVar("Built")
 
 
 def more_crowded_entries(owner: Sequence[str]) -> WindowSpec:
@@ -38,54 +43,87 @@ def more_crowded_entries(owner: Sequence[str]) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 
 
+class ItemIndex:
+    """The side of a pairing that does not depend on the queries. Batches of queries can share one.
+
+    Each of its tables is built when first needed, and lasts as long as checkpoints made along with the index do.
+    """
+
+    def __init__(self, items: DataFrame, crowd: int | None = None, features: Saved | None = None):
+        self.entries = items
+        self.crowd = crowd or CROWD
+        self.columns = ["item_id", *{"item_norm"}.intersection(items.columns)]
+        self._built: dict[Hashable, Any] = {"features": features} if features else {}
+        self._scope = copy_context()
+
+    def once(self, name: Hashable, build: Callable[[], Built]) -> Built:
+        if name not in self._built:
+            self._built[name] = self._scope.copy().run(build)
+        return self._built[name]
+
+    @property
+    def features(self) -> Saved:
+        """Each feature's `audience`, its lowest item `first_id`, whether it `is_crowded`, and its `fan_out`."""
+        return self.once("features", lambda: save(_described_features(self.entries, self.crowd)))
+
+    @property
+    def quiet(self) -> DataFrame:
+        return self._described.where("NOT is_crowded").select(*self.columns, "feature", "value")
+
+    @property
+    def crowded(self) -> Saved:
+        """Entries on crowded features, counted as `copies`, with the feature's `audience` and `first_id`."""
+        entries = self._described.where("is_crowded").groupBy(*self.columns, "feature", "audience", "first_id", "value")
+        return self.once("crowded", lambda: save(entries.agg(F.count("*").alias("copies"))))
+
+    @property
+    def _described(self) -> DataFrame:
+        return self.once("described", lambda: skew.lookup_join(self.entries, self.features, ["feature"], "audience"))
+
+
+def _described_features(mentions: DataFrame, crowd: int, *more: Column) -> DataFrame:
+    totals = [F.count("item_id").alias("audience"), F.min("item_id").alias("first_id"), *more]
+    described = [f"audience > {crowd} AS is_crowded", f"least(audience, {crowd}) AS fan_out"]
+    return mentions.groupBy("feature").agg(*totals).selectExpr("*", *described)
+
+
 class Pairing:
-    """Queries and items with their features sorted into quiet and crowded ones."""
+    """Queries and items with their features sorted into quiet and crowded ones.
 
-    def __init__(self, queries: DataFrame, items: DataFrame, by: Sequence[str], crowd: int | None = None):
+    Items that come as plain entries are indexed only for the features that the queries have.
+    """
+
+    def __init__(self, queries: DataFrame, items: DataFrame | ItemIndex, by: Sequence[str], crowd: int | None = None):
         self.by = list(by)
-        self.crowd = crowd or CROWD
         self.query_columns = [*by, *{"query_norm"}.intersection(queries.columns)]
-        self.item_columns = ["item_id", *{"item_norm"}.intersection(items.columns)]
-        self.pair_columns = [*self.query_columns, *self.item_columns]
         self.queries = checkpoint(queries.select(*self.query_columns, "feature", "weight"))
 
-        mentions = items.select("feature", "item_id").union(self.queries.selectExpr("feature", "NULL"))
-        features = mentions.groupBy("feature").agg(
-            F.expr("count_if(item_id IS NULL) AS askers"),
-            F.expr("count(item_id) AS audience"),
-            F.expr("min(item_id) AS first_id"),
-        )
-        features = features.where("askers > 0 AND audience > 0").selectExpr(
-            "*", f"audience > {self.crowd} AS is_crowded", f"least(audience, {self.crowd}) AS fan_out"
-        )
+        self._shares_index = isinstance(items, ItemIndex)
+        if self._shares_index:
+            askers = self.queries.groupBy("feature").agg(F.count("*").alias("askers"))
+            features = askers.join(items.features.lookup, "feature")
+        else:
+            mentions = items.select("feature", "item_id").union(self.queries.selectExpr("feature", "NULL"))
+            features = _described_features(mentions, crowd or CROWD, F.expr("count_if(item_id IS NULL) AS askers"))
         self._features = save(
-            features,
+            features.where("askers > 0 AND audience > 0"),
             crowded=F.expr("count_if(is_crowded)"),
             pairs=F.expr("coalesce(sum(askers * fan_out), 0)"),
             most_pairs=F.expr("coalesce(max(askers * fan_out), 0)"),
         )
-        self._items = skew.lookup_join(items, self._features, ["feature"], "audience")
+        self.items = items if self._shares_index else ItemIndex(items, crowd, self._features)
+        self.crowd, self.item_columns = self.items.crowd, self.items.columns
+        self.pair_columns = [*self.query_columns, *self.item_columns]
 
     @property
     def has_crowds(self) -> bool:
         return self._features.metrics["crowded"] > 0
 
-    @property
-    def quiet_items(self) -> DataFrame:
-        return self._items.where("NOT is_crowded").select(*self.item_columns, "feature", "value")
-
     @cached_property
     def crowded_queries(self) -> Saved:
         """Query entries on crowded features, with the feature's `audience`."""
         return save(self._described_queries.where("is_crowded").select(*self.queries.columns, "audience"))
 
-    @cached_property
-    def crowded_items(self) -> Saved:
-        """Item entries on crowded features, counted as `copies`, with the feature's `audience` and `first_id`."""
-        crowded = self._items.where("is_crowded")
-        entries = crowded.groupBy(*self.item_columns, "feature", "audience", "first_id", "value")
-        return save(entries.agg(F.count("*").alias("copies")))
-
     def by_width(self, rows: DataFrame, apply: ByWidth) -> DataFrame:
         """`apply` to the rows of the narrow queries and to those of the wide ones, and put the results together."""
         wide = self._wide_queries
@@ -102,11 +140,13 @@ class Pairing:
 
         `guests` may name a bounded number of items per crowded feature. They are paired too, with a null value.
         """
-        items = self.quiet_items
-        if guests is not None:
-            items = items.union(guests.selectExpr(*self.item_columns, "feature", "NULL"))
         members = F.collect_list(F.struct(*self.item_columns, "value")).alias("members")
-        audiences = items.groupBy("feature").agg(members)
+        audiences = self.items.quiet.groupBy("feature").agg(members)
+        if self._shares_index:
+            audiences = self.items.once("audiences", partial(checkpoint, audiences))
+        if guests is not None:
+            unvalued = guests.withColumn("value", F.lit(None).cast(self.items.quiet.schema["value"].dataType))
+            audiences = audiences.union(unvalued.groupBy("feature").agg(members))
 
         def summary(queries: DataFrame, is_wide: bool) -> DataFrame:
             place = [*self.by, "feature"] if is_wide else self.by
@@ -129,7 +169,7 @@ class Pairing:
         return pairs.join(listed, listed_key, how).join(searched, [*searched_key, "feature"], how)
 
     def look_up_crowded(self, pairs: DataFrame, is_wide: bool, how: str = "inner") -> DataFrame:
-        return self.look_up(pairs, is_wide, self.crowded_queries.lookup, self.crowded_items.lookup, how)
+        return self.look_up(pairs, is_wide, self.crowded_queries.lookup, self.items.crowded.lookup, how)
 
     def _with_audiences(self, queries: DataFrame, audiences: DataFrame) -> DataFrame:
         if self._features.metrics["most_pairs"] <= _PACKING_GAIN * skew.TASK_ROWS:
@@ -155,32 +195,57 @@ def shared_entries(pairing: Pairing, min_shared: int) -> DataFrame:
     """One row (pair columns, `feature`, `weight`, `value`) per shared feature, for pairs with `min_shared` of them.
 
     Some pairs that share fewer come along, for the caller to drop after counting. Items must not repeat a feature.
-    The rarest feature of a pair cannot be among the `min_shared` - 1 most crowded ones of either side, so those
-    are never joined (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
     """
     columns = [*pairing.pair_columns, "feature", "weight", "value"]
+    quiet = pairing.over_quiet_entries(lambda entries, _: entries.select(*columns))
+    if not pairing.has_crowds:
+        return quiet
+    quiet = checkpoint(quiet)
+    pairs = quiet.select(*pairing.pair_columns).union(_possible_in_crowds(pairing, min_shared)).distinct()
+    return quiet.union(pairing.by_width(pairs, pairing.look_up_crowded).select(*columns))
+
+
+def shared_summaries(pairing: Pairing, min_shared: int, summary: Column) -> DataFrame:
+    """The pairs of `shared_entries`, each with a `summary` of its `quiet` and of its `crowded` shared entries.
+
+    `summary` is an aggregate of `weight` and `value` that ignores nulls. A kind of entries that a pair lacks has null
+    or the summary of no rows. The quiet entries are expanded once, and summed up where they arise.
+    """
+    pair = pairing.pair_columns
+    quiet = pairing.over_quiet_entries(lambda entries, _: entries.groupBy(*pair).agg(summary.alias("quiet")))
     if not pairing.has_crowds:
-        return pairing.over_quiet_entries(lambda entries, _: entries.select(*columns))
+        return quiet.withColumn("crowded", F.lit(None).cast(quiet.schema["quiet"].dataType))
+
+    def with_crowded(pairs: DataFrame, is_wide: bool) -> DataFrame:
+        is_shared = F.col("weight").isNotNull() & F.col("value").isNotNull()
+        only_shared = {side: F.when(is_shared, F.col(side)) for side in ("weight", "value")}
+        entries = pairing.look_up_crowded(pairs, is_wide, "left").withColumns(only_shared)
+        return entries.groupBy(*pair, "quiet").agg(summary.alias("crowded"))
+
+    met = quiet.unionByName(_possible_in_crowds(pairing, min_shared), allowMissingColumns=True)
+    return pairing.by_width(checkpoint(met.groupBy(*pair).agg(F.max("quiet").alias("quiet"))), with_crowded)
+
+
+def _possible_in_crowds(pairing: Pairing, min_shared: int) -> DataFrame:
+    """The pairs that could share `min_shared` crowded features, some of them more than once.
+
+    The rarest feature of such a pair cannot be among the `min_shared` - 1 most crowded ones of either side, so those
+    are never joined (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+    """
 
     def joinable(entries: Saved, owner: Sequence[str]) -> DataFrame:
         ahead = entries.frame.withColumn("ahead", F.count("*").over(more_crowded_entries(owner)))
         return ahead.where(F.col("ahead") >= min_shared - 1).select(*owner, "feature")
 
-    def crowded_entries(met: DataFrame, is_wide: bool) -> DataFrame:
-        return pairing.look_up_crowded(met.select(*pairing.pair_columns).distinct(), is_wide).select(*columns)
-
     queries = joinable(pairing.crowded_queries, pairing.query_columns)
-    items = joinable(pairing.crowded_items, pairing.item_columns)
-    met_in_crowds = skew.join_in_blocks(save(queries), items, ["feature"], pairing.crowd)
-    crowded = pairing.over_quiet_entries(crowded_entries).union(pairing.by_width(met_in_crowds, crowded_entries))
-    return pairing.over_quiet_entries(lambda entries, _: entries.select(*columns)).union(crowded.distinct())
+    items = joinable(pairing.items.crowded, pairing.item_columns)
+    return skew.join_in_blocks(save(queries), items, ["feature"], pairing.crowd).select(*pairing.pair_columns)
 
 
 def partner_counts(pairing: Pairing) -> DataFrame:
     """For each query, the exact number of items (`partners`) with which it shares any feature.
 
-    Those met through crowded features are not enumerated. Queries and items are grouped by the set of crowded
-    features they have, and whole groups are counted at once.
+    Those met through crowded features are not enumerated, but counted in the union of the features' bitmaps.
     """
     by = pairing.by
 
@@ -198,16 +263,20 @@ def partner_counts(pairing: Pairing) -> DataFrame:
 
 
 def _met_in_crowds(pairing: Pairing) -> DataFrame:
-    def grouped(entries: Saved, owner: Sequence[str], name: str) -> DataFrame:
-        features = entries.frame.select(*owner, "feature").distinct()
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), "feature")).over(Window.partitionBy(*owner)) for half in (0, 1)]
-        return checkpoint(features.withColumn(name, F.struct(*halves)))
-
-    queries = grouped(pairing.crowded_queries, pairing.by, "query_group")
-    items = grouped(pairing.crowded_items, ["item_id"], "item_group")
-    item_groups = items.groupBy("item_group", "feature").agg(F.count("*").alias("partners"))
-    query_groups = save(queries.select("query_group", "feature").distinct())
-    meetings = skew.join_in_blocks(query_groups, item_groups, ["feature"], pairing.crowd).drop("feature").distinct()
-    reach = save(meetings.groupBy("query_group").agg(F.sum("partners").alias("partners")))
-    members = queries.select(*pairing.by, "query_group").distinct()
-    return skew.lookup_join(members, reach, ["query_group"]).drop("query_group")
+    """A feature has one bitmap for each `stretch` of the items, which are numbered densely so that they are few."""
+    entries = pairing.items.crowded.frame.select("item_id", "feature")
+    numbers = save(skew.numbered(entries.groupBy("item_id").count(), [], ["item_id"], "number"))
+    placed = skew.lookup_join(entries, numbers, ["item_id"], "count")
+    bitmaps = placed.groupBy("feature", F.expr("bitmap_bucket_number(number + 1) AS stretch"))
+    bitmaps = bitmaps.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(number + 1)) AS members"))
+    bitmaps = save(bitmaps, stretches=F.max("stretch"))
+    fan_out = bitmaps.metrics["stretches"] * _BITMAP_ROWS
+
+    # Queries with the same set of crowded features are counted for together.
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "feature")).over(Window.partitionBy(*pairing.by)) for half in (0, 1)]
+    queries = checkpoint(pairing.crowded_queries.frame.select(*pairing.by, "feature", F.struct(*halves).alias("set")))
+    sets = skew.spread(queries.select("set", "feature").distinct(), ["set"], pairing.crowded_queries.rows * fan_out)
+    unions = skew.lookup_join(sets, bitmaps, ["feature"], fan_out=fan_out).groupBy("set", "stretch")
+    sizes = unions.agg(F.expr("bitmap_count(bitmap_or_agg(members)) AS partners"))
+    reach = save(sizes.groupBy("set").agg(F.sum("partners").alias("partners")))
+    return skew.lookup_join(queries.select(*pairing.by, "set").distinct(), reach, ["set"]).drop("set")

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.skew import lookup_join
-from tunekin.sources.checkpoints import Saved
+from tunekin.sources.checkpoints import Saved, save
+from tunekin.sources.inputs import first_incomplete, is_incomplete, refuse_row
+
+# Targets of known number need not be counted again.
+Targets = DataFrame | Saved
 
 
 def last_ratings(ratings: DataFrame, item: str = "track_id") -> DataFrame:
@@ -25,19 +29,28 @@ def track_audiences(ratings: DataFrame) -> DataFrame:
     return rated_pairs(ratings).groupBy("track_id").agg(F.count("*").alias("raters"))
 
 
-def target_rows(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+def target_rows(ratings: DataFrame, targets: Targets) -> DataFrame:
     """The targets' own rows, with `user_id` renamed to `target_id`."""
-    rows = ratings.withColumnRenamed("user_id", "target_id")
-    return lookup_join(rows, Saved(targets, targets.count()), ["target_id"], how="left_semi")
+    counted = targets if isinstance(targets, Saved) else Saved(targets, targets.count())
+    return lookup_join(ratings.withColumnRenamed("user_id", "target_id"), counted, ["target_id"], how="left_semi")
+
+
+def checked_own_rows(name: str, ratings: DataFrame, targets: Saved) -> DataFrame:
+    """The targets' rows of the input `name`, from a scan that fails if anybody's row is incomplete."""
+    marks = Saved(targets.frame.selectExpr("target_id AS user_id", "true AS is_target"), targets.rows)
+    kept = lookup_join(ratings, marks, ["user_id"], how="left").where(F.col("is_target") | is_incomplete(ratings))
+    own = save(kept.select(*ratings.columns), offender=first_incomplete(ratings))
+    refuse_row(name, own.metrics["offender"])
+    return own.frame
 
 
-def track_profile(train: DataFrame, targets: DataFrame) -> DataFrame:
+def track_profile(train: DataFrame, targets: Targets) -> DataFrame:
     """(`target_id`, `track_id`, `target_rating`): what similarity to other users is measured against."""
     rows = target_rows(train, targets)
     return rows.groupBy("target_id", "track_id").agg(F.max_by("rating", "seq").alias("target_rating"))
 
 
-def artist_profile(artist_ratings: DataFrame, targets: DataFrame) -> DataFrame:
+def artist_profile(artist_ratings: DataFrame, targets: Targets) -> DataFrame:
     """(`target_id`, `artist_id`, `affinity`): what the neighbours' tracks are ordered by."""
     rows = target_rows(artist_ratings, targets)
     return rows.groupBy("target_id", "artist_id").agg(F.max_by("rating", "seq").alias("affinity"))

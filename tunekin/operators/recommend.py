@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tunekin.operators.candidates import LIST_LENGTH, distinct_top_n, first_appearances, read_grid
 from tunekin.operators.holdout import training_ratings
 from tunekin.operators.neighbours import NEIGHBOURS, TARGET, nearest_neighbours
-from tunekin.operators.profiles import artist_profile, track_profile
+from tunekin.operators.profiles import Targets, artist_profile, track_profile
 from tunekin.operators.skew import top_k
-from tunekin.sources.checkpoints import Saved, save
+from tunekin.sources.checkpoints import Saved, save, sized
 
 LIST_COLUMNS = ("target_id", "rec_rank", "track_id")
 
@@ -22,7 +22,7 @@ LIST_COLUMNS = ("target_id", "rec_rank", "track_id")
 def recommend(
     ratings: DataFrame,
     artist_ratings: DataFrame,
-    targets: DataFrame,
+    targets: Targets,
     holdout: DataFrame | None = None,
     k: int = NEIGHBOURS,
     n: int = LIST_LENGTH,
@@ -51,8 +51,6 @@ class Recommender:
 
     @classmethod
     def of(cls, ratings: DataFrame, artist_ratings: DataFrame, profile: DataFrame, k: int = NEIGHBOURS) -> Recommender:
-        if k < 1:
-            raise ValueError(f"The number of neighbours must be at least 1, not {k}")
         neighbours = nearest_neighbours(ratings, profile, k)
         by = [column for column in profile.columns if column in neighbours.columns]
         return cls(ratings, artist_ratings, save(neighbours), by)
@@ -90,6 +88,6 @@ class Recommender:
         return math.isqrt(2 * cells_per_track * n)
 
     def _read(self, pick: Callable[[DataFrame], DataFrame], reach: int, skipped: DataFrame | None = None) -> DataFrame:
-        targets = self.neighbours.frame.where("neighbour_rank = 1").select("target_id")
-        affinities = save(artist_profile(self.artist_ratings, targets)).lookup
+        targets = sized(self.neighbours.frame.where("neighbour_rank = 1").select("target_id"), self.neighbours.rows)
+        affinities = save(artist_profile(self.artist_ratings, targets))
         return read_grid(self.ratings, self.neighbours, affinities, pick, reach, self.by, skipped)

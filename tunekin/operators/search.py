@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekin.functions.measures import Measure
-from tunekin.operators.pairing import Pairing, more_crowded_entries
+from tunekin.operators.pairing import Built, Pairing, more_crowded_entries
 from tunekin.operators.skew import join_in_blocks, lookup_join, only_keys, spread, top_k
 from tunekin.sources.checkpoints import Saved, checkpoint, save, sized
 
@@ -112,7 +112,7 @@ class _Search:
         pairs = self.allowed(pairs)
         if not self.pairing.has_crowds:
             return pairs.drop("is_leader")
-        if not is_wide and not self.pairing.crowded_items.is_small:
+        if not is_wide and not self.pairing.items.crowded.is_small:
             pairs = self.bounds.contenders(pairs)
         return self._add_crowded(pairs.drop("is_leader"), is_wide)
 
@@ -121,7 +121,7 @@ class _Search:
 
     def _add_quiet(self, pairs: Saved) -> DataFrame:
         queries = only_keys(self.pairing.queries, pairs.frame.select(*self.by), pairs.rows)
-        items = only_keys(self.pairing.quiet_items, pairs.frame.select("item_id"), pairs.rows)
+        items = only_keys(self.pairing.items.quiet, pairs.frame.select("item_id"), pairs.rows)
         items = items.withColumn("copies", F.lit(1))
         return self.pairing.by_width(
             spread(pairs.frame, pairs.frame.columns, pairs.rows * self.k),
@@ -152,7 +152,8 @@ class _Bounds:
     def leaders(self) -> DataFrame:
         """The strongest items of each crowded feature. Twice k leaves room for some that a query may not match."""
         promise = F.try_divide("mass", "item_norm") if self.measure.normalise else F.col("mass")
-        return top_k(self._items, ["feature"], [promise.desc(), "item_id"], 2 * self.k, "place")
+        strongest = top_k(self._items, ["feature"], [promise.desc(), "item_id"], 2 * self.k, "place")
+        return self._once("leaders", lambda: checkpoint(strongest))
 
     def contenders(self, pairs: DataFrame) -> DataFrame:
         """Drop pairs that stay below k others whatever their crowded terms, so that no lookup has to shuffle them."""
@@ -170,7 +171,7 @@ class _Bounds:
         last = best.where(F.col("rank") == self.k).join(entries.lookup, self.by, "left_semi")
         bars = sized(last.selectExpr(*self.by, "level AS bar", "item_id AS bar_id"), entries.rows)
         asking = self._queries.join(bars.lookup, self.by, "left")
-        bands = sized(self._described("band"), self.pairing.crowded_items.rows)
+        bands = self._once("bands", lambda: sized(self._described("band"), self.pairing.items.crowded.rows))
         return lookup_join(asking, bands, ["feature"]).where(self._could_enter()).select(*asking.columns, "band")
 
     def members_of(self, opened: Saved) -> DataFrame:
@@ -188,6 +189,10 @@ class _Bounds:
         is_enough = F.col("bar").isNull() | (self.measure.score(total) >= F.col("bar") + margin)
         return (shared >= self.measure.min_shared) & is_enough
 
+    def _once(self, name: str, build: Callable[[], Built]) -> Built:
+        """What does not depend on the queries is kept with the items, for any later batch of queries."""
+        return self.pairing.items.once((name, self.measure, self.k), build)
+
     def _described(self, *group: str) -> DataFrame:
         """Each group of a feature's items, as one item that outdoes them all."""
         figures = [(F.min if name == "item_norm" else F.max)(name).alias(name) for name in self.figures]
@@ -225,7 +230,7 @@ class _Bounds:
 
         Items with similar figures have the same `band`, and those with equal figures the same `kind`.
         """
-        crowded, others = self.pairing.crowded_items.frame, more_crowded_entries(["item_id"])
+        crowded, others = self.pairing.items.crowded.frame, more_crowded_entries(["item_id"])
         entries = crowded.groupBy(*self.pairing.item_columns, "feature", "audience", "first_id").agg(
             F.sum("copies").alias("copies"),
             F.max(F.abs("value")).alias("peak"),
@@ -246,7 +251,7 @@ class _Bounds:
         # Going through text keeps a figure of 0, whose step is null, apart from all others.
         band = F.xxhash64(F.array(*steps, id_step).cast("string"))
         entries = entries.withColumns({"band": band, "kind": F.xxhash64(*self.figures)})
-        return checkpoint(entries.drop("audience", "first_id", "bulk"))
+        return self._once("figures", lambda: checkpoint(entries.drop("audience", "first_id", "bulk")))
 
     @cached_property
     def _leeway(self) -> DataFrame:
@@ -255,7 +260,8 @@ class _Bounds:
         extremes = followers.agg(
             F.max("copies").alias("copies"), F.max("peak").alias("peak"), F.min("lowest").alias("lowest")
         )
-        entries = lookup_join(self.pairing.crowded_queries.frame, save(extremes), ["feature"])
+        by_feature = self._once("extremes", lambda: save(extremes))
+        entries = lookup_join(self.pairing.crowded_queries.frame, by_feature, ["feature"])
         most = F.col("copies") * self.measure.term(F.abs("weight"), F.col("peak"))
         corners = [self.measure.term(F.col("weight"), F.col(value)) for value in ("lowest", "peak")]
         least = F.col("copies") * F.least(*corners, F.lit(0.0))

@@ -14,8 +14,8 @@ from tunekin.operators.neighbours import TARGET
 from tunekin.operators.pairing import Pairing
 from tunekin.operators.profiles import last_ratings, rated_pairs
 from tunekin.operators.search import best_matches, other_than
-from tunekin.operators.skew import only_keys, top_k, with_group_totals
-from tunekin.sources.checkpoints import checkpoint
+from tunekin.operators.skew import lookup_join, only_keys, top_k, with_group_totals
+from tunekin.sources.checkpoints import checkpoint, save
 
 SIMILAR_ITEMS = 20
 # One listener in common is too easily chance.
@@ -50,7 +50,8 @@ def _similar_items(wanted: DataFrame, entries: DataFrame, item: str, measure: Me
 
 def lists_from_similar_tracks(profile: DataFrame, similar: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Unrated tracks by the sum of their similarity to each profile track times the target's rating of that."""
-    votes = profile.join(similar, "track_id").groupBy("target_id", F.col("similar_track_id").alias("track_id"))
+    votes = lookup_join(profile, save(similar), ["track_id"], fan_out=SIMILAR_ITEMS)
+    votes = votes.groupBy("target_id", F.col("similar_track_id").alias("track_id"))
     scores = votes.agg(F.expr("sum(similarity * target_rating) AS score"), F.count("*").alias("sources"))
     unrated = scores.join(profile, ["target_id", "track_id"], "left_anti")
     best = top_k(unrated, TARGET, [rounded(F.col("score"), 6).desc(), "track_id"], n, "rec_rank")

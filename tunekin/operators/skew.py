@@ -47,9 +47,9 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str) -
 
 
 def lookup_join(
-    rows: DataFrame, table: Saved, on: Sequence[str], load: str | None = None, how: str = "inner"
+    rows: DataFrame, table: Saved, on: Sequence[str], load: str | None = None, how: str = "inner", fan_out: int = 1
 ) -> DataFrame:
-    """Join with a table that has few rows per key: by broadcast if it is small, else with the busiest keys salted.
+    """Join with a table of about `fan_out` rows per key: by broadcast if it is small, else with busy keys salted.
 
     `load` may name a column that says how many of `rows` have the key, if the table has each key once.
     Without it they are counted.
@@ -57,7 +57,7 @@ def lookup_join(
     if table.is_small:
         return rows.join(table.lookup, list(on), how)
     loads = table.frame.select(*on, load) if load else rows.groupBy(*on).count()
-    return salted_join(rows, table.frame, loads.toDF(*on, "load"), how)
+    return salted_join(rows, table.frame, loads.toDF(*on, "load").withColumn("load", F.col("load") * fan_out), how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, loads: DataFrame, how: str = "inner") -> DataFrame:

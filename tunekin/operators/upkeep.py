@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekin.operators.feed import PAIR, is_usable, standing_events
-from tunekin.operators.holdout import flag_members
-from tunekin.operators.profiles import last_ratings, target_rows
-from tunekin.operators.skew import only_keys
-from tunekin.sources.checkpoints import save, temporary_checkpoints
+from tunekin.operators.profiles import last_ratings
+from tunekin.operators.skew import lookup_join
+from tunekin.sources.checkpoints import Saved, save
 from tunekin.sources.stored import StoredTable
 
-USERS_PER_BATCH = 5_000_000
-# Every batch scans all the ratings, so beyond this many the batches grow instead of their number.
-MAX_BATCHES = 16
-LIST_SCHEMA = "target_id bigint, rec_rank bigint, track_id bigint"
-
 
 class CurrentRatings:
     """Each user's current rating per track, kept under `folder` and updated one feed delivery at a time.
@@ -28,7 +19,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pairs = StoredTable(spark, f"{folder}/current_ratings", PAIR)
+        self.pairs = StoredTable(spark, f"{folder}/current_ratings", PAIR, bucket_by=PAIR)
         self.quarantine = StoredTable(spark, f"{folder}/ignored_events", ["event_id"])
 
     def start_from(self, ratings: DataFrame) -> CurrentRatings:
@@ -47,10 +38,7 @@ class CurrentRatings:
         """Apply a delivery. Only the pairs that it changes are written."""
         self.quarantine.add(delivery.where(~is_usable()).distinct())
         events = save(standing_events(delivery.where(is_usable()).drop("received_at")))
-        moment = F.struct("rated_at", "event_id")
-        stored = self.pairs.read().join(events.lookup, PAIR, "left_semi")
-        merged = events.frame.join(stored.select(*PAIR, "stored_artist_id", moment.alias("applied")), PAIR, "left")
-        self.pairs.add(merged.where(F.col("applied").isNull() | (moment > F.col("applied"))).drop("applied"))
+        self.pairs.add(newer_events(events, self.pairs, "stored_artist_id"))
         return self
 
     def read(self) -> DataFrame:
@@ -58,12 +46,17 @@ class CurrentRatings:
         return self.pairs.read().where("rating IS NOT NULL").select(*PAIR, artist, "rating", "rated_at")
 
 
-def affected_targets(ratings: DataFrame, feed: DataFrame, targets: DataFrame) -> DataFrame:
-    """The targets whose lists the feed can change: its own users, and all who share a track with one of them."""
-    events = feed.where(is_usable()).select(*PAIR)
-    touched = only_keys(ratings, events.select("user_id")).select("track_id").union(events.select("track_id"))
-    rows = target_rows(ratings.unionByName(events, allowMissingColumns=True), targets)
-    return only_keys(rows, touched).select("target_id").distinct()
+def stored_rows(table: StoredTable, keys: Saved) -> DataFrame:
+    """The rows of `table` that have one of the distinct `keys`, read from just the buckets that could hold them."""
+    return lookup_join(table.read_near(keys.frame), keys, keys.frame.columns, how="left_semi")
+
+
+def newer_events(events: Saved, table: StoredTable, *carried: str) -> DataFrame:
+    """Of one event per pair, those later than the one that `table` holds, with that row's `carried` columns."""
+    moment = F.struct("rated_at", "event_id")
+    stored = table.read_near(events.frame).join(events.lookup, PAIR, "left_semi")
+    compared = events.frame.join(stored.select(*PAIR, *carried, moment.alias("applied")), PAIR, "left")
+    return compared.where(F.col("applied").isNull() | (moment > F.col("applied"))).drop("applied")
 
 
 def replace_changed(table: StoredTable, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
@@ -78,27 +71,3 @@ def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each track of either list with its `old_rank` and `new_rank`, null where that list lacks it."""
     before, after = old.withColumnRenamed("rec_rank", "old_rank"), new.withColumnRenamed("rec_rank", "new_rank")
     return before.join(after, ["target_id", "track_id"], "full")
-
-
-def lists_in_batches(
-    targets: DataFrame,
-    make_lists: Callable[[DataFrame], DataFrame],
-    folder: str,
-    users_per_batch: int = USERS_PER_BATCH,
-) -> DataFrame:
-    """Fill the table `lists` under `folder` batch by batch, passing over the users in its table `finished`."""
-    spark = targets.sparkSession
-    lists = StoredTable(spark, f"{folder}/lists").create(LIST_SCHEMA)
-    finished = StoredTable(spark, f"{folder}/finished").create("target_id bigint")
-    wanted = save(targets)
-    done = finished.read().join(wanted.lookup, "target_id", "left_semi")
-    # A stop between the two commits below leaves users who have their list but are not recorded yet.
-    listed = lists.read().where("rec_rank = 1").join(wanted.lookup, "target_id", "left_semi")
-    pending = save(flag_members(wanted.frame.join(done, "target_id", "left_anti"), listed, ["target_id"], "listed"))
-    batches = min(math.ceil(pending.rows / users_per_batch), MAX_BATCHES)
-    for number in range(batches):
-        batch = pending.frame.where(F.pmod(F.xxhash64("target_id"), F.lit(batches)) == number)
-        with temporary_checkpoints():
-            lists.add(make_lists(batch.where("NOT listed").select("target_id")))
-        finished.add(batch.select("target_id"))
-    return lists.read()

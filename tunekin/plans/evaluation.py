@@ -46,11 +46,14 @@ class HoldoutRun:
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the tables `train` and `test`, and return every rating with whether it is `held_out`."""
+    """Store the tables `train/track_ratings` and `test`, and return every rating with whether it is `held_out`.
+
+    Any later job runs on the training ratings if the folder `train` is put in front of its `data_dir`.
+    """
     ratings, targets = read_inputs(spark, data_dir, "track_ratings", "target_users")
     folder = output_folder(spark, output, "split")
     test = publish(holdout.holdout_tracks(ratings, targets), f"{folder}/test")
-    train = publish(holdout.training_ratings(ratings, test), f"{folder}/train")
+    train = publish(holdout.training_ratings(ratings, test), f"{folder}/train/track_ratings")
     hidden = ratings.join(test.withColumnRenamed("target_id", "user_id"), ["user_id", "track_id"], "left_semi")
     return train.withColumn("held_out", F.lit(False)).unionByName(hidden.withColumn("held_out", F.lit(True)))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tunekin.operators.candidates import LIST_LENGTH
 from tunekin.operators.holdout import holdout_tracks, mark_hits
 from tunekin.operators.neighbours import NEIGHBOURS
 from tunekin.operators.recommend import recommend
-from tunekin.sources.checkpoints import checkpoint, output_folder, save
+from tunekin.sources.checkpoints import Saved, checkpoint, output_folder, save, scratch_folder
 from tunekin.sources.inputs import read_input
 from tunekin.sources.rating_files import load_rating_files, malformed_lines, parse_lines, valid_lines
 from tunekin.sources.stored import publish
@@ -62,12 +63,13 @@ def recommend_for_user(
 ) -> DataFrame:
     """From rating files to one user's list, with about half their tracks hidden. `quality` counts those found.
 
-    Writes the table `list` in rank order, and the refused files as the loading jobs do.
+    Writes the table `list` in rank order, and the refused files of a folder as the loading jobs do. A malformed file
+    that is given by its own path is an error, and leaves the earlier list as it was.
     """
     folder = output_folder(spark, output, "user-list")
     ratings = checkpoint(_accepted_rows(spark, track_path, "track", TRACK_FIELDS, folder))
     artist_ratings = _accepted_rows(spark, artist_path, "artist", ARTIST_FIELDS, folder)
-    target = spark.sql("VALUES (bigint(:user)) AS targets(target_id)", {"user": user})
+    target = Saved(spark.sql("VALUES (bigint(:user)) AS targets(target_id)", {"user": user}), rows=1)
     holdout = save(holdout_tracks(ratings, target)).lookup
     marked = mark_hits(recommend(ratings, artist_ratings, target, holdout, k, n), holdout)
     marked = save(marked.drop("target_id"), hits=F.count_if("is_hit"))
@@ -85,26 +87,31 @@ def recommend_from_files(
     output: str | None = None,
 ) -> DataFrame:
     """Run `recommend_for_user` on the archived rating files."""
-    track_path, artist_path = (_lay_out(spark, data_dir, source) for source in ("track", "artist"))
-    return recommend_for_user(spark, track_path, artist_path, user, k, n, output)
+    with _laid_out(spark, data_dir, "track") as track_path, _laid_out(spark, data_dir, "artist") as artist_path:
+        return recommend_for_user(spark, track_path, artist_path, user, k, n, output)
 
 
 def _load(spark: SparkSession, data_dir: str, source: str, fields: Sequence[str], output: str | None) -> DataFrame:
     folder = output_folder(spark, output, f"{source}-ratings")
-    rows = _accepted_rows(spark, _lay_out(spark, data_dir, source), source, fields, folder)
-    return publish(rows, f"{folder}/{source}_ratings")
+    with _laid_out(spark, data_dir, source) as path:
+        return publish(_accepted_rows(spark, path, source, fields, folder), f"{folder}/{source}_ratings")
 
 
-def _lay_out(spark: SparkSession, data_dir: str, source: str) -> str:
-    path = output_folder(spark, None, f"{source}-files")
-    write_lines(read_input(spark, data_dir, f"{source}_rating_lines"), path)
-    return path
+@contextmanager
+def _laid_out(spark: SparkSession, data_dir: str, source: str) -> Iterator[str]:
+    """A folder of the archived files, which lasts until the block ends."""
+    folder, remove = scratch_folder(spark, f"{source}-files")
+    try:
+        write_lines(read_input(spark, data_dir, f"{source}_rating_lines"), f"{folder}/text")
+        yield f"{folder}/text"
+    finally:
+        remove()
 
 
 def _accepted_rows(spark: SparkSession, path: str, source: str, fields: Sequence[str], folder: str) -> DataFrame:
     loaded = load_rating_files(spark, path, fields)
     report = f"{folder}/refused_{source}_files"
-    refused = publish(loaded.refused, report).count()
-    if refused:
+    publish(loaded.refused.frame, report)
+    if refused := loaded.refused.rows:
         log.warning("Refused %d %s files; the table %s has the first malformed line of each", refused, source, report)
     return loaded.rows

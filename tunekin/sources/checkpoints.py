@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES = 16 << 20
-# Allowance for the long values that lookup tables hold: file paths, factor vectors and small sketches.
-_LONG_VALUE_BYTES = 2100
+# Allowances for the long values that lookup tables hold: file paths, factor vectors, and small sketches or bitmaps.
+_LONG_VALUE_BYTES = {StringType: 2100, ArrayType: 2100, BinaryType: 4200}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_current_passes: ContextVar[tuple[list, ...]] = ContextVar("current_passes", default=())
 _removers: WeakKeyDictionary[DataFrame, Callable[[], Any]] = WeakKeyDictionary()
 
 
@@ -54,6 +56,8 @@ def scratch_folder(spark: SparkSession, name: str) -> tuple[str, Callable[[], An
         files.deleteOnExit(folder)
     else:
         cleanup.callback(remove)
+    for made in _current_passes.get():
+        made.append(remove)
     return path, remove
 
 
@@ -72,15 +76,36 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return written
 
 
-def release(*finished: DataFrame | Saved) -> None:
+def release(*finished: DataFrame | Saved | None) -> None:
     """Remove the files of checkpoints that nothing will read again. Any other frame is left alone."""
-    for frame in finished:
+    for frame in filter(None, finished):
         if remove := _removers.pop(frame.frame if isinstance(frame, Saved) else frame, None):
             remove()
 
 
+def passes() -> Iterator[int]:
+    """Number the passes of a loop from 1, each of which reads only checkpoints of its own and of the pass before.
+
+    Older ones are removed as the loop goes on. Those of its last two passes outlast it.
+    """
+    before: list[Callable[[], Any]] = []
+    for number in count(1):
+        made: list[Callable[[], Any]] = []
+        enclosing = _current_passes.get()
+        _current_passes.set((*enclosing, made))
+        try:
+            yield number
+        finally:
+            _current_passes.set(enclosing)
+        for remove in before:
+            remove()
+        before = made
+
+
 def drop_finished_shuffles(spark: SparkSession) -> None:
     """Free the disk of shuffles that no plan refers to. Spark does so only when the driver collects its garbage."""
+    # Spark's listeners hold on to the last query that ran.
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
 
 
@@ -128,4 +153,4 @@ def sized(frame: DataFrame, max_rows: int) -> Saved:
 def _width(kind: DataType) -> int:
     if isinstance(kind, StructType):
         return sum(_width(column.dataType) for column in kind)
-    return _LONG_VALUE_BYTES if isinstance(kind, (StringType, ArrayType, BinaryType)) else 8
+    return _LONG_VALUE_BYTES.get(type(kind), 8)

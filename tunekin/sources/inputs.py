@@ -5,10 +5,11 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekin.functions.numbers import is_finite
+from tunekin.sources.stored import StoredTable
 
 _LINES = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
@@ -50,15 +51,26 @@ class InvalidInput(ValueError):
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name`.parquet of `data_dir`, one file or a folder, with exactly its declared columns and types."""
-    path = f"{data_dir}/{name}.parquet"
-    stored = dict(spark.read.parquet(path).dtypes)
-    for column, declared in SCHEMAS[name].items():
-        if column not in stored:
-            raise InvalidInput(f"{name} has no column {column}")
-        if stored[column] != declared and stored[column] not in _READABLE_AS.get(declared, ()):
-            raise InvalidInput(f"{name}.{column} is {stored[column]}, expected {declared}")
-    return spark.read.schema(_declaration(name)).parquet(path)
+    """The table `name` of `data_dir`, with exactly its declared columns and types.
+
+    It is either `name`.parquet, one file or a folder, or a table `name` that another job stored there. `data_dir` may
+    list several folders with commas between them, and the first that has the table is used.
+    """
+    for folder in data_dir.split(","):
+        path = f"{folder}/{name}.parquet"
+        if matching_paths(spark, path):
+            _require_columns(spark.read.parquet(path), name)
+            return spark.read.schema(_declaration(name)).parquet(path)
+        if (table := StoredTable(spark, f"{folder}/{name}")).exists():
+            _require_columns(rows := table.read(), name)
+            return rows.select(*(F.col(column).cast(kind) for column, kind in SCHEMAS[name].items()))
+    raise InvalidInput(f"{data_dir} has no table {name}")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Hadoop's status of each file or folder that `pattern` names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -77,17 +89,43 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def require_complete(**inputs: DataFrame) -> None:
-    """Fail if any named input has a null, or a rating that is not finite: one NaN would spoil many similarities."""
-    offenders = []
+def is_incomplete(frame: DataFrame) -> Column:
+    """Whether a row has a null, or a rating that is not finite: one NaN would spoil many similarities."""
+    faults = [F.col(column).isNull() for column in frame.columns]
+    if "rating" in frame.columns:
+        faults.append(~is_finite(F.col("rating")))
+    return reduce(operator.or_, faults)
+
+
+def first_incomplete(frame: DataFrame) -> Column:
+    """An aggregate: one incomplete row as text, or null. It is meant for `refuse_row`."""
+    return F.min(F.when(is_incomplete(frame), F.struct(*frame.columns).cast("string")))
+
+
+def refuse_row(name: str, row: str | None) -> None:
+    if row:
+        raise InvalidInput(f"{name} has a null or non-finite value in the row {row}")
+
+
+def require_complete(**inputs: DataFrame) -> dict[str, str]:
+    """Fail if any named input has an incomplete row. The same pass gives a digest of each one's rows, in any order."""
+    summaries = []
     for name, frame in inputs.items():
-        faults = [F.col(column).isNull() for column in frame.columns]
-        if "rating" in frame.columns:
-            faults.append(~is_finite(F.col("rating")))
-        offenders.append(frame.where(reduce(operator.or_, faults)).select(F.lit(name), F.struct("*").cast("string")))
-    offender = reduce(DataFrame.union, offenders).toDF("name", "row").agg(F.min(F.struct("*"))).first()[0]
-    if offender:
-        raise InvalidInput(f"{offender.name} has a null or non-finite value in the row {offender.row}")
+        digest = F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*sorted(frame.columns)))))
+        summaries.append(frame.agg(F.lit(name), first_incomplete(frame), digest))
+    found = reduce(DataFrame.union, summaries).collect()
+    for name, offender, _ in found:
+        refuse_row(name, offender)
+    return {name: digest for name, _, digest in found}
+
+
+def _require_columns(frame: DataFrame, name: str) -> None:
+    stored = dict(frame.dtypes)
+    for column, declared in SCHEMAS[name].items():
+        if column not in stored:
+            raise InvalidInput(f"{name} has no column {column}")
+        if stored[column] != declared and stored[column] not in _READABLE_AS.get(declared, ()):
+            raise InvalidInput(f"{name}.{column} is {stored[column]}, expected {declared}")
 
 
 def _declaration(name: str) -> str:

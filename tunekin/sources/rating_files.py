@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from tunekin.functions.parsing import ARTIST_FIELDS, TRACK_FIELDS, fault_reason, field_values, first_bad_field
 from tunekin.operators.skew import lookup_join, top_k, with_total_before
-from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.sources.checkpoints import Saved, save
 from tunekin.sources.inputs import InvalidInput
-from tunekin.sources.text_files import read_lines
+from tunekin.sources.text_files import is_one_file, read_lines
 
 
 class LoadedFiles(NamedTuple):
     """The `rows` of the accepted files, and the first malformed line of each `refused` one."""
 
     rows: DataFrame
-    refused: DataFrame
+    refused: Saved
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -38,13 +38,17 @@ def malformed_lines(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def load_rating_files(spark: SparkSession, path: str, fields: Sequence[str]) -> LoadedFiles:
-    """Load the files under `path`. One malformed line refuses its whole file.
+    """Load the files under `path`. A malformed line refuses its whole file, and is an error if `path` is that file.
 
     `seq` numbers the accepted lines from 1 without gaps, by file name and then by line.
     """
-    lines = read_lines(spark, path, lambda scan: parse_lines(scan, fields))
-    refused = checkpoint(top_k(malformed_lines(lines, fields), ["file_name"], ["line_no"], 1, "place").drop("place"))
-    accepted = lines.groupBy("file_name").agg(F.count("*").alias("lines")).join(refused, "file_name", "left_anti")
+    only_if_malformed = F.when(F.col("bad_field").isNotNull(), F.col("line"))
+    lines = read_lines(spark, path, lambda scan: parse_lines(scan, fields).withColumn("line", only_if_malformed))
+    refused = save(top_k(malformed_lines(lines, fields), ["file_name"], ["line_no"], 1, "place").drop("place"))
+    if refused.rows and is_one_file(spark, path):
+        raise _refusal(refused)
+    files = lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.count("bad_field").alias("faults"))
+    accepted = files.where("faults = 0").drop("faults")
     offsets = save(with_total_before(accepted, [], ["file_name"], F.col("lines"), "offset"))
     rows = lookup_join(lines.select("file_name", "line_no", *fields), offsets, ["file_name"], "lines")
     return LoadedFiles(rows.select((F.col("offset") + F.col("line_no")).alias("seq"), *fields), refused)
@@ -61,7 +65,11 @@ def read_artist_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _all_or_nothing(loaded: LoadedFiles) -> DataFrame:
-    fault = loaded.refused.orderBy("file_name").first()
-    if fault:
-        raise InvalidInput(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")
+    if loaded.refused.rows:
+        raise _refusal(loaded.refused)
     return loaded.rows
+
+
+def _refusal(refused: Saved) -> InvalidInput:
+    fault = refused.frame.orderBy("file_name").first()
+    return InvalidInput(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Once a table consists of this many writes, the next change first rewrites it as one.
-MAX_PARTS = 32
+# The newest parts are merged once they are this many and the oldest of them is no larger than the others together.
+MERGED_PARTS = 8
+BUCKET_ROWS = 2_000_000
+
+# By table, the parts and version files that this process wrote. It never removes any others.
+_own_files: defaultdict[str, set[str]] = defaultdict(set)
+
+
+class _Part(NamedTuple):
+    name: str
+    rows: int
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -21,23 +33,35 @@ class _Version:
     batch_id: int = -1
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
+    bucket_by: list[str] = field(default_factory=list)
+    parts: list[_Part] = field(default_factory=list)
+
+    @property
+    def file(self) -> str:
+        return f"_versions/{self.number:010d}.json"
+
+    @property
+    def files(self) -> set[str]:
+        return {self.file, *(part.name for part in self.parts)}
 
 
 class StoredTable:
-    """A table of Parquet folders under `path`, with one writer at a time.
+    """A table of Parquet folders, called parts, under `path`. It has one writer at a time.
 
-    Every change writes a new folder and then publishes a small version file that names the folders in force.
-    Readers follow the newest version file, so they see a change entirely or not at all. Nothing is ever deleted.
+    Every change writes a new part and then publishes a small version file that names the parts in force. Readers follow
+    the newest version file, so they see a change entirely or not at all. A change that carries a `batch_id` is skipped
+    if that batch or a later one has been applied, which makes a replayed micro-batch harmless.
 
-    A change that carries a `batch_id` is skipped if that batch or a later one has been applied. This is what
-    makes a replayed micro-batch harmless.
+    The cost of a change follows its own size. Only parts of similar size are merged, so a row is rewritten about once
+    for each doubling of the table. Large parts are split into buckets by a hash of the columns `bucket_by`, which must
+    belong to the `key` if there is one, so that `read_near` can pass over most of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucket_by = list(bucket_by)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,75 +69,149 @@ class StoredTable:
         return self._current().number > 0
 
     def read(self) -> DataFrame:
-        """The rows in force now. Later changes do not affect the returned frame."""
-        version = self._current()
-        if not version.parts:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        rows = self._scan(version, version.parts)
-        if version.key and len(version.parts) > 1:
-            changes = self._scan(version, version.parts[1:])
-            newest = changes.groupBy(*version.key).agg(F.max("_version").alias("_newest"))
-            rows = rows.join(newest, version.key, "left").where("_newest IS NULL OR _version = _newest")
-        return rows.where(~F.col("_removed")).select(*[column["name"] for column in version.schema["fields"]])
+        """The rows in force now. The returned frame outlasts the next change of the table, but not the one after."""
+        version = self._published()
+        return self._live_rows(version, None)
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """Like `read`, but only the buckets that could hold rows which agree with `wanted` in the `bucket_by`."""
+        version = self._published()
+        finest = max((part.buckets for part in version.parts), default=1)
+        if finest == 1:
+            return self._live_rows(version, None)
+        touched = wanted.select(self._bucket(version, finest)).distinct().collect()
+        return self._live_rows(version, [bucket for (bucket,) in touched])
 
     def create(self, schema: StructType | str) -> StoredTable:
         """Start the table empty, unless it exists."""
-        return self if self.exists() else self.replace(self.spark.createDataFrame([], schema).limit(0))
+        if not self.exists():
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._publish(_Version(), _Version(1, -1, columns.jsonValue(), self.key, self.bucket_by))
+        return self
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make `rows` the whole table."""
-        self._publish(self._current(), rows, None, kept_parts=[], batch_id=None)
+        self._change(self._current(), rows, None, kept_parts=[], batch_id=None)
         return self
 
     def add(self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None) -> StoredTable:
         """Add `rows`. In a table with a key they replace all stored rows of their keys, and `removed` keys go."""
         version = self._current()
         if batch_id is None or batch_id > version.batch_id:
-            if len(version.parts) >= MAX_PARTS:
-                version = self.replace(self.read())._current()
-            self._publish(version, rows, removed, version.parts, batch_id)
+            self._change(version, rows, removed, version.parts, batch_id)
         return self
 
-    def _publish(
-        self, old: _Version, rows: DataFrame, removed: DataFrame | None, kept_parts: list[str], batch_id: int | None
+    def leftovers(self) -> list[str]:
+        """The paths of parts and versions that are no longer in force. A run removes only those that it wrote."""
+        listed = [*self._files.globStatus(self._at("part-*")), *self._files.globStatus(self._at("_versions/*"))]
+        in_force = {name.rpartition("/")[2] for name in self._current().files}
+        return [entry.getPath().toString() for entry in listed if entry.getPath().getName() not in in_force]
+
+    def _change(
+        self, old: _Version, rows: DataFrame, removed: DataFrame | None, kept_parts: list[_Part], batch_id: int | None
     ) -> None:
-        part = f"part-{old.number + 1:010d}-{uuid.uuid4().hex}"
         new = _Version(
             number=old.number + 1,
             batch_id=old.batch_id if batch_id is None else batch_id,
             schema=rows.schema.jsonValue(),
             key=self.key or old.key,
-            parts=[*kept_parts, part],
+            bucket_by=self.bucket_by or old.bucket_by,
         )
         marked = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*new.key, F.lit(True).alias("_removed"))
             marked = marked.unionByName(gone, allowMissingColumns=True)
-        marked.withColumn("_version", F.lit(new.number)).write.parquet(f"{self.path}/{part}")
-
-        draft = self._hadoop_path(f"{self.path}/_versions/{part}.draft")
+        fresh = self._write(new, marked.withColumn("_version", F.lit(new.number)))
+        self._publish(old, replace(new, parts=self._merged(new, [*kept_parts, fresh]) if fresh.rows else kept_parts))
+
+    def _merged(self, version: _Version, parts: list[_Part]) -> list[_Part]:
+        """`parts` with the newest merged if they are due, and in buckets if they are large."""
+        sizes = [part.rows for part in parts]
+        due = (first for first in range(len(parts) - MERGED_PARTS + 1) if 2 * sizes[first] <= sum(sizes[first:]))
+        first = next(due, len(parts) - 1)
+        # With powers of two, a bucket of one part lies within a single bucket of any smaller part.
+        buckets = 1 << (sum(sizes[first:]) // BUCKET_ROWS).bit_length() if version.bucket_by else 1
+        if first == len(parts) - 1 and buckets == 1:
+            return parts
+        rows = self._newest_rows(version, parts[first:], None)
+        # A removal must be remembered while an older part may hold its key.
+        return [*parts[:first], self._write(version, rows if first else rows.where("NOT _removed"), buckets)]
+
+    def _write(self, version: _Version, rows: DataFrame, buckets: int = 1) -> _Part:
+        name, counted = f"part-{version.number:010d}-{uuid.uuid4().hex}", Observation()
+        _own_files[self.path].add(name)
+        if buckets > 1:
+            rows = rows.withColumn("_bucket", self._bucket(version, buckets)).hint("rebalance", "_bucket")
+        writer = rows.observe(counted, F.count("*").alias("rows")).write
+        writer.parquet(f"{self.path}/{name}", partitionBy="_bucket" if buckets > 1 else None)
+        return _Part(name, counted.get["rows"], buckets)
+
+    def _publish(self, old: _Version, new: _Version) -> None:
+        draft = self._at(f"_versions/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(asdict(new)).encode())
         finally:
             stream.close()
-        final = self._hadoop_path(f"{self.path}/_versions/{new.number:010d}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self._current().number != old.number or not self._files.rename(draft, self._at(new.file)):
             raise RuntimeError(f"Another writer changed {self.path} first")
 
+        own = _own_files[self.path]
+        own.add(new.file)
+        for expired in own - new.files - old.files:
+            self._files.delete(self._at(expired), True)
+            own.remove(expired)
+
     def _current(self) -> _Version:
-        published = self._files.globStatus(self._hadoop_path(f"{self.path}/_versions/*.json"))
+        published = self._files.globStatus(self._at("_versions/*.json"))
         if not published:
             return _Version()
         stream = self._files.open(published[len(published) - 1].getPath())
         try:
-            return _Version(**json.loads(stream.readAllBytes()))
+            version = _Version(**json.loads(stream.readAllBytes()))
         finally:
             stream.close()
+        return replace(version, parts=[_Part(*part) for part in version.parts])
 
-    def _scan(self, version: _Version, parts: list[str]) -> DataFrame:
+    def _published(self) -> _Version:
+        version = self._current()
+        if not version.number:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return version
+
+    def _live_rows(self, version: _Version, buckets: list[int] | None) -> DataFrame:
+        return self._newest_rows(version, version.parts, buckets).where("NOT _removed").drop("_removed", "_version")
+
+    def _newest_rows(self, version: _Version, parts: list[_Part], buckets: list[int] | None) -> DataFrame:
+        """The rows and removals in `parts` that no later one of them has replaced."""
+        rows = self._scan(version, parts, buckets)
+        if not version.key or len(parts) < 2:
+            return rows
+        newest = self._scan(version, parts[1:], buckets).groupBy(*version.key).agg(F.max("_version").alias("_newest"))
+        compared = rows.join(newest, version.key, "left")
+        return compared.where("_newest IS NULL OR _version = _newest").select(rows.columns)
+
+    def _scan(self, version: _Version, parts: list[_Part], buckets: list[int] | None) -> DataFrame:
+        folders = []
+        for part in parts:
+            if buckets is None or part.buckets == 1:
+                folders.append(part.name)
+            else:
+                touched = {f"{part.name}/_bucket={bucket % part.buckets}" for bucket in buckets}
+                folders += [folder for folder in touched if self._files.exists(self._at(folder))]
         schema = StructType.fromJson(version.schema).add("_removed", "boolean").add("_version", "integer")
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part}" for part in parts])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _bucket(self, version: _Version, buckets: int) -> Column:
+        stored = StructType.fromJson(version.schema)
+        columns = [F.col(name).cast(stored[name].dataType) for name in version.bucket_by]
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

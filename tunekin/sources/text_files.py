@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.sources.inputs import matching_paths
 
 PIECE_LINES = 2_000_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -59,6 +60,12 @@ def read_lines(
     return lines.join(shifts.lookup, ["_path", "_start"]).select("file_name", line_no, *own_columns)
 
 
+def is_one_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a single ordinary file, or the folder of a single file's pieces."""
+    matches = matching_paths(spark, path)
+    return len(matches) == 1 and (matches[0].isFile() or matches[0].getPath().getName().startswith("file_name="))
+
+
 def _file_name(path: Column) -> Column:
     folder = F.regexp_extract(path, _PIECE_PATH, 1)
     # The name was escaped three times: by `write_lines`, as a partition value, and as part of a URI.

@@ -10,14 +10,15 @@ from tunekin.functions.numbers import MINUTE_US, period_of
 from tunekin.operators.feed import PAIR, given_ratings, is_usable, standing_events
 from tunekin.operators.neighbours import NEIGHBOURS, TARGET, nearest_neighbours, top_neighbours
 from tunekin.operators.profiles import track_profile
-from tunekin.operators.skew import only_keys
-from tunekin.operators.upkeep import replace_changed
-from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.operators.skew import lookup_join, only_keys
+from tunekin.operators.upkeep import replace_changed, stored_rows
+from tunekin.sources.checkpoints import Saved, checkpoint, save
 from tunekin.sources.stored import StoredTable
 from tunekin.streaming.batches import for_each_batch
 
 SESSION_GAP_US = 30 * MINUTE_US
 
+_FEED_SALTS = 64
 _NEIGHBOUR_COLUMNS = ["target_id", "neighbour_rank", "neighbour_id", "similarity"]
 _SESSION_SCHEMA = (
     "user_id bigint, started_at timestamp, ended_at timestamp, events bigint, tracks bigint, mean_rating double"
@@ -38,7 +39,12 @@ def follow_profiles(feed: DataFrame, ratings: DataFrame, targets: DataFrame, fol
         decided = batch.selectExpr("user_id AS target_id", "track_id", "rating", "event_id")
         profiles.add(decided.where("rating IS NOT NULL"), removed=decided.where("rating IS NULL"), batch_id=batch_id)
 
-    events = feed.where(is_usable()).join(targets.selectExpr("target_id AS user_id"), "user_id", "left_semi")
+    # A stream's busy users are not known beforehand, so without a broadcast everybody's events are salted.
+    followed = save(targets.selectExpr("target_id AS user_id"))
+    salts = 1 if followed.is_small else _FEED_SALTS
+    followed = followed.lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    events = feed.where(is_usable()).withColumn("salt", F.pmod(F.hash("event_id"), F.lit(salts)))
+    events = events.join(followed, ["user_id", "salt"], "left_semi")
     deciding = standing_events(events.select(*PAIR, "rated_at", "event_id", "rating"))
     return for_each_batch(deciding, apply, folder, "update")
 
@@ -46,33 +52,39 @@ def follow_profiles(feed: DataFrame, ratings: DataFrame, targets: DataFrame, fol
 def follow_neighbours(
     feed: DataFrame, ratings: DataFrame, targets: DataFrame, folder: str, k: int = NEIGHBOURS
 ) -> DataStreamWriter:
-    """Keep the table `neighbours` for fixed profiles, while every given rating adds one more row for its user."""
+    """Keep the table `neighbours` for fixed profiles, while every given rating adds one more row for its user.
+
+    The profiles are stored by track and by target, and the ratings by user, so that a batch reads only what it touches.
+    """
     spark = feed.sparkSession
-    profile = checkpoint(track_profile(ratings, targets))
-    arrivals = given_ratings(feed).dropDuplicates(["event_id"]).selectExpr("event_id AS seq", *PAIR, "rating")
-    added = StoredTable(spark, f"{folder}/added_ratings").create(arrivals.schema)
-    neighbours = StoredTable(spark, f"{folder}/neighbours", TARGET)
+    arrivals = given_ratings(feed).dropDuplicates(["event_id"]).select(*PAIR, "rating")
+    fans = StoredTable(spark, f"{folder}/profiles_by_track", bucket_by=["track_id"])
+    profiles = StoredTable(spark, f"{folder}/profiles_by_target", bucket_by=TARGET)
+    rows = StoredTable(spark, f"{folder}/ratings_by_user", bucket_by=["user_id"])
+    neighbours = StoredTable(spark, f"{folder}/neighbours", TARGET, bucket_by=TARGET)
     if not neighbours.exists():
-        neighbours.replace(nearest_neighbours(ratings, profile, k).select(*_NEIGHBOUR_COLUMNS))
+        profile = fans.replace(profiles.replace(track_profile(ratings, targets)).read()).read()
+        rows.replace(only_keys(ratings, profile.select("track_id")).select(*arrivals.columns))
+        neighbours.replace(nearest_neighbours(rows.read(), profile, k).select(*_NEIGHBOUR_COLUMNS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = ratings.select(*batch.columns).unionByName(added.add(batch, batch_id=batch_id).read())
-        concerned = save(only_keys(profile, batch.select("track_id")).select("target_id").distinct())
-        old = checkpoint(only_keys(neighbours.read(), concerned.frame, concerned.rows))
-        new = _updated_neighbours(old, rows, only_keys(profile, concerned.frame, concerned.rows), batch, k)
+        rows.add(batch, batch_id=batch_id)
+        tracks, movers = (save(batch.select(column).distinct()) for column in ("track_id", "user_id"))
+        concerned = save(stored_rows(fans, tracks).select("target_id").distinct())
+        old = checkpoint(stored_rows(neighbours, concerned))
+        new = _updated_neighbours(old, rows, stored_rows(profiles, concerned), movers, k)
         replace_changed(neighbours, old, new, batch_id)
 
     return for_each_batch(arrivals, apply, folder)
 
 
-def _updated_neighbours(old: DataFrame, rows: DataFrame, profile: DataFrame, batch: DataFrame, k: int) -> DataFrame:
-    """Search only among the batch's users, since nobody else's similarity has changed.
+def _updated_neighbours(old: DataFrame, rows: StoredTable, profile: DataFrame, movers: Saved, k: int) -> DataFrame:
+    """Search only among the batch's users, the `movers`, since nobody else's similarity has changed.
 
     A negative rating can push a neighbour below users who had missed the old cut. That shows as a last place
-    worse than before, and only such targets are searched afresh.
+    worse than before, and only such targets are searched afresh, among all the ratings.
     """
-    movers = save(batch.select("user_id").distinct())
-    moved = nearest_neighbours(checkpoint(only_keys(rows, movers.frame, movers.rows)), profile, k)
+    moved = nearest_neighbours(checkpoint(stored_rows(rows, movers)), profile, k)
     unmoved = old.join(movers.lookup.toDF("neighbour_id"), "neighbour_id", "left_anti")
     merged = checkpoint(top_neighbours(unmoved.unionByName(moved.drop("n_neighbours")), k).select(*_NEIGHBOUR_COLUMNS))
 
@@ -84,7 +96,7 @@ def _updated_neighbours(old: DataFrame, rows: DataFrame, profile: DataFrame, bat
     sunk = save(last_places.where("now > was").select("target_id"))
     if not sunk.rows:
         return merged
-    searched = nearest_neighbours(rows, profile.join(sunk.lookup, "target_id", "left_semi"), k)
+    searched = nearest_neighbours(rows.read(), profile.join(sunk.lookup, "target_id", "left_semi"), k)
     return merged.join(sunk.lookup, "target_id", "left_anti").unionByName(checkpoint(searched.drop("n_neighbours")))
 
 
@@ -97,17 +109,16 @@ def follow_sessions(feed: DataFrame, folder: str, gap_us: int = SESSION_GAP_US)
     arrivals = feed.where(is_usable()).dropDuplicates(["event_id"]).select(*PAIR, "rated_at", "rating")
     # Events in one slot are less than a gap apart, so a slot never belongs to two sessions.
     arrivals = arrivals.withColumn("slot", period_of("rated_at", gap_us))
-    events = StoredTable(spark, f"{folder}/events").create(arrivals.schema)
-    sessions = StoredTable(spark, f"{folder}/sessions", ["user_id", "started_at"]).create(_SESSION_SCHEMA)
+    events = StoredTable(spark, f"{folder}/events", bucket_by=["user_id", "slot"]).create(arrivals.schema)
+    sessions = StoredTable(spark, f"{folder}/sessions", ["user_id", "started_at"], bucket_by=["user_id"])
+    sessions.create(_SESSION_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         events.add(batch, batch_id=batch_id)
-        spans = checkpoint(_spans_of_changed_sessions(batch, sessions.read(), gap_us))
+        spans = checkpoint(_spans_of_changed_sessions(batch, sessions.read_near(batch), gap_us))
         slots = F.explode(F.sequence(period_of("session_start", gap_us), period_of("session_end", gap_us)))
-        changed = spans.select("user_id", "session_start", "session_end").distinct().withColumn("slot", slots)
-        changed = save(changed, first_slot=F.min("slot"))
-        recent = events.read().where(F.col("slot") >= changed.metrics["first_slot"])
-        totals = _session_totals(recent.join(changed.lookup, ["user_id", "slot"]))
+        changed = save(spans.select("user_id", "session_start", "session_end").distinct().withColumn("slot", slots))
+        totals = _session_totals(lookup_join(events.read_near(changed.frame), changed, ["user_id", "slot"]))
         sessions.add(totals, removed=spans.where("NOT is_new"), batch_id=batch_id)
 
     return for_each_batch(arrivals, apply, folder)

@@ -1,20 +1,22 @@
 """Answer requests for lists, and measure how often a served track is rated soon after.
 
 A user's list is made at their first request and kept in the stream's folder, so later requests are lookups. If that
-folder is the output of a run for all users, every request is.
+folder is the output of a run for all users, every request is. A folder whose lists came from other ratings is refused.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunekin.functions.numbers import HOUR_US, period_of
+from tunekin.operators.candidates import LIST_LENGTH
 from tunekin.operators.feed import PAIR, given_ratings
-from tunekin.operators.recommend import recommend
-from tunekin.operators.upkeep import lists_in_batches
-from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.operators.list_store import ListStore
+from tunekin.operators.skew import lookup_join, with_total_before
+from tunekin.operators.upkeep import stored_rows
+from tunekin.sources.checkpoints import Saved, save
 from tunekin.sources.stored import StoredTable
 from tunekin.streaming.batches import for_each_batch
 
@@ -25,13 +27,12 @@ _UPTAKE_SCHEMA = "request_id bigint, user_id bigint, served bigint, rated bigint
 _USER_HOUR = ["user_id", "hour"]
 
 
-def answers(requests: DataFrame, ratings: DataFrame, artist_ratings: DataFrame, folder: str) -> DataFrame:
+def answers(requests: DataFrame, store: ListStore) -> DataFrame:
     """The first `list_size` tracks of the list of each request's user, or all of them if it names no size."""
     wanting = requests.where("user_id IS NOT NULL AND (list_size IS NULL OR list_size > 0)")
-    users = wanting.selectExpr("user_id AS target_id").distinct()
-    lists = lists_in_batches(users, lambda batch: recommend(ratings, artist_ratings, batch), folder)
-    lists = lists.withColumnRenamed("target_id", "user_id")
-    served = wanting.select("request_id", "user_id", "list_size").join(lists, "user_id")
+    users = save(wanting.selectExpr("user_id AS target_id").distinct())
+    lists = save(stored_rows(store.complete(users).lists, users).withColumnRenamed("target_id", "user_id"))
+    served = lookup_join(wanting.select("request_id", "user_id", "list_size"), lists, ["user_id"], fan_out=LIST_LENGTH)
     return served.where("list_size IS NULL OR rec_rank <= list_size").select("request_id", "rec_rank", *PAIR)
 
 
@@ -40,9 +41,10 @@ def answer_requests(
 ) -> DataStreamWriter:
     """Append to the table `answers`, answering each request once however often it is delivered."""
     table = StoredTable(requests.sparkSession, f"{folder}/answers").create(_ANSWER_SCHEMA)
+    store = ListStore(folder, ratings, artist_ratings)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.add(answers(batch, ratings, artist_ratings, folder), batch_id=batch_id)
+        table.add(answers(batch, store), batch_id=batch_id)
 
     return for_each_batch(requests.dropDuplicates(["request_id"]), apply, folder)
 
@@ -55,25 +57,21 @@ def follow_uptake(
     Either side may come late, so both are stored by user and clock hour, and a batch corrects the hours it touches.
     """
     spark = requests.sparkSession
-    served = StoredTable(spark, f"{folder}/served").create(_SERVED_SCHEMA)
-    follow_ups = StoredTable(spark, f"{folder}/follow_ups").create(_FOLLOW_UP_SCHEMA)
+    store = ListStore(folder, ratings, artist_ratings)
+    served = StoredTable(spark, f"{folder}/served", bucket_by=_USER_HOUR).create(_SERVED_SCHEMA)
+    follow_ups = StoredTable(spark, f"{folder}/follow_ups", bucket_by=_USER_HOUR).create(_FOLLOW_UP_SCHEMA)
     uptake = StoredTable(spark, f"{folder}/uptake", ["request_id"]).create(_UPTAKE_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         asked = batch.where("request_id IS NOT NULL")
-        answered = answers(asked, ratings, artist_ratings, folder)
-        tracks = answered.groupBy("request_id").agg(F.collect_list("track_id").alias("tracks"))
+        tracks = answers(asked, store).groupBy("request_id").agg(F.collect_list("track_id").alias("tracks"))
         served.add(asked.select(*_USER_HOUR, "request_id", "at").join(tracks, "request_id", "left"), batch_id=batch_id)
         followed = _follow_ups(batch.where("request_id IS NULL"))
         follow_ups.add(followed, batch_id=batch_id)
 
-        touched = save(asked.select(*_USER_HOUR).union(followed.select(*_USER_HOUR)).distinct(), first=F.min("hour"))
-
-        def touched_rows(table: StoredTable) -> DataFrame:
-            recent = table.read().where(F.col("hour") >= touched.metrics["first"])
-            return checkpoint(recent.join(touched.lookup, _USER_HOUR, "left_semi"))
-
-        uptake.add(_uptake(touched_rows(served), _widest(touched_rows(follow_ups))), batch_id=batch_id)
+        touched = save(asked.select(*_USER_HOUR).union(followed.select(*_USER_HOUR)).distinct())
+        following = save(_widest(stored_rows(follow_ups, touched)))
+        uptake.add(_uptake(stored_rows(served, touched), following), batch_id=batch_id)
 
     def timed(rows: DataFrame, moment: str, *columns: str) -> DataFrame:
         return rows.select(*columns, F.unix_micros(moment).alias("at"), period_of(moment, HOUR_US).alias("hour"))
@@ -99,10 +97,10 @@ def _widest(follow_ups: DataFrame) -> DataFrame:
     return follow_ups.groupBy(*_USER_HOUR, "track_id").agg(F.max("until").alias("until"), F.min("since").alias("since"))
 
 
-def _uptake(served: DataFrame, follow_ups: DataFrame) -> DataFrame:
+def _uptake(served: DataFrame, follow_ups: Saved) -> DataFrame:
     """Count the tracks that follow each request by a sweep over its hour, never pairing requests with events."""
     has_gap = "(until IS NULL OR since IS NULL OR since > until)"
-    steps = follow_ups.selectExpr(
+    steps = follow_ups.frame.selectExpr(
         *_USER_HOUR,
         f"""stack(3,
             hour * {HOUR_US}, int(until IS NOT NULL),
@@ -110,10 +108,10 @@ def _uptake(served: DataFrame, follow_ups: DataFrame) -> DataFrame:
             since, int({has_gap})) AS (at, step)""",
     ).where("at IS NOT NULL AND step != 0")
     timeline = served.unionByName(steps, allowMissingColumns=True)
-    rated = F.coalesce(F.sum("step").over(Window.partitionBy(*_USER_HOUR).orderBy("at")), F.lit(0))
-    requests = timeline.withColumn("rated", rated).where("request_id IS NOT NULL")
-    offers = requests.withColumn("track_id", F.explode_outer("tracks")).drop("tracks")
-    return offers.join(follow_ups, [*_USER_HOUR, "track_id"], "left").groupBy("request_id", "user_id").agg(
+    # A step has no request, and so comes before the requests of the same moment.
+    swept = with_total_before(timeline, _USER_HOUR, ["at", "request_id"], F.col("step"), "rated")
+    offers = swept.where("request_id IS NOT NULL").withColumn("track_id", F.explode_outer("tracks")).drop("tracks")
+    return lookup_join(offers, follow_ups, [*_USER_HOUR, "track_id"], how="left").groupBy("request_id", "user_id").agg(
         F.count("track_id").alias("served"),
         F.max("rated").alias("rated"),
         F.count_if(F.expr("at <= until OR at >= since")).alias("taken"),

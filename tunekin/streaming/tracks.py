@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tunekin.operators.feed import PAIR, given_ratings, is_usable, standing_events
 from tunekin.operators.skew import only_keys, top_k
+from tunekin.operators.upkeep import newer_events
+from tunekin.sources.checkpoints import save
 from tunekin.sources.stored import StoredTable
 from tunekin.streaming.batches import for_each_batch
 
@@ -18,17 +20,19 @@ def follow_track_scores(feed: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the table `scores`: per track its `raters`, its `withdrawn` ratings and its `mean_rating`.
 
     Tracks that a batch touches are summed up again from their standing ratings. Subtracting the replaced ones
-    from a running sum would let rounding errors pile up for as long as the stream runs.
+    from a running sum would let rounding errors pile up for as long as the stream runs. That table is the
+    stream's only state.
     """
     spark = feed.sparkSession
-    standing = StoredTable(spark, f"{folder}/standing_ratings", PAIR)
-    standing.create("user_id bigint, track_id bigint, rating double")
+    standing = StoredTable(spark, f"{folder}/standing_ratings", PAIR, bucket_by=["track_id"])
+    standing.create("user_id bigint, track_id bigint, rated_at timestamp, event_id bigint, rating double")
     scores = StoredTable(spark, f"{folder}/scores", ["track_id"])
     scores.create("track_id bigint, raters bigint, withdrawn bigint, mean_rating double")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        standing.add(batch.select(*PAIR, "rating"), batch_id=batch_id)
-        touched = only_keys(standing.read(), batch.select("track_id"))
+        events = save(standing_events(batch))
+        standing.add(newer_events(events, standing), batch_id=batch_id)
+        touched = only_keys(standing.read_near(events.frame), events.frame.select("track_id"), events.rows)
         totals = touched.groupBy("track_id").agg(
             F.count("rating").alias("raters"),
             F.count_if(F.col("rating").isNull()).alias("withdrawn"),
@@ -36,8 +40,7 @@ def follow_track_scores(feed: DataFrame, folder: str) -> DataStreamWriter:
         )
         scores.add(totals, batch_id=batch_id)
 
-    events = feed.where(is_usable()).select(*PAIR, "rated_at", "event_id", "rating")
-    return for_each_batch(standing_events(events), apply, folder, "update")
+    return for_each_batch(feed.where(is_usable()).select(*PAIR, "rated_at", "event_id", "rating"), apply, folder)
 
 
 def follow_trending(
@@ -47,11 +50,11 @@ def follow_trending(
 
     Counts only rise, so a window's new chart lies within its old chart and the counts that the batch changed.
     """
-    charts = StoredTable(feed.sparkSession, f"{folder}/charts", ["window_start"])
+    charts = StoredTable(feed.sparkSession, f"{folder}/charts", ["window_start"], bucket_by=["window_start"])
     charts.create("window_start timestamp, chart_rank bigint, track_id bigint, raters bigint")
 
     def apply(risen: DataFrame, batch_id: int) -> None:
-        old = charts.read().join(risen.select("window_start").distinct(), "window_start", "left_semi")
+        old = charts.read_near(risen).join(risen.select("window_start").distinct(), "window_start", "left_semi")
         counts = old.drop("chart_rank").unionByName(risen).groupBy("window_start", "track_id")
         counts = counts.agg(F.max("raters").alias("raters"))
         best = top_k(counts, ["window_start"], [F.desc("raters"), "track_id"], n, "chart_rank")
