@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of, sql_row
-from tests.made_up import write_tables
+from tests.made_up import grouped_tables, in_order, write_tables
 from tunekin import read_table
-from tunekin.models import factors, reranking, vector_search
-from tunekin.models.factors import Settings, fold_in
+from tunekin.models import factors, reranking, taste, vector_search
+from tunekin.models.factors import TASTE_SETTINGS, Settings, fold_in
+from tunekin.operators.holdout import split_profile
 from tunekin.operators.profiles import last_ratings
 from tunekin.plans import evaluation, evaluation_sql, graphs, learning, similarity, statistics
 from tunekin.plans.shared_sql import EVEN_SEQ, LAST_RATINGS, USABLE_EVENTS, profiles
-from tunekin.sources.inputs import SCHEMAS, read_input
+from tunekin.sources.inputs import SCHEMAS, read_input, read_inputs
 
 ON_LEARNABLE_TABLES = pytest.mark.parametrize("tables", ["built", "sample"])
 
@@ -72,7 +73,8 @@ def test_predictions_ignore_the_test_ratings_and_cover_strangers(spark, tmp_path
 
 @pytest.mark.side_by_side
 def test_selection_stores_the_best_settings(spark, awkward_dir, tmp_path):
-    trials = learning.factor_model_selection(spark, awkward_dir, output=str(tmp_path)).collect()
+    grid = {"ranks": (4, 16), "regularisations": (0.1, 0.3), "iterations": 5, "min_gain": 0.0}
+    trials = learning.factor_model_selection(spark, awkward_dir, **grid, output=str(tmp_path)).collect()
     (chosen,) = [trial for trial in trials if trial.chosen]
     assert chosen.validation_rmse == min(trial.validation_rmse for trial in trials)
     users = read_table(spark, f"{tmp_path}/rating_model").where("kind = 'user'")
@@ -80,6 +82,16 @@ def test_selection_stores_the_best_settings(spark, awkward_dir, tmp_path):
     assert rows_of(users, "id") == rows_of(read_input(spark, awkward_dir, "track_ratings").select("user_id").distinct())
 
 
+@pytest.mark.side_by_side
+def test_selection_finds_a_planted_rank(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(150, 3)) @ rng.normal(size=(3, 80)) + 0.5 * rng.normal(size=(150, 80))
+    rated = rng.permutation(np.argwhere(rng.random(matrix.shape) < 0.6)).tolist()
+    data_dir = write_tables(tmp_path, {"track_ratings": in_order([(*pair, 1, matrix[tuple(pair)]) for pair in rated])})
+    trials = learning.factor_model_selection(spark, data_dir, (1, 3, 9), (0.03, 1.0), iterations=10)
+    assert rows_of(trials.where("chosen"), "rank", "regularisation") == [(3, 0.03)]
+
+
 @pytest.mark.side_by_side
 @ON_LEARNABLE_TABLES
 def test_factor_lists_beat_popularity(spark, learnable_dirs, tables):
@@ -117,24 +129,83 @@ def test_folding_in_by_slices_solves_the_users_equations(spark, monkeypatch):
     np.testing.assert_allclose(found.vector, np.linalg.solve(left, 6 * tracks[:40].sum(axis=0)), rtol=1e-5)
 
 
-def test_vector_search_finds_most_of_the_best_and_always_enough(spark, monkeypatch):
-    for name, value in {"BLOCK": 100, "CELL_ITEMS": 8, "LONGEST": 10}.items():
-        monkeypatch.setattr(vector_search, name, value)
-    rng = np.random.default_rng(0)
-    items = np.repeat(rng.normal(size=(40, 16)), 30, axis=0) + 0.2 * rng.normal(size=(1200, 16))
-    # A third of the items are the same zero vector, and query 0 knows all but three of the others.
-    items = np.r_[items, np.zeros((600, 16))]
-    queries = items[:1200:20]
-    known = spark.range(3, 1800).selectExpr("0L AS query_id", "id AS item_id")
-    frames = vector_frame(spark, "query_id", queries), vector_frame(spark, "item_id", items)
-    found = vector_search.nearest_vectors(*frames, known, n=5).toPandas()
-
-    scores = queries @ items.T
-    np.testing.assert_allclose(found.score, scores[found.query_id, found.item_id])
-    assert sorted(found[found.query_id == 0].item_id) == [0, 1, 2]
-    others = found[found.query_id > 0]
-    assert len(others.drop_duplicates(["query_id", "item_id"])) == 5 * 59
-    assert np.mean(others.score >= np.sort(scores)[others.query_id, -5] - 1e-9) > 0.85
+class TestSearchInSmallBlocks:
+    @pytest.fixture(autouse=True)
+    def small_blocks(self, monkeypatch):
+        monkeypatch.setattr(vector_search, "BLOCK", 100)
+        monkeypatch.setattr(vector_search, "CELL_ITEMS", 8)
+
+    @staticmethod
+    def clustered(rng):
+        return np.repeat(rng.normal(size=(40, 16)), 30, axis=0) + 0.2 * rng.normal(size=(1200, 16))
+
+    @pytest.mark.side_by_side
+    def test_largest_products_are_exact(self, spark):
+        # A third of the items are the same zero vector, query 0 knows all but three items, and the last query is zero.
+        items = np.r_[self.clustered(np.random.default_rng(0)), np.zeros((600, 16))]
+        queries = items[:1201:20]
+        known = spark.range(3, 1800).selectExpr("0L AS query_id", "id AS item_id")
+        frames = vector_frame(spark, "query_id", queries), vector_frame(spark, "item_id", items)
+        found = vector_search.largest_products(*frames, known, n=5).orderBy("query_id", "rank").toPandas()
+
+        scores = queries @ items.T
+        np.testing.assert_allclose(found.score, scores[found.query_id, found.item_id])
+        assert sorted(found[found.query_id == 0].item_id) == [0, 1, 2]
+        assert found.item_id[3:].tolist() == np.argsort(-scores[1:], kind="stable")[:, :5].ravel().tolist()
+
+    @pytest.mark.side_by_side
+    @pytest.mark.parametrize(("probes", "recall"), [(8, 0.95), (1000, 1.0)])
+    def test_more_probes_find_more_of_the_nearest_directions(self, spark, probes, recall):
+        rng = np.random.default_rng(0)
+        # A third of the items are so alike that they overfill their cells, and some are plain copies.
+        items = np.r_[self.clustered(rng), 1 + 1e-3 * rng.normal(size=(450, 16)), np.ones((150, 16))]
+        units = items / np.linalg.norm(items, axis=1, keepdims=True)
+        found = vector_search.nearest_directions(vector_frame(spark, "item_id", units).cache(), 5, probes).toPandas()
+        scores = units @ units.T - 9 * np.eye(1800)
+        np.testing.assert_allclose(found.score, scores[found.query_id, found.item_id])
+        assert len(found.drop_duplicates(["query_id", "item_id"])) == 5 * 1800
+        assert np.mean(found.score >= np.sort(scores)[found.query_id, -5] - 1e-12) >= recall
+
+    def test_short_items_are_never_multiplied(self, spark, monkeypatch):
+        offered, multiply = [], vector_search._multiply
+
+        def counting_multiply(visits, stock, expected_rows):
+            offered.append(stock.count())
+            return multiply(visits, stock, expected_rows)
+
+        monkeypatch.setattr(vector_search, "_multiply", counting_multiply)
+        rng = np.random.default_rng(0)
+        items = rng.normal(size=(3000, 4)) / rng.permutation(np.arange(1, 3001))[:, None]
+        frames = vector_frame(spark, "query_id", rng.normal(size=(20, 4))), vector_frame(spark, "item_id", items)
+        known = spark.range(0).selectExpr("id AS query_id", "id AS item_id")
+        assert vector_search.largest_products(*frames, known, n=5).count() == 100
+        assert sum(offered) <= 300
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", [learning.factor_recommendations, learning.fold_in_new_users])
+def test_lists_are_the_saved_models_true_best_among_thousands_of_tracks(spark, tmp_path, job):
+    # One bulk account alone rates 4,500 tracks, whose vectors are then all the same.
+    tables = grouped_tables()
+    tables["track_ratings"] += [(10**9 + 2 * number + 1, 10_001, 50_000 + number, 1, 1.0) for number in range(4500)]
+    data_dir, output = write_tables(tmp_path, tables), f"{tmp_path}/output"
+    found = job(spark, data_dir, iterations=3, output=output).toDF("user_id", "rank", "track_id", "score").toPandas()
+
+    tracks = read_table(spark, f"{output}/track_factors")
+    ratings, targets, feed = read_inputs(spark, data_dir, "track_ratings", "target_users", "rating_feed")
+    if job is learning.fold_in_new_users:
+        known = taste.newcomer_pairs(feed, ratings).where("NOT hidden")
+        users = fold_in(known, tracks, TASTE_SETTINGS)
+    else:
+        known = split_profile(ratings, targets)[0].withColumnRenamed("target_id", "user_id")
+        users = read_table(spark, f"{output}/user_factors")
+    tracks, users = tracks.toPandas(), dict(users.collect())
+    assert len(tracks) > 2 * vector_search.BLOCK
+    for user, own in known.toPandas().groupby("user_id"):
+        scores = pd.Series(np.stack(tracks.vector).astype(float) @ users[user], tracks.track_id).drop(own.track_id)
+        listed = found[found.user_id == user].sort_values("rank")
+        np.testing.assert_allclose(listed.score, scores.nlargest(50), atol=1e-6)
+        np.testing.assert_allclose(listed.score, scores[listed.track_id], atol=1e-6)
 
 
 @pytest.mark.side_by_side

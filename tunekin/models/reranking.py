@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import reduce
 
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 
 from tunekin.functions.vectors import dot
 from tunekin.operators.profiles import track_audiences
+from tunekin.operators.skew import lookup_join
 from tunekin.sources.checkpoints import checkpoint, save
 
 FOLDS = 3
+# Fitting ends at this relative change of the loss. The limit on iterations is a safeguard, and is logged if reached.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 200
 _REGULARISATION = 0.001
 
 # None of these depends on the rating scale, or on a row that is hidden from the target.
@@ -38,7 +43,7 @@ def list_features(explained: DataFrame, train: DataFrame, neighbours: DataFrame,
     circles = circles.agg(F.count("*").alias("n_neighbours"), F.sum(F.abs("similarity")).alias("total_similarity"))
     sizes = profile.groupBy("target_id").agg(F.count("*").alias("profile_size"))
     rows = explained.join(circles, "target_id").join(sizes, "target_id")
-    rows = rows.join(save(track_audiences(train)).lookup, "track_id", "left").fillna(0, ["raters"])
+    rows = lookup_join(rows, save(track_audiences(train)), ["track_id"], how="left").fillna(0, ["raters"])
     described = rows.selectExpr(
         "target_id",
         "track_id",
@@ -51,25 +56,27 @@ def list_features(explained: DataFrame, train: DataFrame, neighbours: DataFrame,
     return checkpoint(described)
 
 
-def fit_hit_models(rows: DataFrame) -> DataFrame:
+def fit_hit_models(rows: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """One logistic model per `fold`, as `intercept` and `weights`, learned from the other folds' targets alone."""
     # A track in the profile cannot be a hidden one, so there is nothing to learn from it.
     examples = rows.where("NOT already_rated")
     one_row = rows.sparkSession.range(1, numPartitions=1)
     models = []
     for fold in range(FOLDS):
-        intercept, weights = _fit(examples.where(F.col("fold") != fold))
+        intercept, weights = _fit(examples.where(F.col("fold") != fold), tolerance, max_iterations)
         models.append(one_row.select(F.lit(fold), F.lit(intercept), F.lit(weights)))
     return reduce(DataFrame.union, models).toDF("fold", "intercept", "weights")
 
 
-def _fit(examples: DataFrame) -> tuple[float, list[float]]:
+def _fit(examples: DataFrame, tolerance: float, max_iterations: int) -> tuple[float, list[float]]:
     """Intercept and weights. Without both hits and misses to tell apart, every track gets the same smoothed odds."""
     hits, misses = examples.selectExpr("count_if(is_hit)", "count_if(NOT is_hit)").first()
     if not (hits and misses):
         return math.log((hits + 1) / (misses + 1)), [0.0] * len(FEATURES)
     labelled = examples.select(array_to_vector("features"), F.col("is_hit").cast("double")).toDF("features", "label")
-    model = LogisticRegression(regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=_REGULARISATION, maxIter=max_iterations, tol=tolerance).fit(labelled)
+    if model.summary.totalIterations >= max_iterations:
+        logging.getLogger(__name__).warning("A hit model had not converged after %d iterations", max_iterations)
     return model.intercept, model.coefficients.toArray().tolist()
 
 

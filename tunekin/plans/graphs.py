@@ -28,6 +28,6 @@ def frequent_artist_sets(spark: SparkSession, data_dir: str, min_users: int = ba
     return baskets.frequent_sets(read_input(spark, data_dir, "artist_ratings"), min_users)
 
 
-def taste_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide users and tracks into densely linked communities, however many there turn out to be."""
-    return communities.taste_communities(read_input(spark, data_dir, "track_ratings"))
+def taste_communities(spark: SparkSession, data_dir: str, min_gain: float = communities.MIN_GAIN) -> DataFrame:
+    """Divide users and tracks into densely linked communities, until a pass adds less than `min_gain` modularity."""
+    return communities.taste_communities(read_input(spark, data_dir, "track_ratings"), min_gain)
