@@ -6,17 +6,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from tunekin.sources.inputs import SCHEMAS
-
 
 def run_sql(sql, data_dir, **frames):
     """The result of `sql` over the input tables in `data_dir` and the given Spark frames, as an Arrow table."""
     with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, frame in frames.items():
             connection.register(name, frame.toArrow())
         return connection.sql(sql).to_arrow_table()
