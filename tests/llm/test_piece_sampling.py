@@ -8,7 +8,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import bag, documents, odd_rows, tokenizer_path
 from tunekin.llm.jobs import sampled_segmentations
-from tunekin.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
+from tunekin.llm.piece_model import PieceModel
+from tunekin.llm.piece_sampling import decode_pieces, sample_pieces
 
 pytestmark = pytest.mark.side_by_side
 
@@ -53,7 +54,8 @@ def test_odd_texts_decode_to_themselves_also_with_the_standard_decoder(spark, mo
 
 def test_draws_depend_on_key_and_seed_but_not_on_the_batch(spark, model):
     def ids(rows, partitions, seed):
-        return bag(sample_pieces(documents(spark, rows, partitions), model, seed=seed).select("doc_id", "ids").collect())
+        sampled = sample_pieces(documents(spark, rows, partitions), model, seed=seed)
+        return bag(sampled.select("doc_id", "ids").collect())
 
     rows = odd_rows(ordinary=20)
     assert ids(rows, 1, 0) == ids(rows[::-1], 4, 0) != ids(rows, 1, 1)

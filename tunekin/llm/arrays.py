@@ -27,6 +27,19 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = S
         start = stop
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of non-negative keys. Where they leave room for a position, a plain sort is much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.uint64)
+    packed <<= np.uint64(bits)
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= np.uint64((1 << bits) - 1)
+    return packed.view(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

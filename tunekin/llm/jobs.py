@@ -16,7 +16,8 @@ from tunekin.llm.licenses import scan_licenses
 from tunekin.llm.ngrams import encode_corpus, train_model
 from tunekin.llm.packing import packing_plan
 from tunekin.llm.permutation_index import build_index
-from tunekin.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
+from tunekin.llm.piece_model import PieceModel
+from tunekin.llm.piece_sampling import sample_pieces
 from tunekin.llm.quality import CoTraining, co_train
 from tunekin.llm.sharding import assign_shards, text_group, text_size
 from tunekin.llm.simhash import near_duplicates
@@ -44,9 +45,8 @@ def sampled_segmentations(
 ) -> DataFrame:
     """Each document's piece ids in a sampled segmentation, which `seed` varies, and whether they decode to it."""
     model = PieceModel.load(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(sample_pieces(docs, model, alpha, seed), model)
-    return decoded.selectExpr("doc_id", "ids", "array_size(ids) AS n_pieces", "decoded <=> text AS lossless")
+    sampled = sample_pieces(read_corpus_table(spark, data_dir, "documents"), model, alpha, seed)
+    return sampled.selectExpr("doc_id", "ids", "array_size(ids) AS n_pieces", "lossless")
 
 
 def packed_sequences(

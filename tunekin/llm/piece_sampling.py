@@ -6,92 +6,44 @@ position; backward sampling then draws the pieces from last to first, which give
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from tunekin.llm.arrays import from_binary, mix, offsets_of, run_starts, spans, to_binary, to_lists
+from tunekin.llm.arrays import from_binary, mix, offsets_of, spans, text_slices, to_binary, to_lists
+from tunekin.llm.piece_lattice import Lattice
+from tunekin.llm.piece_model import PieceModel
 from tunekin.llm.workers import per_batch, per_text
 
-_SPACE_MARK = "\u2581"
 _SPACE = ord(" ")
-
-
-@dataclass(frozen=True)
-class PieceModel:
-    """A vocabulary: each id's bytes and log-probability, the ids of single bytes, and a trie of the other pieces.
-
-    The trie's root is node 0. Node n + 1 is reached by `steps[n]`, which is its parent times 256 plus a byte, and it
-    spells the piece `spelled[n]`, or -1.
-    """
-
-    surfaces: pa.BinaryArray
-    log_probabilities: np.ndarray
-    byte_ids: np.ndarray
-    steps: pd.Index
-    spelled: np.ndarray
-    within_words: bool
-
-    @classmethod
-    def load(cls, path: str) -> PieceModel:
-        """Read a SentencePiece model with byte fallback. Only the driver needs the file.
-
-        A unigram model's scores are log-probabilities. A BPE model has only the order of its merges, from which they
-        are estimated by Zipf's law.
-        """
-        processor = SentencePieceProcessor(model_file=path)
-        byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(processor.is_byte, byte_ids)):
-            raise ValueError("Lossless decoding needs a model with byte fallback")
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
-        ordinary = [piece for piece in range(len(processor)) if not any(is_kind(piece) for is_kind in special)]
-        surfaces = {piece: processor.id_to_piece(piece).replace(_SPACE_MARK, " ").encode() for piece in ordinary}
-
-        nodes, piece_at = {}, {}
-        for piece, surface in surfaces.items():
-            node = 0
-            for byte in surface:
-                node = nodes.setdefault(node * 256 + byte, len(nodes) + 1)
-            piece_at[node] = piece
-
-        scores = np.array([processor.get_score(piece) for piece in ordinary])
-        if np.all(scores == np.round(scores)):
-            zipf = 1 / np.arange(1, len(scores) + 1)
-            scores = np.log(zipf / zipf.sum())
-        log_probabilities = np.full(len(processor), scores.min())
-        log_probabilities[ordinary] = scores
-
-        within_words = not any(b" " in surface.lstrip(b" ") for surface in surfaces.values())
-        surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
-        return cls(
-            surfaces=pa.array([surfaces.get(piece, b"") for piece in range(len(processor))]),
-            log_probabilities=log_probabilities,
-            byte_ids=np.array(byte_ids, np.int32),
-            steps=pd.Index(list(nodes)),
-            spelled=np.array([piece_at.get(node, -1) for node in nodes.values()], np.int32),
-            within_words=within_words,
-        )
+# The more text is filtered at once, the more of its words are repeats. Sampling is quickest in short stretches.
+_FILTERED_AT_ONCE = {"max_bytes": 8 << 20, "max_rows": 10_000}
+_SAMPLED_AT_ONCE = 1 << 17
 
 
 def sample_pieces(
     docs: DataFrame, model: PieceModel, alpha: float = 0.2, seed: int = 0, key: str = "doc_id"
 ) -> DataFrame:
-    """`docs` with the `ids` of a segmentation of the whole `text`, replacing any column of that name.
+    """`docs` with the `ids` of a segmentation of the whole `text`, and whether decoding them is `lossless`.
 
     A segmentation is drawn in proportion to its probability to the power `alpha`: 0 is uniform, and large values
     approach the best one. The draw depends only on the text, `seed` and the column `key`, which may be null; repeated
     rows get the same ids. Texts are not normalised, and a character without a piece is spelled in bytes. An empty text
-    has no ids, and a null text has null.
+    has no ids, and a null text has null. Both new columns replace any of the same name.
     """
-    sample = per_text(docs.sparkSession, partial(_sample, model, alpha), "array<int>")
-    return docs.withColumn("ids", sample("text", F.xxhash64(F.lit(seed).cast("long"), key)))
+
+    def sample_and_verify(texts: pa.Array, keys: pa.Array) -> pa.StructArray:
+        ids = _sample(model, alpha, texts, keys)
+        lossless = pc.equal(_decode(model.surfaces, ids), texts.cast(pa.binary())).fill_null(True)
+        return pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
+
+    sample = per_text(docs.sparkSession, sample_and_verify, "ids array<int>, lossless boolean", **_FILTERED_AT_ONCE)
+    sampled = sample("text", F.xxhash64(F.lit(seed).cast("long"), key))
+    return docs.withColumns({"ids": sampled["ids"], "lossless": sampled["lossless"]})
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -101,119 +53,34 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _sample(model: PieceModel, alpha: float, texts: pa.Array, keys: pa.Array) -> pa.ListArray:
-    whole = texts.cast(pa.string()).fill_null("")
-    data, sizes = from_binary(pc.if_else(pc.equal(whole, ""), "", pc.binary_join_element_wise(" ", whole, "")))
+    # As in SentencePiece, a space is put before every text that is not empty.
+    padded = pc.if_else(pc.equal(texts, ""), "", pc.utf8_replace_slice(texts, 0, 0, " ")).fill_null("")
+    data, sizes = from_binary(padded)
     offsets = offsets_of(sizes)
+    if not len(data):
+        return to_lists(np.zeros(0, np.int32), offsets, texts.is_null())
 
     # If no piece reaches into the next word, all occurrences of a word can share its forward pass.
     starts_word = np.zeros(len(data) + 1, bool)
-    starts_word[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) & model.within_words
+    starts_word[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) if model.within_words else False
     starts_word[offsets] = True
-    words = to_binary(data, np.flatnonzero(starts_word)).dictionary_encode()
-    spelling, lengths = from_binary(words.dictionary)
-    codes = words.indices.to_numpy()
-    nodes = spans(offsets_of(lengths)[codes], lengths[codes])
+    word_starts = np.flatnonzero(starts_word)
+    words = to_binary(data, word_starts).dictionary_encode()
+    lattice, (_, lengths) = Lattice.of(model, alpha, words.dictionary), from_binary(words.dictionary)
+    first_nodes, first_words = offsets_of(lengths), np.searchsorted(word_starts, offsets)
 
-    # Each position of a text has a random number of its own, whatever batch the text is in.
-    counters = spans(mix(keys.to_numpy()).view(np.int64), sizes)
-    ending_here = _Lattice(model, alpha, spelling, lengths).sample(nodes, counters)
-    ends = np.flatnonzero(ending_here >= 0)
-    return to_lists(ending_here[ends], np.searchsorted(ends, offsets), texts.is_null())
+    def sampled(rows: slice) -> pa.ListArray:
+        codes = words.indices[first_words[rows.start] : first_words[rows.stop]].to_numpy()
+        # Each position of a text has a random number of its own, whatever batch the text is in.
+        counters = spans(mix(keys[rows].to_numpy()).view(np.int64), sizes[rows])
+        ending_here = lattice.sample_backward(spans(first_nodes[codes], lengths[codes]), counters)
+        ends = np.flatnonzero(ending_here >= 0)
+        return to_lists(ending_here[ends], np.searchsorted(ends, offsets_of(sizes[rows])), texts[rows].is_null())
+
+    return pa.concat_arrays([sampled(rows) for rows in text_slices(padded, _SAMPLED_AT_ONCE)])
 
 
 def _decode(surfaces: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
     offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
     texts = pc.binary_join(to_lists(surfaces.take(ids.flatten()), offsets, ids.is_null()), b"")
     return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-
-
-class _Lattice:
-    """The filtered lattices of words that are spelled one after the other. A node is the end of a byte.
-
-    They fall into stretches at the nodes that no piece spans. All stretches are worked on side by side.
-    """
-
-    def __init__(self, model: PieceModel, alpha: float, spelling: np.ndarray, word_lengths: np.ndarray):
-        starts, lengths, pieces, longest = _edges(model, spelling, word_lengths)
-        after = np.arange(1, len(spelling) + 1)
-        self._ends_stretch = np.maximum.accumulate(after - 1 + longest) == after
-        stretch_lengths = np.diff(after[self._ends_stretch], prepend=0)
-        depths = spans(np.zeros_like(stretch_lengths), stretch_lengths)
-
-        # The edges are ordered by their end node's depth in its stretch, then by that node, longest first.
-        ends = starts + lengths - 1
-        order = np.argsort((depths[ends] * len(spelling) + ends) * (int(longest.max(initial=0)) + 1) - lengths)
-        starts, ends, self._lengths, self._pieces = starts[order], ends[order], lengths[order], pieces[order]
-        first_edges = run_starts(ends)
-        nodes, degrees = ends[first_edges], np.diff(first_edges, append=len(ends))
-        self._first_edge = np.empty(len(spelling), np.int64)
-        self._first_edge[nodes] = first_edges
-
-        weights = alpha * model.log_probabilities[self._pieces]
-        chances = np.empty(len(weights))
-        log_paths_before = np.zeros(len(spelling) + 1)
-        layers = [*run_starts(depths[nodes]).tolist(), len(nodes)]
-        bounds = np.append(first_edges, len(ends))
-        for low, high in zip(layers, layers[1:]):
-            edges, firsts = slice(bounds[low], bounds[high]), bounds[low:high] - bounds[low]
-            through = log_paths_before[starts[edges]] + weights[edges]
-            peaks = np.maximum.reduceat(through, firsts)
-            masses = np.exp(through - peaks.repeat(degrees[low:high]))
-            totals = np.add.reduceat(masses, firsts)
-            chances[edges] = masses / totals.repeat(degrees[low:high])
-            layer = nodes[low:high]
-            log_paths_before[layer + 1] = np.where(self._ends_stretch[layer], 0, peaks + np.log(totals))
-        self._cumulative = _cumulative_within(chances, first_edges, degrees)
-
-    def sample(self, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
-        """For each byte of a text whose bytes end at these `nodes`, the drawn piece that ends with it, or -1."""
-        ending_here = np.full(len(nodes), -1, np.int32)
-        ends_stretch = self._ends_stretch[nodes]
-        places = np.flatnonzero(ends_stretch)
-        while len(places):
-            draws = (mix(counters[places]) >> np.uint64(11)).view(np.int64) * 2.0**-53
-            edges = self._first_edge[nodes[places]]
-            unsettled = np.flatnonzero(draws >= self._cumulative[edges])
-            while len(unsettled):
-                edges[unsettled] += 1
-                unsettled = unsettled[draws[unsettled] >= self._cumulative[edges[unsettled]]]
-            ending_here[places] = self._pieces[edges]
-            places = places - self._lengths[edges]
-            places = places[~ends_stretch[places]]
-        return ending_here
-
-
-def _edges(model: PieceModel, spelling: np.ndarray, word_lengths: np.ndarray) -> list[np.ndarray]:
-    """The start, length and id of every piece that occurs within a word, and the longest length for each start."""
-    word_ends = np.repeat(np.cumsum(word_lengths), word_lengths)
-    characters = np.flatnonzero(spelling & 0xC0 != 0x80)
-    widths = np.zeros(len(spelling), np.int32)
-    widths[characters] = np.diff(characters, append=len(spelling))
-
-    found, longest = [], np.ones(len(spelling), np.int32)
-    starts, nodes, length = characters, np.zeros(len(characters), np.int64), 0
-    while len(starts):
-        steps = model.steps.get_indexer(nodes * 256 + spelling[starts + length])
-        length += 1
-        pieces = np.where(steps >= 0, model.spelled[steps], -1)
-        hits = starts[pieces >= 0]
-        found.append((hits, np.full(len(hits), length, np.int32), pieces[pieces >= 0]))
-        longest[hits] = length
-        widths[hits[widths[hits] == length]] = 0
-        goes_on = np.flatnonzero((steps >= 0) & (starts + length < word_ends[starts]))
-        starts, nodes = starts[goes_on], steps[goes_on] + 1
-
-    # The characters that still have a width have no piece of their own.
-    loose = spans(characters, widths[characters])
-    found.append((loose, np.ones(len(loose), np.int32), model.byte_ids[spelling[loose]]))
-    return [*map(np.concatenate, zip(*found)), longest]
-
-
-def _cumulative_within(chances: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Running sums that restart in each run and end at exactly 1. No run's rounding depends on another's."""
-    places, lasts = firsts, firsts + counts - 1
-    chances[lasts] = 1
-    while len(inner := np.flatnonzero(places + 1 < lasts)):
-        places, lasts = places[inner] + 1, lasts[inner]
-        chances[places] += chances[places - 1]
-    return chances

@@ -61,10 +61,13 @@ def per_batch(spark: SparkSession, function: Callable[..., pa.Array], result_typ
     return F.arrow_udf(lambda *columns: function(*columns), result_type)
 
 
-def per_text(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that calls `function(texts, *others)` on about a megabyte of whole texts at a time."""
+def per_text(
+    spark: SparkSession, function: Callable[..., pa.Array], result_type: str, **limits: int
+) -> Callable[..., Column]:
+    """A column function that calls `function(texts, *others)` on the `text_slices` within these `limits`."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
+        slices = text_slices(columns[0], **limits)
+        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices])
 
     return per_batch(spark, in_slices, result_type)
