@@ -103,7 +103,7 @@ def passes() -> Iterator[int]:
 
 
 def drop_finished_shuffles(spark: SparkSession) -> None:
-    """Free the disk of shuffles that no plan refers to. Spark does so only when the driver collects its garbage."""
+    """Free the disk of shuffles that no plan refers to. Spark does so only when its JVM collects garbage."""
     # Spark's listeners hold on to the last query that ran.
     spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
