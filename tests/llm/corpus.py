@@ -55,7 +55,7 @@ def odd_rows(seed=0, ordinary=60):
     texts = [*ODD_TEXTS, *(prose(rng, rng.choice("aa bb cc".split()), rng.randrange(3, 300)) for _ in range(ordinary))]
     texts += [texts[10], texts[10].replace(" ", "\n "), texts[11] + " ka", prose(rng, words=60_000), "lo" * 3000]
     rows = list(enumerate(texts))
-    return [*rows, rows[12], rows[12], rows[0], (None, texts[13]), (None, "ka lo"), (14, "another text"), (-(2**63), "")]
+    return [*rows, rows[12], rows[12], rows[0], (None, texts[13]), (None, "ka lo"), (14, "other"), (-(2**63), "")]
 
 
 def documents_table(rows):

@@ -49,8 +49,8 @@ SIZES = {
 
 @pytest.mark.parametrize("kind", SIZES)
 def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, kind):
-    rows = spark.createDataFrame(SIZES[kind](random.Random(kind)), "group long, size long").withColumn("doc_id", F.lit(1))
-    sharded = assign_shards(rows, 5, F.col("size"), F.col("group"))
+    rows = spark.createDataFrame(SIZES[kind](random.Random(kind)), "group long, size long")
+    sharded = assign_shards(rows.withColumn("doc_id", F.lit(1)), 5, F.col("size"), F.col("group"))
     assert_optimal(sharded.select("group", "size", "shard", "slot").collect(), 5)
 
 

@@ -61,12 +61,15 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert sorted(found) == sorted(map(min, set(components.values())))
 
 
-@pytest.mark.parametrize(("distance", "segments", "crowd"), [(2, 2, 512), (2, 2, 5), (3, 3, 20), (4, 2, 999), (0, 1, 9)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "crowd"), [(2, 2, 512), (2, 2, 5), (3, 3, 20), (4, 2, 999), (0, 1, 9)]
+)
 def test_every_link_is_found_also_in_crowded_buckets(spark, distance, segments, crowd):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
     flippable = [0, 1, 2, 20, 21, 30, 31, 32, 33, 41, 42, 43, 61, 62, 63]
-    values = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(flippable, rng.randrange(5))) for _ in range(600)}
+    flips = [sum(1 << bit for bit in rng.sample(flippable, rng.randrange(5))) for _ in range(600)]
+    values = {rng.choice(centres) ^ flip for flip in flips}
     signed = {value: value - (value >> 63 << 64) for value in values}
     wanted = [sorted((signed[a], signed[b])) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     prints = spark.createDataFrame([(value,) for value in signed.values()], "fingerprint long")

@@ -68,8 +68,9 @@ def hamming_links(prints: DataFrame, max_distance: int, segments: int = 2, crowd
     `crowd` fingerprints is never fetched: the probe is completed in every way that stays within the distance, and those
     are looked up exactly. The work per probe is thus bounded, however alike the documents are.
     """
-    if not 1 <= segments <= max_distance + 1:
-        raise ValueError("segments must be between 1 and max_distance + 1")
+    if max_distance < 0 or segments < 1:
+        raise ValueError("max_distance must not be negative, and segments must be positive")
+    segments = min(segments, max_distance + 1)
     bits = [range(BITS * segment // segments, BITS * (segment + 1) // segments) for segment in range(segments)]
     masks = long_array(_signed(span) for span in bits)
     filed = prints.select("fingerprint", F.posexplode(masks).alias("segment", "mask"))

@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     The columns are `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids` as
     little-endian 32-bit numbers. A null or empty text is the end id alone. Repeated rows each give their pieces, and
-    other columns are ignored. Only the driver needs the `tokenizers` file.
+    other columns are ignored. Executors do not need the `tokenizers` file.
 
     `by_word` is for tokenizers that drop white space and encode each word on its own. Distinct words are then encoded
     once, which gives the same ids several times as fast.
