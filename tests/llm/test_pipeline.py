@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, bag, documents, junk, odd_rows, prose, write_corpus
@@ -39,5 +40,12 @@ def test_stages_pass_odd_rows_on_unchanged_or_drop_them(spark, tmp_path, name):
     assert kept.columns == docs.columns and rows and set(rows) <= set(docs.collect())
 
 
+@pytest.mark.parametrize("name", ["language_id", "quality_classifier", "best_fit_packing"])
+def test_stages_that_read_characters_accept_broken_encodings(spark, tmp_path, name):
+    # A deliberately corrupted text, with a Latin-1 byte and a truncated character.
+    docs = documents(spark, [(1, "ka lo", "aa")]).withColumn("text", F.lit(b"ka lo\xe9 mi \xe2\x82").cast("string"))
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, [])).count() == 1
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0

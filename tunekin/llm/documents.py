@@ -19,13 +19,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`text` for code that reads characters: bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def text_tag() -> Column:
-    """Tells apart rows that share a `doc_id`. Rows that agree in both are repeats of one document."""
+    """A hash that tells apart rows with the same `doc_id`. Rows that agree in both count as one document, repeated."""
     return F.xxhash64(F.col("text").isNull(), "text").alias("text_tag")
 
 

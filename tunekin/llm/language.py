@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.llm.arrays import from_binary, offsets_of, run_starts, text_slices
+from tunekin.llm.documents import valid_text
 from tunekin.llm.workers import Batches, map_batches, per_text
 from tunekin.operators.skew import top_k
 
@@ -59,7 +60,7 @@ class LanguageProfiles:
         return docs.where(nearest["lang_pred"].isin(*(languages or self.languages)) & (nearest["score"] >= min_score))
 
     def _nearest(self, docs: DataFrame) -> Column:
-        return per_text(docs.sparkSession, self._compare, "lang_pred string, score double")("text")
+        return per_text(docs.sparkSession, self._compare, "lang_pred string, score double")(valid_text())
 
     def _compare(self, texts: pa.Array) -> pa.StructArray:
         owners, ngrams, counts = _count_ngrams(texts, np.arange(len(texts)))
@@ -88,7 +89,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, document_size: int = 300)
     """
     if not 0 < document_size <= size:
         raise ValueError("document_size must be between 1 and size")
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.dropna(subset=["lang", "text"]).select("lang", valid_text())
     counts = map_batches(labelled, _count_by_language, "lang string, ngram long, count long")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
     ranked = top_k(totals, ["lang"], [F.desc("count"), "ngram"], size, "rank")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,6 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **addend
     return ranged.withColumns({name: total(name) for name in addends}).drop("_range")
 
 
-def long_array(values) -> Column:
+def long_array(values: Iterable[int]) -> Column:
     """A constant array, built in one call to the JVM however long it is."""
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tunekin.llm.arrays import offsets_of, run_sums, spans, split_words, text_slices, to_binary, to_lists
+from tunekin.llm.documents import valid_text
 from tunekin.llm.workers import Batches, map_batches
 
-_SLICE_BYTES, _SLICE_ROWS = 8 << 20, 10_000
+_SPLIT_AT_ONCE = {"max_bytes": 8 << 20, "max_rows": 10_000}
 _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 200
@@ -41,14 +43,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     if capacity < 1:
         raise ValueError("capacity must be positive")
     cut = partial(_cut, Path(tokenizer_path).read_text(encoding="utf-8"), by_word, capacity, end_id)
-    texts = docs.selectExpr("CAST(doc_id AS long)", "text")
+    texts = docs.select("doc_id", valid_text())
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _cut(definition: str, by_word: bool, capacity: int, end_id: int, batches: Batches) -> Batches:
-    encoder = _encoder(definition)
+    encoder, limits = _encoder(definition), _SPLIT_AT_ONCE if by_word else {}
     for batch in batches:
-        for rows in text_slices(batch["text"], *(_SLICE_BYTES, _SLICE_ROWS) if by_word else ()):
+        for rows in text_slices(batch["text"], **limits):
             texts = batch["text"][rows].fill_null("")
             ids, lengths = encoder.encode_by_word(texts) if by_word else encoder.encode(texts.to_pylist())
             ids, lengths = np.insert(ids, offsets_of(lengths)[1:], end_id), lengths + 1
@@ -95,7 +97,7 @@ class _Encoder:
         occurrences = known.take(places).take(codes)
         return occurrences.flatten().to_numpy(), run_sums(pc.list_value_length(occurrences).to_numpy(), lengths)
 
-    def _encode_words(self, words: list[str]):
+    def _encode_words(self, words: list[str]) -> Iterator[pa.ListArray]:
         """Lists of each word's ids. Words go in together, between separators, unless their own ids look like one."""
         separator, _ = self.encode([_SEPARATOR])
         for start in range(0, len(words), _WORDS_PER_CALL):
