@@ -4,9 +4,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tunekin.llm.arrays import from_varints, to_varints
 from tunekin.llm.ngrams.elias_fano import EliasFano, PackedInts
 from tunekin.llm.ngrams.trie import Trie, as_levels, write_trie
+from tunekin.llm.ngrams.varints import from_varints, to_varints
 
 NUMBERS = st.integers(0, 50).flatmap(lambda bits: st.lists(st.integers(0, 2**bits), min_size=1, max_size=300))
 MANY_CASES = settings(max_examples=150, deadline=None, database=None)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 # Array code needs some tens of bytes for each byte of text, and is quickest while that stays near the processor.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
+_BLOCK = 1 << 15
 
 # Once it has freed a large block, glibc reuses its heap for such blocks instead of asking the kernel for fresh pages.
 np.empty(31 << 20, np.uint8)
@@ -27,6 +28,12 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = S
         start = stop
 
 
+def in_blocks(function: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """An element-wise `function` of many steps, applied to stretches that are short enough to stay in the cache."""
+    starts = range(0, max(len(columns[0]), 1), _BLOCK)
+    return np.concatenate([function(*(column[start : start + _BLOCK] for column in columns)) for start in starts], -1)
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable `argsort` of non-negative keys. Where they leave room for a position, a plain sort is much faster."""
     bits = len(keys).bit_length()
@@ -80,11 +87,12 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 def from_binary(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an array of strings or binary values without nulls, and the length of each value."""
-    strings = strings.cast(pa.large_binary())
     if not len(strings):
         return np.zeros(0, np.uint8), np.zeros(0, np.int64)
-    offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    return np.frombuffer(strings.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+    strings = strings.cast(pa.binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -109,30 +117,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Non-negative numbers at seven bits a byte (LEB128), cut at these positions of `values`."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    starts = offsets_of(sizes)
-    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[places] = values.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
-        longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
-    return to_binary(data, starts[offsets])
-
-
-def from_varints(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that `to_varints` wrote, and how many each string holds."""
-    data, sizes = from_binary(strings)
-    ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.int64)
-    longer = np.flatnonzero(data[ends - 1] > 127)
-    places = ends[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 127
-        goes_on = np.flatnonzero(data[places - 1] > 127)
-        longer, places = longer[goes_on], places[goes_on] - 1
-    return values, np.diff(np.searchsorted(ends, offsets_of(sizes)))
+def hash_buckets(strings: pa.Array, buckets: int) -> np.ndarray:
+    """The bucket of each string, by a hash of its bytes at their places that is the same in every process."""
+
+    def hashes(some: pa.Array) -> np.ndarray:
+        data, lengths = from_binary(some)
+        return run_sums(mix(spans(np.zeros_like(lengths), lengths) * 256 + data).view(np.int64), lengths)
+
+    return in_blocks(hashes, strings) % buckets

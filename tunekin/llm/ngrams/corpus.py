@@ -1,28 +1,40 @@
 """Texts as word ids, with a vocabulary that stays a table however large it grows.
 
-Documents travel in chunks of a few megabytes. Only the distinct words of a chunk are counted and looked up, so the most
-common word weighs no more in a shuffle than one row for each chunk.
+Documents travel in chunks of a few megabytes, and the vocabulary is hashed into one bucket per shuffle partition. A
+chunk sends each bucket one row with its distinct words, so the most common word weighs no more than the rarest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunekin.llm.arrays import from_varints, offsets_of, split_words, text_slices, to_varints
-from tunekin.llm.ordering import with_running_totals
+from tunekin.llm.arrays import (
+    hash_buckets,
+    offsets_of,
+    run_starts,
+    run_sums,
+    spans,
+    split_words,
+    stable_order,
+    text_slices,
+    to_lists,
+)
+from tunekin.llm.ngrams.varints import from_varints, to_varints
 from tunekin.llm.workers import Batches, map_batches
 from tunekin.sources.checkpoints import checkpoint, drop_finished_shuffles, release
 
 UNKNOWN, END, FIRST_WORD = 0, 1, 2
 CHUNK_BYTES, CHUNK_ROWS = 8 << 20, 10_000
-_ID_BITS = 36
+
+_DOCUMENT = "doc_id: long, trains: boolean, n_tokens: long"
 
 
 @dataclass(frozen=True)
@@ -48,15 +60,24 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The table of training `words` (`word`, `id`), and their counts."""
+    """The training words, and their counts.
+
+    `table` has a row for each of the `buckets`. Its `words` are joined by spaces, most frequent first, and fall into
+    `runs` of consecutive ids, each with its `first_id` and `length`.
+    """
 
-    words: DataFrame
+    table: DataFrame
+    buckets: int
     unigrams: Unigrams
 
 
 @dataclass(frozen=True)
 class EncodedCorpus:
-    """`chunks` has a `chunk` number, its `documents` (`doc_id`, `trains`, `n_tokens`), and all their `tokens`."""
+    """`chunks` has a `chunk` number, its `documents`, and all their `tokens`.
+
+    A document has `doc_id`, `trains`, `n_tokens`, `n_known` (those in the vocabulary) and `base_score` (its log10
+    probability under the unigrams alone).
+    """
 
     chunks: DataFrame
     vocabulary: Vocabulary
@@ -68,20 +89,25 @@ def encode_corpus(docs: DataFrame, trains: Column | None = None, vocabulary: Voc
     `trains` says which rows a model may learn from, by default all. Unless a `vocabulary` is given, it has every word
     of those rows. A null text counts as empty. Rows stay apart even if their `doc_id` is null or repeated.
     """
+    spark = docs.sparkSession
     trains = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
+    buckets = vocabulary.buckets if vocabulary else int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), "text")
-    kept = "documents array<struct<doc_id: long, trains: boolean, n_tokens: long>>, tokens binary"
-    local = map_batches(texts, _split_chunks, f"{kept}, words array<struct<word: string, count: long>>")
+    by_bucket = "by_bucket array<struct<bucket: int, words: string, counts: binary>>"
+    schema = f"documents array<struct<{_DOCUMENT}>>, tokens binary, {by_bucket}"
+    local = map_batches(texts, partial(_split_chunks, buckets), schema)
     local = checkpoint(local.withColumn("chunk", F.monotonically_increasing_id()))
-    vocabulary = vocabulary or _learn_vocabulary(local)
-
-    asked = local.select("chunk", F.posexplode("words.word").alias("code", "word"))
-    answer = F.shiftleft(F.col("code").cast("long"), _ID_BITS) + F.col("id")
-    answers = asked.join(vocabulary.words, "word").groupBy("chunk").agg(F.collect_list(answer).alias("answers"))
-    answered = local.drop("words").join(answers, "chunk", "left")
-    chunks = checkpoint(map_batches(answered, _translate_chunks, f"chunk long, {kept}"))
+    mentions = local.select("chunk", F.inline("by_bucket"))
+    vocabulary = vocabulary or _learn_vocabulary(mentions, buckets, local.select(F.inline("documents")))
+
+    asked = mentions.drop("counts").groupBy("bucket").cogroup(vocabulary.table.groupBy("bucket"))
+    answers = asked.applyInArrow(_look_up, "chunk long, bucket int, ids binary").groupBy("chunk")
+    answers = answers.agg(F.array_sort(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("ids"))
+    answered = local.drop("by_bucket").join(answers, "chunk", "left")
+    schema = f"chunk long, documents array<struct<{_DOCUMENT}, n_known: long, base_score: double>>, tokens binary"
+    chunks = checkpoint(map_batches(answered, partial(_translate_chunks, vocabulary.unigrams), schema))
     release(local)
-    drop_finished_shuffles(docs.sparkSession)
+    drop_finished_shuffles(spark)
     return EncodedCorpus(chunks, vocabulary)
 
 
@@ -93,53 +119,100 @@ def read_chunks(batches: Batches) -> Iterator[tuple[int, pa.StructArray, np.ndar
             yield batch["chunk"][row].as_py(), batch["documents"][row].values, tokens
 
 
-def _learn_vocabulary(local: DataFrame) -> Vocabulary:
-    in_chunks = local.select(F.inline("words")).where("count > 0")
-    counts = checkpoint(in_chunks.groupBy("word").agg(F.sum("count").alias("count")))
-    numbered = with_running_totals(counts, [F.desc("count"), "word"], rank=F.lit(1))
-    words = checkpoint(numbered.select("word", (F.col("rank") + FIRST_WORD).alias("id")))
-
-    steps = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    heights, widths = steps["count"].to_numpy(), steps["words"].to_numpy()
-    ends = local.select(F.inline("documents")).where("trains").count()
-    release(counts)
-    drop_finished_shuffles(local.sparkSession)
+def _learn_vocabulary(mentions: DataFrame, buckets: int, documents: DataFrame) -> Vocabulary:
+    spark = mentions.sparkSession
+    schema = "bucket int, words string, runs array<struct<count: long, length: long>>"
+    counted = checkpoint(mentions.drop("chunk").groupBy("bucket").applyInArrow(_count_words, schema))
+    runs = counted.select("bucket", F.inline("runs"))
+    steps = runs.groupBy("count").agg(F.sum("length").alias("words")).toArrow().sort_by([("count", "descending")])
+    heights, widths, ends = steps["count"].to_numpy(), steps["words"].to_numpy(), documents.where("trains").count()
+    first_ids = FIRST_WORD + offsets_of(widths)[:-1]
+
+    # The ids of one step are shared out among the buckets in their order.
+    step_ids = F.broadcast(spark.createDataFrame(pa.table({"count": heights, "step_id": first_ids})))
+    before = F.sum("length").over(Window.partitionBy("count").orderBy("bucket")) - F.col("length")
+    placed = runs.join(step_ids, "count").withColumn("first_id", F.col("step_id") + before).groupBy("bucket")
+    placed = placed.agg(F.array_sort(F.collect_list(F.struct("first_id", "length"))).alias("runs"))
+    table = checkpoint(counted.drop("runs").join(placed, "bucket"))
+    release(counted)
+    drop_finished_shuffles(spark)
     unigrams = Unigrams(
-        first_ids=np.concatenate([[UNKNOWN, END], FIRST_WORD + offsets_of(widths)[:-1]]),
+        first_ids=np.concatenate([[UNKNOWN, END], first_ids]),
         counts=np.concatenate([[0, ends], heights]),
         tokens=int(heights @ widths) + ends,
         distinct=int(widths.sum()) + (ends > 0),
     )
-    return Vocabulary(words, unigrams)
+    return Vocabulary(table, buckets, unigrams)
 
 
-def _split_chunks(batches: Batches) -> Batches:
-    """Chunks whose tokens number the chunk's own distinct `words`, from `FIRST_WORD`."""
+def _split_chunks(buckets: int, batches: Batches) -> Batches:
+    """Chunks whose tokens number the chunk's own distinct words from `FIRST_WORD`, bucket after bucket."""
     for batch in batches:
         for rows in text_slices(batch["text"], CHUNK_BYTES, CHUNK_ROWS):
             words, codes, lengths = split_words(pc.ascii_lower(batch["text"][rows]))
             trains = batch["trains"][rows]
             counts = np.bincount(codes[trains.to_numpy(zero_copy_only=False).repeat(lengths)], minlength=len(words))
-            tokens = np.insert(codes + FIRST_WORD, offsets_of(lengths)[1:], END)
+            homes = hash_buckets(words, buckets)
+            order = stable_order(homes)
+            renumbered = FIRST_WORD + stable_order(order).astype(np.int32)
+            tokens = np.insert(renumbered[codes], offsets_of(lengths)[1:], END)
+            firsts = run_starts(homes[order])
+            offsets = np.append(firsts, len(words))
+            joined = pc.binary_join(to_lists(words.take(order), offsets), " ")
+            counts = to_varints(counts[order], offsets)
             yield pa.record_batch(
                 {
-                    "documents": _one_list(doc_id=batch["doc_id"][rows], trains=trains, n_tokens=pa.array(lengths + 1)),
+                    "documents": _one_list(doc_id=batch["doc_id"][rows], trains=trains, n_tokens=lengths + 1),
                     "tokens": to_varints(tokens, np.array([0, len(tokens)])),
-                    "words": _one_list(word=words, count=pa.array(counts)),
+                    "by_bucket": _one_list(bucket=homes[order[firsts]], words=joined, counts=counts),
                 }
             )
 
 
-def _translate_chunks(batches: Batches) -> Batches:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bucket's training words by falling count, and the `runs` of equal counts among them."""
+    totals = pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
+    for batch in batches:
+        for rows in text_slices(batch["words"], CHUNK_BYTES, CHUNK_ROWS):
+            words, (counts, _) = pc.split_pattern(batch["words"][rows], " "), from_varints(batch["counts"][rows])
+            both = pa.concat_tables([totals, pa.table({"word": words.flatten(), "count": counts}).filter(counts > 0)])
+            summed = both.group_by("word", use_threads=False).aggregate([("count", "sum")])
+            totals = summed.rename_columns({"count_sum": "count"})
+    totals = totals.sort_by([("count", "descending")]).combine_chunks()
+    counts = totals["count"].to_numpy()
+    firsts = run_starts(counts)
+    joined = pc.binary_join(to_lists(totals["word"].combine_chunks(), np.array([0, len(totals)])), " ")
+    runs = _one_list(count=counts[firsts], length=np.diff(firsts, append=len(counts)))
+    yield pa.record_batch({"bucket": batch["bucket"][:1], "words": joined, "runs": runs})
+
+
+def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """The ids of the words that each chunk has in one bucket."""
+    runs = pc.list_flatten(known["runs"]).combine_chunks()
+    ids = np.append(spans(runs.field("first_id").to_numpy(), runs.field("length").to_numpy()), UNKNOWN)
+    words, vocabulary = (pc.split_pattern(side["words"], " ") for side in (asked, known))
+    places = pc.index_in(pc.list_flatten(words), pc.list_flatten(vocabulary)).fill_null(-1).to_numpy()
+    answers = to_varints(ids[places], offsets_of(pc.list_value_length(words).to_numpy()))
+    return asked.select(["chunk", "bucket"]).append_column("ids", answers)
+
+
+def _translate_chunks(unigrams: Unigrams, batches: Batches) -> Batches:
     for batch in batches:
         for row in (batch[row : row + 1] for row in range(len(batch))):
-            tokens, answers = from_varints(row["tokens"])[0], row["answers"].flatten().to_numpy()
-            ids = np.full(tokens.max() + 1, UNKNOWN)
-            ids[END], ids[FIRST_WORD + (answers >> _ID_BITS)] = END, answers & (1 << _ID_BITS) - 1
+            tokens, _ = from_varints(row["tokens"])
+            ids = np.concatenate([[UNKNOWN, END], from_varints(row["ids"].flatten())[0]])
+            counts, (doc_ids, trains, lengths) = unigrams.count(ids), row["documents"].flatten().flatten()
+            documents = _one_list(
+                doc_id=doc_ids,
+                trains=trains,
+                n_tokens=lengths,
+                n_known=run_sums((counts > 0)[tokens], lengths.to_numpy()),
+                base_score=run_sums(np.log10(unigrams.probability(counts))[tokens], lengths.to_numpy()),
+            )
             translated = to_varints(ids[tokens], np.array([0, len(tokens)]))
-            yield row.select(["chunk", "documents"]).append_column("tokens", translated)
+            yield pa.record_batch({"chunk": row["chunk"], "documents": documents, "tokens": translated})
 
 
-def _one_list(**fields: pa.Array) -> pa.ListArray:
+def _one_list(**fields: pa.Array | np.ndarray) -> pa.ListArray:
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays([0, len(entries)], entries)

@@ -7,19 +7,15 @@ from __future__ import annotations
 
 import numpy as np
 
-from tunekin.llm.arrays import offsets_of, run_starts
-
-# For each byte, the positions of its set bits, lowest first.
-_SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
+from tunekin.llm.arrays import offsets_of, run_starts, stable_order
 
 
 class PackedInts:
-    """Numbers of a fixed width of up to 57 bits, stored as their distance from the smallest."""
+    """Numbers of a fixed width, stored as their distance from the smallest. One past the last can be read too."""
 
     def __init__(self, words: np.ndarray):
         self._least, self._width = map(int, words[:2])
-        # A word at every byte, so that one read covers any number.
-        self._windows = np.ndarray((len(words) - 2) * 8 - 7, "<i8", words[2:].data, strides=(1,))
+        self._words = words[2:].view(np.uint64)
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -29,14 +25,16 @@ class PackedInts:
         homes, shifts = starts >> 6, (starts & 63).view(np.uint64)
         firsts = run_starts(homes)
         lasts = np.append(firsts[1:], len(values)) - 1
-        words = np.zeros(homes[-1] + 2, np.uint64)
+        words = np.zeros(homes[-1] + 3, np.uint64)
         words[homes[firsts]] = np.bitwise_or.reduceat(distances << shifts, firsts)
         words[homes[lasts] + 1] |= distances[lasts] >> np.uint64(1) >> (np.uint64(63) - shifts[lasts])
         return np.concatenate([[least, width], words.view(np.int64)])
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         starts = positions * self._width
-        return (self._windows[starts >> 3] >> (starts & 7) & (1 << self._width) - 1) + self._least
+        homes, shifts = starts >> 6, (starts & 63).view(np.uint64)
+        windows = self._words[homes] >> shifts | self._words[1:][homes] << np.uint64(1) << (np.uint64(63) - shifts)
+        return (windows.view(np.int64) & (1 << self._width) - 1) + self._least
 
 
 class EliasFano:
@@ -68,27 +66,31 @@ class EliasFano:
         """The position of the first number that is at least each target, and whether it equals the target."""
         targets = np.minimum(targets, self._largest + 1)
         buckets, lows = targets >> self._low_bits, targets & (1 << self._low_bits) - 1
-        begins, ends = (self._select(opening, ones=False) - opening for opening in (buckets, buckets + 1))
-        is_equal, searching = np.zeros(len(targets), bool), np.flatnonzero(begins < ends)
-        while len(searching):
-            begin, end = begins[searching], ends[searching]
-            middle = (begin + end) >> 1
-            excess = self._lows[middle] - lows[searching]
-            is_equal[searching[excess == 0]] = True
-            begins[searching] = begin = np.where(excess < 0, middle + 1, begin)
-            ends[searching] = end = np.where(excess < 0, end, middle)
-            searching = searching[begin < end]
-        return begins, is_equal
+        firsts = run_starts(buckets)
+        buckets, repeats = buckets[firsts], np.diff(firsts, append=len(targets))
+        begins, ends = ((self._select(zero, ones=False) - zero).repeat(repeats) for zero in (buckets, buckets + 1))
+
+        # Bisection among the low bits of the bucket. The largest buckets come first, and take the most steps.
+        sizes = ends - begins
+        order = stable_order(sizes)[::-1]
+        places, sizes, wanted = begins[order], sizes[order], lows[order]
+        while searching := np.count_nonzero(sizes > 1):
+            sizes, half = sizes[:searching], sizes[:searching] >> 1
+            places[:searching] += half * (self._lows[places[:searching] + half - 1] < wanted[:searching])
+            sizes -= half
+        begins[order] = places
+        excess = np.where(begins < ends, self._lows[begins] - lows, 1)
+        return begins + (excess < 0), excess == 0
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The position in the bit string of the one, or the zero, that has `ranks` others before it."""
+        """The position in the bit string of the one, or the zero, that has `ranks` others before it.
+
+        Only the words from the lowest to the highest rank are read, so it pays to ask for neighbours together.
+        """
+        if not len(ranks):
+            return ranks
         before = self._ones_before if ones else self._zeros_before
-        homes = np.searchsorted(before, ranks, side="right") - 1
-        words, ranks = self._highs[homes] if ones else ~self._highs[homes], (ranks - before[homes]).astype(np.uint8)
-        skipped = np.zeros(len(ranks), np.uint8)
-        for half in (np.uint32, np.uint16, np.uint8):
-            in_lower_half = np.bitwise_count(words.astype(half))
-            is_higher = (ranks >= in_lower_half).view(np.uint8)
-            shift = is_higher * np.uint8(np.iinfo(half).bits)
-            words, ranks, skipped = (words >> shift).astype(half), ranks - is_higher * in_lower_half, skipped + shift
-        return homes * 64 + (skipped + _SET_BITS[words, ranks])
+        first, last = np.searchsorted(before, [ranks.min(), ranks.max()], side="right") - 1
+        words = self._highs[first : last + 1] if ones else ~self._highs[first : last + 1]
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+        return np.flatnonzero(bits)[ranks - before[first]] + first * 64

@@ -17,16 +17,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekin.llm.arrays import from_varints, mix, run_starts, run_sums, text_slices, to_varints
+from tunekin.llm.arrays import in_blocks, mix, offsets_of, run_starts, stable_order, text_slices
 from tunekin.llm.ngrams.corpus import END, EncodedCorpus, Unigrams, Vocabulary, encode_corpus, read_chunks
 from tunekin.llm.ngrams.trie import Nodes, Trie, as_levels, write_trie
+from tunekin.llm.ngrams.varints import from_varints, to_varints
 from tunekin.llm.workers import Batches, map_batches
 from tunekin.sources.checkpoints import Saved, drop_finished_shuffles, save, scratch_folder
 
@@ -34,6 +35,8 @@ SHARD_TOKENS = 1_000_000
 # Of the first word's column in the shuffled rows: about a million n-grams.
 _BYTES_AT_ONCE = 2 << 20
 _ROWS_AT_ONCE = 1 << 20
+# Any large odd number will do to fold the words of an n-gram into one.
+_SPREAD = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -105,14 +108,12 @@ class NgramModel:
         addressed = questions.join(self.tries.lookup.select("shard", "file"), "shard", "left")
         sorted_by_shard = addressed.hint("rebalance", "shard").sortWithinPartitions("shard")
         answer = partial(_answers, self.order, self.folder, unigrams, self.smoothing)
-        parts = map_batches(sorted_by_shard, answer, "chunk long, place long, steps long")
+        parts = map_batches(sorted_by_shard, answer, "chunk long, place int, steps long")
         steps = parts.groupBy("chunk", "place").agg(F.sum("steps").alias("steps"))
 
-        columns = "chunk long, place long, doc_id long, trains boolean, n_tokens long, n_known long, base_score double"
-        documents = map_batches(corpus.chunks, partial(_unigram_scores, unigrams), columns)
+        documents = corpus.chunks.select("chunk", F.posexplode("documents").alias("place", "document"))
         score = F.col("steps") / self.smoothing.steps_per_unit - self.smoothing.opening_cost(unigrams, self.order)
-        scored = documents.join(steps, ["chunk", "place"]).withColumn("score", F.least(score, F.lit(0.0)))
-        return scored.drop("chunk", "place", "steps")
+        return documents.join(steps, ["chunk", "place"]).select("document.*", F.least(score, F.lit(0.0)).alias("score"))
 
 
 def train_model(corpus: EncodedCorpus, order: int = 3, smoothing: Smoothing = Smoothing()) -> NgramModel:
@@ -147,15 +148,21 @@ def _ngrams(tokens: np.ndarray, order: int) -> list[np.ndarray]:
     return columns
 
 
-def _shard_of(columns: Sequence[np.ndarray], shards: int) -> np.ndarray:
-    return (mix(columns[0] << 32 ^ columns[1]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+def _hashed(columns: Sequence[np.ndarray], buckets: int) -> np.ndarray:
+    def bucket(*words: np.ndarray) -> np.ndarray:
+        hashes = mix(reduce(lambda so_far, word: so_far * _SPREAD + word, words))
+        return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
 
+    return in_blocks(bucket, *columns)
 
-def _rows_by_shard(shard: np.ndarray, columns: Sequence[np.ndarray], numbers: np.ndarray) -> pa.RecordBatch:
-    starts = run_starts(shard)
-    offsets = np.append(starts, len(shard))
-    words = {f"word{back}": to_varints(column, offsets) for back, column in enumerate(columns)}
-    return pa.record_batch({"shard": shard[starts].astype(np.int32), **words, "numbers": to_varints(numbers, offsets)})
+
+def _rows_by_shard(shards: int, columns: Sequence[np.ndarray], numbers: np.ndarray) -> pa.RecordBatch:
+    homes = _hashed(columns[:2], shards)
+    order = stable_order(homes)
+    firsts = run_starts(homes[order])
+    named = {f"word{back}": column for back, column in enumerate(columns)} | {"numbers": numbers}
+    lists = {name: to_varints(column[order], np.append(firsts, len(order))) for name, column in named.items()}
+    return pa.record_batch({"shard": homes[order[firsts]], **lists})
 
 
 def _slices(batch: pa.RecordBatch, order: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -166,13 +173,10 @@ def _slices(batch: pa.RecordBatch, order: int) -> Iterator[tuple[pa.RecordBatch,
 
 def _combined(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Add up the counts of equal n-grams. The hash only brings them together; it is the words that are compared."""
-    hashes = np.zeros(len(counts), np.uint64)
-    for column in columns:
-        hashes = mix(hashes ^ column.view(np.uint64))
-    order = np.argsort(hashes)
+    order = stable_order(_hashed(columns, 1 << 32))
     columns = [column[order] for column in columns]
     starts = run_starts(*columns)
-    return [column[starts] for column in columns], np.add.reduceat(counts[order], starts)
+    return [column[starts] for column in columns], np.diff(offsets_of(counts[order])[starts], append=counts.sum())
 
 
 def _counted_ngrams(order: int, shards: int, batches: Batches) -> Batches:
@@ -180,10 +184,7 @@ def _counted_ngrams(order: int, shards: int, batches: Batches) -> Batches:
         trains = documents.field("trains").to_numpy(zero_copy_only=False)
         if trains.any():
             tokens = tokens[trains.repeat(documents.field("n_tokens").to_numpy())]
-            columns, counts = _combined(_ngrams(tokens, order), np.ones(len(tokens), np.int64))
-            shard = _shard_of(columns, shards)
-            by_shard = np.argsort(shard, kind="stable")
-            yield _rows_by_shard(shard[by_shard], [column[by_shard] for column in columns], counts[by_shard])
+            yield _rows_by_shard(shards, *_combined(_ngrams(tokens, order), np.ones(len(tokens), np.int8)))
 
 
 def _build_trie(order: int, folder: str, unigrams: Unigrams, smoothing: Smoothing, batches: Batches) -> Batches:
@@ -208,10 +209,7 @@ def _build_trie(order: int, folder: str, unigrams: Unigrams, smoothing: Smoothin
 def _questions(order: int, shards: int, batches: Batches) -> Batches:
     for chunk, documents, tokens in read_chunks(batches):
         places = np.arange(len(documents)).repeat(documents.field("n_tokens").to_numpy())
-        columns = _ngrams(tokens, order)
-        shard = _shard_of(columns, shards)
-        by_shard = np.argsort(shard, kind="stable")
-        rows = _rows_by_shard(shard[by_shard], [column[by_shard] for column in columns], places[by_shard])
+        rows = _rows_by_shard(shards, _ngrams(tokens, order), places)
         yield rows.append_column("chunk", pa.array(np.full(len(rows), chunk)))
 
 
@@ -232,17 +230,3 @@ def _answers(order: int, folder: str, unigrams: Unigrams, smoothing: Smoothing,
                 firsts = run_starts(chunks, places)
                 steps = np.add.reduceat(values[leaves], firsts)
                 yield pa.record_batch({"chunk": chunks[firsts], "place": places[firsts], "steps": steps})
-
-
-def _unigram_scores(unigrams: Unigrams, batches: Batches) -> Batches:
-    for chunk, documents, tokens in read_chunks(batches):
-        counts, lengths = unigrams.count(tokens), documents.field("n_tokens").to_numpy()
-        yield pa.record_batch(
-            {
-                "chunk": np.full(len(documents), chunk),
-                "place": np.arange(len(documents)),
-                **{name: documents.field(name) for name in ("doc_id", "trains", "n_tokens")},
-                "n_known": run_sums(counts > 0, lengths),
-                "base_score": run_sums(np.log10(unigrams.probability(counts)), lengths),
-            }
-        )

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tunekin.llm.arrays import offsets_of, run_starts
+from tunekin.llm.arrays import in_blocks, offsets_of, run_starts, stable_order
 from tunekin.llm.ngrams.elias_fano import EliasFano, PackedInts
 
 
@@ -28,12 +28,19 @@ class Nodes(NamedTuple):
 
 def as_levels(columns: Sequence[np.ndarray]) -> tuple[list[Nodes], np.ndarray]:
     """The trie of the n-grams that have their words in `columns`, and the leaf of each n-gram."""
-    levels, nodes = [], np.zeros(len(columns[0]), np.int64)
+    levels, nodes, rows = [], np.zeros(len(columns[0]), np.int64), np.arange(len(columns[0]), dtype=np.int32)
     for words in columns:
         bits = int(words.max()).bit_length()
-        keys, nodes = np.unique(nodes << bits | words, return_inverse=True)
+        nodes <<= bits
+        nodes |= words[rows]
+        order = stable_order(nodes)
+        keys, rows = nodes[order], rows[order]
+        firsts = run_starts(keys)
+        keys, nodes = keys[firsts], np.arange(len(firsts)).repeat(np.diff(firsts, append=len(rows)))
         levels.append(Nodes(keys >> bits, keys & (1 << bits) - 1))
-    return levels, nodes
+    leaves = np.empty_like(nodes)
+    leaves[rows] = nodes
+    return levels, leaves
 
 
 def write_trie(folder: str, levels: Sequence[Nodes], values: Sequence[np.ndarray]) -> tuple[str, int]:
@@ -62,29 +69,35 @@ class Trie:
             content = np.frombuffer(source.read_buffer(), "<i8")
         header = 1 + content[0]
         sections = np.split(content[header:], np.cumsum(content[1:header]))
-        self._levels = [
-            (EliasFano(pointers), EliasFano(words), PackedInts(values))
-            for pointers, words, values in zip(sections[0::3], sections[1::3], sections[2::3])
-        ]
+        self._levels = [_Level(*sections[first : first + 3]) for first in range(0, content[0], 3)]
 
     def longest_matches(self, wanted: Sequence[Nodes], defaults: np.ndarray) -> np.ndarray:
         """For each leaf of `wanted`, the value of the deepest stored node on its path, or its root's default."""
         stored, results = np.zeros(1, np.int64), None
-        for (parents, words), (pointers, children, values) in zip(wanted, self._levels):
-            results = defaults.copy() if results is None else results[parents]
-            asking = np.flatnonzero(stored[parents] >= 0)
-            firsts = run_starts(parents[asking])
-            contexts, askers = stored[parents[asking[firsts]]], np.diff(firsts, append=len(asking))
-            bases, ends = children[pointers[contexts]].repeat(askers), pointers[contexts + 1].repeat(askers)
-
-            # The children's sequence starts with a 0 that is the first context's base, so node n is at n + 1.
-            positions, is_equal = children.successor(bases + words[asking] + 1)
-            found = np.flatnonzero(is_equal & (positions <= ends))
-            stored = np.full(len(words), -1)
-            stored[asking[found]] = positions[found] - 1
-            results[asking[found]] = values[positions[found] - 1]
+        for (parents, words), level in zip(wanted, self._levels):
+            inherited = defaults if results is None else results[parents]
+            stored, results = in_blocks(level.descend, stored[parents], words, inherited)
         return results
 
 
+class _Level:
+    def __init__(self, pointers: np.ndarray, children: np.ndarray, values: np.ndarray):
+        self._pointers, self._children, self._values = EliasFano(pointers), EliasFano(children), PackedInts(values)
+
+    def descend(self, parents: np.ndarray, words: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+        """Two rows: the child of each parent for its word and that child's value, or else -1 and the default."""
+        asking = np.flatnonzero(parents >= 0)
+        firsts = run_starts(parents[asking])
+        contexts, askers = parents[asking[firsts]], np.diff(firsts, append=len(asking))
+        bases, ends = self._children[self._pointers[contexts]], self._pointers[contexts + 1]
+
+        # The children's sequence starts with a 0 that is the first context's base, so node n is at n + 1.
+        positions, is_equal = self._children.successor(bases.repeat(askers) + words[asking] + 1)
+        found = np.flatnonzero(is_equal & (positions <= ends.repeat(askers)))
+        nodes, values = result = np.stack([np.full(len(words), -1), defaults])
+        nodes[asking[found]], values[asking[found]] = positions[found] - 1, self._values[positions[found] - 1]
+        return result
+
+
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{folder}/{name}".replace("s3a://", "s3://", 1))
