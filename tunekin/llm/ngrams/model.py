@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tunekin.llm.arrays import in_blocks, mix, offsets_of, run_starts, stable_order, text_slices
 from tunekin.llm.ngrams.corpus import END, EncodedCorpus, Unigrams, Vocabulary, encode_corpus, read_chunks
 from tunekin.llm.ngrams.trie import Nodes, Trie, as_levels, write_trie
-from tunekin.llm.ngrams.varints import from_varints, to_varints
+from tunekin.llm.ngrams.varints import from_varints, to_varints, unzigzag, zigzag
 from tunekin.llm.workers import Batches, map_batches
 from tunekin.sources.checkpoints import Saved, drop_finished_shuffles, save, scratch_folder
 
@@ -108,8 +108,8 @@ class NgramModel:
         addressed = questions.join(self.tries.lookup.select("shard", "file"), "shard", "left")
         sorted_by_shard = addressed.hint("rebalance", "shard").sortWithinPartitions("shard")
         answer = partial(_answers, self.order, self.folder, unigrams, self.smoothing)
-        parts = map_batches(sorted_by_shard, answer, "chunk long, place int, steps long")
-        steps = parts.groupBy("chunk", "place").agg(F.sum("steps").alias("steps"))
+        parts = map_batches(sorted_by_shard, answer, "chunk long, places binary, sums binary")
+        steps = parts.groupBy("chunk").applyInArrow(_document_sums, "chunk long, place long, steps long")
 
         documents = corpus.chunks.select("chunk", F.posexplode("documents").alias("place", "document"))
         score = F.col("steps") / self.smoothing.steps_per_unit - self.smoothing.opening_cost(unigrams, self.order)
@@ -214,7 +214,7 @@ def _questions(order: int, shards: int, batches: Batches) -> Batches:
 
 
 def _answers(order: int, folder: str, unigrams: Unigrams, smoothing: Smoothing, batches: Batches) -> Batches:
-    """The sum of the stored numbers for each document's n-grams in a shard."""
+    """For each row of questions, the `places` of its documents and the `sums` of their n-grams' stored numbers."""
     opened = lru_cache(maxsize=1)(partial(Trie, folder))
     for batch in batches:
         starts = run_starts(batch["shard"].to_numpy())
@@ -226,7 +226,16 @@ def _answers(order: int, folder: str, unigrams: Unigrams, smoothing: Smoothing,
                 if file:
                     values = opened(file).longest_matches(levels, values)
                 places, per_row = from_varints(rows["numbers"])
-                chunks = rows["chunk"].to_numpy().repeat(per_row)
-                firsts = run_starts(chunks, places)
-                steps = np.add.reduceat(values[leaves], firsts)
-                yield pa.record_batch({"chunk": chunks[firsts], "place": places[firsts], "steps": steps})
+                firsts = run_starts(np.arange(len(rows)).repeat(per_row), places)
+                sums, offsets = np.add.reduceat(values[leaves], firsts), np.searchsorted(firsts, offsets_of(per_row))
+                packed = {"places": to_varints(places[firsts], offsets), "sums": to_varints(zigzag(sums), offsets)}
+                yield pa.record_batch({"chunk": rows["chunk"], **packed})
+
+
+def _document_sums(answers: pa.Table) -> pa.Table:
+    """Add up all shards' answers for one chunk."""
+    places, sums = (from_varints(answers[name].combine_chunks())[0] for name in ("places", "sums"))
+    steps = np.zeros(places.max() + 1, np.int64)
+    np.add.at(steps, places, unzigzag(sums))
+    chunks = pa.repeat(answers["chunk"][0], len(steps))
+    return pa.table({"chunk": chunks, "place": np.arange(len(steps)), "steps": steps})

@@ -23,6 +23,15 @@ def from_varints(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return in_blocks(partial(_decode, data), ends), np.diff(np.searchsorted(ends, offsets_of(sizes)))
 
 
+def zigzag(values: np.ndarray) -> np.ndarray:
+    """0, -1, 1, -2 and so on as 0, 1, 2, 3."""
+    return values << 1 ^ values >> 63
+
+
+def unzigzag(values: np.ndarray) -> np.ndarray:
+    return values >> 1 ^ -(values & 1)
+
+
 def _sizes(values: np.ndarray) -> np.ndarray:
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
