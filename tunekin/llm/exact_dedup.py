@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tunekin.llm.documents import surviving, text_tag, whole_text
 from tunekin.llm.workers import Batches, map_batches
-from tunekin.operators.skew import with_group_totals
+from tunekin.operators.skew import lookup_join
 from tunekin.sources.checkpoints import Saved, checkpoint, release, save
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -38,13 +38,14 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     """
     texts = text_identities(docs, block_bytes)
     precedence = F.struct(-F.col("code_points"), F.col("doc_id").isNull(), *_DOCUMENT)
-    grouped = with_group_totals(texts, ["level", "name"], group_size=F.sum("repeats"), first=F.min(precedence))
-    rows = grouped.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    return rows.select(
+    groups = texts.groupBy("level", "name").agg(F.sum("repeats").alias("size"), F.min(precedence).alias("first"))
+    rows = lookup_join(texts, save(groups.where("size > 1")), ["level", "name"], "size", "left")
+    first = F.coalesce("first", precedence)
+    return rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        ((precedence == F.col("first")) & (F.col("repeat") == 1)).alias("kept"),
+        first["doc_id"].alias("keep_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        ((precedence == first) & (F.col("repeat") == 1)).alias("kept"),
         "text_sha256",
         "text_tag",
         "level",
