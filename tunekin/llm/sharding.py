@@ -20,7 +20,6 @@ from tunekin.sources.checkpoints import checkpoint, release, save
 # Capacities that are checked side by side, so that one walk along the line does twelve steps of the bisection.
 CAPACITIES_AT_ONCE = 4096
 _GROUPS_PER_CELL = 8
-_STEPS_PER_PLAN = 4
 
 
 def text_size() -> Column:
@@ -62,15 +61,15 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class _Line:
-    """The groups, each from `start` up to `end`, and filed under every `cell` of equal width that it touches."""
+    """The `groups`, each from `start` up to `end`. A position finds its group by a join on cells of equal width."""
 
-    cells: DataFrame
+    groups: DataFrame
     cell_width: int
     total: int
     largest: int
 
     def walkers(self, capacities: range, at: int) -> DataFrame:
-        numbers = self.cells.sparkSession.range(capacities.start, capacities.stop, capacities.step, numPartitions=1)
+        numbers = self.groups.sparkSession.range(capacities.start, capacities.stop, capacities.step, numPartitions=1)
         return numbers.selectExpr("id AS capacity", f"{at}L AS at", "CAST(array() AS array<long>) AS trail")
 
     def walk(self, walkers: DataFrame, steps: int, aim: Callable[[int], Column], stop: Column) -> DataFrame:
@@ -78,13 +77,15 @@ class _Line:
 
         A step looks up the group that covers the position `aim(step)`, and moves to the boundary that `stop` chooses.
         """
+        cells = f"explode(sequence(start div {self.cell_width}, (end - 1) div {self.cell_width})) AS cell"
         for step in range(steps):
             aimed = walkers.withColumn("aim", F.greatest(F.least(aim(step), F.lit(self.total - 1)), F.lit(0)))
-            aimed = F.broadcast(aimed.withColumn("cell", F.expr(f"aim div {self.cell_width}")))
-            covered = self.cells.join(aimed, "cell").where("start <= aim AND aim < end")
+            aimed = save(aimed, low=F.min("aim"), high=F.max("aim"))
+            # The groups are stored in order, so only the stretch between the aims is read.
+            nearby = self.groups.where("end > {low} AND start <= {high}".format(**aimed.metrics))
+            asking = F.broadcast(aimed.frame.withColumn("cell", F.expr(f"aim div {self.cell_width}")))
+            covered = nearby.selectExpr("start", "end", cells).join(asking, "cell").where("start <= aim AND aim < end")
             walkers = covered.select("capacity", stop.alias("at"), F.array_append("trail", stop).alias("trail"))
-            if (step + 1) % _STEPS_PER_PLAN == 0:
-                walkers = checkpoint(walkers)
         return walkers
 
 
@@ -93,12 +94,12 @@ def _first_ranks(line: DataFrame, shards: int) -> list[int]:
     extents = line.groupBy("group").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.min("rank").alias("rank")
     )
-    groups = save(extents.drop("group"), total=F.max("end"), largest=F.max(F.col("end") - F.col("start")))
+    in_order = extents.drop("group").orderBy("start")
+    groups = save(in_order, total=F.max("end"), largest=F.max(F.col("end") - F.col("start")))
     if not groups.rows:
         return [0]
     width = -(-groups.metrics["total"] * _GROUPS_PER_CELL // groups.rows)
-    cell = f"explode(sequence(start div {width}, (end - 1) div {width})) AS cell"
-    measured = _Line(groups.frame.selectExpr("start", "end", cell), width, **groups.metrics)
+    measured = _Line(groups.frame, width, **groups.metrics)
 
     # Each cut must leave a group for every shard after it.
     latest = [group["start"] for group in groups.frame.orderBy(F.desc("start")).take(shards)][-2::-1]
