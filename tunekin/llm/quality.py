@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tunekin.llm.arrays import from_binary, to_binary
 from tunekin.llm.documents import text_tag
 from tunekin.llm.quality_features import WIDTHS, views
 from tunekin.llm.workers import Batches, map_batches, per_text
-from tunekin.operators.skew import lookup_join, top_k
-from tunekin.sources.checkpoints import checkpoint, release, save
+from tunekin.operators.skew import lookup_join
+from tunekin.sources.checkpoints import Saved, checkpoint, release, save
 
 VIEWS = ("content", "metadata")
 _INPUTS = ("text", "source", "lang", "n_chars")
@@ -33,7 +34,7 @@ _VIEW_PENALTY, _CALIBRATION_PENALTY = 2.0, 0.01
 
 @dataclass(frozen=True)
 class CoTraining:
-    """The settings of training. The driver holds at most `max_labelled + 2 * rounds * per_round` feature rows."""
+    """The settings of training, which gathers at most `max_labelled + 2 * rounds * per_round` feature rows."""
 
     # Labelled documents to fit on, chosen by a hash of the id if there are more.
     max_labelled: int = 20_000
@@ -109,7 +110,7 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
 
     unlabelled = examples.where("quality IS NULL")
     for _ in range(settings.rounds if len(truth) else 0):
-        picks = save(_surest(unlabelled, [lesson.fit() for lesson in lessons], truth.mean(), settings))
+        picks = _surest(unlabelled, [lesson.fit() for lesson in lessons], truth.mean(), settings)
         if not picks.rows:
             break
         taught = _fetch(unlabelled, picks.frame, "text_tag").sort_by("text_tag")
@@ -189,16 +190,20 @@ def _calibrate(logits: np.ndarray, truth: np.ndarray) -> Logistic:
     return fit_logistic(logits, softened, np.ones(len(truth)), _CALIBRATION_PENALTY)
 
 
-def _surest(unlabelled: DataFrame, classifiers: list[Logistic], good_share: float, settings: CoTraining) -> DataFrame:
+def _surest(unlabelled: DataFrame, classifiers: list[Logistic], good_share: float, settings: CoTraining) -> Saved:
     """(`text_tag`, `teacher`, `verdict`) for the texts that each view is surest about, among all unlabelled ones."""
     features = unlabelled.select("text_tag", *VIEWS)
     opinions = map_batches(features, partial(_opinions, classifiers), "text_tag long, teacher int, logit double")
     sure = opinions.where(F.abs("logit") >= math.log(settings.confidence / (1 - settings.confidence)))
-    verdict = (F.col("logit") > 0).cast("double").alias("verdict")
-    texts = sure.groupBy("text_tag", "teacher", verdict).agg(F.max(F.abs("logit")).alias("margin"))
-    ranked = top_k(texts, ["teacher", "verdict"], [F.desc("margin"), "text_tag"], settings.per_round, "rank")
-    share = F.when(F.col("verdict") == 1, float(good_share)).otherwise(float(1 - good_share))
-    return ranked.where(F.col("rank") <= share * settings.per_round).select("text_tag", "teacher", "verdict")
+    texts = checkpoint(sure.groupBy("text_tag", "teacher").agg(F.max("logit").alias("logit")))
+    picks = []
+    for teacher, (verdict, share) in product(range(len(VIEWS)), enumerate([1 - good_share, good_share])):
+        margin = F.col("logit") * (2 * verdict - 1)
+        held = texts.where((F.col("teacher") == teacher) & (margin > 0)).withColumn("verdict", F.lit(verdict))
+        picks.append(held.orderBy(margin.desc(), "text_tag").limit(int(share * settings.per_round)).drop("logit"))
+    surest = save(reduce(DataFrame.union, picks))
+    release(texts)
+    return surest
 
 
 def _opinions(classifiers: list[Logistic], batches: Batches) -> Batches:

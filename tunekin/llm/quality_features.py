@@ -9,14 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tunekin.llm.arrays import from_binary, mix, offsets_of, run_starts, run_sums, split_words
+from tunekin.llm.arrays import from_binary, hash_buckets, run_starts, split_words
 
 # Each punctuation mark is a kind of its own. Small letters and all bytes beyond ASCII are kind 0.
 _KINDS = [string.ascii_uppercase, string.digits, "".join(map(chr, range(32))), " ", *string.punctuation]
 _KIND_OF_BYTE = np.array([sum(n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind) for byte in range(256)])
 _WORD_BUCKETS = 64
 _FIELD_BUCKETS = 32
-_REPETITION_MEASURES, _FORM_MEASURES = 8, 15
+# Scaled down like this, a source or language needs many labels before it sways a verdict.
+_FIELD_WEIGHT = 0.03
+# Beyond this share a word is repeated, and which word it is should not matter.
+_MAX_WORD_SHARE = 0.1
+_BENDS = np.arange(0, 4, 0.1)
+_REPETITION_MEASURES, _FORM_MEASURES = 8, 5 + 3 * len(_BENDS)
 
 WIDTHS = (len(_KINDS) + 1 + _WORD_BUCKETS + _REPETITION_MEASURES, _FORM_MEASURES + 2 * _FIELD_BUCKETS)
 
@@ -34,7 +39,7 @@ def _content(texts: pa.Array) -> np.ndarray:
     characters = _shares(_KIND_OF_BYTE[data], sizes, len(_KINDS) + 1)
 
     words, codes, lengths = split_words(pc.ascii_lower(texts))
-    vocabulary = _shares(_buckets(words, _WORD_BUCKETS)[codes], lengths, _WORD_BUCKETS)
+    vocabulary = _shares(hash_buckets(words, _WORD_BUCKETS)[codes], lengths, _WORD_BUCKETS).clip(max=_MAX_WORD_SHARE)
 
     owners = np.repeat(np.arange(count), lengths)
     base = len(words) + 1
@@ -50,18 +55,12 @@ def _metadata(texts: pa.Array, sources: pa.Array, languages: pa.Array, sizes: pa
     form = [(len(page), len(zlib.compress(page, 1)), page.count(b"\n"), page.count(b" ")) for page in pages]
     stored, compressed, lines, blanks = np.log1p(np.array(form).reshape(-1, 4)).T
     declared = np.log1p(np.maximum(pc.coalesce(sizes, pc.utf8_length(texts)).to_numpy(), 0))
-    measures = np.column_stack([stored, stored - compressed, stored - lines, stored - blanks])
-    # Good pages are ordinary in form, and poor ones lie to either side. Products let a linear model see that.
-    left, right = np.triu_indices(measures.shape[1])
-    fields = [np.eye(_FIELD_BUCKETS)[_buckets(field.fill_null(""), _FIELD_BUCKETS)] for field in (sources, languages)]
-    return np.column_stack([measures, measures[:, left] * measures[:, right], declared, *fields])
-
-
-def _buckets(strings: pa.Array, buckets: int) -> np.ndarray:
-    """A hash of each string, as the sum of hashes of its bytes at their places."""
-    data, lengths = from_binary(strings)
-    places = np.arange(len(data)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    return run_sums(mix(places * 256 + data).view(np.int64), lengths) % buckets
+    ratios = stored[:, None] - np.column_stack([compressed, lines, blanks])
+    # Good pages are ordinary in form, and poor ones lie to either side. Bends let a linear model see that.
+    bends = np.clip(ratios[:, :, None] - _BENDS, 0, _BENDS[1]).reshape(len(pages), -1)
+    one_hot = np.eye(_FIELD_BUCKETS) * _FIELD_WEIGHT
+    fields = [one_hot[hash_buckets(field.fill_null(""), _FIELD_BUCKETS)] for field in (sources, languages)]
+    return np.column_stack([stored, declared, ratios, bends, *fields])
 
 
 def _shares(classes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
