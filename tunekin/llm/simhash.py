@@ -6,7 +6,7 @@ some segment, so looking up small Hamming balls around each segment finds every
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
@@ -86,7 +86,8 @@ def hamming_links(prints: DataFrame, max_distance: int, segments: int = 2, crowd
     bucket = ["segment", "value"]
     crowded = save(table.groupBy(*bucket).count().where(F.col("count") > crowd).select(*bucket))
     quiet_probes, quiet_table = (side.join(crowded.lookup, bucket, "left_anti") for side in (probes, table))
-    found = [quiet_probes.join(quiet_table, bucket).select("node", "other")]
+    # Spark's size estimates ignore that probes outnumber fingerprints, and might have them broadcast.
+    found = [quiet_probes.join(quiet_table.hint("merge"), bucket).select("node", "other")]
     if crowded.rows:
         in_crowds = probes.join(crowded.lookup, bucket, "left_semi").repartition("node")
         completed = _completions(in_crowds, bits, max_distance)
@@ -105,12 +106,12 @@ def _completions(probes: DataFrame, bits: list[range], max_distance: int) -> Dat
     return probes.withColumn("further", further).selectExpr("node", "node ^ flips ^ further AS other")
 
 
-def _ball(bits, radius: int) -> Column:
+def _ball(bits: Sequence[int], radius: int) -> Column:
     """All masks of at most `radius` of these bits."""
     return long_array(_signed(chosen) for count in range(radius + 1) for chosen in combinations(bits, count))
 
 
-def _signed(bits) -> int:
+def _signed(bits: Sequence[int]) -> int:
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
