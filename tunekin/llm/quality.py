@@ -28,6 +28,7 @@ VIEWS = ("content", "metadata")
 _INPUTS = ("text", "source", "lang", "n_chars")
 _SCORES = ("content_score", "metadata_score", "score")
 _FOLDS = 4
+_ROWS_AT_ONCE = 2048
 # Ridge penalties on standardised features, for the views' many features and for the few of calibration.
 _VIEW_PENALTY, _CALIBRATION_PENALTY = 2.0, 0.01
 
@@ -163,7 +164,9 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray,
         return Logistic(np.zeros(features.shape[1]), 0.0)
     # The floor keeps a feature that hardly varied in training from deciding alone when it does vary.
     centre, scale = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 0.05)
-    design = np.column_stack([(features - centre) / scale, np.ones(len(targets))])
+    design = np.column_stack([features, np.ones(len(targets))])
+    design[:, :-1] -= centre
+    design[:, :-1] /= scale
     ridge = np.append(np.full(len(centre), penalty), 1e-3)
 
     def loss(coefficients: np.ndarray) -> float:
@@ -173,9 +176,12 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray,
     coefficients, gain = np.zeros(len(ridge)), math.inf
     while gain > 1e-6 * len(targets):
         chances, before = _sigmoid(design @ coefficients), loss(coefficients)
-        scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
+        spreads, curvature = np.sqrt(weights * chances * (1 - chances))[:, None], np.diag(ridge)
+        for start in range(0, len(targets), _ROWS_AT_ONCE):
+            scaled = design[start : start + _ROWS_AT_ONCE] * spreads[start : start + _ROWS_AT_ONCE]
+            curvature += scaled.T @ scaled
         gradient = design.T @ (weights * (chances - targets)) + ridge * coefficients
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+        step = np.linalg.solve(curvature, gradient)
         while (gain := before - loss(coefficients - step)) < 0:
             step /= 2
         coefficients -= step
