@@ -21,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunekin.llm.arrays import offsets_of, spans, to_lists
+from tunekin.llm.arrays import offsets_of, spans, stable_order, to_lists
 from tunekin.llm.workers import per_batch, supply_library
 from tunekin.operators.skew import top_k
 from tunekin.sources.checkpoints import Saved, save
 
-SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4_096
+SHARD_ROWS = 65_536
+BLOCK_QUERIES = 32_768
 MAX_PARTITIONS = 100_000
 _ROWS_AT_ONCE = 256
 # Permutations see only directions. Vectors compete for reranking with those whose norm is within about this ratio.
@@ -130,8 +130,8 @@ def _permutations(pivots: np.ndarray, length: int, embeddings: pa.Array) -> pa.L
 
 def _by_footrule(pivots: int, share: float, least: int, shard: pa.Table, block: pa.Table) -> Found:
     """For each query of `block`, the rows of `shard` that are nearest by footrule distance within their norm band."""
-    posted, asked = (_matrix(side["permutation"]).astype(np.int64) for side in (shard, block))
-    by_pivot = np.argsort(posted.ravel(), kind="stable")
+    posted, asked = (pc.list_flatten(side["permutation"]).to_numpy().reshape(len(side), -1) for side in (shard, block))
+    by_pivot = stable_order(posted.ravel())
     file_rows, file_places = np.divmod(by_pivot, posted.shape[1])
     file_sizes = np.bincount(posted.ravel(), minlength=pivots)
     file_starts = offsets_of(file_sizes)
