@@ -10,18 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, documents, odd_rows, tokenizer_path
-from tunekin.llm import packing
 from tunekin.llm.packing import assemble_sequences, best_fit, packing_plan
 from tunekin.llm.tokens import token_pieces
 
 pytestmark = pytest.mark.side_by_side
 
 
-@pytest.fixture(autouse=True)
-def short_ranges(monkeypatch):
-    monkeypatch.setattr(packing, "RANGE_IDS", 100)
-
-
 def plain_pieces(rows, name, capacity):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     for doc_id, text in rows:
@@ -83,7 +77,8 @@ def test_needs_hardly_more_sequences_than_sequential_best_fit(spark, kind):
     rng = random.Random(kind)
     lengths = [LENGTHS[kind](rng) for _ in range(3000)]
     placed = best_fit(pieces_frame(spark, lengths), 1000).collect()
-    assert sorted((row.doc_id, row.length, row.id) for row in placed) == [(*pair, "mine") for pair in enumerate(lengths)]
+    assert sorted((row.doc_id, row.length) for row in placed) == list(enumerate(lengths))
+    assert {(row.id, row.size, row.row) for row in placed} == {("mine",) * 3}
     assert len(sequence_lengths(placed, 1000)) <= 1.01 * sequential_best_fit(lengths, 1000)
 
 

@@ -20,8 +20,7 @@ from tunekin.llm.ordering import with_running_totals
 from tunekin.llm.tokens import token_pieces, tokenizer_file
 from tunekin.sources.checkpoints import Saved, checkpoint, release, save
 
-# A range of the sort order holds one size and this many consecutive ids, so a common size is swept by many tasks.
-RANGE_IDS = 250_000
+# A range of the sort order holds one size and one stretch of ids, so a common size is swept by many tasks.
 _RANGE = ("size", "is_gap", "stretch")
 
 
@@ -69,14 +68,16 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _assign(pieces: DataFrame, count: int, capacity: int) -> DataFrame:
     """The `sequence_id` for each `id` of `count` pieces, which are numbered by falling `size`."""
+    spark = pieces.sparkSession
     # No two pieces above half the capacity share a sequence, so each starts one under its own id.
     large, small = pieces.where(f"2 * size > {capacity}"), pieces.where(f"2 * size <= {capacity}")
     homes = [large.selectExpr("id", "id AS sequence_id")]
     gaps = large.selectExpr(f"{capacity} - size AS size", "id", "true AS is_gap")
     state, next_id = gaps.union(small.selectExpr("size", "id", "false")), count
+    stretch_ids = count // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
 
     while True:
-        state = state.withColumn("stretch", F.expr(f"id div {RANGE_IDS}"))
+        state = state.withColumn("stretch", F.expr(f"id div {stretch_ids}"))
         # Pieces of one size have consecutive ids and are matched in order, so ranges are few beside the rows.
         ranges = state.groupBy(*_RANGE).count().toArrow().to_pandas()
         waiting = ranges["size"][~ranges["is_gap"]]
@@ -85,7 +86,7 @@ def _assign(pieces: DataFrame, count: int, capacity: int) -> DataFrame:
         smallest, largest = int(waiting.min()), int(waiting.max())
 
         opened = _missing_sequences(ranges, capacity)
-        empty_gaps, empty_ranges = _empty_sequences(pieces.sparkSession, next_id, opened, capacity)
+        empty_gaps, empty_ranges = _empty_sequences(spark, range(next_id, next_id + opened), stretch_ids, capacity)
         next_id += opened
         state = state.where(F.col("size") >= smallest).unionByName(empty_gaps)
         ranges = pd.concat([ranges[ranges["size"] >= smallest], empty_ranges], ignore_index=True)
@@ -102,12 +103,14 @@ def _missing_sequences(ranges: pd.DataFrame, capacity: int) -> int:
     return max(0, -(-int(shortfall) // capacity))
 
 
-def _empty_sequences(spark: SparkSession, first: int, count: int, capacity: int) -> tuple[DataFrame, pd.DataFrame]:
-    """Gaps of the full capacity with consecutive ids, and the ranges that they fill."""
-    stretches = np.arange(first // RANGE_IDS, (first + count) // RANGE_IDS + 1)
-    counts = np.diff(np.clip(np.append(stretches, stretches[-1] + 1) * RANGE_IDS, first, first + count))
-    gaps = spark.range(first, first + count, numPartitions=len(stretches)).selectExpr(
-        f"{capacity}L AS size", "id", "true AS is_gap", f"id div {RANGE_IDS} AS stretch"
+def _empty_sequences(
+    spark: SparkSession, ids: range, stretch_ids: int, capacity: int
+) -> tuple[DataFrame, pd.DataFrame]:
+    """Gaps of the full capacity with these `ids`, and the ranges that they fill."""
+    stretches = np.arange(ids.start // stretch_ids, ids.stop // stretch_ids + 1)
+    counts = np.diff(np.clip(np.append(stretches, stretches[-1] + 1) * stretch_ids, ids.start, ids.stop))
+    gaps = spark.range(ids.start, ids.stop).selectExpr(
+        f"{capacity}L AS size", "id", "true AS is_gap", f"id div {stretch_ids} AS stretch"
     )
     return gaps, pd.DataFrame({"size": capacity, "is_gap": True, "stretch": stretches, "count": counts})
 
