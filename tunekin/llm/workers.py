@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -47,18 +49,36 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(context)
 
 
+def return_free_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise idle at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package, whose batches are cast to `schema`."""
     supply_library(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     in_arrow = to_arrow_schema(columns)
-    return rows.mapInArrow(lambda batches: (batch.cast(in_arrow) for batch in function(batches)), columns)
+
+    def in_task(batches: Batches) -> Batches:
+        yield from (batch.cast(in_arrow) for batch in function(batches))
+        return_free_memory()
+
+    return rows.mapInArrow(in_task, columns)
 
 
 def per_batch(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that calls `function` with an Arrow array for each of its columns."""
     supply_library(spark)
-    return F.arrow_udf(lambda *columns: function(*columns), result_type)
+
+    def in_task(*columns: pa.Array) -> pa.Array:
+        result = function(*columns)
+        return_free_memory()
+        return result
+
+    return F.arrow_udf(lambda *columns: in_task(*columns), result_type)
 
 
 def per_text(
