@@ -55,6 +55,14 @@ def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
     assert bag(pieces.collect()) == bag(plain_pieces(odd_rows(), name, 64))
 
 
+def test_case_and_punctuation_are_encoded_as_the_tokenizer_does(spark):
+    rng = random.Random(4)
+    parts = ["ka", "Lo", "J", "\N{COMBINING CARON}", "É", "'s", "7", "<|endoftext|>", *".,;:!?~-", *" " * 8]
+    rows = [(number, "".join(rng.choices(parts, k=60))) for number in range(300)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_path("word_bpe_49k.json"), 64, 1, by_word=True)
+    assert bag(pieces.collect()) == bag(plain_pieces(rows, "word_bpe_49k.json", 64))
+
+
 def test_odd_documents_are_each_placed_once(spark):
     placed = packing_plan(documents(spark, odd_rows()), capacity=512).collect()
     wanted = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(odd_rows(), "word_bpe_49k.json", 512)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -23,6 +24,7 @@ _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 200
 _SEPARATOR = "~"
+_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,8 +39,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     little-endian 32-bit numbers. A null or empty text is the end id alone. Repeated rows each give their pieces, and
     other columns are ignored. Executors do not need the `tokenizers` file.
 
-    `by_word` is for tokenizers that drop white space and encode each word on its own. Distinct words are then encoded
-    once, which gives the same ids several times as fast.
+    `by_word` is for tokenizers that lower case, drop white space, and encode each word and the punctuation after it on
+    their own. Distinct words are then encoded once, which gives the same ids several times as fast.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -84,6 +86,13 @@ class _Encoder:
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, codes, lengths = split_words(texts.cast(pa.string()))
+        parts = pa.concat_arrays(_stems_and_marks(words)).dictionary_encode()
+        in_pairs = self._recall(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        occurrences = pa.ListArray.from_arrays(in_pairs.offsets[::2], in_pairs.values).take(codes)
+        return occurrences.flatten().to_numpy(), run_sums(pc.list_value_length(occurrences).to_numpy(), lengths)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct `words`, of which only those that are not remembered are encoded."""
         # The few words of the batch make a smaller hash table than the many remembered ones.
         needed_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -91,24 +100,32 @@ class _Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
 
-        known = pa.concat_arrays([self._ids, *self._encode_words(words.take(new).to_pylist())])
+        known = pa.concat_arrays([self._ids, self._encode_words(words.take(new).to_pylist())])
         if len(known) <= _REMEMBERED_WORDS and known.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), known
-        occurrences = known.take(places).take(codes)
-        return occurrences.flatten().to_numpy(), run_sums(pc.list_value_length(occurrences).to_numpy(), lengths)
+        return known.take(places)
 
-    def _encode_words(self, words: list[str]) -> Iterator[pa.ListArray]:
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Lists of each word's ids. Words go in together, between separators, unless their own ids look like one."""
         separator, _ = self.encode([_SEPARATOR])
+        groups = [self.encode([])]
         for start in range(0, len(words), _WORDS_PER_CALL):
             group = words[start : start + _WORDS_PER_CALL]
             ids, _ = self.encode([f" {_SEPARATOR} ".join(group)])
-            marks = np.flatnonzero(np.isin(ids, separator))
-            if len(separator) == 1 and len(marks) == len(group) - 1:
-                ids, lengths = np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+            if len(separator) == 1 and len(ends := np.flatnonzero(ids == separator)) == len(group) - 1:
+                groups.append((ids[ids != separator], np.diff(ends, prepend=-1, append=len(ids)) - 1))
             else:
-                ids, lengths = self.encode(group)
-            yield to_lists(ids, offsets_of(lengths))
+                groups.append(self.encode(group))
+        ids, lengths = map(np.concatenate, zip(*groups))
+        return to_lists(ids, offsets_of(lengths))
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Split words of ASCII letters into their lower case and closing punctuation. Any other word is its own stem."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    is_plain = pc.ascii_is_alpha(stems)
+    marks = pc.ascii_ltrim(words, string.ascii_letters)
+    return [pc.if_else(is_plain, pc.ascii_lower(stems), words), pc.if_else(is_plain, marks, "")]
 
 
 @lru_cache(maxsize=1)
