@@ -62,6 +62,38 @@ def test_a_tenth_of_the_vectors_hold_nearly_all_the_nearest(spark, make):
     assert index.recall(queries, found, 10) == pytest.approx(recall)
 
 
+def near_copies(rng, centre):
+    return centre + rng.normal(0, 0.01, (2000, 48))
+
+
+def scaled_copies(rng, centre):
+    return centre * rng.uniform(0.9, 1.1, (2000, 1))
+
+
+def loose_cluster(rng, centre):
+    members = centre + rng.normal(0, 0.1, (2000, 48))
+    return scaled_copies(rng, members / np.linalg.norm(members, axis=1, keepdims=True))
+
+
+@pytest.mark.parametrize(("make", "group_recall"), [(near_copies, 1), (scaled_copies, 1), (loose_cluster, 0.98)])
+def test_a_group_larger_than_the_shortlist_keeps_its_nearest(spark, make, group_recall):
+    rng = np.random.default_rng(7)
+    vectors = spread_evenly(rng).astype(np.float32)
+    vectors[::3] = make(rng, vectors[0])
+    table = vectors_frame(spark, enumerate(vectors))
+    found = build_index(table).search(table.where("vec_id % 50 = 0"), 20).toPandas()
+    assert true_recall(found, vectors, range(0, 6000, 150), 20) >= group_recall
+    assert true_recall(found, vectors, range(0, 6000, 50), 20) >= 0.95
+
+
+def test_copies_do_not_crowd_out_the_nearest_of_a_query_beside_them(spark):
+    vectors = a_third_are_copies(np.random.default_rng(7)).astype(np.float32)
+    beside = np.flatnonzero(np.abs(vectors @ vectors[0] - 0.3) < 0.03).tolist()
+    table = vectors_frame(spark, enumerate(vectors))
+    found = build_index(table).search(table.where(table.vec_id.isin(beside)), 20).toPandas()
+    assert true_recall(found, vectors, beside, 20) >= 0.95
+
+
 def test_on_the_sample_embeddings(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").toPandas()
     vectors = np.stack(table.embedding).astype(np.float32)

@@ -2,7 +2,10 @@
 
 A vector is represented by its nearest pivots in order, and posted in the inverted file of each. Vectors that are near
 each other see the pivots in much the same order, so a query ranks the vectors in its own pivots' files by Spearman's
-footrule distance, and computes true inner products only for the best of them.
+footrule distance, and computes true inner products in that order for as long as it keeps meeting good ones.
+
+Near copies see the pivots alike, so the footrule cannot rank them. However many they are, each is scored unless a bound
+proves that it is not among the best, and they take no place in the shortlist from other vectors.
 
 The index is split into shards by a hash of the id, each with inverted files of its own. A pivot or a vector that is
 common therefore weighs on all shards alike. Queries visit the shards in blocks.
@@ -32,8 +35,16 @@ MAX_PARTITIONS = 100_000
 _ROWS_AT_ONCE = 256
 # Permutations see only directions. Vectors compete for reranking with those whose norm is within about this ratio.
 _NORM_BAND = 1.25
+# Directions with at least this cosine are near copies.
+_COPY_COSINE = 0.9
+# A shortlist doubles while its later half holds more than this share of its best rows.
+_LATE_SHARE = 0.15
+# That share is taken of the best k rows, but of no fewer than these, since a handful would leave it to chance.
+_MIN_LEADERS = 20
 
-Found = Iterator[tuple[int, np.ndarray]]
+# Rows of a shard, and their inner products with one query.
+Scored = tuple[np.ndarray, np.ndarray]
+Found = Iterator[Scored]
 
 
 @dataclass(frozen=True)
@@ -48,12 +59,13 @@ class PermutationIndex:
     ) -> DataFrame:
         """(`query_id`, `rank`, `vec_id`, `score`) for the `k` largest inner products found for each query.
 
-        A query reads the files of its `query_pivots` nearest pivots. It reranks `rerank_share` of each shard, and at
-        least `min_rerank` vectors. Scores are exact, in double precision; ties go to the smaller id, and the entry with
-        the query's own id is left out. `queries` has the columns of the indexed table, and follows the same rules.
+        A query reads the files of its `query_pivots` nearest pivots. It first reranks `rerank_share` of each shard, and
+        at least `min_rerank` vectors, and goes on, up to the whole shard, while good ones still come late. Scores are
+        exact, in double precision; ties go to the smaller id, and the entry with the query's own id is left out.
+        `queries` has the columns of the indexed table, and follows the same rules.
         """
         asked = _with_permutations(_usable(queries).frame, self.pivots, query_pivots)
-        return self._visit(asked, k, partial(_by_footrule, len(self.pivots), rerank_share, max(min_rerank, k + 1)))
+        return self._visit(asked, k, partial(_by_footrule, len(self.pivots), rerank_share, max(min_rerank, k + 1), k))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """What `search` approximates, by scoring every entry."""
@@ -90,14 +102,14 @@ class PermutationIndex:
 def build_index(vectors: DataFrame, pivots: int = 4096, posted_pivots: int = 32) -> PermutationIndex:
     """Index every (`vec_id`, `embedding`) under its `posted_pivots` nearest pivots. Other columns are ignored.
 
-    The pivots are the directions of a sample of at most `pivots` distinct vectors, drawn by hash. A vector takes no
-    part if it or its id is null, or if it is zero or has a null or non-finite component. Short vectors count as padded
-    with zeros. Rows that repeat an id are one entry, with the vector that sorts last.
+    The pivots are the directions of a sample of at most `pivots` distinct vectors, drawn by hash, in which near copies
+    count once. A vector takes no part if it or its id is null, or if it is zero or has a null or non-finite component.
+    Short vectors count as padded with zeros. Rows that repeat an id are one entry, with the vector that sorts last.
     """
     usable = _usable(vectors)
     distinct = usable.frame.select("embedding").distinct()
     sample = distinct.orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).toArrow()["embedding"]
-    directions = _directions(_matrix(sample, usable.metrics["dimensions"] or 1))
+    directions = _without_near_copies(_directions(_matrix(sample, usable.metrics["dimensions"] or 1)))
     return PermutationIndex(directions, save(_with_permutations(usable.frame, directions, posted_pivots)))
 
 
@@ -111,6 +123,16 @@ def _usable(vectors: DataFrame) -> Saved:
     return save(entries, dimensions=F.max(F.size("embedding")))
 
 
+def _without_near_copies(directions: np.ndarray) -> np.ndarray:
+    """The directions that are near no earlier one. A large group would otherwise fill whole permutations by itself."""
+    is_new = np.ones(len(directions), bool)
+    for start in range(0, len(directions), _ROWS_AT_ONCE):
+        stop = start + _ROWS_AT_ONCE
+        is_near = directions[start:stop] @ directions[:stop].T >= _COPY_COSINE
+        is_new[start:stop] = ~np.tril(is_near, start - 1).any(axis=1)
+    return directions[is_new]
+
+
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
     permute = per_batch(vectors.sparkSession, partial(_permutations, pivots, min(length, len(pivots))), "array<int>")
     return vectors.withColumn("permutation", permute("embedding"))
@@ -128,45 +150,105 @@ def _permutations(pivots: np.ndarray, length: int, embeddings: pa.Array) -> pa.L
     return to_lists(permutations.ravel(), np.arange(len(directions) + 1) * length)
 
 
-def _by_footrule(pivots: int, share: float, least: int, shard: pa.Table, block: pa.Table) -> Found:
-    """For each query of `block`, the rows of `shard` that are nearest by footrule distance within their norm band."""
+class _NearCopies:
+    """The `rows` of a shard that share their nearest pivot with others and lie close to the mean direction of those."""
+
+    def __init__(self, vectors: np.ndarray, nearest_pivots: np.ndarray):
+        directions, sizes = _directions(vectors), np.bincount(nearest_pivots)
+        sums = np.zeros((len(sizes), vectors.shape[1]))
+        np.add.at(sums, nearest_pivots, directions)
+        centres = _directions(sums)
+        is_close = np.einsum("ij,ij->i", directions, centres[nearest_pivots]) >= _COPY_COSINE
+        self.rows = np.flatnonzero(is_close & (sizes[nearest_pivots] > 1))
+
+        used, self._groups = np.unique(nearest_pivots[self.rows], return_inverse=True)
+        self._centres = centres[used].astype(float)
+        copies, own_centres = vectors[self.rows], self._centres[self._groups]
+        self._along = np.einsum("ij,ij->i", copies, own_centres)
+        # The second term keeps the bounds true under rounding.
+        self._across = _norms(copies - self._along[:, None] * own_centres) + 1e-9 * self._along
+
+    def contenders(self, query: np.ndarray, other_scores: np.ndarray, places: int) -> np.ndarray:
+        """All of the rows that could take one of the first `places`, against each other and `other_scores`.
+
+        A row's part along its centre gives its score, to within the length of the rest times that of the query.
+        """
+        estimates, errors = self._along * (self._centres @ query)[self._groups], self._across * _norms(query)
+        assured = _nth_largest(np.concatenate([other_scores, estimates - errors]), places)
+        return self.rows[estimates + errors >= assured]
+
+
+def _by_footrule(pivots: int, share: float, least: int, k: int, shard: pa.Table, block: pa.Table) -> Found:
+    """For each query of `block`, the shortlist of each norm band of `shard`, and the near copies that could beat it."""
     posted, asked = (pc.list_flatten(side["permutation"]).to_numpy().reshape(len(side), -1) for side in (shard, block))
     by_pivot = stable_order(posted.ravel())
     file_rows, file_places = np.divmod(by_pivot, posted.shape[1])
     file_sizes = np.bincount(posted.ravel(), minlength=pivots)
     file_starts = offsets_of(file_sizes)
 
-    levels = np.round(_log_norms(_matrix(shard["embedding"])) / math.log(_NORM_BAND))
-    bands = [np.flatnonzero(levels == level) for level in np.unique(levels)]
+    vectors = _matrix(shard["embedding"])
+    copies = _NearCopies(vectors, posted[:, 0])
+    levels = np.round(np.log(_norms(vectors)) / math.log(_NORM_BAND))
+    whole_bands = (np.flatnonzero(levels == level) for level in np.unique(levels))
+    bands = [(np.setdiff1d(band, copies.rows), max(math.ceil(share * len(band)), least)) for band in whole_bands]
     # A pivot that is not among the query's counts as lying just beyond them.
     beyond = max(asked.shape[1], posted.shape[1])
-    farthest = (beyond - np.arange(posted.shape[1])).sum()
-    for query, permutation in enumerate(asked):
+    for query, permutation in zip(_matrix(block["embedding"], vectors.shape[1]), asked):
         postings = spans(file_starts[permutation], file_sizes[permutation])
         places, own_places = file_places[postings], np.repeat(np.arange(len(permutation)), file_sizes[permutation])
         savings = np.bincount(file_rows[postings], beyond - places - np.abs(own_places - places), len(shard))
-        by_distance_and_id = (farthest - savings.astype(np.int64)) * len(shard) + np.arange(len(shard))
-        shortlists = []
-        for band in bands:
-            count = min(max(math.ceil(share * len(band)), least), len(band))
-            shortlists.append(np.partition(by_distance_and_id[band], count - 1)[:count] % len(shard))
-        yield query, np.concatenate(shortlists)
+        score = partial(_scored, vectors, query)
+        rows, scores = _joined([_shortlist(band, savings[band], count, k, score) for band, count in bands])
+        # One of the places may go to the query's own entry.
+        yield _joined([(rows, scores), score(copies.contenders(query, scores, k + 1))])
+
+
+def _shortlist(band: np.ndarray, savings: np.ndarray, count: int, k: int, score: Callable[..., Scored]) -> Scored:
+    """The `count` rows of `band` that save the most footrule distance, doubled for as long as good rows come late.
+
+    Rows at the same distance are taken together.
+    """
+    slices, taken_savings, reached = [], savings[:0], math.inf
+    while True:
+        cut_off = _nth_largest(savings, count)
+        fresh = np.flatnonzero((savings >= cut_off) & (savings < reached))
+        slices.append(score(band[fresh]))
+        rows, scores = _joined(slices)
+        if len(rows) == len(band):
+            return rows, scores
+        taken_savings = np.concatenate([taken_savings, savings[fresh]])
+        leaders = taken_savings[scores >= _nth_largest(scores, max(k, _MIN_LEADERS))]
+        if np.mean(leaders <= _nth_largest(taken_savings, len(rows) // 2 + 1)) <= _LATE_SHARE:
+            return rows, scores
+        count, reached = 2 * len(rows), cut_off
 
 
 def _everything(shard: pa.Table, block: pa.Table) -> Found:
-    return ((query, np.arange(len(shard))) for query in range(len(block)))
+    vectors = _matrix(shard["embedding"])
+    return (_scored(vectors, query, np.arange(len(shard))) for query in _matrix(block["embedding"], vectors.shape[1]))
+
+
+def _scored(vectors: np.ndarray, query: np.ndarray, rows: np.ndarray) -> Scored:
+    # Unlike a matrix product, this gives copies of a vector exactly equal scores wherever they stand.
+    return rows, np.einsum("ij,j->i", vectors[rows], query)
+
+
+def _joined(slices: list[Scored]) -> Scored:
+    return tuple(map(np.concatenate, zip(*slices)))
+
+
+def _nth_largest(values: np.ndarray, n: int) -> float:
+    """The value that `n` of `values` reach, or minus infinity if there are fewer."""
+    return np.partition(values, -n)[-n] if len(values) >= n else -math.inf
 
 
 def _rerank(shard: pa.Table, block: pa.Table, k: int, shortlist: Callable[[pa.Table, pa.Table], Found]) -> pa.Table:
     ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    vectors = _matrix(shard["embedding"])
-    queries = _matrix(block["embedding"], vectors.shape[1])
     results = [(ids[:0], ids[:0], np.zeros(0))]
-    for query, rows in shortlist(shard, block) if len(shard) and len(block) else ():
-        rows = rows[ids[rows] != query_ids[query]]
-        # Unlike a matrix product, this gives copies of a vector exactly equal scores wherever they stand.
-        scores = np.einsum("ij,j->i", vectors[rows], queries[query])
-        leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
+    for query, (rows, scores) in enumerate(shortlist(shard, block) if len(shard) and len(block) else ()):
+        is_other = ids[rows] != query_ids[query]
+        rows, scores = rows[is_other], scores[is_other]
+        leading = np.flatnonzero(scores >= _nth_largest(scores, k))
         best = leading[np.lexsort((rows[leading], -scores[leading]))[:k]]
         results.append((np.full(len(best), query_ids[query]), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*results))), names=["query_id", "vec_id", "score"])
@@ -180,8 +262,8 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.n
     return matrix[:, :width]
 
 
-def _log_norms(vectors: np.ndarray) -> np.ndarray:
-    return np.log(np.hypot.reduce(vectors, axis=1, initial=0))
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=-1, initial=0)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
