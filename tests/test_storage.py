@@ -1,6 +1,7 @@
 """Stored tables, checkpoints and the checks on inputs."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -91,6 +92,26 @@ def test_a_bucketed_table_follows_a_dictionary_and_reads_only_touched_buckets(sp
     assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in near.inputFiles()) < len(expected) / 2
 
 
+def test_spark_prunes_the_buckets_even_where_they_are_empty(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(stored, "BUCKET_ROWS", 20)
+    table = StoredTable(spark, str(tmp_path), bucket_by=["key"]).replace(spark.range(300).selectExpr("7L AS key", "id"))
+    for first, stop, rows in [(0, 0, 0), (0, 1, 0), (7, 8, 300), (0, 100, 300)]:
+        near = table.read_near(spark.range(first, stop).toDF("key"))
+        assert rows_of(near) == [(7, number) for number in range(rows)]
+    near.explain("formatted")
+    assert re.search(r"PartitionFilters: .*_bucket", capsys.readouterr().out)
+
+
+def test_a_missing_bucketed_part_is_not_taken_for_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUCKET_ROWS", 20)
+    table = StoredTable(spark, str(tmp_path), bucket_by=["id"]).replace(spark.range(50))
+    expired = table._current()
+    table.replace(spark.range(1)).replace(spark.range(1))
+    monkeypatch.setattr(table, "_current", lambda: expired)
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        table.read_near(spark.range(3))
+
+
 def test_a_loop_keeps_only_its_last_two_passes(spark):
     lasting, folders = checkpoint(spark.range(3)), []
     frame = lasting

@@ -7,8 +7,10 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -192,18 +194,24 @@ class StoredTable:
         return compared.where("_newest IS NULL OR _version = _newest").select(rows.columns)
 
     def _scan(self, version: _Version, parts: list[_Part], buckets: list[int] | None) -> DataFrame:
-        folders = []
-        for part in parts:
-            if buckets is None or part.buckets == 1:
-                folders.append(part.name)
-            else:
-                touched = {f"{part.name}/_bucket={bucket % part.buckets}" for bucket in buckets}
-                folders += [folder for folder in touched if self._files.exists(self._at(folder))]
         schema = StructType.fromJson(version.schema).add("_removed", "boolean").add("_version", "integer")
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        scans = [self._scan_buckets(schema, part, buckets) for part in parts if buckets and part.buckets > 1]
+        if whole := [f"{self.path}/{part.name}" for part in parts if buckets is None or part.buckets == 1]:
+            scans.append(self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*whole))
+        return reduce(DataFrame.unionByName, scans) if scans else self.spark.createDataFrame([], schema).limit(0)
+
+    def _scan_buckets(self, schema: StructType, part: _Part, buckets: list[int]) -> DataFrame:
+        folder, touched = f"{self.path}/{part.name}", sorted({bucket % part.buckets for bucket in buckets})
+        reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "long")).option("basePath", folder)
+        try:
+            # Without the pattern, Spark would list the files of every bucket before it prunes.
+            rows = reader.parquet(f"{folder}/_bucket={{{','.join(map(str, touched))}}}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # An empty bucket has no folder, but the part itself must be there.
+            rows = reader.parquet(folder)
+        return rows.where(F.col("_bucket").isin(touched)).drop("_bucket")
 
     def _bucket(self, version: _Version, buckets: int) -> Column:
         stored = StructType.fromJson(version.schema)
