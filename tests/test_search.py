@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import rows_of
 from tunekin.functions.measures import COSINE, DOT_PRODUCT, JACCARD, OVERLAP
-from tunekin.operators import search, skew
+from tunekin.operators import search, shortlists, skew
 from tunekin.operators.pairing import ItemIndex, Pairing, partner_counts
 from tunekin.operators.search import best_matches, other_than
 from tunekin.operators.skew import join_in_blocks, lookup_join
@@ -124,6 +124,31 @@ class TestWithoutBroadcasts:
         assert_finds_the_best(spark, case)
 
 
+class TestInBlocksAndWaves:
+    @pytest.fixture(autouse=True)
+    def small_blocks(self, monkeypatch):
+        monkeypatch.setattr(skew, "TASK_ROWS", 200)
+        monkeypatch.setattr(skew, "MAX_PARTITIONS", 2)
+        monkeypatch.setattr(shortlists, "OWN_BITS", 4)
+        monkeypatch.setattr(shortlists, "WAVE_BLOCKS", 6)
+        monkeypatch.setattr(shortlists, "_WAVE_PAIRS_PER_ENTRY", 1)
+
+    @pytest.mark.side_by_side
+    @pytest.mark.parametrize("case", CASES)
+    def test_finds_exactly_the_best(self, spark, case):
+        assert_finds_the_best(spark, case)
+
+    @pytest.mark.side_by_side
+    @pytest.mark.parametrize("values", [SIGNED, [3.0, 8.0, None]], ids=["complete", "with nulls"])
+    def test_approximate_search_finds_what_it_finds_in_rows(self, spark, values):
+        pairing = pairing_of(spark, random_vectors(3, values, repeats=True), None, crowd=12)
+        in_blocks, in_rows = (
+            rows_of(best_matches(pairing, measure, K, other_than("query_id"), exact=False).drop("score"))
+            for measure in (OVERLAP, replace(OVERLAP, array_term=None))
+        )
+        assert in_blocks == in_rows
+
+
 @pytest.mark.side_by_side
 def test_approximate_search_gives_full_lists_of_true_scores(spark):
     vectors = random_vectors(0, SIGNED, repeats=True)
