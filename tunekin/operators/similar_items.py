@@ -25,7 +25,7 @@ MIN_COMMON_USERS = 2
 def similar_tracks(ratings: DataFrame, k: int = SIMILAR_ITEMS, only: DataFrame | None = None) -> DataFrame:
     """For every track, or `only` those given, the `k` tracks whose audience is most like its own."""
     entries = with_group_totals(checkpoint(rated_pairs(ratings)), ["track_id"], norm=F.count("*").cast("double"))
-    entries = entries.where(F.col("norm") >= MIN_COMMON_USERS).withColumn("rating", F.lit(1.0))
+    entries = checkpoint(entries.where(F.col("norm") >= MIN_COMMON_USERS)).withColumn("rating", F.lit(1.0))
     wanted = entries if only is None else only_keys(entries, only.select("track_id"))
     return _similar_items(wanted, entries, "track_id", SET_COSINE, k)
 
