@@ -1,8 +1,11 @@
 """What the heavy steps ship, keep on disk and give to one task."""
 
+import time
+
 import numpy as np
 
 from tunekin.models import factors, vector_search
+from tunekin.sources import checkpoints
 
 
 def kept_shuffles(spark):
@@ -42,3 +45,15 @@ def test_a_query_is_not_shipped_to_every_block_of_items(spark, monkeypatch):
     queries, items = (np.stack(frame.toPandas().vector) for frame in frames)
     assert found.item_id.tolist() == np.argsort(-queries @ items.T)[:, :5].ravel().tolist()
     assert sum(shipped) <= 3 * 50
+
+
+def test_finished_shuffles_go_during_a_long_call(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "_SWEEP_SECONDS", 0.5)
+    before = kept_shuffles(spark)
+    some_pairs(spark).repartition(2).collect()
+    made, deadline = kept_shuffles(spark) - before, time.monotonic() + 60
+    spark.range(1, numPartitions=1).collect()
+    with checkpoints.dropping_finished_shuffles(spark):
+        while made & kept_shuffles(spark) and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert made and not made & kept_shuffles(spark)
