@@ -57,3 +57,17 @@ def test_finished_shuffles_go_during_a_long_call(spark, monkeypatch):
         while made & kept_shuffles(spark) and time.monotonic() < deadline:
             time.sleep(0.1)
     assert made and not made & kept_shuffles(spark)
+
+
+def test_the_searches_for_cells_end_before_the_cells_are_scored(spark, monkeypatch, capsys):
+    score_cells = vector_search._score_cells
+
+    def explaining_score_cells(queries, items, visits, members):
+        visits.union(members).explain()
+        return score_cells(queries, items, visits, members)
+
+    monkeypatch.setattr(vector_search, "_score_cells", explaining_score_cells)
+    monkeypatch.setattr(vector_search, "CELL_ITEMS", 16)
+    assert vector_search.nearest_directions(unit_vectors(spark, "item_id", 160), 2, probes=3).count() == 320
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") >= 3 and "CoGroups" not in plans
