@@ -71,3 +71,9 @@ def test_the_searches_for_cells_end_before_the_cells_are_scored(spark, monkeypat
     assert vector_search.nearest_directions(unit_vectors(spark, "item_id", 160), 2, probes=3).count() == 320
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") >= 3 and "CoGroups" not in plans
+
+
+def test_a_fit_does_not_number_the_pairs_again(spark, monkeypatch):
+    trainer = factors.FactorTrainer(some_pairs(spark))
+    monkeypatch.delattr(factors, "lookup_join")
+    assert trainer.fit(factors.Settings(rank=2, regularisation=0.1, iterations=1)).tracks.count() == 11
