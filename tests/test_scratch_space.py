@@ -3,8 +3,10 @@
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tunekin.models import factors, vector_search
+from tunekin.operators import candidates, skew
 from tunekin.sources import checkpoints
 
 
@@ -77,3 +79,21 @@ def test_a_fit_does_not_number_the_pairs_again(spark, monkeypatch):
     trainer = factors.FactorTrainer(some_pairs(spark))
     monkeypatch.delattr(factors, "lookup_join")
     assert trainer.fit(factors.Settings(rank=2, regularisation=0.1, iterations=1)).tracks.count() == 11
+
+
+def test_the_rows_of_many_grids_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "TASK_ROWS", 2000)
+    ratings = spark.range(3000).selectExpr("id % 300 AS user_id", "1L AS artist_id", "id AS track_id", "id AS seq")
+    near = spark.range(3000).selectExpr(
+        "id div 10 AS target_id", "id % 300 AS neighbour_id", "id % 10 + 1 AS neighbour_rank", "10L AS n_neighbours"
+    )
+    affinities = spark.range(1).selectExpr("id AS target_id", "2L AS artist_id", "1D AS affinity")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        saved = checkpoints.save(near), checkpoints.save(affinities)
+        rows = candidates._rows_in_reach(ratings, *saved, 10, ["target_id"])
+        loads = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(loads) == 300 * 64 and max(loads) <= 2000

@@ -22,10 +22,12 @@ LIST_LENGTH = 50
 _CELL_COLUMNS = ("visit", "neighbour_id", "neighbour_rank", "track_rank", "track_id", "artist_id", "affinity", "score")
 
 
-def neighbour_tracks(ratings: DataFrame, neighbours: DataFrame, max_ratings: int | None = None) -> DataFrame:
+def neighbour_tracks(
+    ratings: DataFrame, neighbours: DataFrame, max_ratings: int | None = None, expected_rows: int | None = None
+) -> DataFrame:
     """`neighbours`, once for each of the neighbour's rows in `ratings`. A known `max_ratings` saves counting those."""
-    history = ratings.withColumnRenamed("user_id", "neighbour_id").drop("rating")
-    return lookup_join(neighbours, Saved(history, max_ratings or ratings.count()), ["neighbour_id"])
+    history = Saved(ratings.withColumnRenamed("user_id", "neighbour_id").drop("rating"), max_ratings or ratings.count())
+    return lookup_join(neighbours, history, ["neighbour_id"], expected_rows=expected_rows)
 
 
 def score_by_artist(candidates: DataFrame, artist_profile: DataFrame) -> DataFrame:
@@ -117,15 +119,17 @@ def _rows_in_reach(ratings: DataFrame, neighbours: Saved, affinities: Saved, rea
     per_artist = save(top_k(history, ["neighbour_id", "artist_id"], ["seq"], reach + 1, "place"))
     overall = top_k(per_artist.frame, ["neighbour_id"], ["seq"], reach + 1, "place")
 
+    # The joins below multiply their input, and each of their tasks sorts what it yields.
+    load = None if per_artist.is_small else per_artist.rows + 2 * reach * near.count()
     near = spread(near, [*by, "neighbour_id"], neighbours.rows * min(reach, LIST_LENGTH))
     stated = affinities.lookup.where("affinity != 0")
     if affinities.is_small:
         opinions = near.join(stated, "target_id")
     else:
         opinions = salted_join(stated, near, stated.groupBy("target_id").agg((F.count("*") * reach).alias("load")))
-    rated = lookup_join(opinions, per_artist, ["neighbour_id", "artist_id"], fan_out=reach)
+    rated = lookup_join(opinions, per_artist, ["neighbour_id", "artist_id"], fan_out=reach, expected_rows=load)
     rated = rated.withColumn("score", F.col("affinity"))
-    earliest = score_by_artist(neighbour_tracks(overall, near, per_artist.rows), affinities.lookup)
+    earliest = score_by_artist(neighbour_tracks(overall, near, per_artist.rows, load), affinities.lookup)
     stop_place = f"{reach} - neighbour_rank + 2"
     neutral = earliest.where(f"score = 0 OR place = {stop_place}").withColumn("score", F.lit(0.0))
     rows = rated.unionByName(neutral).where(f"place <= {stop_place}")
