@@ -5,8 +5,9 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tunekin.models import factors, vector_search
-from tunekin.operators import candidates, skew
+from tunekin.operators import candidates, neighbours, skew
 from tunekin.sources import checkpoints
 
 
@@ -97,3 +98,25 @@ def test_the_rows_of_many_grids_are_made_in_tasks_of_bounded_size(spark, monkeyp
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(loads) == 300 * 64 and max(loads) <= 2000
+
+
+def test_a_quiet_track_is_looked_up_only_for_the_neighbours_who_rated_it(spark, monkeypatch):
+    joined = []
+
+    def counting_join(*arguments, **options):
+        rows = skew.lookup_join(*arguments, **options)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(neighbours, "CROWD", 10)
+    monkeypatch.setattr(neighbours, "lookup_join", counting_join)
+    # Everybody rates a track of their own and the hit -1.
+    users = spark.range(40)
+    ratings = users.selectExpr("id AS user_id", "explode(array(id, -1L)) AS track_id", "id AS seq", "id * 2D AS rating")
+    near = users.selectExpr("99L AS target_id", "id AS neighbour_id", "id * 3D AS similarity")
+    tracks = spark.range(-1, 45).selectExpr("99L AS target_id", "id AS track_id")
+    found = neighbours.neighbour_ratings(ratings, near, tracks)
+    expected = [(user, track, 2 * user, 3 * user) for user in range(40) for track in (-1, user)]
+    assert rows_of(found, "neighbour_id", "track_id", "rating", "similarity") == expected
+    assert max(joined) <= len(expected)
