@@ -14,8 +14,8 @@ from tunekin.operators.neighbours import TARGET
 from tunekin.operators.pairing import Pairing
 from tunekin.operators.profiles import last_ratings, rated_pairs
 from tunekin.operators.search import best_matches, other_than
-from tunekin.operators.skew import lookup_join, only_keys, top_k, with_group_totals
-from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.operators.skew import lookup_join, top_k, with_group_totals
+from tunekin.sources.checkpoints import checkpoint, release, save
 
 SIMILAR_ITEMS = 20
 # One listener in common is too easily chance.
@@ -24,10 +24,15 @@ MIN_COMMON_USERS = 2
 
 def similar_tracks(ratings: DataFrame, k: int = SIMILAR_ITEMS, only: DataFrame | None = None) -> DataFrame:
     """For every track, or `only` those given, the `k` tracks whose audience is most like its own."""
-    entries = with_group_totals(checkpoint(rated_pairs(ratings)), ["track_id"], norm=F.count("*").cast("double"))
-    entries = checkpoint(entries.where(F.col("norm") >= MIN_COMMON_USERS)).withColumn("rating", F.lit(1.0))
-    wanted = entries if only is None else only_keys(entries, only.select("track_id"))
-    return _similar_items(wanted, entries, "track_id", SET_COSINE, k)
+    pairs = checkpoint(rated_pairs(ratings))
+    tracks = pairs.groupBy("track_id").agg(F.count("*").alias("raters")).where(F.col("raters") >= MIN_COMMON_USERS)
+    if only is not None:
+        tracks = tracks.join(only.selectExpr("track_id", "true AS is_wanted").distinct(), "track_id", "left")
+    tracks = save(tracks)
+    entries = checkpoint(lookup_join(pairs, tracks, ["track_id"], "raters"))
+    release(pairs, tracks)
+    entries = entries.selectExpr("*", "double(raters) AS norm", "1D AS rating")
+    return _similar_items(entries if only is None else entries.where("is_wanted"), entries, "track_id", SET_COSINE, k)
 
 
 def similar_artists(artist_ratings: DataFrame, k: int = SIMILAR_ITEMS) -> DataFrame:
