@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tunekin.models.biases import fit_biases
 from tunekin.operators import similar_items, skew
 from tunekin.sources import checkpoints
 
@@ -58,3 +59,9 @@ def test_picking_the_wanted_tracks_takes_no_shuffle_of_its_own(spark, monkeypatc
     with shuffling_at_most(spark, 2.5 * ratings.count()):
         wanted = similar_items.similar_tracks(ratings, only=spark.range(50).toDF("track_id"))
         assert rows_of(wanted, "user_id", "track_id") == rows_of(ratings.where("track_id < 50"), "user_id", "track_id")
+
+
+def test_biases_shuffle_the_ratings_once_for_all_passes(spark):
+    ratings = scattered_ratings(spark, 300, 300)
+    with shuffling_at_most(spark, 2 * ratings.count()):
+        assert fit_biases(ratings, tolerance=0.001).baselines().count() == 600
