@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tunekin.models.biases import fit_biases
 from tunekin.operators import similar_items, skew
+from tunekin.operators.statistics import co_rater_estimates
 from tunekin.sources import checkpoints
 
 
@@ -65,3 +66,12 @@ def test_biases_shuffle_the_ratings_once_for_all_passes(spark):
     ratings = scattered_ratings(spark, 300, 300)
     with shuffling_at_most(spark, 2 * ratings.count()):
         assert fit_biases(ratings, tolerance=0.001).baselines().count() == 600
+
+
+def test_sketches_are_merged_where_their_user_lies(spark, monkeypatch):
+    ratings = scattered_ratings(spark, 2000, 20)
+    with shuffling_at_most(spark, 2 * ratings.count() + 2000):
+        found = rows_of(co_rater_estimates(ratings))
+    # About a quarter of the users are now too large for a tile.
+    monkeypatch.setattr(skew, "TASK_ROWS", 11)
+    assert len(found) == 2000 and rows_of(co_rater_estimates(ratings)) == found

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekin.functions.numbers import rounded
 from tunekin.operators.profiles import last_ratings, rated_pairs
-from tunekin.operators.skew import exact_median, lookup_join, top_k
+from tunekin.operators.skew import exact_median, top_k
+from tunekin.operators.tiles import TILE, Tiles
 from tunekin.sources.checkpoints import checkpoint, save
 
 BULK_TIMES_MEDIAN = 20
@@ -116,12 +117,27 @@ def audience_estimates(summaries: DataFrame) -> DataFrame:
 
 def co_rater_estimates(ratings: DataFrame) -> DataFrame:
     """Each user's estimated number of `co_raters`, from the union of a fixed-size sketch of each of their tracks."""
-    pairs = checkpoint(rated_pairs(ratings))
+    pairs = save(rated_pairs(ratings))
     sketch = F.hll_sketch_agg("user_id", _CO_RATER_SKETCH).alias("sketch")
-    audiences = save(pairs.groupBy("track_id").agg(F.count("*").alias("raters"), sketch))
-    met = F.greatest(_users_in(F.col("sketch")), F.max("raters"))
-    users = lookup_join(pairs, audiences, ["track_id"], "raters").groupBy("user_id")
-    return users.agg(F.count("*").alias("tracks"), (met - 1).alias("co_raters"))
+    audiences = save(pairs.frame.groupBy("track_id").agg(F.count("*").alias("raters"), sketch))
+    # A sketch lists its first raters in four bytes each, and then turns into a byte per register.
+    registers = 2**_CO_RATER_SKETCH
+    sketch_bytes = F.expr(f"IF(count <= {registers * 3 // 32}, 4 * count, {registers})")
+    with Tiles(pairs, "user_id", "track_id", sketch_bytes) as tiles:
+        return checkpoint(tiles.join(_co_raters, track_id=audiences))
+
+
+def _co_raters(sketches: DataFrame, user: list[str]) -> DataFrame:
+    totals = {"tracks": F.count("*"), "raters": F.max("raters"), "sketch": F.hll_union_agg("sketch")}
+    if TILE in user:
+        # A window follows the order that a tile already has, whereas a grouping would sort all the sketches.
+        own = Window.partitionBy(*user).orderBy("track_id")
+        whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        named = [total.over(whole).alias(name) for name, total in totals.items()]
+        users = sketches.select(*user, *named, F.row_number().over(own).alias("place")).where("place = 1")
+    else:
+        users = sketches.groupBy(*user).agg(*[total.alias(name) for name, total in totals.items()])
+    return users.select("user_id", "tracks", (F.greatest(_estimate(F.col("sketch")), "raters") - 1).alias("co_raters"))
 
 
 def _pair_ranges(ratings: DataFrame, *pair: str) -> DataFrame:
@@ -132,6 +148,9 @@ def _pair_ranges(ratings: DataFrame, *pair: str) -> DataFrame:
 
 def _users_in(sketch: Column) -> Column:
     """The estimate for the union of a group's sketches."""
-    union = F.hll_union_agg(sketch)
+    return _estimate(F.hll_union_agg(sketch))
+
+
+def _estimate(union: Column) -> Column:
     # Merged with itself, a sketch gives up its running estimate, which depends on the order of the rows.
     return F.hll_sketch_estimate(F.hll_union(union, union))

@@ -8,6 +8,7 @@ kept on the executors' disks for the length of a `with` block, and a lost one is
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark import StorageLevel
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators import skew
-from tunekin.sources.checkpoints import Saved
+from tunekin.sources.checkpoints import Saved, save
 
 TILE = "_tile"
 # The most of a table that one tile should hold in memory, and what a row of a few numbers takes there.
@@ -69,3 +70,55 @@ class Grid(_Resident):
         """The pairs, each with the row that `table` has for its `key`."""
         copies = dealt(table, F.explode(self._bands[key]), self._count)
         return self.pairs.join(copies.hint("shuffle_hash"), [TILE, key])
+
+
+class Tiles(_Resident):
+    """Rows that lie together by `owner`, in order of owner and `key`. An owner too large for one task gets no tile.
+
+    `value_bytes` is the size of any long values that will be joined to a key, and may depend on its `count` of rows.
+    """
+
+    _GAIN = 5
+
+    def __init__(self, rows: Saved, owner: str, key: str, value_bytes: Column | int = 0):
+        super().__init__()
+        self.owner, self.key, self.rows = owner, key, rows.rows
+        self._count = skew.task_count(rows.frame, rows.rows // self._GAIN)
+        ordinary, self._outsized = rows.frame, None
+        if rows.rows > skew.TASK_ROWS:
+            self._count = _enough_tiles(rows.frame.groupBy(key).count(), value_bytes, self._count)
+            giants = save(rows.frame.groupBy(owner).count().where(F.col("count") > skew.TASK_ROWS))
+            if giants.rows:
+                ordinary = skew.lookup_join(rows.frame, giants, [owner], "count", "left_anti")
+                self._outsized = save(skew.lookup_join(rows.frame, giants, [owner], "count", "left_semi"))
+        tiled = dealt(ordinary, place(owner, self._count), self._count)
+        self._tiled = self._keep(tiled.sortWithinPartitions(TILE, owner, key))
+        self._routes = self._keep(self._tiled.select(TILE, key).distinct().repartition(self._count, key))
+
+    def join(self, then: Callable[[DataFrame, list[str]], DataFrame], **tables: Saved) -> DataFrame:
+        """Join the rows with each of the `tables`, which has one row per value of the column that it is named by.
+
+        `then` takes the joined rows and the columns to group an owner's rows by. These include `TILE` if it has one.
+        """
+        tiled = self._tiled
+        for column, table in tables.items():
+            if column == self.owner:
+                copies = dealt(table.frame, place(column, self._count), self._count)
+            else:
+                routed = self._routes.join(table.frame.repartition(self._count, column).hint("shuffle_hash"), column)
+                copies = dealt(routed, F.col(TILE), self._count)
+            tiled = tiled.join(copies.hint("shuffle_hash"), [TILE, column])
+        result = then(tiled, [TILE, self.owner]).drop(TILE)
+        if self._outsized is None:
+            return result
+        others = self._outsized.frame
+        for column, table in tables.items():
+            others = skew.lookup_join(others, table, [column])
+        return result.unionByName(then(others, [self.owner]))
+
+
+def _enough_tiles(keys: DataFrame, value_bytes: Column | int, fewest: int) -> int:
+    """The smallest number of tiles, in steps from `fewest`, at which each can hold the keys it is likely to need."""
+    counts = [min(fewest * round(1.5**step), skew.MAX_PARTITIONS) for step in range(12)]
+    needs = [F.sum((1 - F.exp(-F.col("count") / count)) * (_ROW_BYTES + value_bytes)) for count in counts]
+    return next((count for count, need in zip(counts, keys.agg(*needs).first()) if need <= TABLE_BYTES), counts[-1])
