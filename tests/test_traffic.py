@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tunekin.models.biases import fit_biases
+from tunekin.models.segments import fit_segments
 from tunekin.operators import similar_items, skew
 from tunekin.operators.statistics import co_rater_estimates
 from tunekin.sources import checkpoints
@@ -75,3 +76,9 @@ def test_sketches_are_merged_where_their_user_lies(spark, monkeypatch):
     # About a quarter of the users are now too large for a tile.
     monkeypatch.setattr(skew, "TASK_ROWS", 11)
     assert len(found) == 2000 and rows_of(co_rater_estimates(ratings)) == found
+
+
+def test_segments_do_not_shuffle_the_ratings_in_each_pass(spark):
+    ratings = scattered_ratings(spark, 300, 300)
+    with shuffling_at_most(spark, 3.5 * ratings.count()):
+        assert fit_segments(ratings, k=3, settled_share=0.5).users.count() == 300

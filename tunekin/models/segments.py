@@ -1,11 +1,12 @@
 """Taste segments: k-means over the users' artist ratings.
 
 MLlib's k-means broadcasts dense centres, which here would grow with the number of artists. These stay a table of
-one row per artist, and each step is a join and a sum.
+one row per artist, and each step is a join and a sum. The ratings stay in place, and the centres travel to them.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunekin.operators.profiles import last_ratings
 from tunekin.operators.skew import lookup_join
+from tunekin.operators.tiles import Tiles
 from tunekin.sources.checkpoints import Saved, checkpoint, passes, save
 
 SEGMENTS = 20
@@ -34,14 +36,16 @@ def fit_segments(artist_ratings: DataFrame, k: int = SEGMENTS, settled_share: fl
     last = checkpoint(last_ratings(artist_ratings, "artist_id").drop("seq"))
     users = _first_guess(last, k)
     entries = lookup_join(last, users, ["user_id"], "artists")
-    entries = checkpoint(entries.selectExpr("user_id", "artist_id", "rating / length AS value"))
-    for _ in passes():
-        members = lookup_join(entries, users, ["user_id"], "artists")
-        centres = _centres(members, users.metrics["sizes"])
-        reassigned = _reassigned(members, centres, users.metrics["sizes"])
-        users = save(reassigned, moved=F.expr("count_if(segment != former)"), sizes=F.expr(_sizes(k)))
-        if users.metrics["moved"] <= settled_share * users.rows:
-            break
+    entries = save(entries.selectExpr("user_id", "artist_id", "rating / length AS value"))
+    with Tiles(entries, "user_id", "artist_id", value_bytes=8 * k) as tiles:
+        for _ in passes():
+            sizes = users.metrics["sizes"]
+            centres = _centres(tiles.join(lambda members, _: members, user_id=users), sizes)
+            reassign = partial(_reassigned, lengths=centres.metrics["lengths"], sizes=sizes)
+            reassigned = tiles.join(reassign, user_id=users, artist_id=centres)
+            users = save(reassigned, moved=F.expr("count_if(segment != former)"), sizes=F.expr(_sizes(k)))
+            if users.metrics["moved"] <= settled_share * users.rows:
+                break
 
     # The centres are the means of the former segments, so those are the result.
     weights = f"posexplode({_per_segment('centre_{segment}', k)}) AS (segment, weight)"
@@ -78,16 +82,16 @@ def _centres(members: DataFrame, sizes: list[int]) -> Saved:
         for segment, size in enumerate(sizes)
     ]
     lengths = F.expr(_per_segment("sum(centre_{segment} * centre_{segment})", len(sizes)))
-    return save(members.groupBy("artist_id").agg(F.count("*").alias("fans"), *means), lengths=lengths)
+    return save(members.groupBy("artist_id").agg(*means), lengths=lengths)
 
 
-def _reassigned(members: DataFrame, centres: Saved, sizes: list[int]) -> DataFrame:
+def _reassigned(members: DataFrame, user: list[str], lengths: list[float], sizes: list[int]) -> DataFrame:
     """Each user's `former` segment with the `distance` to its centre, and the nearest `segment`."""
     distances = ", ".join(
         f"{1 + length!r}D - 2 * sum(value * centre_{segment})" if sizes[segment] else "double(NULL)"
-        for segment, length in enumerate(centres.metrics["lengths"])
+        for segment, length in enumerate(lengths)
     )
-    placed = lookup_join(members, centres, ["artist_id"], "fans").groupBy("user_id", "artists", "segment")
+    placed = members.groupBy(*user, "artists", "segment")
     return placed.agg(F.expr(f"array({distances}) AS distances")).selectExpr(
         "user_id",
         "artists",
