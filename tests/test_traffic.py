@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
 from tunekin.models.segments import fit_segments
 from tunekin.operators import similar_items, skew
@@ -82,3 +83,17 @@ def test_segments_do_not_shuffle_the_ratings_in_each_pass(spark):
     ratings = scattered_ratings(spark, 300, 300)
     with shuffling_at_most(spark, 3.5 * ratings.count()):
         assert fit_segments(ratings, k=3, settled_share=0.5).users.count() == 300
+
+
+def test_communities_do_not_shuffle_the_links_in_each_pass(spark):
+    ratings = scattered_ratings(spark, 300, 300)
+    with shuffling_at_most(spark, 6 * ratings.count()):
+        assert taste_communities(ratings, min_gain=0.5).count() == 600
+
+
+def test_nodes_too_large_for_a_tile_join_the_same_communities(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 1 << 20)
+    ratings = scattered_ratings(spark, 60, 60, one_in=8)
+    found = rows_of(taste_communities(ratings, min_gain=2))
+    monkeypatch.setattr(skew, "TASK_ROWS", 8)
+    assert rows_of(taste_communities(ratings, min_gain=2)) == found

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekin.operators.profiles import rated_pairs
-from tunekin.operators.skew import lookup_join, top_k, with_group_totals
+from tunekin.operators.skew import lookup_join
+from tunekin.operators.tiles import TILE, Tiles
 from tunekin.sources.checkpoints import Saved, checkpoint, passes, save, sized
 
 MIN_GAIN = 0.002
@@ -19,36 +20,49 @@ def taste_communities(ratings: DataFrame, min_gain: float = MIN_GAIN) -> DataFra
     Nodes of one kind have no links among themselves, so all can move at once and modularity never falls. The turns
     end when a pair of them adds less than `min_gain`. A community is named by one of the tracks it grew from.
     """
-    links = checkpoint(rated_pairs(ratings))
-    for node in ("user_id", "track_id"):
-        links = with_group_totals(links, [node], **{f"{node}_links": F.count("*")})
-    links = save(links)
+    pairs = save(rated_pairs(ratings).where("user_id IS NOT NULL"), links=F.count("track_id"))
+    links = Saved(pairs.frame.where("track_id IS NOT NULL"), pairs.metrics["links"])
+    degree = F.count("*").alias("degree")
+    user_degrees, track_degrees = (save(pairs.frame.groupBy(node).agg(degree)) for node in ("user_id", "track_id"))
     # Users who share tracks often share the one with the lowest hash, which makes a good first guess.
     seed = F.min_by("track_id", F.xxhash64("track_id")).alias("community_id")
     users = save(links.frame.groupBy("user_id").agg(seed, F.count("*").alias("links")))
     modularity = -1.0
-    for _ in passes():
-        tracks = _best_communities(links, users, settled="user_id", moving="track_id")
-        users = _best_communities(links, tracks, settled="track_id", moving="user_id")
-        previous, modularity = modularity, users.metrics["modularity"] or 0.0
-        if modularity - previous < min_gain:
-            break
-
-    placed = lookup_join(links.frame, users, ["user_id"], "links").groupBy("track_id", "community_id")
-    inside = placed.agg(F.count("*").alias("links_inside"))
-    tracks = tracks.frame.drop("links_inside").join(inside, ["track_id", "community_id"], "left").fillna(0)
+    with Tiles(links, "track_id", "user_id") as by_track, Tiles(links, "user_id", "track_id") as by_user:
+        for _ in passes():
+            tracks = _best_communities(by_track, track_degrees, users)
+            users = _best_communities(by_user, user_degrees, tracks)
+            previous, modularity = modularity, users.metrics["modularity"] or 0.0
+            if modularity - previous < min_gain:
+                break
+
+        homes = Saved(users.frame.selectExpr("user_id", "community_id AS home"), users.rows)
+        inside = checkpoint(by_track.join(_links_at_home, track_id=tracks, user_id=homes))
+    tracks = tracks.frame.drop("links_inside").join(inside, "track_id")
     columns = ["community_id", "links", "links_inside"]
     return users.frame.selectExpr("'user' AS kind", "user_id AS node_id", *columns).union(
         tracks.selectExpr("'track'", "track_id", *columns)
     )
 
 
-def _best_communities(links: Saved, others: Saved, settled: str, moving: str) -> Saved:
-    """Put each `moving` node where its links exceed by most what the community's size alone would attract."""
-    reached = lookup_join(links.frame, others, [settled], "links").groupBy(moving, "community_id")
-    options = reached.agg(F.max(f"{moving}_links").alias("links"), F.count("*").alias("links_inside"))
+def _links_at_home(placed: DataFrame, track: list[str]) -> DataFrame:
+    return placed.groupBy(*track).agg(F.expr("count_if(home = community_id) AS links_inside"))
+
+
+def _best_communities(links: Tiles, degrees: Saved, others: Saved) -> Saved:
+    """Put each owner of `links` where these exceed by most what the community's size alone would attract."""
     sizes = sized(others.frame.groupBy("community_id").agg(F.sum("links").alias("size")), others.rows)
-    options = lookup_join(options, sizes, ["community_id"], "size")
-    options = options.withColumn("surplus", F.expr(f"links_inside - links * (size / {links.rows})"))
-    best = top_k(options, [moving], [F.desc("surplus"), "community_id"], 1, "place").drop("place", "size")
-    return save(best, modularity=F.try_divide(F.sum("surplus"), F.lit(links.rows)))
+    labels = lookup_join(others.frame.select(links.key, "community_id"), sizes, ["community_id"], "size")
+    deficit = F.expr(f"degree * (size / {links.rows}) - links_inside").alias("deficit")
+    option = F.struct(deficit, "community_id", F.col("degree").alias("links"), "links_inside")
+
+    def best(reached: DataFrame, node: list[str]) -> DataFrame:
+        if TILE in node:
+            # One sort serves both this count and the choice, in far less memory than a hash table of the options.
+            options = reached.withColumn("links_inside", F.count("*").over(Window.partitionBy(*node, "community_id")))
+        else:
+            options = reached.groupBy(*node, "community_id", "degree", "size").agg(F.count("*").alias("links_inside"))
+        return options.groupBy(*node).agg(F.min(option).alias("best")).select(*node, "best.*")
+
+    chosen = links.join(best, **{links.owner: degrees, links.key: Saved(labels, others.rows)})
+    return save(chosen, modularity=F.try_divide(-F.sum("deficit"), F.lit(links.rows)))
