@@ -10,7 +10,7 @@ from tests.compare import rows_of
 from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
 from tunekin.models.segments import fit_segments
-from tunekin.operators import similar_items, skew
+from tunekin.operators import neighbours, similar_items, skew
 from tunekin.operators.statistics import co_rater_estimates
 from tunekin.sources import checkpoints
 
@@ -97,3 +97,13 @@ def test_nodes_too_large_for_a_tile_join_the_same_communities(spark, monkeypatch
     found = rows_of(taste_communities(ratings, min_gain=2))
     monkeypatch.setattr(skew, "TASK_ROWS", 8)
     assert rows_of(taste_communities(ratings, min_gain=2)) == found
+
+
+def test_norms_are_joined_to_the_ratings_once_for_both_measures(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "Pairing", lambda queries, items, by: items)
+    monkeypatch.setattr(neighbours, "_neighbours", lambda items, measure, k: items)
+    ratings = scattered_ratings(spark, 20, 20, one_in=1)
+    profile = ratings.selectExpr("user_id AS target_id", "track_id", "rating AS target_rating")
+    searched = neighbours.normalised_neighbours(ratings, profile)
+    with shuffling_at_most(spark, 0):
+        assert [len(items.collect()) for items in searched.values()] == [400, 400]
