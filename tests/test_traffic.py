@@ -11,6 +11,7 @@ from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
 from tunekin.models.segments import fit_segments
 from tunekin.operators import neighbours, similar_items, skew
+from tunekin.operators.recommend import Recommender
 from tunekin.operators.statistics import co_rater_estimates
 from tunekin.sources import checkpoints
 
@@ -99,6 +100,16 @@ def test_nodes_too_large_for_a_tile_join_the_same_communities(spark, monkeypatch
     assert rows_of(taste_communities(ratings, min_gain=2)) == found
 
 
+def test_the_cells_of_short_histories_are_not_shuffled(spark):
+    ratings = scattered_ratings(spark, 40, 40, one_in=1)
+    circles = spark.range(1600).selectExpr(
+        "id div 40 AS target_id", "id % 40 AS neighbour_id", "id % 40 + 1 AS neighbour_rank", "40L AS n_neighbours"
+    )
+    recommender = Recommender(ratings, scattered_ratings(spark, 40, 4), checkpoints.save(circles))
+    with shuffling_at_most(spark, 40 * 820 / 3):
+        assert len(recommender.candidates().collect()) == 40 * 820
+
+
 def test_norms_are_joined_to_the_ratings_once_for_both_measures(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "Pairing", lambda queries, items, by: items)
     monkeypatch.setattr(neighbours, "_neighbours", lambda items, measure, k: items)

@@ -14,25 +14,40 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunekin.operators import skew
 from tunekin.operators.neighbours import TARGET
-from tunekin.operators.skew import lookup_join, only_keys, salted_join, spread, top_k
+from tunekin.operators.skew import lookup_join, only_keys, salted_join, spread, task_count, top_k
+from tunekin.operators.tiles import TILE, dealt, place
 from tunekin.sources.checkpoints import Saved, save
 
 LIST_LENGTH = 50
 _CELL_COLUMNS = ("visit", "neighbour_id", "neighbour_rank", "track_rank", "track_id", "artist_id", "affinity", "score")
+# Ranking a whole history in place is cheaper than shuffling a part of it, up to this many rows per diagonal.
+_SHORT_HISTORY = 4
 
 
 def neighbour_tracks(
-    ratings: DataFrame, neighbours: DataFrame, max_ratings: int | None = None, expected_rows: int | None = None
+    ratings: DataFrame,
+    neighbours: DataFrame,
+    max_ratings: int | None = None,
+    expected_rows: int | None = None,
+    tiles: int | None = None,
 ) -> DataFrame:
-    """`neighbours`, once for each of the neighbour's rows in `ratings`. A known `max_ratings` saves counting those."""
-    history = Saved(ratings.withColumnRenamed("user_id", "neighbour_id").drop("rating"), max_ratings or ratings.count())
+    """`neighbours`, once for each of the neighbour's rows in `ratings`. A known `max_ratings` saves counting those.
+
+    Given a number of `tiles`, the rows are made in their neighbour's tile.
+    """
+    rows = ratings.withColumnRenamed("user_id", "neighbour_id").drop("rating")
+    if tiles:
+        home = place("neighbour_id", tiles)
+        return dealt(neighbours, home, tiles).join(dealt(rows, home, tiles).hint("merge"), [TILE, "neighbour_id"])
+    history = Saved(rows, max_ratings or ratings.count())
     return lookup_join(neighbours, history, ["neighbour_id"], expected_rows=expected_rows)
 
 
 def score_by_artist(candidates: DataFrame, artist_profile: DataFrame) -> DataFrame:
     """Add the target's `affinity` for the row's artist, and the `score` that is this affinity, or 0 without one."""
-    scored = candidates.join(artist_profile, ["target_id", "artist_id"], "left")
+    scored = candidates.join(artist_profile, ["target_id", "artist_id", *{TILE} & {*artist_profile.columns}], "left")
     return scored.withColumn("score", F.coalesce("affinity", F.lit(0.0)))
 
 
@@ -98,6 +113,32 @@ def read_grid(
         reach *= growth
 
 
+def whole_grid(
+    ratings: DataFrame, neighbours: Saved, artist_profile: Saved, reach: int, by: Sequence[str] = TARGET
+) -> DataFrame:
+    """Every cell of each list, given a `reach` of no less than any list's number of neighbours.
+
+    The cells far outnumber the ratings. Those of a short history are scored and ranked where that history lies, and
+    are never shuffled. Long histories, and neighbours whose cells would overfill a task, are left to `read_grid`.
+    """
+    lengths = ratings.groupBy(F.col("user_id").alias("neighbour_id")).agg(F.count("*").alias("length"))
+    users = neighbours.frame.groupBy("neighbour_id").agg(F.count("*").alias("lists")).join(lengths, "neighbour_id")
+    is_short = F.expr(f"length <= {_SHORT_HISTORY * reach} AND length * lists <= {skew.TASK_ROWS}")
+    marked = lookup_join(neighbours.frame, save(users.withColumn("is_short", is_short)), ["neighbour_id"], "lists")
+    marked = save(marked, cells=F.expr("sum(IF(is_short, length, 0))"), long=F.expr("count_if(NOT is_short)"))
+    short, long = (marked.frame.where(kind).select(*neighbours.frame.columns) for kind in ("is_short", "NOT is_short"))
+
+    tiles = task_count(short, max(marked.metrics["cells"] or 0, ratings.count(), artist_profile.rows * reach))
+    routes = save(short.select("target_id", place("neighbour_id", tiles).alias(TILE)).distinct())
+    opinions = dealt(lookup_join(artist_profile.frame, routes, TARGET, fan_out=reach), F.col(TILE), tiles)
+    scored = score_by_artist(neighbour_tracks(ratings, short, tiles=tiles), opinions.hint("shuffle_hash"))
+    cells = diagonal_interleave(rank_neighbour_tracks(scored, reach, [TILE, *by])).select(*by, *_CELL_COLUMNS)
+    if not marked.metrics["long"]:
+        return cells
+    long = Saved(long, marked.metrics["long"])
+    return cells.unionByName(read_grid(ratings, long, artist_profile, lambda found: found, reach, by))
+
+
 def _cells(scored: DataFrame, neighbours: DataFrame, reach: int, by: list[str]) -> DataFrame:
     """The cells on the first `reach` diagonals, and a stop for the diagonals beyond."""
     last_visit = cells_within(F.least("n_neighbours", F.lit(reach)))

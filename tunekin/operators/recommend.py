@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunekin.operators.candidates import LIST_LENGTH, distinct_top_n, first_appearances, read_grid
+from tunekin.operators.candidates import LIST_LENGTH, distinct_top_n, first_appearances, read_grid, whole_grid
 from tunekin.operators.holdout import training_ratings
 from tunekin.operators.neighbours import NEIGHBOURS, TARGET, nearest_neighbours
 from tunekin.operators.profiles import Targets, artist_profile, track_profile
@@ -78,7 +78,7 @@ class Recommender:
         """Every cell of each grid, repeated tracks included."""
         diagonals = self.neighbours.frame.agg(F.max("n_neighbours")).first()[0] or 1
         # The extra reach usually covers the rows that disliked artists give way to.
-        return self._read(lambda cells: cells, diagonals + diagonals // 4)
+        return whole_grid(self.ratings, self.neighbours, self._affinities(), diagonals + diagonals // 4, self.by)
 
     def _reach(self, n: int) -> int:
         """Diagonals to try first. With few lists it pays to overshoot, and with many to go back for some."""
@@ -88,6 +88,8 @@ class Recommender:
         return math.isqrt(2 * cells_per_track * n)
 
     def _read(self, pick: Callable[[DataFrame], DataFrame], reach: int, skipped: DataFrame | None = None) -> DataFrame:
+        return read_grid(self.ratings, self.neighbours, self._affinities(), pick, reach, self.by, skipped)
+
+    def _affinities(self) -> Saved:
         targets = sized(self.neighbours.frame.where("neighbour_rank = 1").select("target_id"), self.neighbours.rows)
-        affinities = save(artist_profile(self.artist_ratings, targets))
-        return read_grid(self.ratings, self.neighbours, affinities, pick, reach, self.by, skipped)
+        return save(artist_profile(self.artist_ratings, targets))
