@@ -13,6 +13,7 @@ from tunekin.models.segments import fit_segments
 from tunekin.operators import neighbours, similar_items, skew
 from tunekin.operators.recommend import Recommender
 from tunekin.operators.statistics import co_rater_estimates
+from tunekin.plans import lists
 from tunekin.sources import checkpoints
 
 
@@ -118,3 +119,13 @@ def test_norms_are_joined_to_the_ratings_once_for_both_measures(spark, monkeypat
     searched = neighbours.normalised_neighbours(ratings, profile)
     with shuffling_at_most(spark, 0):
         assert [len(items.collect()) for items in searched.values()] == [400, 400]
+
+
+def test_a_refresh_applies_the_feed_once(spark, monkeypatch, awkward_dir):
+    def scanning_recommend(ratings, artist_ratings, targets):
+        with shuffling_at_most(spark, 0):
+            assert ratings.collect()
+        return spark.range(1).selectExpr("id AS target_id", "1L AS rec_rank", "id AS track_id")
+
+    monkeypatch.setattr(lists, "recommend", scanning_recommend)
+    assert rows_of(lists.refresh_recommendations(spark, awkward_dir)) == [(0, 0, 1, 1)]
