@@ -10,7 +10,7 @@ from tests.compare import rows_of
 from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
 from tunekin.models.segments import fit_segments
-from tunekin.operators import neighbours, similar_items, skew
+from tunekin.operators import neighbours, pairing, similar_items, skew
 from tunekin.operators.recommend import Recommender
 from tunekin.operators.statistics import co_rater_estimates
 from tunekin.plans import lists
@@ -111,6 +111,20 @@ def test_the_cells_of_short_histories_are_not_shuffled(spark):
         assert len(recommender.candidates().collect()) == 40 * 820
 
 
+def index_with_a_hit(spark):
+    """Each of 2,000 items has three quiet features, and every tenth also the crowded feature -1."""
+    features = "explode(IF(id % 10 = 0, array(-1, id, id + 1, id + 2), array(id, id + 1, id + 2))) AS feature"
+    index = pairing.ItemIndex(spark.range(2000).selectExpr("id AS item_id", features, "1D AS value"), crowd=50)
+    assert index.features.rows == 2003
+    return index
+
+
+def test_crowded_entries_are_picked_without_shuffling_the_quiet_ones(spark):
+    index = index_with_a_hit(spark)
+    with shuffling_at_most(spark, 200):
+        assert index.crowded.rows == 200
+
+
 def test_norms_are_joined_to_the_ratings_once_for_both_measures(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "Pairing", lambda queries, items, by: items)
     monkeypatch.setattr(neighbours, "_neighbours", lambda items, measure, k: items)
