@@ -10,7 +10,7 @@ from tests.compare import rows_of
 from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
 from tunekin.models.segments import fit_segments
-from tunekin.operators import neighbours, pairing, similar_items, skew
+from tunekin.operators import neighbours, pairing, shortlists, similar_items, skew
 from tunekin.operators.recommend import Recommender
 from tunekin.operators.statistics import co_rater_estimates
 from tunekin.plans import lists
@@ -125,6 +125,13 @@ def test_crowded_entries_are_picked_without_shuffling_the_quiet_ones(spark):
         assert index.crowded.rows == 200
 
 
+def test_packing_the_audiences_joins_the_entries_with_their_features_once(spark):
+    index = index_with_a_hit(spark)
+    leaders = index.crowded.frame.where("item_id < 50")
+    with shuffling_at_most(spark, 29_000):
+        assert shortlists.packed_audiences(index, leaders, 6000).metrics["entries"] == 6005
+
+
 def test_norms_are_joined_to_the_ratings_once_for_both_measures(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "Pairing", lambda queries, items, by: items)
     monkeypatch.setattr(neighbours, "_neighbours", lambda items, measure, k: items)
