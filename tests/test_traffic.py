@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tunekin.graph.baskets import frequent_sets
 from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
 from tunekin.models.segments import fit_segments
@@ -111,6 +112,13 @@ def test_the_cells_of_short_histories_are_not_shuffled(spark):
         assert len(recommender.candidates().collect()) == 40 * 820
 
 
+def test_baskets_are_not_shipped_to_each_of_their_artists(spark):
+    ratings = scattered_ratings(spark, 300, 400, one_in=10)
+    (pairs,) = ratings.groupBy("user_id").count().selectExpr("sum(count * (count - 1) / 2)").first()
+    with shuffling_at_most(spark, 14 * pairs, "Bytes"):
+        assert frequent_sets(ratings, min_users=12).count() == 1
+
+
 def index_with_a_hit(spark):
     """Each of 2,000 items has three quiet features, and every tenth also the crowded feature -1."""
     features = "explode(IF(id % 10 = 0, array(-1, id, id + 1, id + 2), array(id, id + 1, id + 2))) AS feature"

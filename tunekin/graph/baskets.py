@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunekin.operators.pairing import Pairing, shared_entries
-from tunekin.operators.skew import lookup_join, spread, with_group_totals
-from tunekin.sources.checkpoints import checkpoint, save
+from tunekin.operators.skew import lookup_join, numbered, spread
+from tunekin.sources.checkpoints import Saved, checkpoint, release, save
 
 MIN_USERS = 10
 
@@ -19,17 +19,22 @@ MIN_USERS = 10
 def frequent_sets(artist_ratings: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
     """Every set of two or more artists that `min_users` users all rated, with `n_users` and its `lift` over chance.
 
-    Sets grow one artist per pass, from rare artists to common ones, and only along pairs that are frequent
+    Sets grow one artist per pass, from rare artists to common ones, and only from sets that are frequent
     themselves. That order leaves a star with nothing to extend it, and no basket is ever gathered in one row.
     """
     baskets = checkpoint(artist_ratings.select("user_id", "artist_id").distinct())
     users = baskets.select("user_id").distinct().count()
-    entries = with_group_totals(baskets, ["artist_id"], fans=F.count("*")).where(F.col("fans") >= min_users)
-    entries = entries.selectExpr("struct(fans, artist_id) AS artist", "user_id AS feature", "1 AS weight")
+    artists = baskets.groupBy("artist_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_users)
+    # A set is shuffled once for each user who holds it, so until the end an artist is just their place in that order.
+    artists = save(numbered(artists, [], ["fans", "artist_id"], "artist").drop("group_total"))
+    entries = lookup_join(baskets, artists, ["artist_id"], "fans").selectExpr("artist", "user_id AS feature")
+    entries = checkpoint(entries).withColumn("weight", F.lit(1))
     pairing = Pairing(entries, entries.toDF("item_id", "feature", "value"), ["artist"])
-    pairs = shared_entries(pairing, min_users).where("artist < item_id")
-    holders = pairs.selectExpr("feature AS user_id", "array(artist, item_id) AS artists")
-    return reduce(DataFrame.union, _sets_by_size(holders, min_users)).selectExpr(
+    pairs = shared_entries(pairing, min_users, "artist < item_id")
+    holders = pairs.selectExpr("feature AS user_id", "artist AS first", "item_id AS second")
+    sets = reduce(DataFrame.union, _sets_by_size(holders, min_users)).withColumn("artist", F.explode("places"))
+    named = lookup_join(sets, artists, ["artist"]).groupBy("places", "n_users")
+    return named.agg(F.expr("sort_array(collect_list(struct(fans, artist_id))) AS artists")).selectExpr(
         "array_join(CAST(sort_array(artists.artist_id) AS array<string>), ',') AS artist_ids",
         "size(artists) AS set_size",
         "n_users",
@@ -38,16 +43,19 @@ def frequent_sets(artist_ratings: DataFrame, min_users: int = MIN_USERS) -> Data
 
 
 def _sets_by_size(holders: DataFrame, min_users: int) -> Iterator[DataFrame]:
-    """The frequent `artists` arrays of each size, starting from the rows that say which user holds which pair."""
+    """The frequent `places` arrays of each size, starting from the rows that say which user holds which pair."""
     for size in count(2):
-        counts = holders.groupBy("artists").agg(F.count("*").alias("n_users"))
+        members = holders.drop("user_id").columns
+        counts = holders.groupBy(*members).agg(F.count("*").alias("n_users"))
         frequent = save(counts.where(F.col("n_users") >= min_users))
-        yield frequent.frame
+        yield frequent.frame.select(F.array(*members).alias("places"), "n_users")
         # A frequent set of the next size would have this many frequent subsets of this size.
         if frequent.rows < size + 1:
             return
-        held = save(lookup_join(holders, frequent, ["artists"], "n_users", how="left_semi"))
-        if size == 2:
-            steps = held.frame.selectExpr("user_id", "artists[0] AS last", "artists[1] AS next")
-        ends = spread(held.frame, ["user_id", "artists"], held.rows).withColumn("last", F.element_at("artists", -1))
-        holders = ends.join(steps, ["user_id", "last"]).selectExpr("user_id", "array_append(artists, next) AS artists")
+        held = save(lookup_join(holders, frequent, members, "n_users", how="left_semi"))
+        release(holders)
+        # Two sets of one user that differ only in their last artist make a candidate.
+        key, last, added = ["user_id", *members[:-1]], members[-1], f"artist_{size}"
+        siblings = Saved(held.frame.withColumnRenamed(last, added), held.rows)
+        ends = spread(held.frame, key, held.rows)
+        holders = checkpoint(ends.join(siblings.lookup, key).where(F.col(last) < F.col(added)))
