@@ -158,3 +158,13 @@ def test_a_refresh_applies_the_feed_once(spark, monkeypatch, awkward_dir):
 
     monkeypatch.setattr(lists, "recommend", scanning_recommend)
     assert rows_of(lists.refresh_recommendations(spark, awkward_dir)) == [(0, 0, 1, 1)]
+
+
+def largest_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_the_index_is_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 250)
+    monkeypatch.setattr(skew, "MAX_PARTITIONS", 100)
+    assert largest_task(index_with_a_hit(spark).quiet) <= 2 * 250
