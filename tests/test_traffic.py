@@ -10,6 +10,7 @@ from tests.compare import rows_of
 from tunekin.graph.baskets import frequent_sets
 from tunekin.graph.communities import taste_communities
 from tunekin.models.biases import fit_biases
+from tunekin.models.reranking import list_features
 from tunekin.models.segments import fit_segments
 from tunekin.operators import neighbours, pairing, shortlists, similar_items, skew
 from tunekin.operators.recommend import Recommender
@@ -168,3 +169,40 @@ def test_the_index_is_built_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 250)
     monkeypatch.setattr(skew, "MAX_PARTITIONS", 100)
     assert largest_task(index_with_a_hit(spark).quiet) <= 2 * 250
+
+
+def test_neighbours_ratings_are_found_with_one_shuffle_of_the_ratings(spark):
+    ratings = scattered_ratings(spark, 1000, 100, one_in=5)
+    near = spark.range(1000).selectExpr("id % 10 AS target_id", "id AS neighbour_id", "id * 3D AS similarity")
+    tracks = spark.range(1000).selectExpr("id % 10 AS target_id", "id div 10 AS track_id")
+    columns = ["target_id", "track_id", "neighbour_id", "rating", "similarity"]
+    expected = rows_of(ratings.join(near, ratings.user_id == near.neighbour_id), *columns)
+    with shuffling_at_most(spark, ratings.count() + 1.75 * len(expected)):
+        assert rows_of(neighbours.neighbour_ratings(ratings, near, tracks), *columns) == expected
+
+
+def test_busy_pairs_are_found_without_shuffling_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 30_000)
+    ids = spark.range(300_000, numPartitions=1).selectExpr("id AS seq", "greatest(id, 100000) AS id")
+    ratings = ids.selectExpr("seq", "id div 500 AS user_id", "id % 500 AS track_id")
+    table = checkpoints.save(spark.range(10).selectExpr("300L AS user_id", "id AS track_id"))
+    with shuffling_at_most(spark, 1.2 * 300_000):
+        assert largest_task(skew.lookup_join(ratings, table, ["user_id", "track_id"], how="left_anti")) < 100_000
+
+
+def test_quiet_entries_are_picked_in_place_while_their_keys_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 8 * 2003)
+    index = index_with_a_hit(spark)
+    with shuffling_at_most(spark, 0):
+        assert len(index.quiet.collect()) == 6000
+
+
+def test_lists_are_explained_once_for_their_features(spark):
+    ratings = scattered_ratings(spark, 2, 50, one_in=1)
+    backing = spark.range(20_000).repartition(4).selectExpr("0L AS target_id", "id % 50 AS track_id")
+    listed = backing.groupBy("target_id", "track_id").agg(F.count("*").alias("supporters")).selectExpr(
+        "*", "1 AS rec_rank", "1 AS neighbour_rank", "1D AS support", "1D AS score", "true AS is_hit"
+    )
+    near = spark.range(1).selectExpr("id AS target_id", "1D AS similarity")
+    with shuffling_at_most(spark, 1.5 * 20_000):
+        assert list_features(listed.withColumn("already_rated", F.lit(False)), ratings, near, near).count() == 50

@@ -35,6 +35,7 @@ FEATURES = (
     "ln(profile_size)",
     "ln(n_neighbours)",
 )
+_EXPLANATIONS = ("rec_rank", "neighbour_rank", "supporters", "support", "score")
 
 
 def list_features(explained: DataFrame, train: DataFrame, neighbours: DataFrame, profile: DataFrame) -> DataFrame:
@@ -42,8 +43,10 @@ def list_features(explained: DataFrame, train: DataFrame, neighbours: DataFrame,
     circles = neighbours.groupBy("target_id")
     circles = circles.agg(F.count("*").alias("n_neighbours"), F.sum(F.abs("similarity")).alias("total_similarity"))
     sizes = profile.groupBy("target_id").agg(F.count("*").alias("profile_size"))
-    rows = explained.join(circles, "target_id").join(sizes, "target_id")
+    # A large lookup reads its rows twice, and would explain the lists anew each time.
+    rows = checkpoint(explained.select("target_id", "track_id", "is_hit", "already_rated", *_EXPLANATIONS))
     rows = lookup_join(rows, save(track_audiences(train)), ["track_id"], how="left").fillna(0, ["raters"])
+    rows = rows.join(circles, "target_id").join(sizes, "target_id")
     described = rows.selectExpr(
         "target_id",
         "track_id",
