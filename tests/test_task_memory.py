@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunekin.operators import shortlists, skew
-from tunekin.plans import lists
+from tunekin.plans import audits, lists
 
 JOBS = [
     lists.recommend_artists,
+    audits.catalogue_coverage,
 ]
 
 
