@@ -9,6 +9,7 @@ from tunekin.plans import audits, lists
 JOBS = [
     lists.recommend_artists,
     audits.catalogue_coverage,
+    lists.export_recommendations,
 ]
 
 
