@@ -10,6 +10,7 @@ JOBS = [
     lists.recommend_artists,
     audits.catalogue_coverage,
     lists.export_recommendations,
+    audits.list_diversity,
 ]
 
 
