@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tunekin.operators import shortlists, skew
 from tunekin.plans import audits, lists
+from tunekin.sources import checkpoints
+from tunekin.streaming import requests
 
 JOBS = [
     lists.recommend_artists,
@@ -32,3 +35,21 @@ def test_a_task_of_the_search_gets_one_block(spark, monkeypatch, awkward_dir, jo
     with pytest.raises(Measured) as counts:
         job(spark, awkward_dir)
     assert len(counts.value.args) > 1 and set(counts.value.args) == {1}
+
+
+def test_served_tracks_are_followed_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    loads = []
+
+    def counting_join(*arguments, **options):
+        rows = skew.lookup_join(*arguments, **options)
+        loads.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    monkeypatch.setattr(requests, "lookup_join", counting_join)
+    users = spark.range(100).selectExpr("id AS user_id", "0L AS hour")
+    served = users.selectExpr("*", "user_id AS request_id", "5L AS at", "sequence(1L, 50L) AS tracks")
+    rated = users.selectExpr("*", "explode(array(50L, 51L)) AS track_id", "9L AS until", "bigint(NULL) AS since")
+    assert rows_of(requests._uptake(served, checkpoints.save(rated))) == [(user, user, 50, 2, 1) for user in range(100)]
+    assert max(loads) <= 2 * 200

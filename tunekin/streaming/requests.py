@@ -111,7 +111,9 @@ def _uptake(served: DataFrame, follow_ups: Saved) -> DataFrame:
     # A step has no request, and so comes before the requests of the same moment.
     swept = with_total_before(timeline, _USER_HOUR, ["at", "request_id"], F.col("step"), "rated")
     offers = swept.where("request_id IS NOT NULL").withColumn("track_id", F.explode_outer("tracks")).drop("tracks")
-    return lookup_join(offers, follow_ups, [*_USER_HOUR, "track_id"], how="left").groupBy("request_id", "user_id").agg(
+    load = None if follow_ups.is_small else follow_ups.rows + LIST_LENGTH * served.count()
+    followed = lookup_join(offers, follow_ups, [*_USER_HOUR, "track_id"], how="left", expected_rows=load)
+    return followed.groupBy("request_id", "user_id").agg(
         F.count("track_id").alias("served"),
         F.max("rated").alias("rated"),
         F.count_if(F.expr("at <= until OR at >= since")).alias("taken"),
