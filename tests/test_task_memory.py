@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tunekin.operators import shortlists, skew
+from tunekin.operators import candidates, shortlists, skew
+from tunekin.operators.recommend import Recommender
 from tunekin.plans import audits, lists
 from tunekin.sources import checkpoints
 from tunekin.streaming import requests
@@ -53,3 +54,41 @@ def test_served_tracks_are_followed_up_in_tasks_of_bounded_size(spark, monkeypat
     rated = users.selectExpr("*", "explode(array(50L, 51L)) AS track_id", "9L AS until", "bigint(NULL) AS since")
     assert rows_of(requests._uptake(served, checkpoints.save(rated))) == [(user, user, 50, 2, 1) for user in range(100)]
     assert max(loads) <= 2 * 200
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Tasks of 500 rows and no broadcasts, in a session with too few partitions for that."""
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "TASK_ROWS", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_lists_are_read_from_their_grids_in_tasks_of_bounded_size(small_tasks, monkeypatch):
+    loads = {}
+
+    def measure(name):
+        step = getattr(candidates, name)
+
+        def measured(*arguments):
+            rows = step(*arguments)
+            loads[name] = largest_task(rows)
+            return rows
+
+        monkeypatch.setattr(candidates, name, measured)
+
+    for name in ("only_keys", "score_by_artist", "first_appearances"):
+        measure(name)
+    ids = small_tasks.range(3000, numPartitions=1)
+    ratings = ids.selectExpr("id AS seq", "id AS user_id", "id + 7 AS track_id", "id AS artist_id", "1D AS rating")
+    near = ids.selectExpr("2999 - id AS target_id", "id AS neighbour_id", "1L AS neighbour_rank", "1L AS n_neighbours")
+    found = Recommender(ratings, ratings.drop("track_id"), checkpoints.save(near)).lists()
+    assert rows_of(found, "target_id", "rec_rank", "track_id") == [(user, 1, 3006 - user) for user in range(3000)]
+    assert len(loads) == 3 and max(loads.values()) <= 2 * 500

@@ -68,16 +68,19 @@ def cells_within(diagonals: Column) -> Column:
     return F.shiftright(diagonals.cast("long") * (diagonals + 1), 1)
 
 
-def first_appearances(cells: DataFrame, by: Sequence[str] = TARGET) -> DataFrame:
-    """The first cell of each track in each list, partitioned by list."""
+def first_appearances(cells: DataFrame, by: Sequence[str] = TARGET, expected_rows: int | None = None) -> DataFrame:
+    """The first cell of each track in each list, partitioned by list into enough tasks for any `expected_rows`."""
     carried = [column for column in cells.columns if column not in (*by, "track_id")]
-    tracks = cells.repartition(*by).groupBy(*by, "track_id")
+    lists = cells.repartition(*by) if expected_rows is None else spread(cells, by, expected_rows)
+    tracks = lists.groupBy(*by, "track_id")
     return tracks.agg(*[F.min_by(column, "visit").alias(column) for column in carried])
 
 
-def distinct_top_n(cells: DataFrame, n: int = LIST_LENGTH, by: Sequence[str] = TARGET) -> DataFrame:
+def distinct_top_n(
+    cells: DataFrame, n: int = LIST_LENGTH, by: Sequence[str] = TARGET, expected_rows: int | None = None
+) -> DataFrame:
     """The first `n` distinct tracks of each list, each with its `rec_rank` and the cell that supplied it."""
-    return top_k(first_appearances(cells, by), by, ["visit"], n, "rec_rank")
+    return top_k(first_appearances(cells, by, expected_rows), by, ["visit"], n, "rec_rank")
 
 
 def read_grid(
@@ -156,7 +159,8 @@ def _rows_in_reach(ratings: DataFrame, neighbours: Saved, affinities: Saved, rea
     """
     near = neighbours.frame.where(f"neighbour_rank <= {reach}").drop("similarity")
     history = ratings.selectExpr("user_id AS neighbour_id", "artist_id", "track_id", "seq")
-    history = only_keys(history, near.select("neighbour_id"), neighbours.rows)
+    history_rows = None if neighbours.is_small else ratings.count()
+    history = only_keys(history, near.select("neighbour_id"), neighbours.rows, history_rows)
     per_artist = save(top_k(history, ["neighbour_id", "artist_id"], ["seq"], reach + 1, "place"))
     overall = top_k(per_artist.frame, ["neighbour_id"], ["seq"], reach + 1, "place")
 
@@ -164,13 +168,16 @@ def _rows_in_reach(ratings: DataFrame, neighbours: Saved, affinities: Saved, rea
     load = None if per_artist.is_small else per_artist.rows + 2 * reach * near.count()
     near = spread(near, [*by, "neighbour_id"], neighbours.rows * min(reach, LIST_LENGTH))
     stated = affinities.lookup.where("affinity != 0")
+    earliest, likings = neighbour_tracks(overall, near, per_artist.rows, load), affinities.lookup
     if affinities.is_small:
         opinions = near.join(stated, "target_id")
     else:
         opinions = salted_join(stated, near, stated.groupBy("target_id").agg((F.count("*") * reach).alias("load")))
+        if load is not None:
+            earliest, likings = (spread(side, ["target_id", "artist_id"], load) for side in (earliest, likings))
     rated = lookup_join(opinions, per_artist, ["neighbour_id", "artist_id"], fan_out=reach, expected_rows=load)
     rated = rated.withColumn("score", F.col("affinity"))
-    earliest = score_by_artist(neighbour_tracks(overall, near, per_artist.rows, load), affinities.lookup)
+    earliest = score_by_artist(earliest, likings)
     stop_place = f"{reach} - neighbour_rank + 2"
     neutral = earliest.where(f"score = 0 OR place = {stop_place}").withColumn("score", F.lit(0.0))
     rows = rated.unionByName(neutral).where(f"place <= {stop_place}")

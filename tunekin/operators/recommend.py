@@ -17,6 +17,8 @@ from tunekin.operators.skew import top_k
 from tunekin.sources.checkpoints import Saved, save, sized
 
 LIST_COLUMNS = ("target_id", "rec_rank", "track_id")
+# While repeated tracks are dropped, the cells of an average neighbour take about the room of this many plain rows.
+_NEIGHBOUR_ROWS = 10
 
 
 def recommend(
@@ -57,18 +59,18 @@ class Recommender:
 
     def lists(self, n: int = LIST_LENGTH) -> DataFrame:
         """The first `n` distinct tracks of each grid."""
-        return self._read(lambda cells: distinct_top_n(cells, n, self.by), self._reach(n))
+        return self._read(lambda cells: distinct_top_n(cells, n, self.by, self._load), self._reach(n))
 
     def lists_without(self, skipped: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """Lists made as if the neighbours had never rated the target's `skipped` tracks."""
-        return self._read(lambda cells: distinct_top_n(cells, n, self.by), 2 * self._reach(n), skipped)
+        return self._read(lambda cells: distinct_top_n(cells, n, self.by, self._load), 2 * self._reach(n), skipped)
 
     def varied_lists(self, per_artist: int, n: int = LIST_LENGTH) -> DataFrame:
         """Lists that pass over an artist's further tracks once the artist has `per_artist` places."""
 
         def pick(cells: DataFrame) -> DataFrame:
             # A stop stands for tracks of any artist, so no artist's limit may pass over it.
-            tracks = first_appearances(cells, self.by).withColumn("is_stop", F.col("track_id").isNull())
+            tracks = first_appearances(cells, self.by, self._load).withColumn("is_stop", F.col("track_id").isNull())
             tracks = top_k(tracks, [*self.by, "artist_id", "is_stop"], ["visit"], per_artist, "place")
             return top_k(tracks.drop("is_stop", "place"), self.by, ["visit"], n, "rec_rank")
 
@@ -80,6 +82,11 @@ class Recommender:
         # The extra reach usually covers the rows that disliked artists give way to.
         return whole_grid(self.ratings, self.neighbours, self._affinities(), diagonals + diagonals // 4, self.by)
 
+    @property
+    def _load(self) -> int | None:
+        """The room that all lists' cells take, in plain rows. Few lists are left to adaptive execution."""
+        return None if self.neighbours.is_small else _NEIGHBOUR_ROWS * self.neighbours.rows
+
     def _reach(self, n: int) -> int:
         """Diagonals to try first. With few lists it pays to overshoot, and with many to go back for some."""
         if n < 1:
