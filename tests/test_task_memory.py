@@ -8,6 +8,7 @@ from tunekin.operators import candidates, shortlists, skew
 from tunekin.operators.recommend import Recommender
 from tunekin.plans import audits, lists
 from tunekin.sources import checkpoints
+from tunekin.sources.stored import write_recommendations
 from tunekin.streaming import requests
 
 JOBS = [
@@ -92,3 +93,13 @@ def test_lists_are_read_from_their_grids_in_tasks_of_bounded_size(small_tasks, m
     found = Recommender(ratings, ratings.drop("track_id"), checkpoints.save(near)).lists()
     assert rows_of(found, "target_id", "rec_rank", "track_id") == [(user, 1, 3006 - user) for user in range(3000)]
     assert len(loads) == 3 and max(loads.values()) <= 2 * 500
+
+
+def test_many_lists_are_exported_whole_by_tasks_of_bounded_size(small_tasks, tmp_path):
+    recs = small_tasks.range(3000).selectExpr("id % 600 AS target_id", "5 - id div 600 AS rec_rank", "id AS track_id")
+    write_recommendations(recs, str(tmp_path / "lists"), "csv")
+    texts = [path.read_text() for path in tmp_path.glob("lists/*.csv")]
+    files = [[tuple(map(int, line.split(","))) for line in text.split()] for text in texts]
+    assert sorted(row for rows in files for row in rows) == rows_of(recs)
+    assert all(rows == sorted(rows) and len(rows) == 5 * len({row[0] for row in rows}) for rows in files)
+    assert max(map(len, files)) <= 2 * 500
