@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tunekin.operators import candidates, shortlists, skew
+from tunekin.operators import candidates, profiles, shortlists, skew
+from tunekin.operators.audits import list_diversity
 from tunekin.operators.recommend import Recommender
 from tunekin.plans import audits, lists
 from tunekin.sources import checkpoints
@@ -103,3 +104,24 @@ def test_many_lists_are_exported_whole_by_tasks_of_bounded_size(small_tasks, tmp
     assert sorted(row for rows in files for row in rows) == rows_of(recs)
     assert all(rows == sorted(rows) and len(rows) == 5 * len({row[0] for row in rows}) for rows in files)
     assert max(map(len, files)) <= 2 * 500
+
+
+def test_the_raters_of_listed_tracks_are_counted_in_tasks_of_bounded_size(small_tasks, monkeypatch):
+    loads = []
+
+    def measuring(step):
+        def measured(*arguments, **options):
+            rows = step(*arguments, **options)
+            loads.append(largest_task(rows))
+            return rows
+
+        return measured
+
+    monkeypatch.setattr("tunekin.operators.audits.only_keys", measuring(skew.only_keys))
+    monkeypatch.setattr(profiles, "rated_pairs", measuring(profiles.rated_pairs))
+    # Each track is rated twice by each of 5 of the 40 users.
+    ratings = small_tasks.range(3000, numPartitions=1).selectExpr("(id div 2) % 40 AS user_id", "id div 10 AS track_id")
+    listed = small_tasks.range(300).selectExpr("id % 6 AS target_id", "id AS track_id", "1L AS artist_id")
+    found = list_diversity(listed, ratings, listed.where("track_id < 6"))
+    assert rows_of(found) == [(target, 50, 1, 50, 1, pytest.approx(3.0)) for target in range(6)]
+    assert len(loads) == 2 and max(loads) <= 2 * 500

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tunekin.operators.holdout import flag_members
 from tunekin.operators.neighbours import neighbour_ratings
 from tunekin.operators.profiles import track_audiences
-from tunekin.operators.skew import lookup_join, only_keys, with_total_before
+from tunekin.operators.skew import lookup_join, only_keys, spread, with_total_before
 from tunekin.sources.checkpoints import save
 
 _LISTED = ["target_id", "track_id"]
+# A task that counts distinct raters holds its rows in this many hash tables at once.
+_RATER_TABLES = 3
 
 
 def explained(lists: DataFrame, ratings: DataFrame, neighbours: DataFrame, profile: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def catalogue_coverage(lists: DataFrame, ratings: DataFrame) -> DataFrame:
 def list_diversity(lists: DataFrame, ratings: DataFrame, profile: DataFrame) -> DataFrame:
     """Per list: its artists, its rated tracks, and its `novelty`, the mean surprise in bits of meeting its tracks."""
     users = ratings.select("user_id").distinct().count()
-    audiences = save(track_audiences(only_keys(ratings, lists.select("track_id"))))
+    rows = ratings.count()
+    pairs = only_keys(ratings.select("user_id", "track_id"), lists.select("track_id"), expected_rows=rows)
+    audiences = save(track_audiences(spread(pairs, pairs.columns, _RATER_TABLES * rows)))
     entries = lookup_join(flag_members(lists, profile, _LISTED, "rated"), audiences, ["track_id"])
     per_artist = entries.groupBy("target_id", "artist_id").agg(
         F.count("*").alias("tracks"),
